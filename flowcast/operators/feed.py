@@ -7,22 +7,10 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import documents
 from flowcast.operators.readings import fault
+from flowcast.sources.tables import DOCUMENT_COLUMNS, DOCUMENT_FIELDS
 
 GOOD = "good"
 
-# The declared fields of a reading document, with the readings column and the type of each.
-DOCUMENT_FIELDS = {
-    "sDate": ("s_date", "string"),
-    "sTime": ("s_time", "string"),
-    "stationCode": ("station_code", "string"),
-    "gateCode": ("gate_code", "string"),
-    "selfIn": ("self_in", "bigint"),
-    "transferIn": ("transfer_in", "bigint"),
-    "selfOut": ("self_out", "bigint"),
-    "transferOut": ("transfer_out", "bigint"),
-}
-DOCUMENT_COLUMNS = tuple(column for column, _ in DOCUMENT_FIELDS.values())
-
 
 def judge_messages(feed: DataFrame) -> DataFrame:
     """One row per message, however often it was delivered, with its ``verdict``.

@@ -18,7 +18,6 @@ from flowcast.functions.targets import FLOW_COLUMNS, Target
 
 BUCKET_KEYS = ("station_code", "s_time")
 MEASURES = ("in_num", "out_num", "n_readings")
-TOTALS = "station_code string, s_time string, in_num bigint, out_num bigint, n_readings bigint"
 
 
 def sums(*columns: str) -> list[Column]:

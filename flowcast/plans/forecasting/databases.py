@@ -1,0 +1,31 @@
+"""The forecast job against live systems."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from flowcast.arguments import ForecastCall
+from flowcast.plans.forecasting.job import run_forecast
+from flowcast.sources.databases import Database, read_reading_documents, read_station_table, write_forecast_documents
+
+
+def forecast_from_databases(
+    documents: Database,
+    directory: Database,
+    models: DataFrame,
+    call: ForecastCall,
+    out_dir: str,
+    readings_collection: str = "readings",
+    stations_table: str = "stations",
+) -> DataFrame:
+    """Forecast from the readings in ``documents`` and the stations in ``directory``, and write the result back.
+
+    The rows go to the collection named after the call's target. They are first published in ``out_dir`` and copied
+    from there, so a task that is retried writes the same documents again even if the readings have moved on.
+    """
+    spark = models.sparkSession
+    readings = read_reading_documents(spark, documents, readings_collection)
+    stations = read_station_table(spark, directory, stations_table)
+    forecasts = run_forecast(readings, models, stations, call, out_dir)
+    write_forecast_documents(forecasts, documents, call.target.name)
+    return forecasts

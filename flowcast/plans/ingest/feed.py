@@ -7,30 +7,12 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock
 from flowcast.operators.changes import with_outcome
-from flowcast.operators.feed import DOCUMENT_COLUMNS, DOCUMENT_FIELDS, GOOD, bad_messages, judge_messages, newest_versions
+from flowcast.operators.feed import GOOD, bad_messages, judge_messages, newest_versions
 from flowcast.operators.readings import usable
-from flowcast.operators.totals import BUCKET_KEYS, MEASURES, TOTALS, bucket_totals
+from flowcast.operators.totals import BUCKET_KEYS, MEASURES, bucket_totals
 from flowcast.session import checkpointed, output_folder
-from flowcast.sources.keyed_table import KeyedTable
-from flowcast.sources.stores import message_quarantine
-from flowcast.sources.tables import READINGS, read_reading_feed, read_readings
-
-
-def message_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """Good messages with their fields as typed columns."""
-    fields = ", ".join(f"{name} {data_type}" for name, data_type in DOCUMENT_FIELDS.values())
-    schema = f"message_id bigint, reading_id bigint, received_at timestamp_ntz, {fields}"
-    return KeyedTable(spark, f"{out_dir}/messages", schema, ("message_id",))
-
-
-def readings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The readings with the feed merged in."""
-    return KeyedTable(spark, f"{out_dir}/readings", READINGS, ("reading_id",))
-
-
-def totals_table(spark: SparkSession, out_dir: str, granule: str) -> KeyedTable:
-    """Bucket totals with the feed applied."""
-    return KeyedTable(spark, f"{out_dir}/totals_{granule}", TOTALS, BUCKET_KEYS)
+from flowcast.sources.stores import message_quarantine, message_table, readings_table, totals_table
+from flowcast.sources.tables import DOCUMENT_COLUMNS, read_reading_feed, read_readings
 
 
 def _judge_and_quarantine(feed: DataFrame, out_dir: str) -> DataFrame:

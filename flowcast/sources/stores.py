@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowcast.functions.clock import GRANULE_MINUTES
 from flowcast.functions.targets import Target, target_name
 from flowcast.sources import tables
 from flowcast.sources.keyed_table import KeyedTable
@@ -70,6 +71,24 @@ def read_target(targets: KeyedTable, target: Target) -> DataFrame:
     return targets.read().where((F.col("target") == _folder_name(F.lit(target.name))) & target.matches())
 
 
+def message_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Good messages with their fields as typed columns."""
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in tables.DOCUMENT_FIELDS.values())
+    schema = f"message_id bigint, reading_id bigint, received_at timestamp_ntz, {fields}"
+    return KeyedTable(spark, f"{out_dir}/messages", schema, ("message_id",))
+
+
+def readings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The readings with the feed merged in."""
+    return KeyedTable(spark, f"{out_dir}/readings", tables.READINGS, ("reading_id",))
+
+
+def totals_table(spark: SparkSession, out_dir: str, granule: str) -> KeyedTable:
+    """Entries, exits and readings per station and bucket."""
+    schema = "station_code string, s_time string, in_num bigint, out_num bigint, n_readings bigint"
+    return KeyedTable(spark, f"{out_dir}/totals_{granule}", schema, ("station_code", "s_time"))
+
+
 def reading_quarantine(spark: SparkSession, out_dir: str) -> KeyedTable:
     """Rejected readings, whole, with the ``reason``."""
     return KeyedTable(spark, f"{out_dir}/quarantine/readings", f"{tables.READINGS}, reason string", ("reading_id",))
@@ -85,3 +104,12 @@ def model_quarantine(spark: SparkSession, out_dir: str) -> KeyedTable:
     """Unusable models with the ``verdict``."""
     schema = f"{tables.STATION_MODELS}, verdict string"
     return KeyedTable(spark, f"{out_dir}/quarantine/models", schema, ("model_path",))
+
+
+def tables_in(spark: SparkSession, out_dir: str) -> list[KeyedTable]:
+    """Those of the tables above that exist in ``out_dir``."""
+    results = (model_store, forecast_targets, message_table, readings_table)
+    quarantines = (reading_quarantine, message_quarantine, model_quarantine)
+    known = [table(spark, out_dir) for table in (*results, *quarantines)]
+    known += [totals_table(spark, out_dir, granule) for granule in GRANULE_MINUTES]
+    return [table for table in known if table.exists()]

@@ -16,11 +16,11 @@ from flowcast.operators.stations import open_stations
 from flowcast.operators.totals import BUCKET_KEYS, bucket_totals, target_totals
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
+from flowcast.sources.stores import totals_table
 from flowcast.sources.tables import read_forecast_runs, read_readings, read_station_models, read_stations
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, add_to_totals, start_batches
 from flowcast.streaming.recent import KEPT_BUCKETS, keep_buckets, merge_with_kept
 from flowcast.streaming.replay import replay
-from flowcast.streaming.totals import live_totals
 
 HALF_HOURLY_ENTRIES = Target(ENTRIES, "thirty")
 
@@ -96,7 +96,7 @@ def start_forecast_errors(
     tables: a batch's forecasts meet all totals, and its changed totals meet the earlier forecasts.
     """
     spark = readings.sparkSession
-    totals, errors = live_totals(spark, job_dir), forecast_errors(spark, job_dir)
+    totals, errors = totals_table(spark, job_dir, target.granule), forecast_errors(spark, job_dir)
     issued = KeyedTable(spark, f"{job_dir}/issued", _ISSUED, (*BUCKET_KEYS, *_STEP_KEYS))
     keys, actual = list(BUCKET_KEYS), F.col(FLOW_COLUMNS[target.model_type])
 

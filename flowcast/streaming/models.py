@@ -11,7 +11,7 @@ from flowcast.operators.models import usable_models
 from flowcast.operators.readings import usable
 from flowcast.operators.series import UPDATE_SPAN, collect_series
 from flowcast.operators.totals import BUCKET_KEYS, target_totals
-from flowcast.operators.training import ONE_MORE_EPOCH, TRAINED, fit_models
+from flowcast.operators.training import ONE_MORE_EPOCH, fit_models
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.stores import save_models, seeded_model_store
@@ -43,6 +43,9 @@ def start_model_updates(
     kept and new totals is standardised by its own mean and deviation. As in batch training, the latest total is not
     learned from until another follows it. A late reading amends the kept totals. One for a bucket that learning has
     already left behind, before ``closed_before``, has to wait for the next batch training.
+
+    Updates only jostle a network that has already converged, so the stored one is replaced only if they lowered its
+    loss on the stretch.
     """
     progress = learning_progress(readings.sparkSession, job_dir)
 
@@ -66,21 +69,23 @@ def start_model_updates(
             "total_updates": F.zeroifnull("total_updates") + F.col("updates"),
         }
         with cached(fit_models(stretches, ONE_MORE_EPOCH, measure_start=True)) as fitted:
-            save_models(models, fitted.where(F.col("status") == TRAINED).withColumns(target.columns()))
+            save_models(models, fitted.where("loss_after < loss_before").withColumns(target.columns()))
             progress.for_batch(label).upsert(fitted.withColumns(moved_on))
 
     flows = usable(readings).select(*BUCKET_KEYS, "in_num", "out_num")
     return [start_batches(flows, job_dir, apply, [progress], trigger)]
 
 
-def stream_model_updates(spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "sixty")) -> DataFrame:
+def stream_model_updates(
+    spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "sixty"), out_dir: str | None = None
+) -> DataFrame:
     """Let a copy of the stored hourly entry networks learn from the readings as they arrive.
 
     One row per station that has a usable network and readings: the ``last_bucket`` seen, the ``updates`` made in all,
-    and the loss on the latest stretch that it learned from, before and after; null if there has been none.
+    and the loss before and after the latest stretch that improved it; null if none has.
     """
     job_dir = output_folder(spark)
-    store = seeded_model_store(read_station_models(spark, data_dir), job_dir)
+    store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
     replay([read_readings(spark, data_dir)], lambda readings: start_model_updates(readings, store, job_dir, target))
     learned = learning_progress(spark, job_dir).read().join(store.read().where(target.matches()), "station_code")
     updates = F.col("total_updates").alias("updates")

@@ -10,10 +10,10 @@ from flowcast.functions import clock
 from flowcast.operators.feed import bad_messages, judge_messages, newest_versions
 from flowcast.operators.readings import fault, usable
 from flowcast.operators.stations import open_stations
-from flowcast.operators.totals import BUCKET_KEYS, MEASURES, TOTALS, bucket_totals, sums
+from flowcast.operators.totals import BUCKET_KEYS, MEASURES, bucket_totals, sums
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
-from flowcast.sources.stores import message_quarantine, reading_quarantine
+from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_table
 from flowcast.sources.tables import read_reading_feed, read_readings, read_stations
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, add_to_totals, cached, start_batches
 from flowcast.streaming.replay import replay
@@ -22,19 +22,15 @@ _VERSIONS = "reading_id bigint, message_id bigint, station_code string, s_time s
 _LINE_FLOWS = "line_code string, window_start string, in_num bigint, out_num bigint, n_readings bigint"
 
 
-def live_totals(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The bucket totals that a stream keeps current."""
-    return KeyedTable(spark, f"{job_dir}/totals", TOTALS, BUCKET_KEYS)
-
-
 def start_bucket_totals(
     readings: DataFrame, job_dir: str, granule: str = "ten", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Keep ``live_totals`` current from a stream of readings, and quarantine the readings that are not usable.
+    """Keep the ``totals_table`` current from a stream of readings, and quarantine the readings that are not usable.
 
     Spark's state holds one small row per station and bucket, and hands each batch the buckets that changed.
     """
-    totals, quarantine = live_totals(readings.sparkSession, job_dir), reading_quarantine(readings.sparkSession, job_dir)
+    spark = readings.sparkSession
+    totals, quarantine = totals_table(spark, job_dir, granule), reading_quarantine(spark, job_dir)
 
     def start_upserts(rows: DataFrame, table: KeyedTable) -> StreamingQuery:
         return start_batches(rows, table.path, lambda batch, label: table.for_batch(label).upsert(batch), [table], trigger)
@@ -43,23 +39,23 @@ def start_bucket_totals(
     return [start_upserts(bucket_totals(usable(readings), granule), totals), start_upserts(rejected, quarantine)]
 
 
-def stream_bucket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute entries and exits per station, kept up to date as the readings arrive."""
+def stream_bucket_totals(spark: SparkSession, data_dir: str, granule: str = "ten") -> DataFrame:
+    """Entries and exits per station and bucket, kept up to date as the readings arrive."""
     job_dir = output_folder(spark)
-    replay([read_readings(spark, data_dir)], lambda readings: start_bucket_totals(readings, job_dir))
-    return live_totals(spark, job_dir).read()
+    replay([read_readings(spark, data_dir)], lambda readings: start_bucket_totals(readings, job_dir, granule))
+    return totals_table(spark, job_dir, granule).read()
 
 
 def start_feed_totals(
     feed: DataFrame, readings: DataFrame, job_dir: str, granule: str = "sixty", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Keep ``live_totals`` of the stored ``readings`` current under a stream of messages that add or replace some.
+    """Keep the ``totals_table`` of the stored ``readings`` current under a stream of messages that add or replace some.
 
     The job remembers what each fed reading contributes and which message said so. A newer message takes that back
     before adding its own counts; an older or repeated one changes nothing. Bad messages are quarantined.
     """
     spark, originals = readings.sparkSession, usable(readings)
-    totals, quarantine = live_totals(spark, job_dir), message_quarantine(spark, job_dir)
+    totals, quarantine = totals_table(spark, job_dir, granule), message_quarantine(spark, job_dir)
     versions = KeyedTable(spark, f"{job_dir}/versions", _VERSIONS, ("reading_id",))
     totals.start_from(bucket_totals(originals, granule))
 
@@ -83,11 +79,11 @@ def start_feed_totals(
     return [start_batches(feed, job_dir, apply, [totals, versions, quarantine], trigger)]
 
 
-def stream_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly entries and exits per station, kept right while the feed adds and corrects readings."""
+def stream_feed_totals(spark: SparkSession, data_dir: str, granule: str = "sixty") -> DataFrame:
+    """Entries and exits per station and bucket, kept right while the feed adds and corrects readings."""
     job_dir, readings = output_folder(spark), read_readings(spark, data_dir)
-    replay([read_reading_feed(spark, data_dir)], lambda feed: start_feed_totals(feed, readings, job_dir))
-    return live_totals(spark, job_dir).read()
+    replay([read_reading_feed(spark, data_dir)], lambda feed: start_feed_totals(feed, readings, job_dir, granule))
+    return totals_table(spark, job_dir, granule).read()
 
 
 def line_flows(spark: SparkSession, job_dir: str) -> KeyedTable:

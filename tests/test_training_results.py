@@ -152,9 +152,9 @@ def test_continue_stored_models(spark, data_dir, out_dir):
     assert share(row["loss_after"] < row["loss_before"] for row in expected) >= 0.7
 
 
-def test_stream_model_updates(spark, sample_dir):
+def test_stream_model_updates(spark, sample_dir, out_dir):
     schema = "station_code string, last_bucket string, updates bigint, loss_before double, loss_after double"
-    rows = by_station(checked_rows(stream_model_updates(spark, sample_dir), schema))
+    rows = by_station(checked_rows(stream_model_updates(spark, sample_dir, out_dir=out_dir), schema))
     series = totals(sample_dir, "inNum", "sixty")
     assert rows.keys() == series.keys() & by_hand.usable_models(sample_dir, "inNum", "sixty").keys()
     for code, row in rows.items():
@@ -163,6 +163,11 @@ def test_stream_model_updates(spark, sample_dir):
     assert share(row["updates"] == max(0, len(series[code]) - 33) for code, row in rows.items()) >= 0.8
     assert share(row["loss_after"] < row["loss_before"] for row in rows.values() if row["updates"]) >= 0.7
 
+    original = by_hand.usable_models(sample_dir, "inNum", "sixty")
+    learned = by_station(model_store(spark, out_dir).read().where("model_type = 'inNum' AND granule = 'sixty'"))
+    histories = {code: list(series[code].values()) for code, row in rows.items() if row["updates"]}
+    assert share(by_hand.loss(learned[c], x) < by_hand.loss(original[c], x) for c, x in histories.items()) >= 0.8
+
 
 def held_out_examples(buckets):
     series = list(buckets.values())
