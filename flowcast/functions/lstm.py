@@ -1,17 +1,17 @@
 """The forecaster's arithmetic as it runs inside a Spark task: two peephole LSTM layers and a linear output.
 
-A network is one flat weight vector. Each layer with ``d`` inputs and ``u`` units holds W (d x 4u), U (u x 4u),
+A stored network is one flat weight vector. Each layer with ``d`` inputs and ``u`` units holds W (d x 4u), U (u x 4u),
 b (4u) and the three peepholes (u each); the 4u columns are the input, forget and output gates and the candidate.
 The output weights and the output bias come last.
 
-A single station's matrices are too small to keep a core busy, so every function works on a *stack* of equally
-sized networks, one per row of ``weights``. No value crosses from one network of a stack to another.
+A single station's matrices are too small to keep a core busy, so the functions work on a *stack* of equally sized
+networks, one per row of ``weights``. No value crosses from one network of a stack to another.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 
@@ -20,20 +20,11 @@ Units = tuple[int, int]
 RMSPROP_DECAY = 0.95
 RMSPROP_EPSILON = 1e-8
 
-
-class _Layer(NamedTuple):
-    matrix: np.ndarray  # W, U and b on top of each other: (networks, d + u + 1, 4u)
-    peepholes: np.ndarray  # (networks, 3, u)
-
-
-class _Trace(NamedTuple):
-    """What a layer computed. ``hidden`` and ``cells`` begin with the state before the first time step."""
-
-    inputs: np.ndarray  # (networks, time, windows, d)
-    gates: np.ndarray  # (time, 4, networks, windows, u)
-    hidden: np.ndarray  # (time + 1, networks, windows, u)
-    cells: np.ndarray  # (time + 1, networks, windows, u)
-    squashed: np.ndarray  # tanh of the new cells: (time, networks, windows, u)
+# Networks x windows x units, and weights, that are worked on at once: enough to outweigh the cost of calling NumPy,
+# and few enough to stay in a core's cache.
+_CELLS_AT_ONCE = 4096
+_WEIGHTS_AT_ONCE = 65536
+_CACHE_LINE_BYTES = 64
 
 
 def weight_count(units: Units) -> int:
@@ -42,141 +33,204 @@ def weight_count(units: Units) -> int:
     return 4 * first * (first + 2) + 3 * first + 4 * second * (first + second + 1) + 4 * second + 1
 
 
-def _unpack(weights: np.ndarray, units: Units) -> tuple[list[_Layer], np.ndarray]:
-    """Writable views of the two layers and of the output weights."""
-    layers, rest = [], weights
+def start_weights(units: Units, seed: int) -> np.ndarray:
+    """Xavier-normal weights for one network. Biases are 0, except that forget gates start open."""
+    random, parts = np.random.RandomState(seed), []
     for d, u in zip((1, units[0]), units):
-        cut = (d + u + 1) * 4 * u
-        layers.append(_Layer(rest[:, :cut].reshape(-1, d + u + 1, 4 * u), rest[:, cut : cut + 3 * u].reshape(-1, 3, u)))
-        rest = rest[:, cut + 3 * u :]
-    return layers, rest
+        deviation, biases = math.sqrt(2 / (d + 2 * u)), np.repeat([0, 1, 0, 0], u)
+        parts += [random.normal(0, deviation, (d + u) * 4 * u), biases, random.normal(0, deviation, 3 * u)]
+    parts += [random.normal(0, math.sqrt(2 / (units[1] + 1)), units[1]), [0]]
+    return np.concatenate(parts).astype(np.float32)
 
 
-def start_weights(units: Units, seed: int) -> np.ndarray:
-    """Xavier-normal weights for one network. Biases are 0, except that forget gates start open."""
-    random = np.random.RandomState(seed)
-    weights = np.zeros((1, weight_count(units)), np.float32)
-    layers, head = _unpack(weights, units)
-    for matrix, peepholes in layers:
-        fan_in, u = matrix.shape[1] - 1, peepholes.shape[2]
-        deviation = np.sqrt(2 / (fan_in + u))
-        matrix[0, :-1] = random.normal(0, deviation, (fan_in, 4 * u))
-        matrix[0, -1, u : 2 * u] = 1
-        peepholes[0] = random.normal(0, deviation, (3, u))
-    head[0, :-1] = random.normal(0, np.sqrt(2 / (units[1] + 1)), units[1])
-    return weights[0]
-
-
-def _forward_layer(layer: _Layer, inputs: np.ndarray, before: _Trace | None) -> _Trace:
-    networks, steps, windows, d = inputs.shape
-    u, dtype = layer.peepholes.shape[2], inputs.dtype
-    shape = (networks, windows, u)
-    flat = inputs.reshape(networks, -1, d)
-    driven = flat @ layer.matrix[:, :d] if d > 1 else flat * layer.matrix[:, :1]
-    driven += layer.matrix[:, -1:]
-    driven = driven.reshape(networks, steps, windows, 4, u).transpose(1, 3, 0, 2, 4)
-    recurrent = layer.matrix[:, d:-1]
-    peepholes = np.repeat(layer.peepholes.transpose(1, 0, 2)[:, :, None], windows, axis=2)
-    early_peepholes, output_peephole = peepholes[:2], peepholes[2]
-
-    gates, squashed = np.empty((steps, 4, *shape), dtype), np.empty((steps, *shape), dtype)
-    hidden, cells = np.empty((2, steps + 1, *shape), dtype)
-    hidden[0], cells[0] = (0, 0) if before is None else (before.hidden[-1], before.cells[-1])
-    fed_back = np.empty((networks, windows, 4 * u), dtype)
-    fed_back_by_gate = fed_back.reshape(networks, windows, 4, u).transpose(2, 0, 1, 3)
-    half = np.array(0.5, dtype)
-
-    def apply_sigmoid(values: np.ndarray) -> None:
-        """In place and by way of tanh, which cannot overflow."""
-        values *= half
-        np.tanh(values, out=values)
-        values *= half
-        values += half
-
-    for t, now in enumerate(gates):
-        np.matmul(hidden[t], recurrent, out=fed_back)
-        np.add(driven[t], fed_back_by_gate, out=now)
-        early, output, candidate, cell = now[:2], now[2], now[3], cells[t + 1]
-        early += early_peepholes * cells[t]
-        apply_sigmoid(early)
-        np.tanh(candidate, out=candidate)
-        np.add(now[1] * cells[t], now[0] * candidate, out=cell)
-        output += output_peephole * cell
-        apply_sigmoid(output)
-        np.multiply(output, np.tanh(cell, out=squashed[t]), out=hidden[t + 1])
-    return _Trace(inputs, gates, hidden, cells, squashed)
-
-
-def forward(
-    weights: np.ndarray, units: Units, inputs: np.ndarray, state: list[_Trace] | None = None
-) -> tuple[np.ndarray, list[_Trace]]:
-    """Feed ``inputs`` (networks, windows, time); return outputs of that shape and the state to go on from."""
-    layers, head = _unpack(weights, units)
-    signal, traces = np.ascontiguousarray(inputs.transpose(0, 2, 1))[..., None], []
-    for layer, before in zip(layers, state or (None, None)):
-        traces.append(_forward_layer(layer, signal, before))
-        signal = np.ascontiguousarray(traces[-1].hidden[1:].swapaxes(0, 1))
-    networks, steps, windows, u = signal.shape
-    outputs = signal.reshape(networks, -1, u) @ head[:, :-1, None] + head[:, -1:, None]
-    return outputs.reshape(networks, steps, windows).transpose(0, 2, 1), traces
-
-
-def _backward_layer(layer: _Layer, trace: _Trace, d_hidden: np.ndarray, into: _Layer) -> np.ndarray:
-    """Backpropagate through time, write the layer's gradient ``into`` and return the gradient of its inputs."""
-    networks, steps, windows, d = trace.inputs.shape
-    u, dtype = layer.peepholes.shape[2], d_hidden.dtype
-    admit, forget, output, candidate = trace.gates.swapaxes(0, 1)
-    peepholes = np.repeat(layer.peepholes.transpose(1, 0, 2)[:, :, None], windows, axis=2)
-
-    # Everything that does not depend on later time steps is worked out for all of them at once.
-    slopes = trace.gates * (1 - trace.gates)
-    slopes[:, 0] *= candidate
-    slopes[:, 1] *= trace.cells[:-1]
-    slopes[:, 2] *= trace.squashed
-    slopes[:, 3] = admit * (1 - candidate * candidate)
-    hidden_to_cell = output * (1 - trace.squashed * trace.squashed) + slopes[:, 2] * peepholes[2]
-    cell_to_earlier = forget + slopes[:, 0] * peepholes[0] + slopes[:, 1] * peepholes[1]
-
-    recurrent = np.ascontiguousarray(layer.matrix[:, d:-1].swapaxes(1, 2))
-    d_gates = np.empty((networks, steps, windows, 4 * u), dtype)
-    d_gates_by_gate = d_gates.reshape(networks, steps, windows, 4, u).transpose(1, 3, 0, 2, 4)
-    d_state, d_cell = np.zeros((2, networks, windows, u), dtype)
-    for t in reversed(range(steps)):
-        d_state += d_hidden[t]
-        d_cell += d_state * hidden_to_cell[t]
-        now = slopes[t]
-        for slope, signal in zip(now, (d_cell, d_cell, d_state, d_cell)):
-            slope *= signal
-        d_gates_by_gate[t] = now
-        d_cell *= cell_to_earlier[t]
-        np.matmul(d_gates[:, t], recurrent, out=d_state)
-
-    for gate, seen in enumerate((trace.cells[:-1], trace.cells[:-1], trace.cells[1:])):
-        into.peepholes[:, gate] = (slopes[:, gate] * seen).sum(axis=0).sum(axis=1)
-    ones = np.ones((networks, steps, windows, 1), dtype)
-    operands = np.concatenate((trace.inputs, trace.hidden[:-1].swapaxes(0, 1), ones), axis=3)
-    d_gates = d_gates.reshape(networks, -1, 4 * u)
-    np.matmul(operands.reshape(networks, steps * windows, -1).swapaxes(1, 2), d_gates, out=into.matrix)
-    d_inputs = (d_gates @ layer.matrix[:, :d].swapaxes(1, 2)).reshape(trace.inputs.shape)
-    return np.ascontiguousarray(d_inputs.swapaxes(0, 1))
-
-
-def gradient(weights: np.ndarray, units: Units, inputs: np.ndarray, labels: np.ndarray, l2: float) -> np.ndarray:
-    """Gradient of a window's summed squared error, averaged over the windows, plus ``l2 / 2`` times the squared
-    weights other than biases."""
-    outputs, traces = forward(weights, units, inputs)
-    result = np.empty_like(weights)
-    (layers, head), (d_layers, d_head) = _unpack(weights, units), _unpack(result, units)
-    d_outputs = np.ascontiguousarray((outputs - labels) * (2 / inputs.shape[1]))
-    by_time = np.ascontiguousarray(d_outputs.transpose(2, 0, 1))[..., None]
-    d_head[:, :-1] = (by_time * traces[1].hidden[1:]).sum(axis=0).sum(axis=1) + l2 * head[:, :-1]
-    d_head[:, -1] = d_outputs.reshape(len(weights), -1).sum(axis=1)
-    d_hidden = by_time * head[:, None, :-1]
-    for layer, trace, into in zip(reversed(layers), reversed(traces), reversed(d_layers)):
-        d_hidden = _backward_layer(layer, trace, d_hidden, into)
-        into.matrix[:, :-1] += l2 * layer.matrix[:, :-1]
-        into.peepholes[:] += l2 * layer.peepholes
-    return result
+def stack_height(units: Units, windows: int) -> int:
+    """How many networks are best stacked when each is fed ``windows`` windows at a time."""
+    return max(1, _CELLS_AT_ONCE // (windows * sum(units)))
+
+
+def _aligned_zeros(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin on a cache line, which takes a third off the time of small matrix products."""
+    size = math.prod(shape) * dtype.itemsize
+    raw = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    start = -raw.ctypes.data % _CACHE_LINE_BYTES
+    return raw[start : start + size].view(dtype).reshape(shape)
+
+
+# A network is worked on in five parts: each layer's matrix and its peepholes, then the output weights. These are
+# their numbers of bias rows, which are stored last but come first here.
+_BIAS_ROWS = (1, 0, 1, 0, 1)
+
+
+def _unpack(weights: np.ndarray, units: Units) -> list[np.ndarray]:
+    first, second = units
+    shapes = (first + 2, 4 * first), (3, first), (first + second + 1, 4 * second), (3, second), (second + 1, 1)
+    parts = [_aligned_zeros((len(weights), *shape), weights.dtype) for shape in shapes]
+    pieces = np.split(weights, np.cumsum([part[0].size for part in parts[:-1]]), axis=1)
+    for part, piece, bias_rows in zip(parts, pieces, _BIAS_ROWS):
+        part[:] = np.roll(piece.reshape(part.shape), bias_rows, axis=1)
+    return parts
+
+
+def _pack(parts: Sequence[np.ndarray]) -> np.ndarray:
+    return np.hstack([np.roll(part, -rows, axis=1).reshape(len(part), -1) for part, rows in zip(parts, _BIAS_ROWS)])
+
+
+def _rows(values: np.ndarray) -> np.ndarray:
+    """See (networks, time, windows, k) as (networks, time x windows, k)."""
+    return values.reshape(len(values), -1, values.shape[-1])
+
+
+def _whole(values: np.ndarray, u: int) -> np.ndarray:
+    """See each run of ``u`` values as one item, which NumPy rearranges several times faster."""
+    return values.view(f"V{u * values.itemsize}")
+
+
+class _Layer:
+    """One layer of every network in a stack. Its buffers are made once and reused for each batch of windows."""
+
+    def __init__(self, matrix: np.ndarray, peepholes: np.ndarray, windows: int, steps: int) -> None:
+        def zeros(*shape: int) -> np.ndarray:
+            return _aligned_zeros(shape, matrix.dtype)
+
+        networks, _, u = peepholes.shape
+        state = (networks, windows, u)
+        self.u, self.matrix, self.peepholes = u, matrix, peepholes
+        # What the matrix is applied to at each time step: a one, the input, and the hidden values of the step before.
+        self.operands = zeros(networks, steps, windows, matrix.shape[1])
+        self.operands[..., 0] = 1
+        self.hidden, self.cells = zeros(2, steps + 1, *state)
+        self.squashed, self.peeps = zeros(steps, *state), zeros(3, *state)
+        # Elementwise work wants each gate in one piece, whereas matrix products want the four side by side.
+        self.gates, self.slopes = zeros(steps, 4, *state), zeros(steps, 4, *state)
+        self.sums = zeros(networks, steps, windows, 4 * u)
+        self.sums_by_gate = _whole(self.sums, u).transpose(1, 3, 0, 2)[..., None]
+
+    def forward(self, inputs: np.ndarray, keep_state: bool) -> np.ndarray:
+        """The hidden values (networks, time, windows, u) for ``inputs`` (networks, time, windows, d)."""
+        u, half = self.u, np.array(0.5, self.matrix.dtype)
+        self.hidden[0], self.cells[0] = (self.hidden[-1], self.cells[-1]) if keep_state else (0, 0)
+        self.operands[..., 1:-u] = inputs
+        np.matmul(_rows(self.operands)[..., :-u], self.matrix[:, :-u], _rows(self.sums))
+        _whole(self.gates, u)[:] = self.sums_by_gate
+        self.peeps[:] = self.peepholes.swapaxes(0, 1)[:, :, None]
+        admit_peep, forget_peep, output_peep = self.peeps
+        recurrent, product, fed_back = self.matrix[:, -u:], self.sums[:, 0], np.empty_like(self.gates[0])
+        product_by_gate, fed_back_whole = self.sums_by_gate[0], _whole(fed_back, u)
+
+        def apply_sigmoid(values: np.ndarray) -> None:
+            """In place and by way of tanh, which cannot overflow."""
+            values *= half
+            np.tanh(values, values)
+            values *= half
+            values += half
+
+        hidden, cell = self.hidden[0], self.cells[0]
+        for t, gates in enumerate(self.gates):
+            np.matmul(hidden, recurrent, product)
+            fed_back_whole[:] = product_by_gate
+            gates += fed_back
+            admit, forget, output, candidate = gates[0], gates[1], gates[2], gates[3]
+            admit += admit_peep * cell
+            forget += forget_peep * cell
+            apply_sigmoid(gates[:2])
+            cell = np.add(forget * cell, admit * np.tanh(candidate, candidate), self.cells[t + 1])
+            output += output_peep * cell
+            apply_sigmoid(output)
+            hidden = np.multiply(output, np.tanh(cell, self.squashed[t]), self.hidden[t + 1])
+        return self.hidden[1:].swapaxes(0, 1)
+
+    def backward(self, d_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the gradient of the last ``forward``'s result, those of its inputs, the matrix and the peepholes."""
+        # Everything that does not depend on later time steps is worked out for all of them at once.
+        admit, forget, output, candidate = self.gates.swapaxes(0, 1)
+        d_admit, d_forget, d_output, d_candidate = self.slopes.swapaxes(0, 1)
+        np.multiply(np.subtract(1, self.gates, self.slopes), self.gates, self.slopes)
+        d_admit *= candidate
+        d_forget *= self.cells[:-1]
+        d_output *= self.squashed
+        np.multiply(admit, 1 - candidate * candidate, d_candidate)
+        hidden_to_cell = output * (1 - self.squashed * self.squashed) + d_output * self.peeps[2]
+        cell_to_earlier = forget + d_admit * self.peeps[0] + d_forget * self.peeps[1]
+
+        u, from_above = self.u, np.ascontiguousarray(d_hidden.swapaxes(0, 1))
+        recurrent, slopes_whole = self.matrix[:, -u:].swapaxes(1, 2), _whole(self.slopes, u)
+        d_state, d_cell = np.zeros_like(self.cells[:2])
+        for t in reversed(range(len(self.gates))):
+            d_state += from_above[t]
+            d_cell += d_state * hidden_to_cell[t]
+            for signal, slope in zip((d_cell, d_cell, d_state, d_cell), self.slopes[t]):
+                slope *= signal
+            self.sums_by_gate[t] = slopes_whole[t]
+            d_cell *= cell_to_earlier[t]
+            np.matmul(self.sums[:, t], recurrent, d_state)
+
+        self.operands[..., -u:] = self.hidden[:-1].swapaxes(0, 1)
+        d_inputs = _rows(self.sums) @ self.matrix[:, 1:-u].swapaxes(1, 2)
+        d_matrix = _rows(self.operands).swapaxes(1, 2) @ _rows(self.sums)
+        peeped = (d_admit, self.cells[:-1]), (d_forget, self.cells[:-1]), (d_output, self.cells[1:])
+        d_peepholes = np.stack([np.einsum("tnwu,tnwu->nwu", *pair).sum(axis=1) for pair in peeped], axis=1)
+        return d_inputs.reshape(*d_hidden.shape[:3], -1), d_matrix, d_peepholes
+
+
+class _Networks:
+    """A stack of networks, set up to be fed arrays of the shape (networks, windows, steps)."""
+
+    def __init__(self, parts: Sequence[np.ndarray], windows: int, steps: int) -> None:
+        self.first, self.second = _Layer(*parts[:2], windows, steps), _Layer(*parts[2:4], windows, steps)
+        self.head = parts[4]
+        self.top = np.ones((len(self.head), steps, windows, self.head.shape[1]), self.head.dtype)
+
+    def feed(self, inputs: np.ndarray, keep_state: bool = False) -> np.ndarray:
+        """The output for every input, from zero state or going on from the last call."""
+        hidden = self.first.forward(inputs.swapaxes(1, 2)[..., None], keep_state)
+        self.top[..., 1:] = self.second.forward(hidden, keep_state)
+        return (_rows(self.top) @ self.head).reshape(self.top.shape[:3]).swapaxes(1, 2)
+
+    def gradients(self, inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """Part by part, the gradient of a window's summed squared error, averaged over the windows."""
+        errors = np.ascontiguousarray((self.feed(inputs) - labels).swapaxes(1, 2))
+        d_outputs = errors[..., None] * (2 / inputs.shape[1])
+        d_hidden, *d_second = self.second.backward(d_outputs * self.head[:, None, None, 1:, 0])
+        _, *d_first = self.first.backward(d_hidden)
+        return [*d_first, *d_second, _rows(self.top).swapaxes(1, 2) @ _rows(d_outputs)]
+
+
+def outputs(weights: np.ndarray, units: Units, windows: np.ndarray) -> np.ndarray:
+    """One network's outputs for each row of ``windows``, from zero state and in double precision."""
+    blocks = math.ceil(len(windows) / stack_height(units, 1))
+    padded = np.resize(windows, (blocks, 1, math.ceil(len(windows) / blocks), windows.shape[1]))
+    network = _Networks(_unpack(weights[None].astype(float), units), *padded.shape[2:])
+    return np.concatenate([network.feed(block)[0] for block in padded])[: len(windows)]
+
+
+def roll_out(weights: np.ndarray, units: Units, inputs: np.ndarray, steps: int) -> np.ndarray:
+    """For ``inputs`` (networks, windows, time), each window's next ``steps`` values, in double precision.
+
+    A step feeds all outputs of the step before, keeps the state, and yields its last output.
+    """
+    networks = _Networks(_unpack(weights.astype(float), units), *inputs.shape[1:])
+    values = np.empty((*inputs.shape[:2], steps))
+    for step in range(steps):
+        inputs = networks.feed(inputs, keep_state=True)
+        values[..., step] = inputs[..., -1]
+    return values
+
+
+def _rmsprop(
+    part: np.ndarray, mean_squares: np.ndarray, gradient: np.ndarray, bias_rows: int, rates: np.ndarray, l2: float
+) -> None:
+    """Update one part of a stack and its ``mean_squares`` in place. The ``l2`` penalty spares the biases."""
+    height = max(1, _WEIGHTS_AT_ONCE // part[0].size)
+    for some in (slice(start, start + height) for start in range(0, len(part), height)):
+        weights, squares, step = part[some], mean_squares[some], gradient[some]
+        step[:, bias_rows:] += l2 * weights[:, bias_rows:]
+        scale = step * step
+        scale *= 1 - RMSPROP_DECAY
+        squares *= RMSPROP_DECAY
+        squares += scale
+        step /= np.sqrt(np.add(squares, RMSPROP_EPSILON, scale), scale)
+        step *= rates[some]
+        weights -= step
 
 
 def run_epoch(
@@ -200,17 +254,16 @@ def run_epoch(
     offsets = np.cumsum([0] + [len(series[k]) for k in order])
     starts = np.concatenate([batches[k] + offset for k, offset in zip(order, offsets)])
     first_batch = np.cumsum(updates[order]) - updates[order]
-    rates = np.broadcast_to(rate, len(weights))[order, None].astype(weights.dtype)
-    stack, squares, span = weights[order], mean_squares[order], np.arange(window + 1)
-    for update in range(updates.max()):
-        active = slice(np.count_nonzero(updates > update))
-        examples = values[starts[first_batch[active] + update][..., None] + span]
-        step = gradient(stack[active], units, examples[..., :-1], examples[..., 1:], l2)
-        scale = step * step
-        scale *= 1 - RMSPROP_DECAY
-        squares[active] *= RMSPROP_DECAY
-        squares[active] += scale
-        step /= np.sqrt(np.add(squares[active], RMSPROP_EPSILON, out=scale), out=scale)
-        step *= rates[active]
-        stack[active] -= step
-    weights[order], mean_squares[order] = stack, squares
+    rates = np.broadcast_to(rate, len(weights))[order, None, None].astype(weights.dtype)
+    parts, squares = _unpack(weights[order], units), _unpack(mean_squares[order], units)
+    span, done = np.arange(window + 1), 0
+    for until in np.unique(updates[updates > 0]):
+        top = slice(np.count_nonzero(updates >= until))
+        networks = _Networks([part[top] for part in parts], starts.shape[1], window)
+        for update in range(done, until):
+            examples = values[starts[first_batch[top] + update][..., None] + span]
+            gradients = networks.gradients(examples[..., :-1], examples[..., 1:])
+            for part, square, gradient, bias_rows in zip(parts, squares, gradients, _BIAS_ROWS):
+                _rmsprop(part[top], square[top], gradient, bias_rows, rates[top], l2)
+        done = until
+    weights[order], mean_squares[order] = _pack(parts), _pack(squares)

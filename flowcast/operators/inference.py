@@ -19,21 +19,11 @@ NO_MODEL = "no_model"
 
 # Forecast origins that travel with one copy of a network.
 ORIGINS_PER_BLOCK = 256
-# Networks x windows x units that are evaluated at once; this keeps a task's working memory at some ten megabytes.
-_CELLS_PER_STACK = 4096
 _CONSUMED = [*NETWORK, "inputs", "steps"]
 
 
-def _roll_out_stack(weights: np.ndarray, units: lstm.Units, inputs: np.ndarray, steps: int) -> np.ndarray:
-    """Each step feeds all 30 outputs of the step before, keeps the state, and yields its last output."""
-    values, state = np.empty((*inputs.shape[:2], steps)), None
-    for step in range(steps):
-        inputs, state = lstm.forward(weights, units, inputs, state)
-        values[..., step] = inputs[..., -1]
-    return values
-
-
 def _roll_out_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stack the rows of each batch whose networks, inputs and horizons have the same size, and roll them out."""
     for batch in batches:
         weights, inputs = batch["weights"], batch["inputs"]
         shapes = (batch["units1"], batch["units2"], inputs.value_lengths(), batch["steps"])
@@ -43,14 +33,15 @@ def _roll_out_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 alike[(units1, units2), windows, steps].append(row)
         outputs = [[]] * batch.num_rows
         for (units, windows, steps), rows in alike.items():
-            height = max(1, _CELLS_PER_STACK // (windows * sum(units)))
+            height = lstm.stack_height(units, windows)
             for stack in (rows[start : start + height] for start in range(0, len(rows), height)):
-                networks = np.array([weights[row].values.to_numpy() for row in stack], np.float64)
+                networks = np.array([weights[row].values.to_numpy() for row in stack])
                 fed = np.array([inputs[row].values.flatten().to_numpy() for row in stack])
-                values = _roll_out_stack(networks, units, fed.reshape(len(stack), windows, WINDOW), steps)
+                values = lstm.roll_out(networks, units, fed.reshape(len(stack), windows, WINDOW), steps)
                 for row, result in zip(stack, values.tolist()):
                     outputs[row] = result
-        yield batch.drop_columns(_CONSUMED).append_column("outputs", pa.array(outputs, pa.list_(pa.list_(pa.float64()))))
+        column = pa.array(outputs, pa.list_(pa.list_(pa.float64())))
+        yield batch.drop_columns(_CONSUMED).append_column("outputs", column)
 
 
 def _roll_out(rows: DataFrame, inputs: Column, steps: Column | int) -> DataFrame:
@@ -60,6 +51,12 @@ def _roll_out(rows: DataFrame, inputs: Column, steps: Column | int) -> DataFrame
     return rows.withColumns({"inputs": inputs, "steps": F.lit(steps)}).mapInArrow(_roll_out_batches, schema)
 
 
+def _in_passengers(rows: DataFrame) -> DataFrame:
+    """Replace the standardised list ``outputs`` by ``forecast_values``."""
+    values = F.transform("outputs", lambda z: numeric.unstandardise(z, F.col("tail_mean"), F.col("tail_std")))
+    return rows.withColumn("forecast_values", values).drop("outputs")
+
+
 def apply_networks(contexts: DataFrame, steps: Column | int) -> DataFrame:
     """Roll each row's network out from its ``model_input`` and add the list ``forecast_values``.
 
@@ -68,8 +65,7 @@ def apply_networks(contexts: DataFrame, steps: Column | int) -> DataFrame:
     """
     ready = F.col("weights").isNotNull() & (F.size("model_input") == WINDOW)
     rolled = _roll_out(contexts, F.when(ready, F.array("model_input")), steps)
-    values = F.transform(F.flatten("outputs"), lambda z: numeric.unstandardise(z, F.col("tail_mean"), F.col("tail_std")))
-    return rolled.withColumn("forecast_values", values).drop("outputs")
+    return _in_passengers(rolled.withColumn("outputs", F.flatten("outputs")))
 
 
 def nested_forecasts(
@@ -101,6 +97,4 @@ def forecasts_from_origins(origins: DataFrame, networks: DataFrame, steps: int)
     )
     rolled = _roll_out(blocks, F.col("inputs"), steps)
     unpacked = rolled.select("station_code", F.inline(F.arrays_zip("origin", "outputs")))
-    mean, deviation = F.col("origin.tail_mean"), F.col("origin.tail_std")
-    values = F.transform("outputs", lambda z: numeric.unstandardise(z, mean, deviation))
-    return unpacked.select("station_code", "origin.*", values.alias("forecast_values"))
+    return _in_passengers(unpacked.select("station_code", "origin.*", "outputs"))

@@ -32,9 +32,6 @@ from flowcast.operators.workload import spread_by_work
 TRAINED = "trained"
 UNTRAINED = "untrained"
 
-# Networks x windows x units that are computed at once: enough to amortise NumPy's call overhead, and still in cache.
-_CELLS_PER_STACK = 4096
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -76,6 +73,8 @@ STANDARD_SMALL = Recipe(units=(8, 8))
 QUICK = Recipe(units=(8, 8), epochs=4, shuffled_batch=8)
 # For going on from stored networks, which bring their own sizes.
 ONE_MORE_EPOCH = Recipe(epochs=1)
+# For measuring stored networks as they are.
+NO_TRAINING = Recipe(epochs=0)
 
 
 class _Stack:
@@ -115,26 +114,20 @@ class _Stack:
         self.weights[overflowed], self.mean_squares[overflowed] = before[overflowed], 0
         self.updates += [len(starts) for starts in batches]
 
-    def outputs(self, k: int, examples: np.ndarray) -> np.ndarray:
-        """Network k's outputs, in double precision and from zero state, for the first 30 values of each example."""
-        network, block = self.weights[k : k + 1].astype(float), max(1, _CELLS_PER_STACK // sum(self.units))
-        blocks = (examples[None, start : start + block, :WINDOW] for start in range(0, len(examples), block))
-        return np.concatenate([lstm.forward(network, self.units, inputs)[0][0] for inputs in blocks])
-
     def losses(self) -> pd.DataFrame:
         """Mean squared errors over each trainable network's training windows; NaN for the other networks."""
         losses = np.full((len(self.series), 4), np.nan)
         for k in np.flatnonzero(self.trainable):
             examples = sliding_window_view(self.series[k][: self.fitted_lengths[k] - 1], TAIL)
             labels = examples[:, 1:]
-            errors = self.outputs(k, examples) - labels
+            errors = lstm.outputs(self.weights[k], self.units, examples[:, :-1]) - labels
             losses[k] = [np.mean(e * e) for e in (errors, errors[:, -1], labels[:, -1] - labels[:, -2], labels)]
         return pd.DataFrame(losses, columns=["mse", "last_step_mse", "naive_mse", "zero_loss"])
 
     def held_out(self, k: int) -> tuple[np.ndarray, float]:
         """Network k's prediction of each total after its fitted part from the 30 before, and the RMSE of those."""
         examples = sliding_window_view(self.series[k], TAIL)[self.fitted_lengths[k] - WINDOW :]
-        predicted = self.outputs(k, examples)[:, -1]
+        predicted = lstm.outputs(self.weights[k], self.units, examples[:, :-1])[:, -1]
         rmse = self.deviations[k] * np.sqrt(np.mean((predicted - examples[:, -1]) ** 2))
         return predicted * self.deviations[k] + self.means[k], rmse
 
@@ -173,7 +166,7 @@ def _map_stacks(series: DataFrame, recipe: Recipe, compute: Callable[[_Stack], d
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for units, rows in batch.sort_values("n_obs", ascending=False).groupby(["units1", "units2"]):
-                height = max(1, _CELLS_PER_STACK // (recipe.batch_size * sum(units)))
+                height = lstm.stack_height(units, recipe.batch_size)
                 for stack in (rows.iloc[start : start + height] for start in range(0, len(rows), height)):
                     yield stack[kept_names].reset_index(drop=True).assign(**compute(_Stack(stack, recipe)))
 
@@ -258,4 +251,4 @@ def score_models(series: DataFrame) -> DataFrame:
     def score(stack: _Stack) -> dict:
         return dict(stack.losses().drop(columns="zero_loss"))
 
-    return _map_stacks(series, Recipe(epochs=0), score, "mse double, last_step_mse double, naive_mse double")
+    return _map_stacks(series, NO_TRAINING, score, "mse double, last_step_mse double, naive_mse double")
