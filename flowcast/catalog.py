@@ -22,7 +22,12 @@ from flowcast.plans.forecasting.derived import (
     reconcile_granules,
 )
 from flowcast.plans.forecasting.job import forecast_entries, forecast_exits, forecast_nested, train_then_forecast
-from flowcast.plans.forecasting.publishing import expand_and_label_runs, forecast_all_targets, publish_forecast_runs
+from flowcast.plans.forecasting.publishing import (
+    expand_and_label_runs,
+    forecast_after_feed,
+    forecast_all_targets,
+    publish_forecast_runs,
+)
 from flowcast.plans.forecasting.schedule import forecast_scheduled_calls
 from flowcast.plans.ingest.archive import archive_readings_by_day
 from flowcast.plans.ingest.feed import ingest_feed, merge_feed_into_readings, refresh_totals_from_feed
@@ -31,6 +36,7 @@ from flowcast.plans.quality.readings import (
     approx_arrival_delay,
     approx_reporting_coverage,
     reading_quality_report,
+    silent_gates,
     totals_known_at_issue,
     totals_without_resends,
 )
@@ -62,7 +68,12 @@ from flowcast.plans.training.job import train_all_targets, train_entry_models, t
 from flowcast.plans.training.resumable import train_resume_after_stop
 from flowcast.plans.training.schedule import training_call_plan
 from flowcast.plans.training.upkeep import continue_stored_models, retrain_stale_models
-from flowcast.plans.training.validation import holdout_station_forecasters, train_until_no_gain, tune_forecasters
+from flowcast.plans.training.validation import (
+    holdout_station_forecasters,
+    promote_better_models,
+    train_until_no_gain,
+    tune_forecasters,
+)
 from flowcast.streaming.forecasts import stream_forecast_errors, stream_live_forecast
 from flowcast.streaming.models import stream_model_updates
 from flowcast.streaming.reporting import stream_late_readings, stream_reporting_sessions
@@ -92,6 +103,7 @@ _ALL = (
     holdout_station_forecasters,
     tune_forecasters,
     train_until_no_gain,
+    promote_better_models,
     smoothing_forecast,
     autoregressive_forecast,
     shared_network_forecaster,
@@ -109,6 +121,7 @@ _ALL = (
     expand_and_label_runs,
     publish_forecast_runs,
     forecast_all_targets,
+    forecast_after_feed,
     forecast_scheduled_calls,
     accuracy_by_station,
     accuracy_by_horizon,
@@ -118,6 +131,7 @@ _ALL = (
     stored_model_loss,
     forecast_context_variants,
     reading_quality_report,
+    silent_gates,
     totals_without_resends,
     totals_known_at_issue,
     approx_arrival_delay,

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 from typing import NoReturn
 
 from flowcast.arguments import ForecastCall, RefusedCall, TrainCall
 from flowcast.catalog import QUERIES
-from flowcast.plans.forecasting.job import run_forecast
+from flowcast.plans.forecasting.job import forecast_from_databases, run_forecast
 from flowcast.plans.training.job import run_training
 from flowcast.session import build_session
 from flowcast.sources import stores, tables
+from flowcast.sources.databases import LiveSystems
 
-_TRAIN_USAGE = "%(prog)s <model> <startDate> <granule> --data DIR --out DIR"
-_FORECAST_USAGE = "%(prog)s <model> <num> <endDate> <granule> --data DIR --out DIR"
+_PLACES = "(--data DIR | --databases FILE) --out DIR"
+_TRAIN_USAGE = f"%(prog)s <model> <startDate> <granule> {_PLACES}"
+_FORECAST_USAGE = f"%(prog)s <model> <num> <endDate> <granule> {_PLACES} [--history-from DATE] [--feed-latest]"
+_DATA_HELP = "folder with the input tables"
+_OUT_HELP = "folder for the stored tables: models, forecasts, reports and so on"
 
 
 class _Parser(argparse.ArgumentParser):
@@ -27,19 +33,31 @@ class _Parser(argparse.ArgumentParser):
         self.exit(1, f"{self.prog}: {message}\n")
 
 
+def _live_systems(path: str) -> LiveSystems:
+    try:
+        return LiveSystems.from_settings(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot use {path}: {error}") from error
+
+
 def _train(options: argparse.Namespace) -> None:
     call = TrainCall.parse(options.arguments)
-    fits = run_training(tables.read_readings(build_session(), options.data), call, options.out)
-    fits.groupBy("status").count().show()
+    spark = build_session()
+    readings = options.databases.readings(spark) if options.databases else tables.read_readings(spark, options.data)
+    run_training(readings, call, options.out).groupBy("status").count().show()
 
 
 def _forecast(options: argparse.Namespace) -> None:
     call = ForecastCall.parse(options.arguments)
+    call = call._replace(history_from=options.history_from, feed_latest=options.feed_latest)
     spark = build_session()
     store = stores.model_store(spark, options.out)
-    models = store.read() if store.exists() else tables.read_station_models(spark, options.data)
-    readings, stations = tables.read_readings(spark, options.data), tables.read_stations(spark, options.data)
-    published = run_forecast(readings, models, stations, call, options.out)
+    if options.databases:
+        published = forecast_from_databases(options.databases, store.read(), call, options.out)
+    else:
+        models = store.read() if store.exists() else tables.read_station_models(spark, options.data)
+        readings, stations = tables.read_readings(spark, options.data), tables.read_stations(spark, options.data)
+        published = run_forecast(readings, models, stations, call, options.out)
     print(f"{published.count()} rows written to {call.target.name}")
 
 
@@ -67,29 +85,44 @@ def _compact(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _add_job_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument(
+        "arguments",
+        nargs="*",
+        help="model: stationIn or stationOut; dates: yyyyMMdd; granule: ten, fifteen, thirty or sixty",
+    )
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", metavar="DIR", help=_DATA_HELP)
+    source.add_argument("--databases", metavar="FILE", type=_live_systems, help="JSON file with connection settings")
+    job.add_argument("--out", required=True, metavar="DIR", help=_OUT_HELP)
+
+
 def _parser() -> _Parser:
     parser = _Parser(prog="flowcast", description="Passenger-flow forecasting for rail stations.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, summary: str, usage: str | None = None) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, usage: str | None = None) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, usage=usage)
         subparser.set_defaults(action=action, parser=subparser)
         return subparser
 
-    train = command("train", _train, "train and save one network per station", _TRAIN_USAGE)
+    _add_job_arguments(command("train", _train, "train and save one network per station", _TRAIN_USAGE))
+
     forecast = command("forecast", _forecast, "publish each open station's next buckets", _FORECAST_USAGE)
+    _add_job_arguments(forecast)
+    forecast.add_argument("--history-from", metavar="DATE", help="read no service day before this one")
+    forecast.add_argument("--feed-latest", action="store_true", help="feed each network its latest total too")
+
     run = command("run", _run, "run any job or report with its default settings")
+    run.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
+    run.add_argument("--data", required=True, metavar="DIR", help=_DATA_HELP)
+    run.add_argument("--out", metavar="DIR", help=_OUT_HELP)
+    run.add_argument("--result", metavar="DIR", help="new folder for the result as Parquet; else some rows are printed")
+
     compact = command("compact", _compact, "compact the stored tables and list the folders that are no longer needed")
-    command("list", _list, "list the jobs and reports")
+    compact.add_argument("--out", required=True, metavar="DIR", help=_OUT_HELP)
 
-    for job in (train, forecast):
-        job.add_argument("arguments", nargs="*", help="model: stationIn or stationOut; dates: yyyyMMdd")
-    for reader in (train, forecast, run):
-        reader.add_argument("--data", required=True, metavar="DIR", help="folder with the input tables")
-    for writer in (train, forecast, run, compact):
-        writer.add_argument("--out", required=writer is not run, metavar="DIR", help="folder for the stored tables")
-    run.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    run.add_argument("--result", metavar="DIR", help="new folder for the result as Parquet; without it, print some rows")
+    command("list", _list, "list the jobs and reports")
     return parser
 
 

@@ -40,6 +40,18 @@ def whole_minute(time: Column | str) -> Column:
     return F.substring(time, 1, 13)
 
 
+def whole_hour(time: Column | str) -> Column:
+    """The ``yyyyMMdd HH`` with which a valid time begins."""
+    return F.substring(time, 1, 11)
+
+
+def minute_of_hour(text: Column | str) -> Column:
+    """The minute, 0 to 59, of a time text; null unless it has two such digits in that place."""
+    minute = _number(text, 12, 2)
+    # A cast also accepts a sign or a blank, but two characters with one of those never make 10 or more.
+    return F.when(minute.between(10, 59) | F.substring(text, 12, 2).between("00", "09"), minute)
+
+
 def hour_of_day(time: Column | str) -> Column:
     """The hour, 0 to 23, of a valid time."""
     return _number(time, 10, 2)
@@ -76,11 +88,20 @@ def to_timestamp(time: Column | str) -> Column:
     return _timestamp(minute_number(time))
 
 
+def from_timestamp(timestamp: Column) -> Column:
+    """A ``timestamp_ntz`` as a time text."""
+    # date_format would pass through the session's zone and shift times that fall into its daylight-saving gap.
+    return F.translate(F.substring_index(timestamp.cast("string"), ":", 2), "+-:", "")
+
+
+def from_minute_number(minutes: Column) -> Column:
+    """The time text that has this ``minute_number``."""
+    return from_timestamp(_timestamp(minutes))
+
+
 def add_minutes(time: Column | str, minutes: Column | int) -> Column:
     """The time text that lies ``minutes`` after a valid time."""
-    # date_format would pass through the session's zone and shift times that fall into its daylight-saving gap.
-    printed = _timestamp(minute_number(time) + minutes).cast("string")
-    return F.translate(F.substring_index(printed, ":", 2), "+-:", "")
+    return from_minute_number(minute_number(time) + minutes)
 
 
 def floor_time(time: Column | str, minutes: Column | int) -> Column:
@@ -101,6 +122,11 @@ def is_bucketed(granule: Column | str) -> Column:
     return F.lit(granule).isin(*GRANULE_MINUTES)
 
 
+def bucketing(granule: str) -> str:
+    """A granule's own name if it is one of the four, or else ``raw``: all other names bucket alike, by not doing so."""
+    return granule if granule in GRANULE_MINUTES else RAW
+
+
 def bucket(time: Column, granule: Column | str) -> Column:
     """The bucket of a valid time: rounded down for the four granules, unchanged for any other name."""
     return F.when(is_bucketed(granule), floor_time(time, step_minutes(granule))).otherwise(time)

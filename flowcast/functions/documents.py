@@ -6,13 +6,18 @@ object. Here fields are first read as variants, which keep their JSON type, and
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
+_UNREADABLE = "_unreadable"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
@@ -24,20 +29,25 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     # The text is parsed as the first item of an array whose second item is an end mark. The mark carries the text's
     # own hash, so no text can supply it; finding it in second place proves that nothing trails the object.
     mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    schema = ", ".join(f"`{name}` variant" for name in (*fields, _END_MARK))
-    parsed = F.array(F.from_json(wrapped, f"array<struct<{schema}>>", _STANDARD_JSON))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]}"))
+    item = ", ".join(f"`{name}` variant" for name in (*fields, _END_MARK))
+    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, {_UNREADABLE} string", _STANDARD_JSON)
 
-    def first_if_alone(items: Column) -> Column:
-        found = F.try_variant_get(F.get(items, 1)[_END_MARK], "$", "bigint")
-        return F.when(found == mark, F.get(items, 0))
+    def first_if_alone(whole: Column) -> Column:
+        first, second = F.get(whole["items"], 0), F.get(whole["items"], 1)
+        alone = typed(second[_END_MARK], "bigint") == mark
+        return F.when(alone, first.withField(_UNREADABLE, whole[_UNREADABLE].isNotNull()))
 
-    return F.explode(F.transform(parsed, first_if_alone))
+    return F.explode(F.transform(F.array(parsed), first_if_alone))
 
 
-def has_type(field: Column, data_type: str) -> Column:
-    """True if a variant is absent, JSON null or of ``data_type``: ``string``, or ``bigint`` for a 64-bit integer."""
-    return field.isNull() | F.schema_of_variant(field).isin("VOID", data_type.upper())
+def has_types(document: Column, types: Mapping[str, str]) -> Column:
+    """True if each field is absent, JSON null or of its type: ``string``, or ``bigint`` for a 64-bit integer."""
+    # A value that cannot become a variant, such as an object with a repeated name, would otherwise pass as absent.
+    result = ~document[_UNREADABLE]
+    for name, data_type in types.items():
+        result &= document[name].isNull() | F.schema_of_variant(document[name]).isin("VOID", data_type.upper())
+    return result
 
 
 def typed(field: Column, data_type: str) -> Column:

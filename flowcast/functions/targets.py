@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowcast.functions.clock import is_bucketed
+from flowcast.functions.clock import GRANULE_MINUTES, is_bucketed
 
 ENTRIES = "inNum"
 EXITS = "outNum"
@@ -29,6 +29,11 @@ class Target(NamedTuple):
         """The name under which forecasts are published, such as ``predict_station_in_ten``."""
         return _TARGET_PREFIXES[self.model_type] + self.granule
 
+    @property
+    def flow(self) -> str:
+        """The measure that is forecast, ``in_num`` or ``out_num``."""
+        return FLOW_COLUMNS[self.model_type]
+
     def matches(self) -> Column:
         """True for rows whose ``model_type`` and ``granule`` are this target's."""
         return (F.col("model_type") == self.model_type) & (F.col("granule") == self.granule)
@@ -38,6 +43,16 @@ class Target(NamedTuple):
         return {"model_type": F.lit(self.model_type), "granule": F.lit(self.granule)}
 
 
+def both_directions(granule: str) -> tuple[Target, Target]:
+    """The targets for entries and for exits at one granule."""
+    return Target(ENTRIES, granule), Target(EXITS, granule)
+
+
+STANDARD_TARGETS = tuple(target for granule in GRANULE_MINUTES for target in both_directions(granule))
+TEN_MINUTE_ENTRIES = Target(ENTRIES, "ten")
+HOURLY_ENTRIES = Target(ENTRIES, "sixty")
+
+
 def target_name() -> Column:
     """The name of each row's target. A model type other than entries and exits stands in the name as it is."""
     known = (F.when(F.col("model_type") == model_type, prefix) for model_type, prefix in _TARGET_PREFIXES.items())
@@ -51,5 +66,5 @@ def flow_of_model_type() -> Column:
 
 
 def is_standard_target() -> Column:
-    """True for rows of the eight regular targets: entries or exits at one of the four granules."""
+    """True for rows of the eight standard targets: entries or exits at one of the four granules."""
     return F.col("model_type").isin(*FLOW_COLUMNS) & is_bucketed(F.col("granule"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowcast import arguments
 from flowcast.functions import clock
-from flowcast.operators.totals import bucket_totals
+from flowcast.functions.targets import STANDARD_TARGETS, Target
+from flowcast.operators.totals import totals_by_target
 
 
 def _calls_of(calls: DataFrame, job_name: str, names: Sequence[str], defaults: Sequence[str]) -> DataFrame:
@@ -44,16 +46,33 @@ def forecast_calls(calls: DataFrame) -> DataFrame:
         .when(count.isNull(), arguments.BAD_COUNT)
         .when(F.col("model_type").isNull(), arguments.UNKNOWN_MODEL)
     )
-    return parsed.withColumns({"refusal": refusal, "steps": F.greatest(count, F.lit(1))}).drop("model", "count", "missing")
+    steps = F.greatest(count, F.lit(1))
+    return parsed.withColumns({"refusal": refusal, "steps": steps}).drop("model", "count", "missing")
 
 
-def totals_for_calls(flows: DataFrame, accepted: DataFrame, date_column: str, in_range: Column) -> DataFrame:
-    """The bucket totals that a whole schedule needs, from one scan of the readings.
+def totals_for_calls(
+    readings: DataFrame,
+    accepted: DataFrame,
+    date_column: str,
+    within: Callable[[DataFrame, Column], DataFrame],
+    latest: int | None = None,
+) -> DataFrame:
+    """The series that a whole schedule needs: a set for each ``model_type``, ``bucketing`` and date among the calls.
 
-    There is one set of totals for each distinct ``bucketing`` and ``date_column`` of the calls, over the readings for
-    which ``in_range`` holds.
+    ``within`` keeps the readings that a date admits. However long the schedule is, the readings are scanned once for
+    its bucketed calls and once for the others.
     """
-    settings = accepted.select("bucketing", date_column).distinct()
-    offered = flows.withColumn("bucketing", F.explode(F.lit([*clock.GRANULE_MINUTES, clock.RAW])))
-    wanted = offered.join(settings, "bucketing").where(in_range)
-    return bucket_totals(wanted, F.col("bucketing"), by=("bucketing", date_column))
+    setting = ["model_type", "bucketing", date_column]
+    wanted = accepted.select(setting).distinct()
+
+    def totals(settings: list[Row]) -> DataFrame:
+        dates = F.lit(sorted({row[date_column] for row in settings})).cast("array<string>")
+        targets = sorted({Target(row.model_type, row.bucketing) for row in settings}) or STANDARD_TARGETS
+        dated = within(readings.withColumn(date_column, F.explode(dates)), F.col(date_column))
+        return totals_by_target(dated, targets, [date_column], latest).withColumnRenamed("granule", "bucketing")
+
+    # The settings shape the plan. They are as few as people have written into the schedule, whatever the data's size.
+    passes = {}
+    for row in wanted.collect():
+        passes.setdefault(row.bucketing == clock.RAW, []).append(row)
+    return reduce(DataFrame.unionByName, map(totals, passes.values() or [[]])).join(wanted, setting, "left_semi")

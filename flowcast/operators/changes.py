@@ -1,4 +1,4 @@
-"""Telling what an upsert did to each row."""
+"""Finding the stored rows that a change concerns, and telling what an upsert did to each row."""
 
 from __future__ import annotations
 
@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 KEPT = "kept"
 
 
+def rows_concerned(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose ``keys`` occur in ``changes``, which is read twice.
+
+    The last key should grow with time. The scan then skips whatever ends before the earliest change, so the work
+    follows how late the changes are and not how long the history is.
+    """
+    earliest = changes.agg(F.min(keys[-1])).first()[0]
+    return stored.where(F.col(keys[-1]) >= F.lit(earliest)).join(changes, list(keys), "left_semi")
+
+
 def with_outcome(
     after: DataFrame, before: DataFrame, written: DataFrame, keys: Sequence[str], if_new: str, if_known: str
 ) -> DataFrame:

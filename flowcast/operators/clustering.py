@@ -23,7 +23,7 @@ def cluster_profiles(profiles: DataFrame, k: int, starts: int = 8) -> DataFrame:
     """
     points = checkpointed(profiles.withColumn("features", array_to_vector("profile")))
     if points.isEmpty():
-        return _describe(points.withColumn("prediction", F.lit(0)))
+        return points.select("station_code", F.col("station_code").alias("cluster_code"), F.lit(0.0).alias("distance"))
 
     @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:

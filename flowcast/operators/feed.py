@@ -19,9 +19,7 @@ def judge_messages(feed: DataFrame) -> DataFrame:
     ``good``. A good message has its fields as typed columns; any other keeps its ``payload`` instead.
     """
     document = F.col("document")
-    well_typed = F.lit(True)
-    for field, (_, data_type) in DOCUMENT_FIELDS.items():
-        well_typed &= documents.has_type(document[field], data_type)
+    well_typed = documents.has_types(document, {field: kind for field, (_, kind) in DOCUMENT_FIELDS.items()})
     values = {name: documents.typed(document[field], kind) for field, (name, kind) in DOCUMENT_FIELDS.items()}
     unreadable = F.when(document.isNull(), "malformed").when(~well_typed, "wrong_type")
     good = F.col("verdict") == GOOD
@@ -29,7 +27,7 @@ def judge_messages(feed: DataFrame) -> DataFrame:
         feed.distinct()
         .withColumn("document", documents.parse_object(F.col("payload"), DOCUMENT_FIELDS))
         .withColumns(values)
-        .withColumn("verdict", F.coalesce(unreadable, fault(), F.lit(GOOD)))
+        .withColumn("verdict", F.coalesce(unreadable, fault(F.col("s_time")), F.lit(GOOD)))
         .select(
             "message_id",
             "reading_id",
@@ -41,6 +39,11 @@ def judge_messages(feed: DataFrame) -> DataFrame:
     )
 
 
+def good_messages(judged: DataFrame) -> DataFrame:
+    """The messages that hold a usable reading."""
+    return judged.where(F.col("verdict") == GOOD)
+
+
 def bad_messages(judged: DataFrame) -> DataFrame:
     """The messages that belong in quarantine."""
     return judged.where(F.col("verdict") != GOOD)
@@ -49,5 +52,5 @@ def bad_messages(judged: DataFrame) -> DataFrame:
 def newest_versions(judged: DataFrame) -> DataFrame:
     """For each reading, the good message with the greatest ``message_id``. Bad messages never hide a good one."""
     age = F.row_number().over(Window.partitionBy("reading_id").orderBy(F.desc("message_id")))
-    newest = judged.where(F.col("verdict") == GOOD).withColumn("age", age).where("age = 1")
+    newest = good_messages(judged).withColumn("age", age).where("age = 1")
     return newest.select("reading_id", "message_id", *DOCUMENT_COLUMNS, "received_at")

@@ -14,20 +14,22 @@ log = logging.getLogger(__name__)
 NO_STATION = "no_station"
 BAD_TIME = "bad_time"
 
+COUNTS = ("self_in", "transfer_in", "self_out", "transfer_out")
 
-def since(readings: DataFrame, start_date: str) -> DataFrame:
+
+def since(readings: DataFrame, start_date: Column | str) -> DataFrame:
     """Readings of the service day ``start_date`` and later. Dates compare as text; a null date is left out."""
     return readings.where(F.col("s_date") >= start_date)
 
 
-def until(readings: DataFrame, end_date: str) -> DataFrame:
+def until(readings: DataFrame, end_date: Column | str) -> DataFrame:
     """Readings of the service day ``end_date`` and earlier. Dates compare as text; a null date is left out."""
     return readings.where(F.col("s_date") <= end_date)
 
 
-def fault() -> Column:
-    """Why a reading cannot be placed in any series, or null if it can."""
-    return F.when(F.col("station_code").isNull(), NO_STATION).when(~clock.is_valid_time(F.col("s_time")), BAD_TIME)
+def fault(time: Column) -> Column:
+    """Why a row with this ``time`` text cannot be placed in any station's series, or null if it can."""
+    return F.when(F.col("station_code").isNull(), NO_STATION).when(~clock.is_valid_time(time), BAD_TIME)
 
 
 def with_flows(readings: DataFrame) -> DataFrame:
@@ -40,28 +42,31 @@ def with_flows(readings: DataFrame) -> DataFrame:
     )
 
 
+def usable(readings: DataFrame) -> DataFrame:
+    """The readings that have a station and a valid time, with their entries and exits. Repeats are kept."""
+    return with_flows(readings.where(F.col("station_code").isNotNull() & clock.is_valid_time(F.col("s_time"))))
+
+
 class LeftOutCounter:
-    """Counts the readings that ``usable`` leaves out, during the job's own scan and without another."""
+    """Counts the readings that a job's totals leave out, during the job's own scan and without another."""
 
     def __init__(self) -> None:
         self._observation = Observation()
+        self._recount: DataFrame | None = None
 
-    def watch(self, readings: DataFrame) -> DataFrame:
-        """Attach the counter to readings that have a ``fault`` column."""
-        counts = (F.count_if(F.col("fault") == reason).alias(reason) for reason in (NO_STATION, BAD_TIME))
-        return readings.observe(self._observation, *counts)
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """Attach the counter to rows that stand for ``n_readings`` readings each and have a ``fault`` or null."""
+        counts = [
+            F.zeroifnull(F.sum(F.when(F.col("fault") == reason, F.col("n_readings")))).alias(reason)
+            for reason in (NO_STATION, BAD_TIME)
+        ]
+        self._recount = rows.agg(*counts)
+        return rows.observe(self._observation, *counts)
 
     def report(self) -> dict[str, int]:
         """Log and return the counts by reason. Call it after the action that read the readings."""
-        counts = {NO_STATION: 0, BAD_TIME: 0} | self._observation.get
+        # Where no reading is left at all, Spark cuts the plan short and drops what it has observed.
+        counts = self._observation.get or self._recount.first().asDict()
         level = logging.WARNING if any(counts.values()) else logging.INFO
         log.log(level, "readings left out: %(no_station)d without a station, %(bad_time)d with an invalid time", counts)
         return counts
-
-
-def usable(readings: DataFrame, left_out: LeftOutCounter | None = None) -> DataFrame:
-    """The readings that have a station and a valid time, with their entries and exits. Repeats are kept."""
-    if left_out is None:
-        return with_flows(readings.where(F.col("station_code").isNotNull() & clock.is_valid_time(F.col("s_time"))))
-    watched = left_out.watch(readings.withColumn("fault", fault()))
-    return with_flows(watched.where("fault IS NULL").drop("fault"))

@@ -25,6 +25,8 @@ UPDATE_SPAN = WINDOW + WINDOWS_PER_UPDATE
 MIN_TRAINING_LENGTH = UPDATE_SPAN + 1
 
 STATION = ("station_code",)
+# What tells series apart where several targets share a table. The station leads because sorts compare it first.
+SERIES_KEYS = ("station_code", "model_type", "granule")
 
 OK = "ok"
 INSUFFICIENT_HISTORY = "insufficient_history"
@@ -105,10 +107,10 @@ def collect_series(totals: DataFrame, keys: Sequence[str] = STATION, also: Seque
     )
 
 
-def newest(totals: DataFrame, count: int = TAIL, keys: Sequence[str] = STATION) -> DataFrame:
+def newest(rows: DataFrame, count: int, keys: Sequence[str] = STATION, time: str = "s_time") -> DataFrame:
     """The last ``count`` rows of each series. Spark cuts each partition down to these before it shuffles."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("s_time")))
-    return totals.withColumn("age", age).where(F.col("age") <= count).drop("age")
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
+    return rows.withColumn("age", age).where(F.col("age") <= count).drop("age")
 
 
 def standardised_window(values: Column, start: Column | int, mean: Column, deviation: Column) -> Column:
@@ -116,15 +118,18 @@ def standardised_window(values: Column, start: Column | int, mean: Column, devia
     return F.transform(F.slice(values, start, WINDOW), lambda value: numeric.standardise(value, mean, deviation))
 
 
-def tails(totals: DataFrame, keys: Sequence[str] = STATION, also: Sequence[Column] = ()) -> DataFrame:
+def tails(
+    totals: DataFrame, keys: Sequence[str] = STATION, also: Sequence[Column] = (), feed_latest: bool = False
+) -> DataFrame:
     """One row per series with everything that a forecast starts from, and the aggregates ``also`` over the same rows.
 
     ``recent`` lists the last 31 totals, or all if there are fewer; ``tail_sum``, ``tail_mean`` and ``tail_std``
     describe them and ``last_bucket`` is the bucket of the latest. ``status`` tells whether they can be fed to a
     network. If so, ``model_input`` holds the *oldest* 30, standardised: the latest total may be unfinished and
-    only enters the statistics. Otherwise ``model_input`` is empty.
+    only enters the statistics. With ``feed_latest`` it holds the latest 30 instead. If not, it is empty.
     """
-    recent, mean, deviation = F.col("recent"), F.col("tail_mean"), F.col("tail_std")
+    recent = F.col("recent")
+    fed = standardised_window(recent, 2 if feed_latest else 1, F.col("tail_mean"), F.col("tail_std"))
     status = (
         F.when(F.size(recent) < TAIL, INSUFFICIENT_HISTORY).when(~list_varies(recent), CONSTANT_SERIES).otherwise(OK)
     )
@@ -140,8 +145,5 @@ def tails(totals: DataFrame, keys: Sequence[str] = STATION, also: Sequence[Colum
             *also,
         )
         .withColumn("status", status)
-        .withColumn(
-            "model_input",
-            F.when(F.col("status") == OK, standardised_window(recent, 1, mean, deviation)).otherwise(F.array()),
-        )
+        .withColumn("model_input", F.when(F.col("status") == OK, fed).otherwise(F.array()))
     )

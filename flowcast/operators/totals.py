@@ -1,23 +1,32 @@
-"""Summing usable readings into buckets.
+"""Summing readings into buckets. Readings without a station or a valid time are left out; repeats count.
 
-This is the step that removes skew. Sums are combined before the shuffle and the shuffle key includes the bucket, so
-a hub with thousands of gates ends up with no more rows than a halt with one: at most one per bucket of the calendar.
-Everything that later groups or sorts by station relies on that bound.
+This is the step that removes skew. Sums are combined before the shuffle and the shuffle key includes the hour, so a
+hub with thousands of gates ends up with no more rows than a halt with one. Everything that later groups or sorts by
+station relies on that bound: a station has at most one total per bucket of the calendar.
+
+No bucket spans two hours. Readings are therefore summed into one row per station and hour, with a column for each
+of the hour's buckets, and these *hour rows* are what is shuffled, ranked and joined. They are several times fewer
+than the totals, and one of them serves all four granules and both directions at once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
-from flowcast.functions.targets import FLOW_COLUMNS, Target
+from flowcast.functions.targets import Target
+from flowcast.operators.readings import COUNTS, LeftOutCounter, fault, with_flows
+from flowcast.operators.series import newest
+from flowcast.operators.workload import spread_by_key
 
 BUCKET_KEYS = ("station_code", "s_time")
 MEASURES = ("in_num", "out_num", "n_readings")
+# All that totals need of a reading.
+SUMMED_COLUMNS = (*BUCKET_KEYS, *COUNTS)
 
 
 def sums(*columns: str) -> list[Column]:
@@ -25,45 +34,127 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def flow_sums() -> list[Column]:
-    """Aggregates over readings: ``in_num``, ``out_num`` and ``n_readings``."""
-    return [*sums("in_num", "out_num"), F.count("*").alias("n_readings")]
+def _starts(granule: str) -> list[str]:
+    """The digits that complete an hour row's time to each of its buckets. Unbucketed times get a row each."""
+    width = clock.GRANULE_MINUTES.get(granule)
+    return [f"{minute:02d}" for minute in range(0, 60, width)] if width else [""]
 
 
-def bucket_totals(flows: DataFrame, granule: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Entries, exits and readings per ``by``, station and bucket ``s_time``. Buckets without readings have no row."""
-    return flows.groupBy(*by, "station_code", clock.bucket(F.col("s_time"), granule).alias("s_time")).agg(*flow_sums())
+def _cell(measure: str, granule: str, start: str) -> str:
+    """The column of an hour row that holds one measure of one bucket."""
+    return f"{measure}_{clock.bucketing(granule)}{start}"
+
+
+def _all_bucketed(granules: Iterable[str]) -> bool:
+    kinds = {granule in clock.GRANULE_MINUTES for granule in granules}
+    if len(kinds) != 1:
+        raise ValueError("one pass sums either bucketed or unbucketed times")
+    return kinds.pop()
+
+
+def _hour_rows(
+    readings: DataFrame, wanted: Sequence[tuple[str, str]], by: Sequence[str], left_out: LeftOutCounter | None
+) -> DataFrame:
+    """One row per ``by``, station and ``hour`` with the cells of each wanted measure and granule; null if empty."""
+    cells = {}
+    for measure, granule in wanted:
+        for start in _starts(granule):
+            inside = f"minute - minute % {clock.GRANULE_MINUTES[granule]} = {start}" if start else "true"
+            cells[_cell(measure, granule, start)] = F.expr(f"sum({measure}) FILTER (WHERE {inside})")
+
+    hour, time = F.col("s_time"), F.col("hour")
+    if _all_bucketed(granule for _, granule in wanted):
+        hour, time = F.when(F.isnotnull("minute"), clock.whole_hour("s_time")), F.concat("hour", F.lit("00"))
+    hours = (
+        with_flows(readings)
+        .withColumns({"n_readings": F.lit(1), "minute": clock.minute_of_hour("s_time")})
+        .groupBy(*by, "station_code", hour.alias("hour"))
+        .agg(F.count("*").alias("n_readings"), *(total.alias(name) for name, total in cells.items()))
+        .withColumn("fault", fault(time))
+    )
+    # No hour row is empty. Naming its count keeps Spark from moving the calendar check down to every single reading.
+    return (left_out.watch(hours) if left_out else hours).where("fault IS NULL OR n_readings = 0")
+
+
+def _unpack(hours: DataFrame, by: Sequence[str], names: Sequence[str], rows: Sequence[Sequence[str]]) -> DataFrame:
+    """Turn each hour row into ``rows`` of SQL values with these ``names``, leaving out the empty buckets."""
+    values = ", ".join(value for row in rows for value in row)
+    return (
+        hours.select(*by, "station_code", "hour", F.expr(f"stack({len(rows)}, {values})").alias(*names))
+        .where(F.isnotnull(names[-1]))
+        .withColumn("s_time", F.concat("hour", "s_time"))
+        .drop("hour")
+    )
 
 
-def target_totals(flows: DataFrame, target: Target) -> DataFrame:
-    """The ``total`` that ``target`` forecasts, per station and bucket ``s_time``."""
-    total = F.col(FLOW_COLUMNS[target.model_type]).alias("total")
-    return bucket_totals(flows, target.granule).select(*BUCKET_KEYS, total)
+def totals_by_granule(
+    readings: DataFrame, granules: Sequence[str], by: Sequence[str] = (), left_out: LeftOutCounter | None = None
+) -> DataFrame:
+    """Entries, exits and readings per ``by``, station, ``granule`` and bucket ``s_time``, from a single shuffle."""
+    rows = [
+        (repr(clock.bucketing(granule)), repr(start), *(_cell(measure, granule, start) for measure in MEASURES))
+        for granule in granules
+        for start in _starts(granule)
+    ]
+    hours = _hour_rows(readings, list(product(MEASURES, granules)), by, left_out)
+    return _unpack(hours, by, ("granule", "s_time", *MEASURES), rows)
 
 
-def rebucket(totals: DataFrame, granules: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
-    """Sum fine totals up to each of ``granules``, which the column ``granule`` tells apart."""
-    copies = totals.withColumn("granule", F.explode(F.lit(list(granules))))
-    s_time = clock.bucket(F.col("s_time"), F.col("granule")).alias("s_time")
-    return copies.groupBy("granule", *by, "station_code", s_time).agg(*sums(*MEASURES))
+def bucket_totals(
+    readings: DataFrame, granule: str, by: Sequence[str] = (), left_out: LeftOutCounter | None = None
+) -> DataFrame:
+    """Entries, exits and readings per ``by``, station and bucket ``s_time``. Buckets without readings have no row."""
+    return totals_by_granule(readings, [granule], by, left_out).drop("granule")
 
 
-def totals_by_granule(flows: DataFrame) -> DataFrame:
-    """Bucket totals at all four granules from one scan, with a ``granule`` column, partitioned by station.
+def totals_by_target(
+    readings: DataFrame,
+    targets: Sequence[Target],
+    by: Sequence[str] = (),
+    latest: int | None = None,
+    left_out: LeftOutCounter | None = None,
+) -> DataFrame:
+    """The series of several targets: a ``total`` per ``by``, station, ``model_type``, ``granule`` and ``s_time``.
 
-    Readings are summed once into the widest buckets that fit into every granule. Only those sums are copied four
-    times, after the last shuffle.
+    Bucketed totals come partitioned by ``by`` and station, so work on whole series needs no further shuffle. A caller
+    that needs only the ``latest`` so many totals of each series is spared the hours that cannot hold any of them.
+    """
+    hours = _hour_rows(readings, [(target.flow, target.granule) for target in targets], by, left_out)
+    if latest:
+        hours = newest(hours, latest, (*by, "station_code"), time="hour")
+    elif _all_bucketed(target.granule for target in targets):
+        hours = spread_by_key(hours, *by, "station_code")
+    rows = [
+        (repr(t.model_type), repr(clock.bucketing(t.granule)), repr(start), _cell(t.flow, t.granule, start))
+        for t in targets
+        for start in _starts(t.granule)
+    ]
+    return _unpack(hours, by, ("model_type", "granule", "s_time", "total"), rows)
+
+
+def target_totals(
+    readings: DataFrame,
+    target: Target,
+    by: Sequence[str] = (),
+    latest: int | None = None,
+    left_out: LeftOutCounter | None = None,
+) -> DataFrame:
+    """Like ``totals_by_target`` for a single target, without the two columns that name it."""
+    return totals_by_target(readings, [target], by, latest, left_out).drop("model_type", "granule")
+
+
+def with_actuals(forecasts: DataFrame, readings: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Add ``actual``: the total of each row's target and station whose bucket is exactly ``s_time``.
+
+    It is null where the bucket has no readings, and for rows that are not of one of ``targets``.
     """
-    finest = clock.floor_time("s_time", math.gcd(*clock.GRANULE_MINUTES.values()))
-    base = flows.groupBy("station_code", finest.alias("s_time")).agg(*flow_sums())
-    return rebucket(base.repartition("station_code"), clock.GRANULE_MINUTES)
 
+    def total_of(target: Target) -> Column:
+        flow, granule = target.flow, target.granule
+        cases = " ".join(f"WHEN '{start}' THEN {_cell(flow, granule, start)}" for start in _starts(granule))
+        return F.when(target.matches(), F.expr(f"CASE substring(s_time, length(hour) + 1) {cases} END"))
 
-def by_model_type(totals: DataFrame) -> DataFrame:
-    """Two rows for each row of ``totals``, with ``model_type`` and ``total`` in place of the measures."""
-    kept = [column for column in totals.columns if column not in MEASURES]
-    pairs = (
-        F.struct(F.lit(model_type).alias("model_type"), F.col(flow).alias("total"))
-        for model_type, flow in FLOW_COLUMNS.items()
-    )
-    return totals.select(*kept, F.inline(F.array(*pairs)))
+    hours = _hour_rows(readings, [(target.flow, target.granule) for target in targets], (), None)
+    hour = clock.whole_hour("s_time") if _all_bucketed(target.granule for target in targets) else F.col("s_time")
+    matched = forecasts.withColumn("hour", hour).join(hours, ["station_code", "hour"], "left")
+    return matched.select(*forecasts.columns, F.coalesce(*map(total_of, targets)).alias("actual"))

@@ -13,6 +13,11 @@ from flowcast.session import checkpointed
 WORK_PER_TASK = 1e10
 
 
+def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle compact rows that are about to grow. Stating the number of partitions keeps Spark from merging them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread_by_work(rows: DataFrame, work: Column, work_per_task: float = WORK_PER_TASK) -> DataFrame:
     """Deal rows out to tasks so that all cores get about the same ``work``.
 

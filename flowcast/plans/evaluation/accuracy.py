@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock, errors, numeric
-from flowcast.functions.targets import ENTRIES, Target, flow_of_model_type, is_standard_target
+from flowcast.functions.targets import HOURLY_ENTRIES, STANDARD_TARGETS, Target, is_standard_target
 from flowcast.operators.horizon import finite_steps
 from flowcast.operators.quantiles import exact_median
-from flowcast.operators.readings import usable
-from flowcast.operators.totals import BUCKET_KEYS, target_totals, totals_by_granule
+from flowcast.operators.totals import BUCKET_KEYS, target_totals, with_actuals
 from flowcast.session import checkpointed
 from flowcast.sources.stores import MODEL_KEYS
 from flowcast.sources.tables import read_forecast_runs, read_forecast_store, read_readings
@@ -20,10 +19,8 @@ _MINUTES_PER_WEEK = 7 * clock.MINUTES_PER_DAY
 
 def _with_errors(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the ``actual`` total and the ``error`` to forecasts of the eight targets; null where there is no score."""
-    matched = forecasts.where(is_standard_target()).join(
-        totals_by_granule(usable(readings)), ["granule", *BUCKET_KEYS], "left"
-    )
-    scored = matched.withColumn("actual", F.when(numeric.is_finite(F.col("num")), flow_of_model_type()))
+    matched = with_actuals(forecasts.where(is_standard_target()), readings, STANDARD_TARGETS)
+    scored = matched.withColumn("actual", F.when(numeric.is_finite(F.col("num")), F.col("actual")))
     return scored.withColumn("error", F.col("num") - F.col("actual"))
 
 
@@ -40,7 +37,7 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     horizon = ["model_type", "granule", "step"]
     scored = checkpointed(
         _with_errors(finite_steps(read_forecast_runs(spark, data_dir)), read_readings(spark, data_dir))
-        .where("n_readings IS NOT NULL")
+        .where("actual IS NOT NULL")
         .select(*horizon, "station_code", "actual", F.abs("error").alias("error"))
     )
     summary = scored.groupBy(horizon).agg(
@@ -50,7 +47,7 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(medians, horizon).select(*horizon, "n_scored", "n_stations", "mae", "median_abs_error", "wape")
 
 
-def skill_against_baselines(spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "sixty")) -> DataFrame:
+def skill_against_baselines(spark: SparkSession, data_dir: str, target: Target = HOURLY_ENTRIES) -> DataFrame:
     """Whether each station's published forecasts beat the last known total and the same bucket a week before.
 
     ``skill`` is the share of the better baseline's error that the model saves; below 0 the model is worse.
@@ -58,7 +55,7 @@ def skill_against_baselines(spark: SparkSession, data_dir: str, target: Target =
     by_time = Window.partitionBy("station_code").orderBy("minute")
     week_before = by_time.rangeBetween(-_MINUTES_PER_WEEK, -_MINUTES_PER_WEEK)
     history = (
-        target_totals(usable(read_readings(spark, data_dir)), target)
+        target_totals(read_readings(spark, data_dir), target)
         .withColumn("minute", clock.minute_number("s_time"))
         .withColumns({"last_value": F.lag("total").over(by_time), "last_week": F.max("total").over(week_before)})
         .where("last_week IS NOT NULL")

@@ -7,33 +7,29 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END, START_DATE, ForecastCall
 from flowcast.functions import clock, errors
-from flowcast.functions.targets import ENTRIES, EXITS, Target
+from flowcast.functions.targets import EXITS, HOURLY_ENTRIES, TEN_MINUTE_ENTRIES, Target, both_directions
 from flowcast.operators import series
 from flowcast.operators.horizon import expand_horizon
 from flowcast.operators.inference import forecasts_from_origins, nested_forecasts
 from flowcast.operators.models import NETWORK, is_usable, usable_models
-from flowcast.operators.readings import since, usable
+from flowcast.operators.readings import since
 from flowcast.operators.stations import open_stations
-from flowcast.operators.totals import BUCKET_KEYS, bucket_totals, by_model_type, target_totals
+from flowcast.operators.totals import target_totals, totals_by_target, with_actuals
 from flowcast.operators.training import score_models, trainable
 from flowcast.plans.forecasting.job import station_forecasts, tails_for
-from flowcast.session import checkpointed
 from flowcast.sources.tables import read_readings, read_station_models, read_stations
 
 
 def backtest_forecast(
-    spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(Target(ENTRIES, "sixty"), 12, "20180214")
+    spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(HOURLY_ENTRIES, 12, "20180214")
 ) -> DataFrame:
     """Forecast from an end date inside the data, and set each value beside what really happened."""
     readings = read_readings(spark, data_dir)
     nested = station_forecasts(readings, read_station_models(spark, data_dir), call)
     named = nested.join(open_stations(read_stations(spark, data_dir)), "station_code")
-    forecasts = checkpointed(expand_horizon(named, call.target.granule))
-    # Readings from before the earliest forecast bucket cannot be an outcome, so the second scan skips them.
-    outcomes = readings.where(F.col("s_time") >= forecasts.agg(F.min("s_time")).scalar())
-    actuals = target_totals(usable(outcomes), call.target).withColumnRenamed("total", "actual")
+    forecasts = expand_horizon(named, call.target.granule).withColumns(call.target.columns())
     return (
-        forecasts.join(actuals, list(BUCKET_KEYS), "left")
+        with_actuals(forecasts, readings, [call.target])
         .select("station_code", "step", "s_time", "num", "station_name", "actual")
         .withColumn("error", F.col("num") - F.col("actual"))
     )
@@ -44,7 +40,7 @@ def rolling_origin_backtest(
 ) -> DataFrame:
     """Replay the forecast from every full hour of history, and measure each station's error by steps ahead."""
     step_minutes = clock.GRANULE_MINUTES[target.granule]
-    totals = series.with_position(target_totals(usable(read_readings(spark, data_dir)), target))
+    totals = series.with_position(target_totals(read_readings(spark, data_dir), target))
     # A total that lies k steps after an origin is at most k positions after it.
     following = series.in_time_order().rowsBetween(Window.currentRow + 1, steps)
     timed = totals.withColumn("minute", clock.minute_number("s_time"))
@@ -77,7 +73,7 @@ def rolling_origin_backtest(
 def stored_model_loss(spark: SparkSession, data_dir: str, granule: str = "sixty") -> DataFrame:
     """Score each stored network on all its station's training windows, beside simply repeating the last value."""
     keys = ["station_code", "model_type"]
-    totals = by_model_type(bucket_totals(usable(read_readings(spark, data_dir)), granule))
+    totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
     models = read_station_models(spark, data_dir).where((F.col("granule") == granule) & is_usable())
     scored = score_models(trainable(series.collect_series(totals, keys)).join(models.select(*keys, *NETWORK), keys))
     n_windows = series.window_count(F.col("n_obs")).alias("n_windows")
@@ -87,7 +83,7 @@ def stored_model_loss(spark: SparkSession, data_dir: str, granule: str = "sixty"
 def forecast_context_variants(
     spark: SparkSession,
     data_dir: str,
-    call: ForecastCall = ForecastCall(Target(ENTRIES, "ten"), 3, OPEN_END),
+    call: ForecastCall = ForecastCall(TEN_MINUTE_ENTRIES, 3, OPEN_END),
     start_date: str = START_DATE,
 ) -> DataFrame:
     """How much two habits of the forecast job matter: each station's forecast in all four combinations.
@@ -96,7 +92,7 @@ def forecast_context_variants(
     scales by the ``tail``, as the job does, or by the series from ``start_date`` on that models ``train`` on.
     """
     readings = read_readings(spark, data_dir)
-    training = series.summarise_series(target_totals(usable(since(readings, start_date)), call.target))
+    training = series.summarise_series(target_totals(since(readings, start_date), call.target))
 
     def scale(kind: str, mean: str, deviation: str) -> Column:
         fields = {"stats_kind": F.lit(kind), "tail_mean": F.col(mean), "tail_std": F.col(deviation)}

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
+from flowcast.functions.targets import HOURLY_ENTRIES
 from flowcast.operators import series
 from flowcast.operators.linear import HOURS_PER_DAY, ridge_autoregression, seasonal_smoothing
-from flowcast.operators.readings import usable
 from flowcast.operators.totals import target_totals
 from flowcast.operators.training import trainable
-from flowcast.plans.training.validation import HELD_OUT_FROM, HOURLY_ENTRIES
+from flowcast.plans.training.validation import HELD_OUT_FROM
 from flowcast.session import checkpointed, output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.tables import read_readings
@@ -25,7 +25,7 @@ _LARGEST_JUMP = 6.0
 
 
 def _hourly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return target_totals(usable(read_readings(spark, data_dir)), HOURLY_ENTRIES)
+    return target_totals(read_readings(spark, data_dir), HOURLY_ENTRIES)
 
 
 def smoothing_forecast(

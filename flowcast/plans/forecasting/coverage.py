@@ -7,34 +7,32 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END, ForecastCall
 from flowcast.functions import clock
-from flowcast.functions.targets import ENTRIES, Target
+from flowcast.functions.targets import TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.horizon import expand_horizon
 from flowcast.operators.inference import NO_MODEL, nested_forecasts
 from flowcast.operators.models import is_usable, usable_models
-from flowcast.operators.readings import until, usable
+from flowcast.operators.readings import until
 from flowcast.operators.running import with_running
-from flowcast.operators.series import OK, tails, whole_series
+from flowcast.operators.series import INSUFFICIENT_HISTORY, OK, tails
 from flowcast.operators.stations import open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.plans.forecasting.job import tails_for
 from flowcast.session import checkpointed
 from flowcast.sources.tables import read_readings, read_station_models, read_stations
 
-NEXT_HALF_HOUR = ForecastCall(Target(ENTRIES, "ten"), 3, OPEN_END)
+NEXT_HALF_HOUR = ForecastCall(TEN_MINUTE_ENTRIES, 3, OPEN_END)
 
 
 def forecast_readiness(
-    spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "ten"), end_date: str = OPEN_END
+    spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, end_date: str = OPEN_END
 ) -> DataFrame:
     """For every code in the readings, the directory or the models: is it ``ready`` to be forecast, and if not, why?
 
     ``minutes_behind`` is how far the station's last bucket lags behind the network's.
     """
-    totals = target_totals(usable(until(read_readings(spark, data_dir), end_date)), target)
-    measured = totals.withColumn("n_obs", F.count("*").over(whole_series()))
-    series = checkpointed(
-        tails(measured, also=[F.max("n_obs").alias("n_obs")]).select("station_code", "n_obs", "last_bucket", "status")
-    )
+    totals = target_totals(until(read_readings(spark, data_dir), end_date), target)
+    lengths = totals.groupBy("station_code").agg(F.count("*").alias("n_obs"))
+    series = checkpointed(tails(totals).select("station_code", "last_bucket", "status").join(lengths, "station_code"))
     listed = (
         read_stations(spark, data_dir)
         .where("station_code IS NOT NULL")
@@ -48,14 +46,14 @@ def forecast_readiness(
     status = (
         F.when(F.isnull("open"), "unlisted")
         .when(~F.col("open"), "not_open")
-        .when(F.isnull("status"), "insufficient_history")
+        .when(F.isnull("status"), INSUFFICIENT_HISTORY)
         .when(F.col("status") != OK, F.col("status"))
         .when(F.isnull("usable"), NO_MODEL)
         .when(~F.col("usable"), "unusable_model")
         .otherwise("ready")
     )
-    known = series.withColumn("latest", latest).join(listed, "station_code", "full").join(checked, "station_code", "full")
-    return known.select(
+    known = series.join(listed, "station_code", "full").join(checked, "station_code", "full")
+    return known.withColumn("latest", latest).select(
         "station_code",
         F.zeroifnull("n_obs").alias("n_obs"),
         "last_bucket",

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock, numeric
-from flowcast.functions.targets import ENTRIES, Target
+from flowcast.functions.targets import STANDARD_TARGETS, TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.horizon import finite_steps, placeable_runs
 from flowcast.operators.quantiles import exact_quantiles
-from flowcast.operators.readings import until, usable
-from flowcast.operators.series import TAIL
+from flowcast.operators.readings import until
+from flowcast.operators.series import SERIES_KEYS, TAIL
 from flowcast.operators.stations import open_stations
-from flowcast.operators.totals import BUCKET_KEYS, by_model_type, target_totals, totals_by_granule
+from flowcast.operators.totals import BUCKET_KEYS, totals_by_target, with_actuals
 from flowcast.session import checkpointed
-from flowcast.sources.stores import FORECAST_KEYS, MODEL_KEYS
+from flowcast.sources.stores import FORECAST_KEYS
 from flowcast.sources.tables import read_forecast_runs, read_forecast_store, read_readings, read_stations
 
 MIN_RESIDUALS = 10
@@ -27,7 +27,7 @@ def _finite_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_intervals(
-    spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "ten"), coverage: Fraction = Fraction(4, 5)
+    spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, coverage: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """Put a band around each station's newest run, from the errors that its other runs made at the same step.
 
@@ -36,10 +36,11 @@ def forecast_intervals(
     runs = placeable_runs(read_forecast_runs(spark, data_dir).where(target.matches() & (F.size("forecast_values") > 0)))
     age = F.row_number().over(Window.partitionBy("station_code").orderBy(F.desc("issued_at"), F.desc("result_id")))
     newest = runs.withColumn("age", age).where("age = 1")
+    earlier = finite_steps(runs.join(newest.select("result_id"), "result_id", "left_anti"))
     residuals = checkpointed(
-        finite_steps(runs.join(newest.select("result_id"), "result_id", "left_anti"))
-        .join(target_totals(usable(read_readings(spark, data_dir)), target), list(BUCKET_KEYS))
-        .select("station_code", "step", (F.col("total") - F.col("num")).alias("residual"))
+        with_actuals(earlier, read_readings(spark, data_dir), [target])
+        .where("actual IS NOT NULL")
+        .select("station_code", "step", (F.col("actual") - F.col("num")).alias("residual"))
     )
     edges = {"band_low": (1 - coverage) / 2, "band_high": (1 + coverage) / 2}
     spreads = exact_quantiles(residuals, ["station_code", "step"], "residual", edges)
@@ -91,18 +92,23 @@ def crowding_alerts(
     spark: SparkSession, data_dir: str, history_until: str = "20180214", level: Fraction = Fraction(95, 100)
 ) -> DataFrame:
     """Published forecasts above what the open station saw in ``level`` of its buckets up to ``history_until``."""
-    totals = by_model_type(totals_by_granule(usable(until(read_readings(spark, data_dir), history_until))))
-    by_size = Window.partitionBy(*MODEL_KEYS).orderBy("total")
-    n_obs = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    totals = totals_by_target(until(read_readings(spark, data_dir), history_until), STANDARD_TARGETS)
+    by_size = Window.partitionBy(*SERIES_KEYS).orderBy("total")
+    reached = F.sum("count").over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n_obs = F.sum("count").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Totals repeat a lot, so they are counted first and only the distinct ones are sorted.
     thresholds = (
-        totals.withColumns({"n_obs": n_obs, "place": F.row_number().over(by_size)})
-        .where((F.col("n_obs") >= TAIL) & (F.col("place") == numeric.quantile_rank(F.col("n_obs"), level)))
-        .select(*MODEL_KEYS, F.col("total").alias("threshold"))
+        totals.groupBy(*SERIES_KEYS, "total")
+        .count()
+        .withColumns({"reached": reached, "n_obs": n_obs})
+        .where((F.col("n_obs") >= TAIL) & (F.col("reached") >= numeric.quantile_rank(F.col("n_obs"), level)))
+        .groupBy(*SERIES_KEYS)
+        .agg(F.min("total").alias("threshold"))
     )
     excess = F.col("num") - F.col("threshold")
     return (
         _finite_forecasts(spark, data_dir)
-        .join(thresholds, list(MODEL_KEYS))
+        .join(thresholds, list(SERIES_KEYS))
         .where(F.col("num") > F.col("threshold"))
         .join(open_stations(read_stations(spark, data_dir)), "station_code")
         .select(*FORECAST_KEYS, *BUCKET_KEYS, "num", "threshold", excess.alias("excess"), "station_name")

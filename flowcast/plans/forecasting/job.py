@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.arguments import FORECAST_DEFAULTS, OPEN_END, START_DATE, ForecastCall, TrainCall
-from flowcast.functions.targets import ENTRIES, Target
+from flowcast.functions.targets import HOURLY_ENTRIES, TEN_MINUTE_ENTRIES
 from flowcast.operators.horizon import expand_horizon
 from flowcast.operators.inference import NO_MODEL, nested_forecasts
 from flowcast.operators.models import usable_models
-from flowcast.operators.readings import LeftOutCounter, until, usable
-from flowcast.operators.series import CONSTANT_SERIES, INSUFFICIENT_HISTORY, tails
+from flowcast.operators.readings import LeftOutCounter, since, until
+from flowcast.operators.series import CONSTANT_SERIES, INSUFFICIENT_HISTORY, TAIL, tails
 from flowcast.operators.stations import open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.operators.training import STANDARD_SMALL, TRAINED, Recipe
 from flowcast.plans.training.job import run_training
 from flowcast.session import output_folder
+from flowcast.sources.databases import LiveSystems
 from flowcast.sources.reports import RunReport
 from flowcast.sources.stores import forecast_targets, model_store, publish
 from flowcast.sources.tables import read_readings, read_station_models, read_stations
@@ -31,7 +32,10 @@ _REASONS_TO_SKIP = (INSUFFICIENT_HISTORY, CONSTANT_SERIES, NO_MODEL)
 
 def tails_for(readings: DataFrame, call: ForecastCall, left_out: LeftOutCounter | None = None) -> DataFrame:
     """Each station's tail as ``call`` sees it."""
-    return tails(target_totals(usable(until(readings, call.end_date), left_out), call.target))
+    if call.history_from:
+        readings = since(readings, call.history_from)
+    totals = target_totals(until(readings, call.end_date), call.target, latest=TAIL, left_out=left_out)
+    return tails(totals, feed_latest=call.feed_latest)
 
 
 def station_forecasts(
@@ -60,6 +64,18 @@ def run_forecast(
     return publish(forecast_targets(spark, out_dir), rows.withColumns(call.target.columns())).select(*FORECAST_COLUMNS)
 
 
+def forecast_from_databases(systems: LiveSystems, models: DataFrame, call: ForecastCall, out_dir: str) -> DataFrame:
+    """Forecast from the live readings and stations, write the rows back to the call's collection and return them.
+
+    They are first published in ``out_dir`` and copied from there, so a task that is retried writes the same documents
+    again even if the readings have moved on.
+    """
+    spark = models.sparkSession
+    forecasts = run_forecast(systems.readings(spark), models, systems.stations(spark), call, out_dir)
+    systems.publish(forecasts, call.target)
+    return forecasts
+
+
 def _forecast_from_tables(spark: SparkSession, data_dir: str, call: ForecastCall, out_dir: str | None) -> DataFrame:
     readings, models = read_readings(spark, data_dir), read_station_models(spark, data_dir)
     return run_forecast(readings, models, read_stations(spark, data_dir), call, output_folder(spark, out_dir))
@@ -76,7 +92,7 @@ def forecast_exits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def forecast_nested(
-    spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(Target(ENTRIES, "ten"), 18, OPEN_END)
+    spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(TEN_MINUTE_ENTRIES, 18, OPEN_END)
 ) -> DataFrame:
     """Every station's forecast as one list, open or not, or an empty list and the reason. Nothing is published."""
     return station_forecasts(read_readings(spark, data_dir), read_station_models(spark, data_dir), call)
@@ -90,8 +106,7 @@ def train_then_forecast(
     ``trained`` is false where the forecast comes from a network that kept its start weights.
     """
     readings, out_dir = read_readings(spark, data_dir), output_folder(spark, out_dir)
-    target = Target(ENTRIES, "sixty")
-    fits = run_training(readings, TrainCall(target, START_DATE), out_dir, recipe)
+    fits = run_training(readings, TrainCall(HOURLY_ENTRIES, START_DATE), out_dir, recipe)
     models, stations = model_store(spark, out_dir).read(), read_stations(spark, data_dir)
-    published = run_forecast(readings, models, stations, ForecastCall(target, 3, OPEN_END), out_dir)
+    published = run_forecast(readings, models, stations, ForecastCall(HOURLY_ENTRIES, 3, OPEN_END), out_dir)
     return published.join(fits, "station_code").select(*FORECAST_COLUMNS, (F.col("status") == TRAINED).alias("trained"))

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END
 from flowcast.functions import clock
+from flowcast.functions.targets import STANDARD_TARGETS, TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.changes import with_outcome
 from flowcast.operators.horizon import expand_horizon, finite_steps, placeable_runs
 from flowcast.operators.inference import nested_forecasts
-from flowcast.operators.models import is_usable
-from flowcast.operators.readings import until, usable
-from flowcast.operators.series import newest, tails
+from flowcast.operators.models import is_usable, usable_models
+from flowcast.operators.readings import until
+from flowcast.operators.series import SERIES_KEYS, TAIL, tails
 from flowcast.operators.stations import open_rows, open_stations
-from flowcast.operators.totals import by_model_type, totals_by_granule
+from flowcast.operators.totals import totals_by_target
 from flowcast.plans.forecasting.job import FORECAST_COLUMNS
+from flowcast.plans.ingest.feed import refresh_totals
 from flowcast.session import output_folder
 from flowcast.sources import tables
 from flowcast.sources.keyed_table import KeyedTable
-from flowcast.sources.stores import FORECAST_KEYS, MODEL_KEYS, forecast_targets, publish, with_target
+from flowcast.sources.stores import FORECAST_KEYS, MODEL_KEYS, forecast_targets, publish, totals_table, with_target
 
 
 def _seeded_targets(spark: SparkSession, data_dir: str, out_dir: str | None) -> KeyedTable:
@@ -62,8 +64,8 @@ def forecast_all_targets(
     """
     targets = _seeded_targets(spark, data_dir, out_dir)
     before = targets.read()
-    totals = totals_by_granule(usable(until(tables.read_readings(spark, data_dir), end_date)))
-    contexts = tails(by_model_type(newest(totals, keys=("granule", "station_code"))), MODEL_KEYS)
+    readings = until(tables.read_readings(spark, data_dir), end_date)
+    contexts = tails(totals_by_target(readings, STANDARD_TARGETS, latest=TAIL), SERIES_KEYS)
     served = contexts.join(open_stations(tables.read_stations(spark, data_dir)), "station_code")
     models = tables.read_station_models(spark, data_dir).where(is_usable())
     steps = F.ceil(minutes_ahead / clock.step_minutes(F.col("granule")))
@@ -71,3 +73,20 @@ def forecast_all_targets(
     return with_outcome(written, before, written, FORECAST_KEYS, "inserted", "replaced").select(
         "model_type", "granule", *FORECAST_COLUMNS, (F.col("outcome") == "replaced").alias("replaces")
     )
+
+
+def forecast_after_feed(
+    spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, steps: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """Publish forecasts that already reflect the feed, without waiting for it to be merged into the readings.
+
+    The stored totals are brought in line with the feed, and the networks start from those.
+    """
+    out_dir = output_folder(spark, out_dir)
+    readings, feed = tables.read_readings(spark, data_dir), tables.read_reading_feed(spark, data_dir)
+    refresh_totals(readings, feed, target.granule, out_dir)
+    totals = totals_table(spark, out_dir, target.granule).read().withColumn("total", F.col(target.flow))
+    served = tails(totals).join(open_stations(tables.read_stations(spark, data_dir)), "station_code")
+    nested = nested_forecasts(served, usable_models(tables.read_station_models(spark, data_dir), target), steps)
+    rows = expand_horizon(nested, target.granule).withColumns(target.columns())
+    return publish(forecast_targets(spark, out_dir), rows).select(*FORECAST_COLUMNS)

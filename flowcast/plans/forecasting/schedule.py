@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions.targets import flow_of_model_type, target_name
+from flowcast.functions.targets import target_name
 from flowcast.operators.calls import forecast_calls, totals_for_calls
 from flowcast.operators.horizon import expand_horizon
 from flowcast.operators.inference import nested_forecasts
 from flowcast.operators.models import is_usable
-from flowcast.operators.readings import usable
-from flowcast.operators.series import newest, tails
+from flowcast.operators.readings import until
+from flowcast.operators.series import TAIL, tails
 from flowcast.operators.stations import open_stations
 from flowcast.session import output_folder
 from flowcast.sources.reports import RunReport
@@ -35,12 +35,10 @@ def forecast_scheduled_calls(spark: SparkSession, data_dir: str, out_dir: str |
         log.warning("call %d %s refused: %s", refused.call_id, refused.args, refused.refusal)
     accepted = calls.where("refusal IS NULL")
 
-    request, setting = ["model_type", "granule", "end_date"], ["bucketing", "end_date"]
+    request, setting = ["model_type", "granule", "end_date"], ["model_type", "bucketing", "end_date"]
     requests = accepted.groupBy(*request, "bucketing").agg(F.max("steps").alias("steps"))
-    flows = usable(read_readings(spark, data_dir))
-    totals = totals_for_calls(flows, accepted, "end_date", F.col("s_date") <= F.col("end_date"))
-    recent = newest(totals, keys=(*setting, "station_code")).join(requests, setting)
-    contexts = tails(recent.withColumn("total", flow_of_model_type()), (*request, "steps", "station_code"))
+    totals = totals_for_calls(read_readings(spark, data_dir), accepted, "end_date", until, latest=TAIL)
+    contexts = tails(totals, ("station_code", *setting)).join(requests, setting).drop("bucketing")
     served = contexts.join(open_stations(read_stations(spark, data_dir)), "station_code")
     models = read_station_models(spark, data_dir).where(is_usable())
     per_call = (

@@ -21,7 +21,7 @@ def archive_readings(readings: DataFrame, out_dir: str) -> DayArchive:
     """
     spark = readings.sparkSession
     archive, quarantine = DayArchive(spark, f"{out_dir}/archive"), reading_quarantine(spark, out_dir)
-    reason = F.coalesce(fault(), F.when(~clock.is_valid_date(F.col("s_date")), "bad_date"))
+    reason = F.coalesce(fault(F.col("s_time")), F.when(~clock.is_valid_date(F.col("s_date")), "bad_date"))
     judged = readings.withColumn("reason", reason)
     accepted, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
     released = accepted.join(quarantine.read(), "reading_id", "left_semi")

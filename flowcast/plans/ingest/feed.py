@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock
 from flowcast.operators.changes import with_outcome
-from flowcast.operators.feed import GOOD, bad_messages, judge_messages, newest_versions
-from flowcast.operators.readings import usable
-from flowcast.operators.totals import BUCKET_KEYS, MEASURES, bucket_totals
+from flowcast.operators.feed import GOOD, bad_messages, good_messages, judge_messages, newest_versions
+from flowcast.operators.totals import BUCKET_KEYS, MEASURES, SUMMED_COLUMNS, bucket_totals
 from flowcast.session import checkpointed, output_folder
 from flowcast.sources.stores import message_quarantine, message_table, readings_table, totals_table
 from flowcast.sources.tables import DOCUMENT_COLUMNS, read_reading_feed, read_readings
@@ -25,7 +24,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store the feed's good messages as a typed table, quarantine the rest, and return every message's verdict."""
     out_dir = output_folder(spark, out_dir)
     messages = message_table(spark, out_dir)
-    messages.upsert(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir).where(F.col("verdict") == GOOD))
+    messages.upsert(good_messages(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir)))
     good, bad = messages.read().withColumn("verdict", F.lit(GOOD)), message_quarantine(spark, out_dir).read()
     everything = good.unionByName(bad, allowMissingColumns=True)
     return everything.select("message_id", "reading_id", "verdict", *DOCUMENT_COLUMNS)
@@ -46,21 +45,28 @@ def merge_feed_into_readings(spark: SparkSession, data_dir: str, out_dir: str |
     return merged.drop("remark")
 
 
-def refresh_totals_from_feed(
-    spark: SparkSession, data_dir: str, granule: str = "ten", out_dir: str | None = None
-) -> DataFrame:
-    """Bring stored totals in line with the feed, and return the buckets that were added, removed or changed.
+def refresh_totals(readings: DataFrame, feed: DataFrame, granule: str, out_dir: str) -> DataFrame:
+    """Make the ``totals_table`` that of ``readings`` after all messages of ``feed``, and return what has changed.
 
-    Only the buckets that a message moves a reading into or out of are summed again. They get absolute values, not
-    differences, which is why applying the same feed a second time changes nothing.
+    Only the hours that a message moves a reading into or out of are summed again. They get absolute values, not
+    differences, which is why applying the same feed a second time changes nothing. The result has a row per changed
+    bucket with its ``old`` and its ``new`` measures; either is null where there is no such bucket.
     """
-    out_dir = output_folder(spark, out_dir)
-    flows, table = usable(read_readings(spark, data_dir)), totals_table(spark, out_dir, granule)
-    table.start_from(bucket_totals(flows, granule))
-    versions = newest_versions(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir))
-    changes = checkpointed(_changed_buckets(table.read(), flows, usable(versions), granule))
+    table = totals_table(readings.sparkSession, out_dir, granule)
+    table.start_from(bucket_totals(readings, granule))
+    columns = ("reading_id", *SUMMED_COLUMNS)
+    versions = newest_versions(_judge_and_quarantine(feed, out_dir)).select(*columns)
+    changes = checkpointed(_changed_buckets(table.read(), readings.select(*columns), versions, granule))
     table.upsert(changes.select(*BUCKET_KEYS, "new.*", F.col("new").isNull().alias("deleted")))
+    return changes
 
+
+def refresh_totals_from_feed(
+    spark: SparkSession, data_dir: str, granule: str = "ten", out_dir: str | None = None
+) -> DataFrame:
+    """Bring stored totals in line with the feed, and return the buckets that were added, removed or changed."""
+    out_dir = output_folder(spark, out_dir)
+    changes = refresh_totals(read_readings(spark, data_dir), read_reading_feed(spark, data_dir), granule, out_dir)
     old, new = F.col("old"), F.col("new")
     differs = (old["in_num"] != new["in_num"]) | (old["out_num"] != new["out_num"])
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differs, "changed")
@@ -74,18 +80,15 @@ def refresh_totals_from_feed(
     ).where("outcome IS NOT NULL")
 
 
-def _changed_buckets(stored: DataFrame, flows: DataFrame, versions: DataFrame, granule: str) -> DataFrame:
-    """The buckets whose ``old``, stored measures differ from the ``new`` ones; either is null for no bucket."""
-    keys = list(BUCKET_KEYS)
+def _changed_buckets(stored: DataFrame, readings: DataFrame, versions: DataFrame, granule: str) -> DataFrame:
+    hour = clock.whole_hour("s_time").alias("hour")
+    replaced = readings.join(versions, "reading_id", "left_semi")
+    affected = checkpointed(replaced.unionByName(versions).select("station_code", hour).distinct())
 
-    def placed(readings: DataFrame) -> DataFrame:
-        s_time = clock.bucket(F.col("s_time"), granule).alias("s_time")
-        return readings.select("reading_id", "station_code", s_time, "in_num", "out_num")
+    def in_affected_hours(rows: DataFrame) -> DataFrame:
+        return rows.select("*", hour).join(affected, affected.columns, "left_semi").drop("hour")
 
-    originals, replacements = placed(flows), placed(versions)
-    replaced = originals.join(replacements, "reading_id", "left_semi")
-    affected = checkpointed(replaced.unionByName(replacements).select(keys).distinct())
-    staying = originals.join(affected, keys, "left_semi").join(replacements, "reading_id", "left_anti")
-    new = bucket_totals(staying.unionByName(replacements), granule).select(*keys, F.struct(*MEASURES).alias("new"))
-    old = stored.join(affected, keys, "left_semi").select(*keys, F.struct(*MEASURES).alias("old"))
-    return old.join(new, keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    current = in_affected_hours(readings).join(versions, "reading_id", "left_anti").unionByName(versions)
+    new = bucket_totals(current, granule).select(*BUCKET_KEYS, F.struct(*MEASURES).alias("new"))
+    old = in_affected_hours(stored).select(*BUCKET_KEYS, F.struct(*MEASURES).alias("old"))
+    return old.join(new, list(BUCKET_KEYS), "full").where(~F.col("old").eqNullSafe(F.col("new")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock, numeric
 from flowcast.functions.targets import flow_of_model_type, is_standard_target
-from flowcast.operators.readings import usable
+from flowcast.operators.readings import COUNTS, usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import sums
 from flowcast.sources.tables import read_forecast_runs, read_readings
@@ -25,8 +25,7 @@ def reading_quality_report(spark: SparkSession, data_dir: str, late_minutes: int
     def lost(own: str, transfer: str) -> Column:
         return F.sum(F.when(F.isnull(own) != F.isnull(transfer), F.coalesce(own, transfer)).otherwise(0))
 
-    counts = ("self_in", "transfer_in", "self_out", "transfer_out")
-    any_null = F.greatest(*map(F.isnull, counts))
+    any_null = F.greatest(*map(F.isnull, COUNTS))
     due = clock.to_timestamp("s_time") + F.make_dt_interval(mins=F.lit(late_minutes))
     return (
         read_readings(spark, data_dir)
@@ -40,7 +39,7 @@ def reading_quality_report(spark: SparkSession, data_dir: str, late_minutes: int
             F.count_if(~F.col("timed")).alias("n_bad_time"),
             F.count_if(~clock.is_valid_date(F.col("s_date"))).alias("n_bad_date"),
             F.count_if(any_null).alias("n_null_count"),
-            F.count_if(F.least(*counts) < 0).alias("n_negative"),
+            F.count_if(F.least(*COUNTS) < 0).alias("n_negative"),
             F.count_if(F.col("timed") & (F.col("received_at") > due)).alias("n_late"),
             lost("self_in", "transfer_in").alias("lost_entries"),
             lost("self_out", "transfer_out").alias("lost_exits"),
@@ -48,6 +47,33 @@ def reading_quality_report(spark: SparkSession, data_dir: str, late_minutes: int
     )
 
 
+def silent_gates(spark: SparkSession, data_dir: str, patience_minutes: int = 60) -> DataFrame:
+    """Gates that have stopped reporting while their station goes on, so that its latest totals are too low.
+
+    Such a series has no gap to give the fault away. ``minutes_silent`` runs from the gate's last reading to the
+    station's, and ``entry_share``, the gate's share of all the station's entries, tells how much may be missing.
+    """
+    gates = (
+        usable(read_readings(spark, data_dir))
+        .groupBy("station_code", "gate_code")
+        .agg(F.max(clock.minute_number("s_time")).alias("last_minute"), *sums("in_num"))
+    )
+    stations = gates.groupBy("station_code").agg(
+        F.max("last_minute").alias("station_minute"), F.sum("in_num").alias("station_in")
+    )
+    return (
+        gates.join(stations, "station_code")
+        .select(
+            "station_code",
+            "gate_code",
+            clock.from_minute_number(F.col("last_minute")).alias("last_time"),
+            F.when(F.isnotnull("gate_code"), F.col("station_minute") - F.col("last_minute")).alias("minutes_silent"),
+            numeric.share(F.col("in_num"), F.col("station_in")).alias("entry_share"),
+        )
+        .where(F.col("minutes_silent") > patience_minutes)
+    )
+
+
 def totals_without_resends(spark: SparkSession, data_dir: str, granule: str = "fifteen") -> DataFrame:
     """Bucket totals that count only the last version of each gate's reading, and what the resends would add.
 

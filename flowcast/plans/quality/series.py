@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END, START_DATE
 from flowcast.functions import clock, numeric
-from flowcast.functions.targets import ENTRIES, Target
+from flowcast.functions.targets import ENTRIES, HOURLY_ENTRIES, Target, both_directions
 from flowcast.operators import series
-from flowcast.operators.readings import since, until, usable
+from flowcast.operators.readings import since, until
 from flowcast.operators.series import MIN_TRAINING_LENGTH, TAIL, WINDOW
-from flowcast.operators.totals import bucket_totals, by_model_type, target_totals
+from flowcast.operators.totals import target_totals, totals_by_target
 from flowcast.sources.tables import read_readings
 
 _BOTH_DIRECTIONS = ("station_code", "model_type")
@@ -19,7 +19,7 @@ _BOTH_DIRECTIONS = ("station_code", "model_type")
 
 def series_gaps(spark: SparkSession, data_dir: str, granule: str = "thirty") -> DataFrame:
     """Where neighbouring totals are more than a granule apart, and how many training windows run across each gap."""
-    buckets = series.with_position(bucket_totals(usable(read_readings(spark, data_dir)), granule))
+    buckets = series.with_position(target_totals(read_readings(spark, data_dir), Target(ENTRIES, granule)))
     minutes = clock.minute_number("resumes_at") - clock.minute_number("s_time")
     first_window = F.greatest(F.col("pos") + 1 - WINDOW, F.lit(0))
     last_window = F.least("pos", series.window_count(F.col("n_obs")) - 1)
@@ -38,7 +38,7 @@ def series_gaps(spark: SparkSession, data_dir: str, granule: str = "thirty") ->
 
 def flat_series_runs(spark: SparkSession, data_dir: str, granule: str = "ten", min_length: int = 6) -> DataFrame:
     """Stretches of equal totals, as stuck counters leave them. One that covers the whole tail ``blocks_forecast``."""
-    totals = bucket_totals(usable(read_readings(spark, data_dir)), granule).repartition("station_code")
+    totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
     order, total = series.in_time_order(_BOTH_DIRECTIONS), F.col("total")
     edges = {
         "starts": ~total.eqNullSafe(F.lag(total).over(order)),
@@ -47,7 +47,7 @@ def flat_series_runs(spark: SparkSession, data_dir: str, granule: str = "ten", m
     start = F.last(F.when(F.col("starts"), F.struct("pos", "s_time")), ignorenulls=True).over(order)
     run_length = (F.col("pos") - F.col("start.pos") + 1).cast("long")
     return (
-        series.with_position(by_model_type(totals), _BOTH_DIRECTIONS)
+        series.with_position(totals, _BOTH_DIRECTIONS)
         .withColumns(edges)
         .withColumn("start", start)
         .where(F.col("ends") & (run_length >= min_length))
@@ -70,7 +70,7 @@ def flow_anomalies(spark: SparkSession, data_dir: str, spreads: float = 6.0, min
     peers = Window.partitionBy("station_code", "hour", "weekend")
     off_usual = F.col("total") - F.col("usual")
     return (
-        target_totals(usable(read_readings(spark, data_dir)), Target(ENTRIES, "sixty"))
+        target_totals(read_readings(spark, data_dir), HOURLY_ENTRIES)
         .withColumns({"hour": clock.hour_of_day("s_time"), "weekend": clock.is_weekend("s_time")})
         .withColumns({"usual": F.median("total").over(peers), "n_peers": F.count("*").over(peers)})
         .withColumn("spread", F.median(F.abs(off_usual)).over(peers))
@@ -84,8 +84,8 @@ def normalisation_drift(
 ) -> DataFrame:
     """How far the tail's mean and deviation, which a forecast scales by, have moved from those of training."""
     readings = read_readings(spark, data_dir)
-    trained_on = by_model_type(bucket_totals(usable(since(readings, start_date)), granule))
-    recent = by_model_type(series.newest(bucket_totals(usable(until(readings, end_date)), granule)))
+    trained_on = totals_by_target(since(readings, start_date), both_directions(granule))
+    recent = totals_by_target(until(readings, end_date), both_directions(granule), latest=TAIL)
     training = series.summarise_series(trained_on, _BOTH_DIRECTIONS).where("n_obs >= 2")
     tails = series.tails(recent, _BOTH_DIRECTIONS).where(F.size("recent") == TAIL)
     mean, deviation = F.col("series_mean"), F.col("series_std")
@@ -100,9 +100,9 @@ def normalisation_drift(
     )
 
 
-def series_autocorrelation(spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "sixty")) -> DataFrame:
+def series_autocorrelation(spark: SparkSession, data_dir: str, target: Target = HOURLY_ENTRIES) -> DataFrame:
     """How much each of a window's 30 positions says about the next total: the autocorrelation at lags 1 to 30."""
-    totals = target_totals(usable(read_readings(spark, data_dir)), target)
+    totals = target_totals(read_readings(spark, data_dir), target)
     lags, z = range(1, WINDOW + 1), F.col("z")
     products = {f"product_{lag}": z * F.lag(z, lag).over(series.in_time_order()) for lag in lags}
     return (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock
 from flowcast.operators.clustering import cluster_profiles
 from flowcast.operators.neighbours import nearest_neighbours
-from flowcast.operators.readings import usable
 from flowcast.operators.series import TAIL
 from flowcast.operators.totals import bucket_totals
 from flowcast.sources.tables import read_readings
@@ -26,7 +25,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         return F.transform(hours, lambda hour: F.zeroifnull(F.col("medians")[hour][flow]) / F.col("length"))
 
     return (
-        bucket_totals(usable(readings), "sixty")
+        bucket_totals(readings, "sixty")
         .repartition("station_code")
         .groupBy("station_code", clock.hour_of_day("s_time").alias("hour"))
         .agg(F.median("in_num").alias("entries"), F.median("out_num").alias("exits"), F.count("*").alias("n_obs"))

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock, numeric
+from flowcast.functions.targets import TEN_MINUTE_ENTRIES, both_directions
 from flowcast.operators.readings import usable
 from flowcast.operators.stations import open_stations
-from flowcast.operators.totals import bucket_totals, by_model_type, sums
+from flowcast.operators.totals import bucket_totals, sums, target_totals, totals_by_target
 from flowcast.sources.tables import read_readings, read_stations
 
 
 def weekly_profile(spark: SparkSession, data_dir: str, granule: str = "thirty") -> DataFrame:
     """Each station's mean and median entries and exits by weekday and time of day: a forecast's seasonal baseline."""
-    totals = bucket_totals(usable(read_readings(spark, data_dir)), granule)
+    totals = bucket_totals(read_readings(spark, data_dir), granule)
     week_day, slot = clock.week_day("s_time").alias("week_day"), F.substring("s_time", 10, 4).alias("slot")
     return totals.groupBy("station_code", week_day, slot).agg(
         F.count("*").alias("n_days"),
@@ -28,15 +29,16 @@ def weekly_profile(spark: SparkSession, data_dir: str, granule: str = "thirty")
 def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's busiest 60 minutes of entries on every service day, the earliest on ties, and their share."""
     day = ("station_code", "s_date")
-    totals = bucket_totals(usable(read_readings(spark, data_dir).where("s_date IS NOT NULL")), "ten", by=["s_date"])
+    dated = read_readings(spark, data_dir).where("s_date IS NOT NULL")
     next_hour = Window.partitionBy(*day).orderBy(clock.minute_number("s_time")).rangeBetween(Window.currentRow, 59)
     return (
-        totals.withColumn("hour_in", F.sum("in_num").over(next_hour))
+        target_totals(dated, TEN_MINUTE_ENTRIES, by=["s_date"])
+        .withColumn("hour_in", F.sum("total").over(next_hour))
         .groupBy(*day)
         .agg(
             F.min_by("s_time", F.struct(-F.col("hour_in"), "s_time")).alias("peak_start"),
             F.max("hour_in").alias("peak_in"),
-            F.sum("in_num").alias("day_in"),
+            F.sum("total").alias("day_in"),
         )
         .withColumn("peak_share", numeric.share(F.col("peak_in"), F.col("day_in")))
     )
@@ -71,7 +73,7 @@ def network_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_stations_per_hour(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The open stations with the most entries and exits in every hour, and their share of the network's."""
     flows = (
-        bucket_totals(usable(read_readings(spark, data_dir)), "sixty")
+        bucket_totals(read_readings(spark, data_dir), "sixty")
         .join(open_stations(read_stations(spark, data_dir)), "station_code")
         .withColumn("flow", F.col("in_num") + F.col("out_num"))
     )
@@ -85,6 +87,6 @@ def busiest_stations_per_hour(spark: SparkSession, data_dir: str, places: int =
 
 def approx_flow_quantiles(spark: SparkSession, data_dir: str, granule: str = "ten") -> DataFrame:
     """The median, 90th and 99th percentile of all stations' totals by hour of day, for setting alert levels."""
-    totals = by_model_type(bucket_totals(usable(read_readings(spark, data_dir)), granule))
+    totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
     per_hour = totals.groupBy("model_type", clock.hour_of_day("s_time").alias("hour_of_day"))
     return per_hour.agg(F.count("*").alias("n_totals"), *numeric.approx_percentiles("total", (50, 90, 99)))

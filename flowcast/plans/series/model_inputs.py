@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END, START_DATE
 from flowcast.functions import numeric
-from flowcast.functions.targets import ENTRIES, EXITS, Target
+from flowcast.functions.targets import ENTRIES, EXITS, STANDARD_TARGETS, TEN_MINUTE_ENTRIES, Target, both_directions
 from flowcast.operators import series
-from flowcast.operators.readings import since, until, usable
+from flowcast.operators.readings import since, until
 from flowcast.operators.series import MIN_TRAINING_LENGTH, TAIL, UPDATE_SPAN, WINDOW, WINDOWS_PER_UPDATE
-from flowcast.operators.totals import bucket_totals, by_model_type, target_totals, totals_by_granule
+from flowcast.operators.totals import target_totals, totals_by_target
 from flowcast.sources.tables import read_readings
 
 
 def station_series(spark: SparkSession, data_dir: str, granule: str = "ten") -> DataFrame:
     """Each station's whole history of entries and of exits, each as one list in time order."""
-    totals = by_model_type(bucket_totals(usable(read_readings(spark, data_dir)), granule).repartition("station_code"))
+    totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
     return series.collect_series(totals, ("station_code", "model_type"))
 
 
 def series_stats(spark: SparkSession, data_dir: str, start_date: str = START_DATE) -> DataFrame:
     """The mean and deviation that training standardises by, and its updates per epoch, for all eight targets."""
-    totals = by_model_type(totals_by_granule(usable(since(read_readings(spark, data_dir), start_date))))
-    stats = series.summarise_series(totals, ("station_code", "model_type", "granule"))
+    totals = totals_by_target(since(read_readings(spark, data_dir), start_date), STANDARD_TARGETS)
+    stats = series.summarise_series(totals, series.SERIES_KEYS)
     return stats.withColumn("steps_per_epoch", series.updates_per_epoch(F.col("n_obs")))
 
 
 def standardised_series(spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "fifteen")) -> DataFrame:
     """Every total on its station's standard scale as ``z``, and mapped back to passengers as ``restored``."""
-    scaled = series.with_z_score(series.with_position(target_totals(usable(read_readings(spark, data_dir)), target)))
+    scaled = series.with_z_score(series.with_position(target_totals(read_readings(spark, data_dir), target)))
     restored = numeric.unstandardise(F.col("z"), F.col("series_mean"), F.col("series_std"))
     return scaled.select("station_code", "s_time", "pos", "total", "z", F.rint(restored).cast("long").alias("restored"))
 
@@ -41,10 +41,10 @@ def _before_the_latest_total() -> Column:
 
 
 def training_windows(
-    spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "ten"), start_date: str = START_DATE
+    spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, start_date: str = START_DATE
 ) -> DataFrame:
     """The sliding windows that a station's network is trained on: 30 totals, each labelled by the next one."""
-    totals = target_totals(usable(since(read_readings(spark, data_dir), start_date)), target)
+    totals = target_totals(since(read_readings(spark, data_dir), start_date), target)
     placed = series.with_position(totals).withColumn(
         "first_bucket", F.lag("s_time", WINDOW).over(series.in_time_order())
     )
@@ -70,7 +70,7 @@ def training_batches(
     def windows_from(first: int) -> Column:
         return F.array(*(F.slice("window", first + shift, WINDOW) for shift in range(WINDOWS_PER_UPDATE)))
 
-    totals = target_totals(usable(since(read_readings(spark, data_dir), start_date)), target)
+    totals = target_totals(since(read_readings(spark, data_dir), start_date), target)
     scaled = series.with_z_score(series.with_position(totals)).where(F.col("z").isNotNull())
     return (
         series.trailing_windows(scaled, UPDATE_SPAN, "z")
@@ -85,10 +85,10 @@ def training_batches(
 
 
 def forecast_context(
-    spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "ten"), end_date: str = OPEN_END
+    spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, end_date: str = OPEN_END
 ) -> DataFrame:
     """Each station's last 31 totals at ``end_date``, their statistics, and the input that its network would get."""
-    tails = series.tails(target_totals(usable(until(read_readings(spark, data_dir), end_date)), target))
+    tails = series.tails(target_totals(until(read_readings(spark, data_dir), end_date), target, latest=TAIL))
     complete = F.size("recent") == TAIL
     return tails.select(
         "station_code",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.arguments import OPEN_END, START_DATE
 from flowcast.functions import clock
-from flowcast.operators.readings import LeftOutCounter, since, until, usable
-from flowcast.operators.totals import bucket_totals, rebucket
+from flowcast.operators.readings import LeftOutCounter, since, until
+from flowcast.operators.totals import BUCKET_KEYS, MEASURES, bucket_totals, totals_by_granule
 from flowcast.session import output_folder
 from flowcast.sources.reports import RunReport
 from flowcast.sources.tables import read_readings
@@ -21,15 +21,14 @@ def totals_since_start(
     The totals are stored in the run's report, beside the number of readings that had to be left out.
     """
     report, left_out = RunReport(spark, output_folder(spark, out_dir), "totals"), LeftOutCounter()
-    flows = usable(since(read_readings(spark, data_dir), start_date), left_out)
-    totals = report.add_table("totals", bucket_totals(flows, granule).drop("n_readings"))
+    readings = since(read_readings(spark, data_dir), start_date)
+    totals = report.add_table("totals", bucket_totals(readings, granule, left_out=left_out).drop("n_readings"))
     report.add_summary(readings_left_out=left_out.report())
     return totals
 
 
 def totals_all_granules(spark: SparkSession, data_dir: str, end_date: str = OPEN_END) -> DataFrame:
     """Entries, exits and readings per station up to ``end_date``, at the four granules and at the ``raw`` times."""
-    raw = bucket_totals(usable(until(read_readings(spark, data_dir), end_date)), clock.RAW)
-    # No bucket spans two hours, so once a station's hour is in one place the five copies need no further shuffle.
-    by_hour = raw.withColumn("hour", clock.floor_time("s_time", 60)).repartition("station_code", "hour")
-    return rebucket(by_hour, [*clock.GRANULE_MINUTES, clock.RAW], by=["hour"]).drop("hour")
+    readings = until(read_readings(spark, data_dir), end_date)
+    raw, bucketed = (totals_by_granule(readings, granules) for granules in ([clock.RAW], list(clock.GRANULE_MINUTES)))
+    return raw.unionByName(bucketed).select("granule", *BUCKET_KEYS, *MEASURES)

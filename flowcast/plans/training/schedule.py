@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import numeric
 from flowcast.operators.calls import totals_for_calls, train_calls
-from flowcast.operators.readings import usable
+from flowcast.operators.readings import since
 from flowcast.operators.series import MIN_TRAINING_LENGTH, updates_per_epoch
-from flowcast.operators.totals import by_model_type
 from flowcast.operators.training import STANDARD
 from flowcast.sources.tables import read_job_calls, read_readings
 
@@ -18,8 +17,7 @@ def training_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scheduled training call, whether it would run, and how many models and updates it would make."""
     calls = train_calls(read_job_calls(spark, data_dir))
     accepted = F.col("refusal").isNull()
-    flows = usable(read_readings(spark, data_dir))
-    totals = totals_for_calls(flows, calls.where(accepted), "start_date", F.col("s_date") >= F.col("start_date"))
+    totals = totals_for_calls(read_readings(spark, data_dir), calls.where(accepted), "start_date", since)
 
     setting = ["model_type", "bucketing", "start_date"]
     can_train = (F.col("n_obs") >= MIN_TRAINING_LENGTH) & F.col("varies")
@@ -30,8 +28,7 @@ def training_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "longest_series": F.max("n_obs"),
     }
     work = (
-        by_model_type(totals)
-        .groupBy(*setting, "station_code")
+        totals.groupBy(*setting, "station_code")
         .agg(F.count("*").alias("n_obs"), numeric.varies("total").alias("varies"))
         .groupBy(setting)
         .agg(*(size.alias(name) for name, size in sizes.items()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import START_DATE, TrainCall
 from flowcast.functions import numeric
-from flowcast.functions.targets import ENTRIES, Target
+from flowcast.functions.targets import HOURLY_ENTRIES
 from flowcast.operators.changes import KEPT, with_outcome
 from flowcast.operators.models import is_usable, usable_models
 from flowcast.operators.training import ONE_MORE_EPOCH, STANDARD_SMALL, Recipe, fit_models, trainable
@@ -16,13 +16,13 @@ from flowcast.session import output_folder
 from flowcast.sources.stores import MODEL_KEYS, save_models, seeded_model_store
 from flowcast.sources.tables import read_readings, read_station_models
 
-HOURLY_ENTRIES = TrainCall(Target(ENTRIES, "sixty"), START_DATE)
+RECENT_HOURLY_ENTRIES = TrainCall(HOURLY_ENTRIES, START_DATE)
 
 
 def retrain_stale_models(
     spark: SparkSession,
     data_dir: str,
-    call: TrainCall = HOURLY_ENTRIES,
+    call: TrainCall = RECENT_HOURLY_ENTRIES,
     stale_before: str = "2018-02-12 00:00:00",
     recipe: Recipe = STANDARD_SMALL,
     out_dir: str | None = None,
@@ -53,7 +53,7 @@ def retrain_stale_models(
 
 
 def continue_stored_models(
-    spark: SparkSession, data_dir: str, call: TrainCall = HOURLY_ENTRIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, call: TrainCall = RECENT_HOURLY_ENTRIES, out_dir: str | None = None
 ) -> DataFrame:
     """Give each usable stored model one more epoch on recent readings, and return its loss before and after."""
     store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))

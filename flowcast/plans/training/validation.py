@@ -8,16 +8,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowcast.functions.targets import ENTRIES, Target
-from flowcast.operators.readings import usable
+from flowcast.functions.targets import HOURLY_ENTRIES, Target
+from flowcast.operators.models import usable_models
 from flowcast.operators.series import collect_series, in_time_order, list_varies
 from flowcast.operators.totals import target_totals
-from flowcast.operators.training import QUICK, Recipe, fit_and_predict, fit_until_no_gain
+from flowcast.operators.training import NO_TRAINING, QUICK, Recipe, fit_and_predict, fit_until_no_gain
 from flowcast.session import checkpointed, output_folder
-from flowcast.sources.stores import model_store, save_models
-from flowcast.sources.tables import read_readings
+from flowcast.sources.stores import model_store, save_models, seeded_model_store
+from flowcast.sources.tables import read_readings, read_station_models
 
-HOURLY_ENTRIES = Target(ENTRIES, "sixty")
 # The first bucket that is held out of training.
 HELD_OUT_FROM = "20180215 0000"
 MIN_TRAINING_TOTALS = 100
@@ -28,7 +27,7 @@ def split_series(readings: DataFrame, target: Target, held_out_from: str) -> Dat
 
     ``held_out`` lists the later buckets with their ``actual`` total and the ``naive`` guess, the total before.
     """
-    totals = target_totals(usable(readings), target).withColumn("naive", F.lag("total").over(in_time_order()))
+    totals = target_totals(readings, target).withColumn("naive", F.lag("total").over(in_time_order()))
     later = F.col("s_time") >= held_out_from
     example = F.struct("s_time", F.col("total").alias("actual"), "naive")
     split = [
@@ -93,3 +92,29 @@ def train_until_no_gain(
     fitted = checkpointed(fit_until_no_gain(series, recipe, patience))
     save_models(model_store(spark, output_folder(spark, out_dir)), fitted)
     return fitted.select("station_code", "n_train", "n_validation", "epoch_rmse", "best_epoch", "naive_rmse")
+
+
+def promote_better_models(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target = HOURLY_ENTRIES,
+    held_out_from: str = HELD_OUT_FROM,
+    recipe: Recipe = QUICK,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Train a new network for each station, but store it only if it beats the stored one on held-out days.
+
+    ``stored_rmse`` is null, and the new network is ``promoted`` unopposed, where the station has no usable model.
+    """
+    store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
+    series = checkpointed(split_series(read_readings(spark, data_dir), target, held_out_from).drop("held_out"))
+    stored = fit_and_predict(series.join(usable_models(store.read(), target), "station_code"), NO_TRAINING)
+    judged = checkpointed(
+        fit_and_predict(series, recipe)
+        .drop("predicted")
+        .join(stored.select("station_code", F.col("validation_rmse").alias("stored_rmse")), "station_code", "left")
+        .withColumn("promoted", F.isnull("stored_rmse") | (F.col("validation_rmse") < F.col("stored_rmse")))
+    )
+    save_models(store, judged.where("promoted"))
+    new_rmse = F.col("validation_rmse").alias("new_rmse")
+    return judged.select("station_code", "n_validation", "stored_rmse", new_rmse, "naive_rmse", "promoted")

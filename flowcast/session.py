@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Streams checkpoint in every batch, so Spark is asked to drop the checkpoints that nothing refers to any more.
-_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_SETTINGS = {
+    # Some streams checkpoint in every batch, so Spark is asked to drop the checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes longer than building the plans themselves.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

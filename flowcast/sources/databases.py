@@ -1,7 +1,7 @@
 """The live systems: a document database for readings and forecasts, and a relational one for the stations.
 
 Both are reached through ordinary Spark connectors, which must be on the class path. Field names there are in camel
-case; the functions here translate them to and from this library's columns.
+case; they are translated here to and from this library's columns.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowcast.functions.targets import Target
 from flowcast.sources.tables import DOCUMENT_FIELDS
 
 # The fields of a published forecast document, with the column that fills each.
@@ -37,44 +38,58 @@ class Database:
     connector: str
     name_option: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    name_prefix: str = ""
 
     @classmethod
-    def mongodb(cls, uri: str, database: str) -> Database:
+    def mongodb(cls, uri: str, database: str, **options: str) -> Database:
         """A MongoDB database in which a written document replaces the one with the same ``_id``."""
         upsert = {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}
-        return cls("mongodb", "collection", {"connection.uri": uri, "database": database, **upsert})
+        return cls("mongodb", "collection", {"connection.uri": uri, "database": database, **upsert, **options})
 
     @classmethod
     def jdbc(cls, url: str, **options: str) -> Database:
         """A relational database. ``options`` may add credentials, or split a large table over several tasks."""
         return cls("jdbc", "dbtable", {"url": url, **options})
 
-    @classmethod
-    def folder(cls, path: str, file_format: str) -> Database:
-        """An export of a database: a sub-folder for each collection or table. Writing only ever appends."""
-        return cls(file_format, "path", name_prefix=f"{path}/")
-
     def options_for(self, name: str) -> dict[str, str]:
         """All connector options for one collection or table."""
-        return {**self.options, self.name_option: self.name_prefix + name}
+        return {**self.options, self.name_option: name}
 
+    def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+        """A collection, which needs a ``schema``, or a table, which has its own."""
+        return spark.read.options(**self.options_for(name)).load(format=self.connector, schema=schema)
 
-def read_reading_documents(spark: SparkSession, database: Database, collection: str) -> DataFrame:
-    """Readings, with a declared schema. Filters on the result are pushed down into the database."""
-    schema = ", ".join(f"{name} {data_type}" for name, (_, data_type) in DOCUMENT_FIELDS.items())
-    documents = spark.read.format(database.connector).options(**database.options_for(collection)).schema(schema).load()
-    return documents.withColumnsRenamed({name: column for name, (column, _) in DOCUMENT_FIELDS.items()})
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a collection or table."""
+        rows.write.options(**self.options_for(name)).save(format=self.connector, mode="append")
 
 
-def read_station_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """The station directory. That table does not know about lines."""
-    rows = spark.read.format(database.connector).options(**database.options_for(table)).load()
-    columns = (F.col(name).cast(data_type).alias(column) for name, (column, data_type) in STATION_FIELDS.items())
-    return rows.select(*columns, F.lit(None).cast("string").alias("line_code"))
+@dataclass(frozen=True)
+class LiveSystems:
+    """Where a network keeps its readings and forecasts, ``documents``, and its stations, ``directory``."""
 
+    documents: Database
+    directory: Database
+    readings_collection: str = "readings"
+    stations_table: str = "stations"
 
-def write_forecast_documents(forecasts: DataFrame, database: Database, collection: str) -> None:
-    """Write forecasts as documents whose ``_id`` is the forecast's key."""
-    documents = forecasts.select(*(F.col(column).alias(name) for name, column in FORECAST_FIELDS.items()))
-    documents.write.format(database.connector).options(**database.options_for(collection)).mode("append").save()
+    @classmethod
+    def from_settings(cls, documents: Mapping[str, str], directory: Mapping[str, str], **names: str) -> LiveSystems:
+        """MongoDB and JDBC, from the arguments of ``Database.mongodb`` and of ``Database.jdbc``."""
+        return cls(Database.mongodb(**documents), Database.jdbc(**directory), **names)
+
+    def readings(self, spark: SparkSession) -> DataFrame:
+        """The readings, with a declared schema. Filters on the result are pushed down into the database."""
+        schema = ", ".join(f"{name} {data_type}" for name, (_, data_type) in DOCUMENT_FIELDS.items())
+        documents = self.documents.read(spark, self.readings_collection, schema)
+        return documents.withColumnsRenamed({name: column for name, (column, _) in DOCUMENT_FIELDS.items()})
+
+    def stations(self, spark: SparkSession) -> DataFrame:
+        """The station directory. That table does not know about lines."""
+        rows = self.directory.read(spark, self.stations_table)
+        columns = (F.col(name).cast(data_type).alias(column) for name, (column, data_type) in STATION_FIELDS.items())
+        return rows.select(*columns, F.lit(None).cast("string").alias("line_code"))
+
+    def publish(self, forecasts: DataFrame, target: Target) -> None:
+        """Write forecasts to the collection named after their ``target``, as documents whose ``_id`` is their key."""
+        fields = (F.col(column).alias(name) for name, column in FORECAST_FIELDS.items())
+        self.documents.write(target.name, forecasts.select(*fields))

@@ -1,4 +1,4 @@
-"""The two file operations that Spark's readers and writers do not offer, on any file system that Spark can use."""
+"""The few file operations that Spark's readers and writers do not offer, on any file system that Spark can use."""
 
 from __future__ import annotations
 
@@ -21,6 +21,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (file_system, source), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is never replaced."""
     file_system, location = _locate(spark, path)

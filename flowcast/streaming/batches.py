@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowcast.operators.changes import rows_concerned
 from flowcast.operators.totals import MEASURES, sums
 from flowcast.sources.keyed_table import KeyedTable
 
@@ -33,13 +33,14 @@ def start_batches(
     After a failure Spark repeats the unfinished batch with the same rows, and it gets the same label. Reading and
     writing tables through ``for_batch(label)`` makes that repeat harmless, also between the writes to two tables.
     """
-    stream_name = hashlib.sha1(job_dir.rsplit("/", 1)[-1].encode()).hexdigest()[:8]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, f"batch{batch_id}_{stream_name}")
-        if batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
-            for table in own_tables:
-                table.compact()
+        # The query's id is saved with its progress, and keeps apart the batches of streams that share a table.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"batch{batch_id}_{query_id[:8]}"
+        for table in own_tables:
+            table.for_batch(label).compact(min_changes=BATCHES_PER_SNAPSHOT)
+        apply(batch, label)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{job_dir}/progress").start()
@@ -57,12 +58,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def add_to_totals(table: KeyedTable, changes: DataFrame) -> DataFrame:
     """Add ``changes`` to a table of entries, exits and readings, and return the new rows of the keys they touch.
 
-    The table's last key is a time. Stored rows from before the earliest change are not read, so the work follows how
-    late readings are and not how long the history is. A key that is left without readings is deleted.
+    A key that is left without readings is deleted.
     """
-    keys, time = list(table.keys), table.keys[-1]
     with cached(changes) as changes:
-        earliest = changes.agg(F.min(time)).first()[0]
-        stored = table.read().where(F.col(time) >= F.lit(earliest)).join(changes, keys, "left_semi")
-        merged = stored.unionByName(changes).groupBy(keys).agg(*sums(*MEASURES))
+        stored = rows_concerned(table.read(), changes, table.keys)
+        merged = stored.unionByName(changes).groupBy(*table.keys).agg(*sums(*MEASURES))
         return table.written_by(table.upsert(merged.withColumn("deleted", F.col("n_readings") == 0)))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowcast.functions.targets import ENTRIES, FLOW_COLUMNS, Target
+from flowcast.functions.targets import ENTRIES, TEN_MINUTE_ENTRIES, Target
+from flowcast.operators.changes import rows_concerned
 from flowcast.operators.horizon import expand_horizon, finite_steps
 from flowcast.operators.inference import nested_forecasts
 from flowcast.operators.models import usable_models
-from flowcast.operators.readings import usable
-from flowcast.operators.series import tails
+from flowcast.operators.series import TAIL, tails
 from flowcast.operators.stations import open_stations
-from flowcast.operators.totals import BUCKET_KEYS, bucket_totals, target_totals
+from flowcast.operators.totals import BUCKET_KEYS, SUMMED_COLUMNS, bucket_totals, target_totals
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.stores import totals_table
@@ -61,20 +63,20 @@ def start_live_forecast(
 
     def apply(batch: DataFrame, label: str) -> None:
         live = table.for_batch(label)
-        merged = merge_with_kept(target_totals(batch, target), live.read())
+        merged = merge_with_kept(target_totals(batch, target, latest=TAIL), live.read())
         changed = tails(merged, also=[keep_buckets(), F.bool_or("touched").alias("changed")]).where("changed")
         renewed = nested_forecasts(changed.join(served, "station_code"), networks, steps)
         live.upsert(renewed.withColumns(target.columns()))
 
-    flows = usable(readings).select(*BUCKET_KEYS, "in_num", "out_num")
-    return [start_batches(flows, job_dir, apply, [table], trigger)]
+    return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [table], trigger)]
 
 
-def stream_live_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each open station's entries for the next two hours, renewed whenever its readings change."""
-    job_dir = output_folder(spark)
+    job_dir = output_folder(spark, out_dir)
     models, stations = read_station_models(spark, data_dir), read_stations(spark, data_dir)
-    replay([read_readings(spark, data_dir)], lambda readings: start_live_forecast(readings, models, stations, job_dir))
+    start = partial(start_live_forecast, models=models, stations=stations, job_dir=job_dir)
+    replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     return live_forecasts(spark, job_dir)
 
 
@@ -87,7 +89,7 @@ def start_forecast_errors(
     readings: DataFrame,
     runs: DataFrame,
     job_dir: str,
-    target: Target = Target(ENTRIES, "ten"),
+    target: Target = TEN_MINUTE_ENTRIES,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> list[StreamingQuery]:
     """Keep ``forecast_errors`` current from a stream of readings and a stream of forecast runs.
@@ -98,24 +100,25 @@ def start_forecast_errors(
     spark = readings.sparkSession
     totals, errors = totals_table(spark, job_dir, target.granule), forecast_errors(spark, job_dir)
     issued = KeyedTable(spark, f"{job_dir}/issued", _ISSUED, (*BUCKET_KEYS, *_STEP_KEYS))
-    keys, actual = list(BUCKET_KEYS), F.col(FLOW_COLUMNS[target.model_type])
+    keys, actual = list(BUCKET_KEYS), F.col(target.flow)
 
     def apply(batch: DataFrame, label: str) -> None:
-        earlier = issued.for_batch(label).read()
-        changed = add_to_totals(totals.for_batch(label), bucket_totals(batch.where("result_id IS NULL"), target.granule))
-        new = issued.written_by(issued.for_batch(label).upsert(batch.where("result_id IS NOT NULL")))
-        matched = new.join(totals.read().join(new, keys, "left_semi"), keys).unionByName(earlier.join(changed, keys))
+        counted, forecast = batch.where("result_id IS NULL"), batch.where("result_id IS NOT NULL")
+        changed = add_to_totals(totals.for_batch(label), bucket_totals(counted, target.granule))
+        new = issued.written_by(issued.for_batch(label).upsert(forecast))
+        revised = rows_concerned(issued.for_batch(label).read(), changed, keys).join(changed, keys)
+        matched = new.join(rows_concerned(totals.read(), new, keys), keys).unionByName(revised)
         errors.for_batch(label).upsert(matched.withColumns({"actual": actual, "error": F.col("num") - actual}))
 
-    flows = usable(readings).select(*keys, "in_num", "out_num")
     values = finite_steps(runs.where(target.matches())).select(*_STEP_KEYS, *keys, "num")
-    both = flows.unionByName(values, allowMissingColumns=True)
+    both = readings.select(*SUMMED_COLUMNS).unionByName(values, allowMissingColumns=True)
     return [start_batches(both, job_dir, apply, [totals, issued, errors], trigger)]
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The error of every ten-minute entry forecast, revised as late readings change the totals."""
-    job_dir = output_folder(spark)
+    job_dir = output_folder(spark, out_dir)
+    readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")
     runs = read_forecast_runs(spark, data_dir).withColumnRenamed("issued_at", "received_at")
-    replay([read_readings(spark, data_dir), runs], lambda *streams: start_forecast_errors(*streams, job_dir))
+    replay([readings, runs], job_dir, partial(start_forecast_errors, job_dir=job_dir))
     return forecast_errors(spark, job_dir).read()

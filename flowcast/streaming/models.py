@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowcast.functions.targets import ENTRIES, Target
+from flowcast.functions.targets import HOURLY_ENTRIES, Target
 from flowcast.operators.models import usable_models
-from flowcast.operators.readings import usable
 from flowcast.operators.series import UPDATE_SPAN, collect_series
-from flowcast.operators.totals import BUCKET_KEYS, target_totals
+from flowcast.operators.totals import SUMMED_COLUMNS, target_totals
 from flowcast.operators.training import ONE_MORE_EPOCH, fit_models
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
@@ -34,7 +35,7 @@ def start_model_updates(
     readings: DataFrame,
     store: KeyedTable,
     job_dir: str,
-    target: Target = Target(ENTRIES, "sixty"),
+    target: Target = HOURLY_ENTRIES,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> list[StreamingQuery]:
     """Give each usable network of ``target`` in ``store`` one update of the standard recipe per new bucket.
@@ -72,21 +73,21 @@ def start_model_updates(
             save_models(models, fitted.where("loss_after < loss_before").withColumns(target.columns()))
             progress.for_batch(label).upsert(fitted.withColumns(moved_on))
 
-    flows = usable(readings).select(*BUCKET_KEYS, "in_num", "out_num")
-    return [start_batches(flows, job_dir, apply, [progress], trigger)]
+    return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [progress], trigger)]
 
 
 def stream_model_updates(
-    spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "sixty"), out_dir: str | None = None
+    spark: SparkSession, data_dir: str, target: Target = HOURLY_ENTRIES, out_dir: str | None = None
 ) -> DataFrame:
     """Let a copy of the stored hourly entry networks learn from the readings as they arrive.
 
     One row per station that has a usable network and readings: the ``last_bucket`` seen, the ``updates`` made in all,
     and the loss before and after the latest stretch that improved it; null if none has.
     """
-    job_dir = output_folder(spark)
-    store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
-    replay([read_readings(spark, data_dir)], lambda readings: start_model_updates(readings, store, job_dir, target))
+    job_dir = output_folder(spark, out_dir)
+    store = seeded_model_store(read_station_models(spark, data_dir), job_dir)
+    start = partial(start_model_updates, store=store, job_dir=job_dir, target=target)
+    replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     learned = learning_progress(spark, job_dir).read().join(store.read().where(target.matches()), "station_code")
     updates = F.col("total_updates").alias("updates")
     return learned.select("station_code", "last_bucket", updates, "loss_before", "loss_after")

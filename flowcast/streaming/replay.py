@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowcast.session import output_folder
+from flowcast.sources import files
+from flowcast.sources.commits import finished_commits, write_commit
 
 DELIVERIES = 3
 
@@ -19,33 +20,49 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _arrival_periods(table: DataFrame, count: int) -> list[Column]:
-    """Conditions on ``received_at`` that cut all time into periods with about equal shares of ``table``."""
+def _delivery_number(table: DataFrame, count: int) -> Column:
+    """Numbers the periods of ``received_at``, from 0, that hold about equal shares of ``table``."""
     if count < 2:
-        return [F.lit(True)]
-    quantiles = F.percentile_approx("received_at", [period / count for period in range(1, count)], 100)
-    texts = table.agg(quantiles.cast("array<string>")).first()[0] or ()
-    arrived = [F.col("received_at") <= F.lit(text).cast("timestamp_ntz") for text in dict.fromkeys(texts)]
-    return [~earlier & by_now for earlier, by_now in zip([F.lit(False), *arrived], [*arrived, F.lit(True)])]
+        return F.lit(0)
+    ends = F.percentile_approx("received_at", [period / count for period in range(1, count)], 100)
+    texts = table.agg(ends.cast("array<string>")).first()[0] or ()
+    return sum(((F.col("received_at") > F.lit(text).cast("timestamp_ntz")).cast("int") for text in texts), F.lit(0))
+
+
+def _staged(table: DataFrame, number: Column, path: str) -> str:
+    """The folder that holds a copy of ``table`` cut into deliveries. It is written only if it is not there yet."""
+    commits = finished_commits(table.sparkSession, path)
+    commit = commits[0] if commits else write_commit(table.withColumn("delivery", number), path, "staged", ["delivery"])
+    return f"{path}/{commit.folder}"
+
+
+def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all of a job's queries to end. If one fails, the others are stopped too."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def replay(
-    tables: Sequence[DataFrame], start: Callable[..., Sequence[StreamingQuery]], deliveries: int = DELIVERIES
+    tables: Sequence[DataFrame],
+    job_dir: str,
+    start: Callable[..., Sequence[StreamingQuery]],
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Hand all rows of ``tables``, unchanged and in order of ``received_at``, to a job in several ``deliveries``.
 
     ``start`` is given one stream per table and returns the job's queries, which must stop when they have caught up.
-    It is called anew for each delivery, so every batch but the first resumes from saved progress.
+    It is called anew for each delivery, so every batch but the first resumes from saved progress. The deliveries are
+    kept in ``job_dir``: a replay that was broken off goes on where it was, and one that had finished does nothing.
     """
-    spark = tables[0].sparkSession
-    inboxes = [output_folder(spark) for _ in tables]
-    for number, period in enumerate(_arrival_periods(tables[0], deliveries)):
-        for table, inbox in zip(tables, inboxes):
-            table.where(period).write.parquet(f"{inbox}/delivery-{number}")
-        queries = start(*(folder_stream(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes)))
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+    spark, number = tables[0].sparkSession, _delivery_number(tables[0], deliveries)
+    inboxes = [_staged(table, number, f"{job_dir}/inbox_{index}") for index, table in enumerate(tables)]
+    for delivery in range(deliveries):
+        for inbox in inboxes:
+            for waiting in files.find(spark, inbox, f"delivery={delivery}"):
+                files.rename(spark, f"{inbox}/{waiting}", f"{inbox}/arrived-{delivery}")
+        streams = (folder_stream(spark, f"{inbox}/arrived-*", table.schema) for table, inbox in zip(tables, inboxes))
+        run_until_caught_up(start(*streams))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flowcast.functions import clock
 from flowcast.operators.readings import usable
 from flowcast.operators.running import with_running
-from flowcast.operators.totals import MEASURES, flow_sums, sums
+from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, sums
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.tables import read_readings
-from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
+from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_batches
 from flowcast.streaming.replay import replay
 
 _LATE = "reading_id bigint, station_code string, s_time string, high_water string, minutes_late bigint"
@@ -39,30 +41,32 @@ def start_late_readings(
     """
     spark = readings.sparkSession
     late = late_readings(spark, job_dir)
-    marks = KeyedTable(spark, f"{job_dir}/high_water", "station_code string, mark string", ("station_code",))
+    marks = KeyedTable(spark, f"{job_dir}/high_water", "station_code string, mark bigint", ("station_code",))
 
     def apply(batch: DataFrame, label: str) -> None:
-        known = marks.for_batch(label).read()
-        judged = (
-            with_running(batch, ["station_code"], ["received_at", "reading_id"], {"so_far": ("max", F.col("time"))})
-            .join(known, "station_code", "left")
-            .withColumn("high_water", F.greatest("so_far", "mark"))
-            .withColumn("minutes_late", clock.minute_number("high_water") - clock.minute_number("time"))
-            .withColumn("s_time", clock.bucket(F.col("time"), "ten"))
-        )
-        late.for_batch(label).upsert(judged.where(F.col("minutes_late") > grace_minutes))
-        reached = batch.groupBy("station_code").agg(F.max("time").alias("time")).join(known, "station_code", "left")
-        marks.for_batch(label).upsert(reached.withColumn("mark", F.greatest("mark", "time")))
-
-    time = clock.whole_minute("s_time").alias("time")
-    arrivals = usable(readings).select("station_code", "received_at", "reading_id", time)
-    return [start_batches(arrivals, job_dir, apply, [late, marks], trigger)]
-
-
-def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+        known, minute = marks.for_batch(label).read(), F.col("minute")
+        arrivals = with_running(batch, ["station_code"], ["received_at", "reading_id"], {"so_far": ("max", minute)})
+        high_water = F.greatest("so_far", "mark")
+        described = {
+            "s_time": clock.bucket(clock.from_minute_number(minute), "ten"),
+            "high_water": clock.from_minute_number(high_water),
+            "minutes_late": high_water - minute,
+        }
+        behind = arrivals.join(known, "station_code", "left").where(high_water - minute > grace_minutes)
+        late.for_batch(label).upsert(behind.withColumns(described))
+        reached = arrivals.groupBy("station_code").agg(F.max(minute).alias("so_far"))
+        marks.for_batch(label).upsert(reached.join(known, "station_code", "left").withColumn("mark", high_water))
+
+    timed = usable(readings).withColumn("minute", clock.minute_number("s_time"))
+    stream = timed.select("station_code", "received_at", "reading_id", "minute")
+    return [start_batches(stream, job_dir, apply, [late, marks], trigger)]
+
+
+def stream_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The readings that came more than 30 minutes behind their station, whose buckets' forecasts should be redone."""
-    job_dir = output_folder(spark)
-    replay([read_readings(spark, data_dir)], lambda readings: start_late_readings(readings, job_dir))
+    job_dir = output_folder(spark, out_dir)
+    readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "reading_id", "received_at")
+    replay([readings], job_dir, partial(start_late_readings, job_dir=job_dir))
     return late_readings(spark, job_dir).read()
 
 
@@ -82,42 +86,51 @@ def start_reporting_sessions(
 
     def apply(batch: DataFrame, label: str) -> None:
         sessions = table.for_batch(label)
-        minutes = batch.groupBy(*_GATE, "first_time").agg(*flow_sums()).withColumn("last_time", F.col("first_time"))
-        earliest = batch.groupBy(*_GATE).agg(F.min(clock.minute_number("first_time")).alias("earliest"))
-        within_reach = clock.minute_number("last_time") + gap_minutes >= F.col("earliest")
-        stored = sessions.read().join(earliest, list(_GATE)).where(within_reach).drop("earliest")
-        spans = minutes.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
-        sessions.upsert(_merge_spans(spans, gap_minutes))
-
-    minute = clock.whole_minute("s_time").alias("first_time")
-    gated = usable(readings).where("gate_code IS NOT NULL").select(*_GATE, minute, "in_num", "out_num")
-    return [start_batches(gated, job_dir, apply, [table], trigger)]
-
-
-def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that hold a new span, and a deletion for each stored session that one of them has absorbed."""
-    order = Window.partitionBy(*_GATE).orderBy("first_time", "stored")
-    reached = F.max("last_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.count_if(clock.minute_number("first_time") - clock.minute_number("reached") > gap_minutes)
+        with cached(_short_spans(batch, gap_minutes)) as spans:
+            reach = clock.from_minute_number(F.min("first") - gap_minutes).alias("reach")
+            recent = sessions.read().where(F.col("last_time") >= F.lit(spans.agg(reach).first()[0]))
+            stored = recent.join(spans.groupBy(*_GATE).agg(reach), list(_GATE)).where("last_time >= reach")
+            sessions.upsert(_merge_spans(spans, stored.drop("reach"), gap_minutes))
+
+    gated = usable(readings).where("gate_code IS NOT NULL").withColumn("minute", clock.minute_number("s_time"))
+    return [start_batches(gated.select(*_GATE, "minute", "in_num", "out_num"), job_dir, apply, [table], trigger)]
+
+
+def _short_spans(readings: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sum each gate's readings over periods that are too short to hold a break, from minute ``first`` to ``last``."""
+    period = F.floor(F.col("minute") / (gap_minutes + 1)).alias("period")
+    ends = F.min("minute").alias("first"), F.max("minute").alias("last")
+    measures = *sums("in_num", "out_num"), F.count("*").alias("n_readings")
+    return readings.groupBy(*_GATE, period).agg(*ends, *measures).drop("period")
+
+
+def _merge_spans(spans: DataFrame, stored: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that hold a new span, and a deletion for each ``stored`` session that one of them has absorbed."""
+    ends = {"first": clock.minute_number("first_time"), "last": clock.minute_number("last_time")}
+    order = Window.partitionBy(*_GATE).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.count_if(F.col("first") - F.col("reached") > gap_minutes)
     return (
-        spans.withColumn("reached", reached)
-        .withColumn("session", breaks.over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        spans.unionByName(stored.withColumns(ends), allowMissingColumns=True)
+        .withColumn("reached", reached)
+        .withColumn("session", breaks.over(order))
         .groupBy(*_GATE, "session")
         .agg(
-            F.min("first_time").alias("start"),
-            F.max("last_time").alias("last_time"),
+            clock.from_minute_number(F.min("first")).alias("start"),
+            clock.from_minute_number(F.max("last")).alias("last_time"),
             *sums(*MEASURES),
-            F.collect_list(F.when(F.col("stored"), F.col("first_time"))).alias("stored_starts"),
-            F.bool_and("stored").alias("unchanged"),
+            F.collect_list("first_time").alias("stored_starts"),
+            F.bool_or(F.isnull("first_time")).alias("changed"),
         )
-        .where("NOT unchanged")
+        .where("changed")
         .withColumn("first_time", F.explode(F.array_union(F.array("start"), "stored_starts")))
         .withColumn("deleted", F.col("first_time") != F.col("start"))
     )
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reporting_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each gate's spells of reporting, kept up to date as the readings arrive. Outages are the breaks between them."""
-    job_dir = output_folder(spark)
-    replay([read_readings(spark, data_dir)], lambda readings: start_reporting_sessions(readings, job_dir))
+    job_dir = output_folder(spark, out_dir)
+    readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "gate_code", "received_at")
+    replay([readings], job_dir, partial(start_reporting_sessions, job_dir=job_dir))
     return reporting_sessions(spark, job_dir).read()

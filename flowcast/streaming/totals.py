@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
-from flowcast.operators.feed import bad_messages, judge_messages, newest_versions
-from flowcast.operators.readings import fault, usable
+from flowcast.operators.changes import rows_concerned
+from flowcast.operators.feed import bad_messages, good_messages, judge_messages
+from flowcast.operators.readings import fault, usable, with_flows
 from flowcast.operators.stations import open_stations
-from flowcast.operators.totals import BUCKET_KEYS, MEASURES, bucket_totals, sums
+from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, bucket_totals, sums
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_table
@@ -27,22 +30,27 @@ def start_bucket_totals(
 ) -> list[StreamingQuery]:
     """Keep the ``totals_table`` current from a stream of readings, and quarantine the readings that are not usable.
 
-    Spark's state holds one small row per station and bucket, and hands each batch the buckets that changed.
+    Spark's state holds one small row per station and hour, and hands each batch the hours that changed.
     """
     spark = readings.sparkSession
     totals, quarantine = totals_table(spark, job_dir, granule), reading_quarantine(spark, job_dir)
 
     def start_upserts(rows: DataFrame, table: KeyedTable) -> StreamingQuery:
-        return start_batches(rows, table.path, lambda batch, label: table.for_batch(label).upsert(batch), [table], trigger)
+        def apply(batch: DataFrame, label: str) -> None:
+            table.for_batch(label).upsert(batch)
+
+        return start_batches(rows, table.path, apply, [table], trigger)
 
-    rejected = readings.withColumn("reason", fault()).where("reason IS NOT NULL")
-    return [start_upserts(bucket_totals(usable(readings), granule), totals), start_upserts(rejected, quarantine)]
+    rejected = readings.withColumn("reason", fault(F.col("s_time"))).where("reason IS NOT NULL")
+    return [start_upserts(bucket_totals(readings, granule), totals), start_upserts(rejected, quarantine)]
 
 
-def stream_bucket_totals(spark: SparkSession, data_dir: str, granule: str = "ten") -> DataFrame:
+def stream_bucket_totals(
+    spark: SparkSession, data_dir: str, granule: str = "ten", out_dir: str | None = None
+) -> DataFrame:
     """Entries and exits per station and bucket, kept up to date as the readings arrive."""
-    job_dir = output_folder(spark)
-    replay([read_readings(spark, data_dir)], lambda readings: start_bucket_totals(readings, job_dir, granule))
+    job_dir = output_folder(spark, out_dir)
+    replay([read_readings(spark, data_dir)], job_dir, lambda readings: start_bucket_totals(readings, job_dir, granule))
     return totals_table(spark, job_dir, granule).read()
 
 
@@ -54,35 +62,56 @@ def start_feed_totals(
     The job remembers what each fed reading contributes and which message said so. A newer message takes that back
     before adding its own counts; an older or repeated one changes nothing. Bad messages are quarantined.
     """
-    spark, originals = readings.sparkSession, usable(readings)
+    spark, originals = readings.sparkSession, usable(readings).withColumn("message_id", F.lit(None).cast("bigint"))
     totals, quarantine = totals_table(spark, job_dir, granule), message_quarantine(spark, job_dir)
     versions = KeyedTable(spark, f"{job_dir}/versions", _VERSIONS, ("reading_id",))
-    totals.start_from(bucket_totals(originals, granule))
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        s_time = clock.bucket(F.col("s_time"), granule).alias("s_time")
-        flows = ((sign * F.col(flow)).alias(flow) for flow in ("in_num", "out_num"))
-        return rows.select("station_code", s_time, *flows, F.lit(sign).alias("n_readings"))
+    totals.start_from(bucket_totals(readings, granule))
 
     def apply(batch: DataFrame, label: str) -> None:
-        known = versions.for_batch(label).read()
+        fed = versions.for_batch(label).read()
         with cached(judge_messages(batch)) as judged:
             quarantine.for_batch(label).upsert(bad_messages(judged))
-            applied = known.join(judged, "reading_id", "left_semi").select("reading_id", F.col("message_id").alias("applied"))
-            newer = newest_versions(judged).join(applied, "reading_id", "left").where("applied IS NULL OR message_id > applied")
-            accepted = versions.written_by(versions.for_batch(label).upsert(usable(newer)))
-        fed_before = known.join(accepted, "reading_id", "left_semi")
-        never_fed = originals.join(accepted, "reading_id", "left_semi").join(fed_before, "reading_id", "left_anti")
-        moves = signed(accepted, 1).unionByName(signed(fed_before, -1)).unionByName(signed(never_fed, -1))
-        add_to_totals(totals.for_batch(label), moves.groupBy(*BUCKET_KEYS).agg(*sums(*MEASURES)))
+            offered = with_flows(good_messages(judged)).select(fed.columns)
+            known = rows_concerned(fed.unionByName(originals.select(fed.columns)), offered, versions.keys)
+            with cached(_superseded(known, offered)) as changed:
+                versions.for_batch(label).upsert(changed.select("reading_id", "new.*"))
+                moves = changed.select(F.inline(F.array(_signed("new", 1, granule), _signed("old", -1, granule))))
+                add_to_totals(totals.for_batch(label), moves.where("station_code IS NOT NULL"))
 
     return [start_batches(feed, job_dir, apply, [totals, versions, quarantine], trigger)]
 
 
-def stream_feed_totals(spark: SparkSession, data_dir: str, granule: str = "sixty") -> DataFrame:
+def _superseded(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """The readings whose newest version is an ``offered`` one, as ``new``, with the newest ``known`` one as ``old``."""
+    # Versions compare by message_id. That of a stored reading is null, which sorts before all others.
+    version = F.struct("message_id", "station_code", "s_time", "in_num", "out_num")
+    return (
+        known.withColumn("known", F.lit(True))
+        .unionByName(offered, allowMissingColumns=True)
+        .groupBy("reading_id")
+        .agg(F.max(version).alias("new"), F.max(F.when(F.col("known"), version)).alias("old"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+    )
+
+
+def _signed(name: str, sign: int, granule: str) -> Column:
+    """What the version in the column ``name`` adds to its bucket, or with a ``sign`` of -1 takes back."""
+    version = F.col(name)
+    return F.struct(
+        version["station_code"].alias("station_code"),
+        clock.bucket(version["s_time"], granule).alias("s_time"),
+        *((sign * version[flow]).alias(flow) for flow in ("in_num", "out_num")),
+        F.lit(sign).alias("n_readings"),
+    )
+
+
+def stream_feed_totals(
+    spark: SparkSession, data_dir: str, granule: str = "sixty", out_dir: str | None = None
+) -> DataFrame:
     """Entries and exits per station and bucket, kept right while the feed adds and corrects readings."""
-    job_dir, readings = output_folder(spark), read_readings(spark, data_dir)
-    replay([read_reading_feed(spark, data_dir)], lambda feed: start_feed_totals(feed, readings, job_dir, granule))
+    job_dir = output_folder(spark, out_dir)
+    start = partial(start_feed_totals, readings=read_readings(spark, data_dir), job_dir=job_dir, granule=granule)
+    replay([read_reading_feed(spark, data_dir)], job_dir, start)
     return totals_table(spark, job_dir, granule).read()
 
 
@@ -107,18 +136,19 @@ def start_sliding_hour_flow(
             .join(lines, "station_code")
             .groupBy("line_code", "s_time")
             .agg(*sums(*MEASURES))
-            .withColumn("lead", F.explode(F.lit(list(range(0, 60, clock.GRANULE_MINUTES["ten"])))))
-            .groupBy("line_code", clock.add_minutes("s_time", -F.col("lead")).alias("window_start"))
+            .withColumn("time", clock.to_timestamp("s_time"))
+            .groupBy("line_code", F.window("time", "60 minutes", "10 minutes"))
             .agg(*sums(*MEASURES))
+            .select("line_code", clock.from_timestamp(F.col("window.start")).alias("window_start"), *MEASURES)
         )
         add_to_totals(table.for_batch(label), changes)
 
-    flows = usable(readings).select(*BUCKET_KEYS, "in_num", "out_num")
-    return [start_batches(flows, job_dir, apply, [table], trigger)]
+    return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [table], trigger)]
 
 
-def stream_sliding_hour_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_hour_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entries and exits per line over the last hour, every ten minutes, kept up to date as the readings arrive."""
-    job_dir, stations = output_folder(spark), read_stations(spark, data_dir)
-    replay([read_readings(spark, data_dir)], lambda readings: start_sliding_hour_flow(readings, stations, job_dir))
+    job_dir = output_folder(spark, out_dir)
+    start = partial(start_sliding_hour_flow, stations=read_stations(spark, data_dir), job_dir=job_dir)
+    replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     return line_flows(spark, job_dir).read()
