@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _TEXT, _LONG, _INT, _MOMENT = pa.string(), pa.int64(), pa.int32(), pa.timestamp("us")
 _KEY = {"model_type": _TEXT, "granule": _TEXT, "station_code": _TEXT}
@@ -60,6 +61,15 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def frame(spark, table, rows):
+    """``rows`` as a DataFrame with the schema of ``table``."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])), _spark_schema(table))
+
+
+def _spark_schema(table):
+    return from_arrow_schema(pa.schema(SCHEMAS[table]), prefer_timestamp_ntz=True)
+
+
 def reading(station, s_time, entries=1, exits=2, **fields):
     """A reading whose passengers all use the street, unless ``fields`` say otherwise."""
     defaults = {

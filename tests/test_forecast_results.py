@@ -7,12 +7,15 @@ from collections import defaultdict
 import numpy as np
 
 from flowcast.arguments import ForecastCall, RefusedCall
+from flowcast.plain_sql import plain_sql
 from flowcast.plans.evaluation import backtests
 from flowcast.plans.forecasting import challengers, coverage, job, publishing, schedule
+from flowcast.plans.ingest.feed import merge_feed_into_readings
 from flowcast.streaming.forecasts import stream_live_forecast
 from tests.support import by_hand
 from tests.support.by_hand import forecast_rows, roll_out, step_time, tail_of, totals, usable_models
-from tests.support.compare import assert_result
+from tests.support.compare import assert_result, run_sql
+from tests.support.tables import write_tables
 
 PUBLISHED = "forecast_id string, station_code string, s_time string, num double, station_name string"
 OPEN_END = "20501231"
@@ -208,3 +211,11 @@ def test_autoregressive_forecast(spark, data_dir):
         )
     schema = "station_code string, n_windows bigint, coefficients array<double>, mse double, s_time string, num double"
     assert_result(challengers.autoregressive_forecast(spark, data_dir), schema, expected)
+
+
+def test_forecast_after_feed(spark, data_dir, tmp_path):
+    merged = run_sql(plain_sql(merge_feed_into_readings), data_dir).to_pylist()
+    others = {name: by_hand.table(data_dir, name) for name in ("stations", "station_models")}
+    expected = list(forecast_rows(write_tables(tmp_path, readings=merged, **others), "inNum", "ten", 3, until=None))
+    assert {row["num"] for row in expected} != {row["num"] for row in forecast_rows(data_dir, "inNum", "ten", 3, None)}
+    assert_result(publishing.forecast_after_feed(spark, data_dir), PUBLISHED, expected)

@@ -161,7 +161,8 @@ def test_stream_model_updates(spark, sample_dir, out_dir):
         assert row["last_bucket"] == max(series[code])
         assert row["updates"] <= max(0, len(series[code]) - 33)
     assert share(row["updates"] == max(0, len(series[code]) - 33) for code, row in rows.items()) >= 0.8
-    assert share(row["loss_after"] < row["loss_before"] for row in rows.values() if row["updates"]) >= 0.7
+    improved = {code for code, row in rows.items() if row["loss_after"] and row["loss_after"] < row["loss_before"]}
+    assert share(code in improved for code, row in rows.items() if row["updates"]) >= 0.7
 
     original = by_hand.usable_models(sample_dir, "inNum", "sixty")
     learned = by_station(model_store(spark, out_dir).read().where("model_type = 'inNum' AND granule = 'sixty'"))
@@ -243,3 +244,27 @@ def test_train_until_no_gain(spark, data_dir, out_dir):
         predicted = by_hand.held_out_predictions(saved[code], series, n_train)
         assert min(errors) == pytest.approx(rmse(predicted, series[n_train:]))
     assert share(min(row["epoch_rmse"]) < row["naive_rmse"] for row in rows.values()) >= 0.6
+
+
+def test_promote_better_models(spark, data_dir, out_dir):
+    def held_out_rmse(model, series, n_train):
+        return model and rmse(by_hand.held_out_predictions(model, series, n_train), series[n_train:])
+
+    def stored():
+        return by_station(model_store(spark, out_dir).read().where("model_type = 'inNum' AND granule = 'sixty'"))
+
+    schema = (
+        "station_code string, n_validation bigint, stored_rmse double, new_rmse double, naive_rmse double, "
+        "promoted boolean"
+    )
+    rows = by_station(checked_rows(validation.promote_better_models(spark, data_dir, out_dir=out_dir), schema))
+    before, after = by_hand.usable_models(data_dir, "inNum", "sixty"), stored()
+    for code, *split in split_series(data_dir):
+        row, old_rmse = rows.pop(code), held_out_rmse(before.get(code), *split)
+        assert row["stored_rmse"] == pytest.approx(old_rmse)
+        assert row["promoted"] == (old_rmse is None or row["new_rmse"] < old_rmse)
+        assert held_out_rmse(after[code], *split) == pytest.approx(row["new_rmse"] if row["promoted"] else old_rmse)
+    assert not rows
+
+    assert validation.promote_better_models(spark, data_dir, out_dir=out_dir).where("promoted").isEmpty()
+    assert repr(sorted(stored().items())) == repr(sorted(after.items()))
