@@ -51,11 +51,12 @@ def _forecast(options: argparse.Namespace) -> None:
     call = ForecastCall.parse(options.arguments)
     call = call._replace(history_from=options.history_from, feed_latest=options.feed_latest)
     spark = build_session()
-    store = stores.model_store(spark, options.out)
+    models = stores.model_store(spark, options.out).read_target(call.target)
     if options.databases:
-        published = forecast_from_databases(options.databases, store.read(), call, options.out)
+        published = forecast_from_databases(options.databases, models, call, options.out)
     else:
-        models = store.read() if store.exists() else tables.read_station_models(spark, options.data)
+        if models.isEmpty():
+            models = tables.read_station_models(spark, options.data)
         readings, stations = tables.read_readings(spark, options.data), tables.read_stations(spark, options.data)
         published = run_forecast(readings, models, stations, call, options.out)
     print(f"{published.count()} rows written to {call.target.name}")
@@ -79,10 +80,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    for table in stores.tables_in(build_session(), options.out):
-        table.compact()
-        for folder in table.superseded_folders():
-            print(folder)
+    spark = build_session()
+    stores.compact_all(spark, options.out)
+    for folder in stores.superseded_folders(spark, options.out):
+        print(folder)
 
 
 def _add_job_arguments(job: argparse.ArgumentParser) -> None:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.lookup import look_up
+
 KEPT = "kept"
 
 
@@ -17,7 +19,8 @@ def rows_concerned(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     follows how late the changes are and not how long the history is.
     """
     earliest = changes.agg(F.min(keys[-1])).first()[0]
-    return stored.where(F.col(keys[-1]) >= F.lit(earliest)).join(changes, list(keys), "left_semi")
+    recent = stored.where(F.col(keys[-1]) >= F.lit(earliest))
+    return look_up(recent, changes.select(*keys).distinct(), keys, "left_semi")
 
 
 def with_outcome(

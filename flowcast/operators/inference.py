@@ -6,66 +6,53 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from flowcast.functions import lstm, numeric
-from flowcast.operators.models import NETWORK
-from flowcast.operators.series import OK, STATION, WINDOW
+from flowcast.operators.models import NETWORK, work_per_window
+from flowcast.operators.series import OK, STATION, TAIL, WINDOW
+from flowcast.operators.workload import spread_by_work
 
 NO_MODEL = "no_model"
 
-# Forecast origins that travel with one copy of a network.
-ORIGINS_PER_BLOCK = 256
-_CONSUMED = [*NETWORK, "inputs", "steps"]
+_CONSUMED = [*NETWORK, "model_input", "steps"]
 
 
 def _roll_out_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stack the rows of each batch whose networks, inputs and horizons have the same size, and roll them out."""
+    """Stack the rows of each batch whose networks and horizons have the same size, and roll them out."""
     for batch in batches:
-        weights, inputs = batch["weights"], batch["inputs"]
-        shapes = (batch["units1"], batch["units2"], inputs.value_lengths(), batch["steps"])
+        weights, inputs = batch["weights"], batch["model_input"]
+        shapes = (batch["units1"], batch["units2"], batch["steps"], inputs.value_lengths())
         alike = defaultdict(list)
-        for row, (units1, units2, windows, steps) in enumerate(zip(*(column.to_pylist() for column in shapes))):
-            if windows:
-                alike[(units1, units2), windows, steps].append(row)
+        for row, (units1, units2, steps, fed) in enumerate(zip(*(column.to_pylist() for column in shapes))):
+            if units1 and fed:
+                alike[(units1, units2), steps].append(row)
         outputs = [[]] * batch.num_rows
-        for (units, windows, steps), rows in alike.items():
-            height = lstm.stack_height(units, windows)
+        for (units, steps), rows in alike.items():
+            height = lstm.stack_height(units, 1)
             for stack in (rows[start : start + height] for start in range(0, len(rows), height)):
                 networks = np.array([weights[row].values.to_numpy() for row in stack])
-                fed = np.array([inputs[row].values.flatten().to_numpy() for row in stack])
-                values = lstm.roll_out(networks, units, fed.reshape(len(stack), windows, WINDOW), steps)
-                for row, result in zip(stack, values.tolist()):
-                    outputs[row] = result
-        column = pa.array(outputs, pa.list_(pa.list_(pa.float64())))
-        yield batch.drop_columns(_CONSUMED).append_column("outputs", column)
-
-
-def _roll_out(rows: DataFrame, inputs: Column, steps: Column | int) -> DataFrame:
-    """Replace each row's network by ``outputs``: for each window of ``inputs``, ``steps`` standardised values."""
-    kept = rows.drop(*_CONSUMED).schema.fields
-    schema = StructType([*kept, StructField("outputs", ArrayType(ArrayType(DoubleType())))])
-    return rows.withColumns({"inputs": inputs, "steps": F.lit(steps)}).mapInArrow(_roll_out_batches, schema)
-
-
-def _in_passengers(rows: DataFrame) -> DataFrame:
-    """Replace the standardised list ``outputs`` by ``forecast_values``."""
-    values = F.transform("outputs", lambda z: numeric.unstandardise(z, F.col("tail_mean"), F.col("tail_std")))
-    return rows.withColumn("forecast_values", values).drop("outputs")
+                windows = np.array([[inputs[row].values.to_numpy()] for row in stack])
+                for row, (values,) in zip(stack, lstm.roll_out(networks, units, windows, steps).tolist()):
+                    outputs[row] = values
+        yield batch.drop_columns(_CONSUMED).append_column("outputs", pa.array(outputs, pa.list_(pa.float64())))
 
 
 def apply_networks(contexts: DataFrame, steps: Column | int) -> DataFrame:
-    """Roll each row's network out from its ``model_input`` and add the list ``forecast_values``.
+    """Roll each row's network out from its ``model_input``, and put the list ``forecast_values`` in their place.
 
     Values are mapped back to passengers by ``tail_mean`` and ``tail_std``, and are neither rounded nor clamped. The
     list is empty where the row has no network or no input.
     """
-    ready = F.col("weights").isNotNull() & (F.size("model_input") == WINDOW)
-    rolled = _roll_out(contexts, F.when(ready, F.array("model_input")), steps)
-    return _in_passengers(rolled.withColumn("outputs", F.flatten("outputs")))
+    schema = StructType([*contexts.drop(*_CONSUMED).schema, StructField("outputs", ArrayType(DoubleType()))])
+    rolled = contexts.withColumn("steps", F.lit(steps)).mapInArrow(_roll_out_batches, schema)
+    values = F.transform("outputs", lambda z: numeric.unstandardise(z, F.col("tail_mean"), F.col("tail_std")))
+    return rolled.withColumn("forecast_values", values).drop("outputs")
 
 
 def nested_forecasts(
@@ -80,21 +67,34 @@ def nested_forecasts(
     return apply_networks(paired.withColumn("status", status), steps)
 
 
-def forecasts_from_origins(origins: DataFrame, networks: DataFrame, steps: int) -> DataFrame:
-    """Forecast from many tails per station: add ``forecast_values`` to each origin whose station has a network.
+def replayed_errors(histories: DataFrame, steps: int, step_minutes: int, every_minutes: int) -> DataFrame:
+    """Forecast from many moments of each station's past: one row per scored forecast, with its ``step`` and ``error``.
 
-    An origin has ``station_code``, a position ``pos``, ``model_input``, ``tail_mean`` and ``tail_std``. Origins are
-    packed into blocks, so that a network is shipped once per block and a long history spreads over many tasks.
+    A history has a network, the list ``series`` and the ``minutes`` at which its buckets start. Every bucket at a
+    multiple of ``every_minutes`` that ends a varying tail is an origin, and a step is scored if the series has a
+    total at exactly its time. Tails overlap, so they are cut inside the task and never shuffled.
     """
-    carried = [column for column in origins.columns if column not in ("station_code", "model_input")]
-    packed = F.sort_array(F.collect_list(F.struct("pos", F.struct(*carried).alias("origin"), "model_input")))
-    blocks = (
-        origins.groupBy("station_code", F.floor(F.col("pos") / ORIGINS_PER_BLOCK).alias("block"))
-        .agg(packed.alias("packed"))
-        .join(networks, "station_code")
-        .hint("rebalance", "station_code", "block")
-        .select("station_code", *NETWORK, F.col("packed.origin"), F.col("packed.model_input").alias("inputs"))
-    )
-    rolled = _roll_out(blocks, F.col("inputs"), steps)
-    unpacked = rolled.select("station_code", F.inline(F.arrays_zip("origin", "outputs")))
-    return _in_passengers(unpacked.select("station_code", "origin.*", "outputs"))
+
+    def errors_of(history: tuple) -> Iterator[pd.DataFrame]:
+        totals, minutes, units = history.series.astype(float), history.minutes, (history.units1, history.units2)
+        all_tails, ends = sliding_window_view(totals, TAIL), minutes[TAIL - 1 :]
+        origins = np.flatnonzero((ends % every_minutes == 0) & (np.ptp(all_tails, axis=1) > 0))
+        at_once = lstm.stack_height(units, 1)
+        for some in (origins[start : start + at_once] for start in range(0, len(origins), at_once)):
+            tails = all_tails[some]
+            mean, deviation = tails.mean(axis=1, keepdims=True), tails.std(axis=1, ddof=1, keepdims=True)
+            inputs = (tails[None, :, :WINDOW] - mean) / deviation
+            values = lstm.roll_out(history.weights[None], units, inputs, steps)[0] * deviation + mean
+            due = ends[some, None] + step_minutes * np.arange(1, steps + 1)
+            places = np.searchsorted(minutes[:-1], due)
+            scored = minutes[places] == due
+            errors = {"step": np.nonzero(scored)[1] + 1, "error": (values - totals[places])[scored]}
+            yield pd.DataFrame({"station_code": history.station_code, **errors})
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (errors for batch in batches for history in batch.itertuples() for errors in errors_of(history))
+
+    long_enough = histories.where(F.size("series") >= TAIL).select("station_code", "series", "minutes", *NETWORK)
+    windows = F.size("series") * (steps * step_minutes / every_minutes)
+    spread = spread_by_work(long_enough, windows * work_per_window())
+    return spread.mapInPandas(replay, "station_code string, step int, error double")

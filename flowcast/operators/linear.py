@@ -78,5 +78,7 @@ def ridge_autoregression(series: DataFrame, penalty: float) -> DataFrame:
             fits = pd.DataFrame(map(fit, batch["series"]), columns=["n_windows", "coefficients", "mse", "num"])
             yield batch.drop(columns="series").join(fits)
 
-    schema = "station_code string, last_bucket string, n_windows long, coefficients array<double>, mse double, num double"
+    schema = (
+        "station_code string, last_bucket string, n_windows bigint, coefficients array<double>, mse double, num double"
+    )
     return series.select("station_code", "last_bucket", "series").mapInPandas(fit_batches, schema)

@@ -1,4 +1,4 @@
-"""Checking stored networks before anything is computed with them."""
+"""Checking and sizing stored networks before anything is computed with them."""
 
 from __future__ import annotations
 
@@ -13,11 +13,24 @@ from flowcast.functions.targets import Target
 NETWORK = ("units1", "units2", "weights")
 USABLE = "usable"
 
+# A unit's gate functions take as long to compute as this many weights do.
+_WEIGHTS_PER_UNIT = 400
+
+
+def _sizes() -> tuple[Column, Column]:
+    """The layer sizes as doubles, because the weight count of absurd sizes would overflow 64 bits."""
+    return F.col("units1").cast("double"), F.col("units2").cast("double")
+
+
+def work_per_window() -> Column:
+    """What it costs to pass one window through the row's network, counted in weights."""
+    units1, units2 = _sizes()
+    return lstm.weight_count((units1, units2)) + _WEIGHTS_PER_UNIT * (units1 + units2)
+
 
 def verdict() -> Column:
     """The first fault of a stored model, ``bad_shape``, ``bad_length`` or ``not_finite``, or else ``usable``."""
-    # Sizes are taken as doubles because the weight count of absurd sizes would overflow 64 bits.
-    units1, units2, weights = F.col("units1").cast("double"), F.col("units2").cast("double"), F.col("weights")
+    (units1, units2), weights = _sizes(), F.col("weights")
     shaped = (units1 >= 1) & (units2 >= 1)
     complete = F.array_size(weights) == lstm.weight_count((units1, units2))
     # array_contains gives null for a list that holds a null, so its test rules out both NaN and null.

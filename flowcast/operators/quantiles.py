@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.numeric import quantile_rank
+from flowcast.operators.lookup import look_up
 
 _SKETCH_ACCURACY = 10_000
 # Half a bracket's width as a share of the group: three times the sketch's guaranteed rank error.
@@ -28,7 +29,7 @@ def _counted_near(rows: DataFrame, keys: Sequence[str], value: str, fractions: I
     x, edges = F.col(value), F.col("edges")
     within = (F.when(x >= edges[low], F.least(x, edges[low + 1])) for low in range(0, len(points), 2))
     return (
-        rows.join(brackets, list(keys))
+        look_up(rows, brackets, keys)
         .groupBy(*keys, F.greatest(edges[0], *within).alias("value"))
         .count()
         .withColumn("reached", F.sum("count").over(Window.partitionBy(*keys).orderBy("value")))

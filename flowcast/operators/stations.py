@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.lookup import look_up
+
 NO_LINE = "(none)"
 
 
@@ -27,3 +29,8 @@ def open_stations(stations: DataFrame) -> DataFrame:
             F.coalesce(F.min("line_code"), F.lit(NO_LINE)).alias("line_code"),
         )
     )
+
+
+def at_open_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ``rows`` whose station is open, each once, with its ``station_name`` and ``line_code``."""
+    return look_up(rows, open_stations(stations), ["station_code"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock
 from flowcast.functions.targets import Target
+from flowcast.operators.lookup import look_up
 from flowcast.operators.readings import COUNTS, LeftOutCounter, fault, with_flows
 from flowcast.operators.series import newest
 from flowcast.operators.workload import spread_by_key
@@ -156,5 +157,5 @@ def with_actuals(forecasts: DataFrame, readings: DataFrame, targets: Sequence[Ta
 
     hours = _hour_rows(readings, [(target.flow, target.granule) for target in targets], (), None)
     hour = clock.whole_hour("s_time") if _all_bucketed(target.granule for target in targets) else F.col("s_time")
-    matched = forecasts.withColumn("hour", hour).join(hours, ["station_code", "hour"], "left")
+    matched = look_up(forecasts.withColumn("hour", hour), hours, ["station_code", "hour"], "left")
     return matched.select(*forecasts.columns, F.coalesce(*map(total_of, targets)).alias("actual"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowcast.functions import lstm
+from flowcast.operators.models import work_per_window
 from flowcast.operators.series import (
     CONSTANT_SERIES,
     MIN_TRAINING_LENGTH,
@@ -67,7 +68,7 @@ class Recipe:
 
 
 STANDARD = Recipe()
-# The standard schedule on a network that is about twenty times cheaper to fit.
+# The standard schedule on a network that is about fifteen times cheaper to fit.
 STANDARD_SMALL = Recipe(units=(8, 8))
 # For jobs that fit many networks on long series.
 QUICK = Recipe(units=(8, 8), epochs=4, shuffled_batch=8)
@@ -170,9 +171,8 @@ def _map_stacks(series: DataFrame, recipe: Recipe, compute: Callable[[_Stack], d
                 for stack in (rows.iloc[start : start + height] for start in range(0, len(rows), height)):
                     yield stack[kept_names].reset_index(drop=True).assign(**compute(_Stack(stack, recipe)))
 
-    weight_count = lstm.weight_count((F.col("units1").cast("double"), F.col("units2").cast("double")))
     windows = F.when(F.col("status") == TRAINED, window_count(F.col("n_obs"))).otherwise(0)
-    work = (windows * (recipe.visits_per_window + 1) + 1) * weight_count
+    work = (windows * (recipe.visits_per_window + 1) + 1) * work_per_window()
     return spread_by_work(series, work).mapInPandas(run, StructType(kept.fields + StructType.fromDDL(adds).fields))
 
 

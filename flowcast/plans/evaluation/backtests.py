@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END, START_DATE, ForecastCall
@@ -10,10 +10,10 @@ from flowcast.functions import clock, errors
 from flowcast.functions.targets import EXITS, HOURLY_ENTRIES, TEN_MINUTE_ENTRIES, Target, both_directions
 from flowcast.operators import series
 from flowcast.operators.horizon import expand_horizon
-from flowcast.operators.inference import forecasts_from_origins, nested_forecasts
+from flowcast.operators.inference import nested_forecasts, replayed_errors
 from flowcast.operators.models import NETWORK, is_usable, usable_models
 from flowcast.operators.readings import since
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import target_totals, totals_by_target, with_actuals
 from flowcast.operators.training import score_models, trainable
 from flowcast.plans.forecasting.job import station_forecasts, tails_for
@@ -26,7 +26,7 @@ def backtest_forecast(
     """Forecast from an end date inside the data, and set each value beside what really happened."""
     readings = read_readings(spark, data_dir)
     nested = station_forecasts(readings, read_station_models(spark, data_dir), call)
-    named = nested.join(open_stations(read_stations(spark, data_dir)), "station_code")
+    named = at_open_stations(nested, read_stations(spark, data_dir))
     forecasts = expand_horizon(named, call.target.granule).withColumns(call.target.columns())
     return (
         with_actuals(forecasts, readings, [call.target])
@@ -39,35 +39,12 @@ def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, target: Target = Target(EXITS, "fifteen"), steps: int = 4
 ) -> DataFrame:
     """Replay the forecast from every full hour of history, and measure each station's error by steps ahead."""
-    step_minutes = clock.GRANULE_MINUTES[target.granule]
-    totals = series.with_position(target_totals(read_readings(spark, data_dir), target))
-    # A total that lies k steps after an origin is at most k positions after it.
-    following = series.in_time_order().rowsBetween(Window.currentRow + 1, steps)
-    timed = totals.withColumn("minute", clock.minute_number("s_time"))
-    ahead = timed.withColumn("outcomes", F.collect_list(F.struct("minute", "total")).over(following))
-    mean, deviation = F.col("window_mean"), F.col("window_std")
-    origins = (
-        series.trailing_windows(ahead, series.TAIL)
-        .where(F.col("s_time").endswith("00") & series.list_varies("window"))
-        .select(
-            "station_code",
-            "pos",
-            F.col("minute").alias("origin_minute"),
-            "outcomes",
-            mean.alias("tail_mean"),
-            deviation.alias("tail_std"),
-            series.standardised_window(F.col("window"), 1, mean, deviation).alias("model_input"),
-        )
-    )
-    return (
-        forecasts_from_origins(origins, usable_models(read_station_models(spark, data_dir), target), steps)
-        .select("station_code", "origin_minute", "forecast_values", F.inline("outcomes"))
-        .withColumn("step", ((F.col("minute") - F.col("origin_minute")) / step_minutes).cast("int"))
-        .where(F.col("step") <= steps)
-        .withColumn("error", F.get("forecast_values", F.col("step") - 1) - F.col("total"))
-        .groupBy("station_code", "step")
-        .agg(errors.n_scored(), errors.mae(), errors.rmse(), errors.bias())
-    )
+    totals = target_totals(read_readings(spark, data_dir), target)
+    minutes = F.sort_array(F.collect_list(clock.minute_number("s_time"))).alias("minutes")
+    networks = usable_models(read_station_models(spark, data_dir), target)
+    histories = series.collect_series(totals, also=[minutes]).join(networks, "station_code")
+    scored = replayed_errors(histories, steps, clock.GRANULE_MINUTES[target.granule], every_minutes=60)
+    return scored.groupBy("station_code", "step").agg(errors.n_scored(), errors.mae(), errors.rmse(), errors.bias())
 
 
 def stored_model_loss(spark: SparkSession, data_dir: str, granule: str = "sixty") -> DataFrame:

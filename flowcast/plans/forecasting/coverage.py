@@ -10,11 +10,12 @@ from flowcast.functions import clock
 from flowcast.functions.targets import TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.horizon import expand_horizon
 from flowcast.operators.inference import NO_MODEL, nested_forecasts
+from flowcast.operators.lookup import look_up
 from flowcast.operators.models import is_usable, usable_models
 from flowcast.operators.readings import until
 from flowcast.operators.running import with_running
 from flowcast.operators.series import INSUFFICIENT_HISTORY, OK, tails
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.plans.forecasting.job import tails_for
 from flowcast.session import checkpointed
@@ -62,10 +63,13 @@ def forecast_readiness(
     )
 
 
+def _tails_of_open_stations(spark: SparkSession, data_dir: str, call: ForecastCall) -> DataFrame:
+    return at_open_stations(tails_for(read_readings(spark, data_dir), call), read_stations(spark, data_dir))
+
+
 def forecast_with_fallback(spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR) -> DataFrame:
     """Forecast every open station that has readings; where no network applies, repeat its recent mean."""
-    stations = open_stations(read_stations(spark, data_dir))
-    contexts = tails_for(read_readings(spark, data_dir), call).join(stations, "station_code")
+    contexts = _tails_of_open_stations(spark, data_dir, call)
     nested = nested_forecasts(contexts, usable_models(read_station_models(spark, data_dir), call.target), call.steps)
     by_model = F.col("status") == OK
     values = F.when(by_model, F.col("forecast_values")).otherwise(F.array_repeat("tail_mean", call.steps))
@@ -78,12 +82,11 @@ def forecast_with_borrowed_model(spark: SparkSession, data_dir: str, call: Forec
     """Forecast open stations that lack a network with that of the most similarly busy station on their line."""
     networks = usable_models(read_station_models(spark, data_dir), call.target)
     contexts = checkpointed(
-        tails_for(read_readings(spark, data_dir), call)
+        _tails_of_open_stations(spark, data_dir, call)
         .where(F.col("status") == OK)
-        .join(open_stations(read_stations(spark, data_dir)), "station_code")
         .join(networks.select("station_code", F.lit(True).alias("is_donor")), "station_code", "left")
     )
-    borrowers = contexts.where("is_donor IS NULL").join(_nearest_donors(contexts), ["line_code", "tail_sum"])
+    borrowers = look_up(contexts.where("is_donor IS NULL"), _nearest_donors(contexts), ["line_code", "tail_sum"])
     lent = networks.withColumnRenamed("station_code", "donor_code")
     rows = expand_horizon(nested_forecasts(borrowers, lent, call.steps, on=["donor_code"]), call.target.granule)
     return rows.select("station_code", "step", "donor_code", "s_time", "num")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock, numeric
 from flowcast.functions.targets import STANDARD_TARGETS, TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.horizon import finite_steps, placeable_runs
+from flowcast.operators.lookup import look_up
 from flowcast.operators.quantiles import exact_quantiles
 from flowcast.operators.readings import until
 from flowcast.operators.series import SERIES_KEYS, TAIL
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations, open_stations
 from flowcast.operators.totals import BUCKET_KEYS, totals_by_target, with_actuals
 from flowcast.session import checkpointed
 from flowcast.sources.stores import FORECAST_KEYS
@@ -69,20 +70,19 @@ def reconcile_granules(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~hourly & F.col("hour_num").isNotNull())
     )
     reconciled = F.col("num") + (F.col("hour_num") - F.col("fine_sum")) / F.col("parts")
-    return forecasts.join(complete, [*hour, "granule"]).select(
+    return look_up(forecasts, complete, [*hour, "granule"]).select(
         *FORECAST_KEYS, *BUCKET_KEYS, "num", "hour_num", "fine_sum", reconciled.alias("reconciled")
     )
 
 
 def line_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the published forecasts of open stations up to lines, with the share of each line's stations they cover."""
-    stations = open_stations(read_stations(spark, data_dir))
+    stations = read_stations(spark, data_dir)
     return (
-        _finite_forecasts(spark, data_dir)
-        .join(stations, "station_code")
+        at_open_stations(_finite_forecasts(spark, data_dir), stations)
         .groupBy("model_type", "granule", "line_code", "s_time")
         .agg(F.sum("num").alias("num_sum"), F.count_distinct("station_code").alias("n_stations"))
-        .join(stations.groupBy("line_code").agg(F.count("*").alias("n_open")), "line_code")
+        .join(open_stations(stations).groupBy("line_code").agg(F.count("*").alias("n_open")), "line_code")
         .select("model_type", "granule", "line_code", "s_time", "num_sum", "n_stations", "n_open")
         .withColumn("coverage", F.col("n_stations") / F.col("n_open"))
     )
@@ -105,11 +105,7 @@ def crowding_alerts(
         .groupBy(*SERIES_KEYS)
         .agg(F.min("total").alias("threshold"))
     )
-    excess = F.col("num") - F.col("threshold")
-    return (
-        _finite_forecasts(spark, data_dir)
-        .join(thresholds, list(SERIES_KEYS))
-        .where(F.col("num") > F.col("threshold"))
-        .join(open_stations(read_stations(spark, data_dir)), "station_code")
-        .select(*FORECAST_KEYS, *BUCKET_KEYS, "num", "threshold", excess.alias("excess"), "station_name")
-    )
+    crowded = look_up(_finite_forecasts(spark, data_dir), thresholds, SERIES_KEYS).where("num > threshold")
+    excess = (F.col("num") - F.col("threshold")).alias("excess")
+    named = at_open_stations(crowded, read_stations(spark, data_dir))
+    return named.select(*FORECAST_KEYS, *BUCKET_KEYS, "num", "threshold", excess, "station_name")

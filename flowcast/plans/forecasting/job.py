@@ -14,7 +14,7 @@ from flowcast.operators.inference import NO_MODEL, nested_forecasts
 from flowcast.operators.models import usable_models
 from flowcast.operators.readings import LeftOutCounter, since, until
 from flowcast.operators.series import CONSTANT_SERIES, INSUFFICIENT_HISTORY, TAIL, tails
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.operators.training import STANDARD_SMALL, TRAINED, Recipe
 from flowcast.plans.training.job import run_training
@@ -60,7 +60,7 @@ def run_forecast(
     report.add_summary(readings_left_out=left_out.report(), stations_skipped=skipped.get)
     log.log(logging.WARNING if any(skipped.get.values()) else logging.INFO, "stations skipped: %s", skipped.get)
 
-    rows = expand_horizon(nested.join(open_stations(stations), "station_code"), call.target.granule)
+    rows = expand_horizon(at_open_stations(nested, stations), call.target.granule)
     return publish(forecast_targets(spark, out_dir), rows.withColumns(call.target.columns())).select(*FORECAST_COLUMNS)
 
 
@@ -107,6 +107,6 @@ def train_then_forecast(
     """
     readings, out_dir = read_readings(spark, data_dir), output_folder(spark, out_dir)
     fits = run_training(readings, TrainCall(HOURLY_ENTRIES, START_DATE), out_dir, recipe)
-    models, stations = model_store(spark, out_dir).read(), read_stations(spark, data_dir)
+    models, stations = model_store(spark, out_dir).read_target(HOURLY_ENTRIES), read_stations(spark, data_dir)
     published = run_forecast(readings, models, stations, ForecastCall(HOURLY_ENTRIES, 3, OPEN_END), out_dir)
     return published.join(fits, "station_code").select(*FORECAST_COLUMNS, (F.col("status") == TRAINED).alias("trained"))

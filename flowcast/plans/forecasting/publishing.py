@@ -14,19 +14,19 @@ from flowcast.operators.inference import nested_forecasts
 from flowcast.operators.models import is_usable, usable_models
 from flowcast.operators.readings import until
 from flowcast.operators.series import SERIES_KEYS, TAIL, tails
-from flowcast.operators.stations import open_rows, open_stations
+from flowcast.operators.stations import at_open_stations, open_rows
 from flowcast.operators.totals import totals_by_target
 from flowcast.plans.forecasting.job import FORECAST_COLUMNS
 from flowcast.plans.ingest.feed import refresh_totals
 from flowcast.session import output_folder
 from flowcast.sources import tables
-from flowcast.sources.keyed_table import KeyedTable
-from flowcast.sources.stores import FORECAST_KEYS, MODEL_KEYS, forecast_targets, publish, totals_table, with_target
+from flowcast.sources.keyed_table import TargetTable
+from flowcast.sources.stores import FORECAST_KEYS, MODEL_KEYS, forecast_targets, publish, totals_table
 
 
-def _seeded_targets(spark: SparkSession, data_dir: str, out_dir: str | None) -> KeyedTable:
+def _seeded_targets(spark: SparkSession, data_dir: str, out_dir: str | None) -> TargetTable:
     targets = forecast_targets(spark, output_folder(spark, out_dir))
-    targets.start_from(with_target(tables.read_forecast_store(spark, data_dir)))
+    targets.start_from(tables.read_forecast_store(spark, data_dir))
     return targets
 
 
@@ -48,8 +48,8 @@ def publish_forecast_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     targets = _seeded_targets(spark, data_dir, out_dir)
     before = targets.read()
-    stations = open_stations(tables.read_stations(spark, data_dir))
-    candidates = finite_steps(tables.read_forecast_runs(spark, data_dir).join(stations, "station_code"))
+    runs, stations = tables.read_forecast_runs(spark, data_dir), tables.read_stations(spark, data_dir)
+    candidates = finite_steps(at_open_stations(runs, stations))
     age = F.row_number().over(Window.partitionBy(*FORECAST_KEYS).orderBy(F.desc("issued_at"), F.desc("result_id")))
     written = publish(targets, candidates.withColumn("age", age).where("age = 1"))
     return with_outcome(targets.read(), before, written, FORECAST_KEYS, "inserted", "replaced").drop("target")
@@ -66,7 +66,7 @@ def forecast_all_targets(
     before = targets.read()
     readings = until(tables.read_readings(spark, data_dir), end_date)
     contexts = tails(totals_by_target(readings, STANDARD_TARGETS, latest=TAIL), SERIES_KEYS)
-    served = contexts.join(open_stations(tables.read_stations(spark, data_dir)), "station_code")
+    served = at_open_stations(contexts, tables.read_stations(spark, data_dir))
     models = tables.read_station_models(spark, data_dir).where(is_usable())
     steps = F.ceil(minutes_ahead / clock.step_minutes(F.col("granule")))
     written = publish(targets, expand_horizon(nested_forecasts(served, models, steps, MODEL_KEYS), F.col("granule")))
@@ -86,7 +86,7 @@ def forecast_after_feed(
     readings, feed = tables.read_readings(spark, data_dir), tables.read_reading_feed(spark, data_dir)
     refresh_totals(readings, feed, target.granule, out_dir)
     totals = totals_table(spark, out_dir, target.granule).read().withColumn("total", F.col(target.flow))
-    served = tails(totals).join(open_stations(tables.read_stations(spark, data_dir)), "station_code")
+    served = at_open_stations(tails(totals), tables.read_stations(spark, data_dir))
     nested = nested_forecasts(served, usable_models(tables.read_station_models(spark, data_dir), target), steps)
     rows = expand_horizon(nested, target.granule).withColumns(target.columns())
     return publish(forecast_targets(spark, out_dir), rows).select(*FORECAST_COLUMNS)

@@ -14,7 +14,7 @@ from flowcast.operators.inference import nested_forecasts
 from flowcast.operators.models import is_usable
 from flowcast.operators.readings import until
 from flowcast.operators.series import TAIL, tails
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations
 from flowcast.session import output_folder
 from flowcast.sources.reports import RunReport
 from flowcast.sources.stores import MODEL_KEYS
@@ -39,7 +39,7 @@ def forecast_scheduled_calls(spark: SparkSession, data_dir: str, out_dir: str |
     requests = accepted.groupBy(*request, "bucketing").agg(F.max("steps").alias("steps"))
     totals = totals_for_calls(read_readings(spark, data_dir), accepted, "end_date", until, latest=TAIL)
     contexts = tails(totals, ("station_code", *setting)).join(requests, setting).drop("bucketing")
-    served = contexts.join(open_stations(read_stations(spark, data_dir)), "station_code")
+    served = at_open_stations(contexts, read_stations(spark, data_dir))
     models = read_station_models(spark, data_dir).where(is_usable())
     per_call = (
         nested_forecasts(served, models, F.col("steps"), on=MODEL_KEYS)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
-from flowcast.operators.changes import with_outcome
+from flowcast.operators.changes import rows_concerned, with_outcome
 from flowcast.operators.feed import GOOD, bad_messages, good_messages, judge_messages, newest_versions
+from flowcast.operators.lookup import look_up
 from flowcast.operators.totals import BUCKET_KEYS, MEASURES, SUMMED_COLUMNS, bucket_totals
 from flowcast.session import checkpointed, output_folder
 from flowcast.sources.stores import message_quarantine, message_table, readings_table, totals_table
@@ -82,11 +83,12 @@ def refresh_totals_from_feed(
 
 def _changed_buckets(stored: DataFrame, readings: DataFrame, versions: DataFrame, granule: str) -> DataFrame:
     hour = clock.whole_hour("s_time").alias("hour")
-    replaced = readings.join(versions, "reading_id", "left_semi")
+    replaced = rows_concerned(readings, versions, ["reading_id"])
     affected = checkpointed(replaced.unionByName(versions).select("station_code", hour).distinct())
+    recent = F.col("s_time") >= F.lit(affected.agg(F.min("hour")).first()[0])
 
     def in_affected_hours(rows: DataFrame) -> DataFrame:
-        return rows.select("*", hour).join(affected, affected.columns, "left_semi").drop("hour")
+        return look_up(rows.where(recent).select("*", hour), affected, affected.columns, "left_semi").drop("hour")
 
     current = in_affected_hours(readings).join(versions, "reading_id", "left_anti").unionByName(versions)
     new = bucket_totals(current, granule).select(*BUCKET_KEYS, F.struct(*MEASURES).alias("new"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock, numeric
 from flowcast.functions.targets import flow_of_model_type, is_standard_target
+from flowcast.operators.lookup import look_up
 from flowcast.operators.readings import COUNTS, usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import sums
+from flowcast.session import checkpointed
 from flowcast.sources.tables import read_forecast_runs, read_readings
 
 # Registers per distinct-count sketch, as a power of two. The standard error is below 1%.
@@ -53,7 +55,7 @@ def silent_gates(spark: SparkSession, data_dir: str, patience_minutes: int = 60)
     Such a series has no gap to give the fault away. ``minutes_silent`` runs from the gate's last reading to the
     station's, and ``entry_share``, the gate's share of all the station's entries, tells how much may be missing.
     """
-    gates = (
+    gates = checkpointed(
         usable(read_readings(spark, data_dir))
         .groupBy("station_code", "gate_code")
         .agg(F.max(clock.minute_number("s_time")).alias("last_minute"), *sums("in_num"))
@@ -62,7 +64,7 @@ def silent_gates(spark: SparkSession, data_dir: str, patience_minutes: int = 60)
         F.max("last_minute").alias("station_minute"), F.sum("in_num").alias("station_in")
     )
     return (
-        gates.join(stations, "station_code")
+        look_up(gates, stations, ["station_code"])
         .select(
             "station_code",
             "gate_code",
@@ -144,12 +146,11 @@ def _arrivals(flows: DataFrame, runs: DataFrame, bucket: list[str]) -> DataFrame
     asked = (
         runs.groupBy(bucket)
         .agg(F.min("at").alias("first"), after_last.alias("after_last"))
-        .groupBy("station_code", clock.floor_time("bucket", 60).alias("hour"))
+        .groupBy("station_code", clock.whole_hour("bucket").alias("hour"))
         .agg(F.collect_list(F.struct("model_type", "granule", "bucket", "first", "after_last")).alias("asked"))
     )
     return (
-        flows.withColumn("hour", clock.floor_time("s_time", 60))
-        .join(asked, ["station_code", "hour"])
+        look_up(flows.withColumn("hour", clock.whole_hour("s_time")), asked, ["station_code", "hour"])
         .select("station_code", "s_time", "received_at", "in_num", "out_num", F.inline("asked"))
         .where(F.col("bucket") == clock.bucket(F.col("s_time"), F.col("granule")))
         .groupBy(*bucket, F.least(F.greatest("received_at", "first"), "after_last").alias("at"))

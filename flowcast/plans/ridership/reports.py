@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock, numeric
 from flowcast.functions.targets import TEN_MINUTE_ENTRIES, both_directions
 from flowcast.operators.readings import usable
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import bucket_totals, sums, target_totals, totals_by_target
 from flowcast.sources.tables import read_readings, read_stations
 
@@ -55,7 +55,7 @@ def network_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [["day", "line_code", "station_code"], ["day", "line_code"], ["day"]]
     kind = F.when(F.isnotnull("station_code"), "station").when(F.isnotnull("line_code"), "line").otherwise("network")
     return (
-        station_days.join(open_stations(read_stations(spark, data_dir)), "station_code")
+        at_open_stations(station_days, read_stations(spark, data_dir))
         .groupingSets(levels, *levels[0])
         .agg(*sums("in_num", "out_num", "transfers"), F.count("*").alias("n_stations"))
         .select(
@@ -72,11 +72,8 @@ def network_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_stations_per_hour(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The open stations with the most entries and exits in every hour, and their share of the network's."""
-    flows = (
-        bucket_totals(read_readings(spark, data_dir), "sixty")
-        .join(open_stations(read_stations(spark, data_dir)), "station_code")
-        .withColumn("flow", F.col("in_num") + F.col("out_num"))
-    )
+    totals = at_open_stations(bucket_totals(read_readings(spark, data_dir), "sixty"), read_stations(spark, data_dir))
+    flows = totals.withColumn("flow", F.col("in_num") + F.col("out_num"))
     # The network's total is a separate aggregate so that each partition can drop all but its own leaders.
     network = flows.groupBy("s_time").agg(F.sum("flow").alias("network_flow"))
     place = F.row_number().over(Window.partitionBy("s_time").orderBy(F.desc("flow"), "station_code"))

@@ -13,7 +13,7 @@ from flowcast.functions.targets import EXITS, Target
 from flowcast.operators.training import STANDARD_SMALL, Recipe, fit_models
 from flowcast.plans.training.job import training_series
 from flowcast.session import checkpointed, output_folder
-from flowcast.sources.keyed_table import KeyedTable
+from flowcast.sources.keyed_table import TargetTable
 from flowcast.sources.stores import model_store, save_models
 from flowcast.sources.tables import read_readings
 
@@ -31,7 +31,7 @@ def _waves(series: DataFrame, count: int) -> Iterator[DataFrame]:
 def train_in_waves(
     readings: DataFrame,
     call: TrainCall,
-    store: KeyedTable,
+    store: TargetTable,
     run_name: str,
     recipe: Recipe,
     waves: int = 8,
@@ -43,11 +43,12 @@ def train_in_waves(
     ``stop_after`` waves in a short maintenance window, the same call finishes the work. Each model records the
     ``attempt`` that saved it. A new ``run_name`` trains everything afresh.
     """
-    finished = store.read().where(call.target.matches() & (F.col("run_name") == run_name))
+    finished = store.read_target(call.target).where(F.col("run_name") == run_name)
     attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
     left = checkpointed(training_series(readings, call).join(finished, "station_code", "left_anti"))
+    stamps = {"run_name": F.lit(run_name), "attempt": F.lit(attempt)}
     for wave in islice(_waves(left, waves), stop_after):
-        save_models(store, fit_models(wave, recipe).withColumns({"run_name": F.lit(run_name), "attempt": F.lit(attempt)}))
+        save_models(store, fit_models(wave, recipe).withColumns(stamps))
 
 
 def train_resume_after_stop(

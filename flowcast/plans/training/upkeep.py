@@ -35,7 +35,7 @@ def retrain_stale_models(
     store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
     before = store.read()
     recent = F.col("saved_at") >= F.lit(stale_before).cast("timestamp_ntz")
-    fresh = usable_models(before.where(recent), call.target)
+    fresh = usable_models(store.read_target(call.target).where(recent), call.target)
     due = training_series(read_readings(spark, data_dir), call).join(fresh, "station_code", "left_anti")
     written = save_models(store, fit_models(due, recipe))
 
@@ -58,6 +58,6 @@ def continue_stored_models(
     """Give each usable stored model one more epoch on recent readings, and return its loss before and after."""
     store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
     series = trainable(training_series(read_readings(spark, data_dir), call))
-    resumed = series.join(usable_models(store.read(), call.target), "station_code")
+    resumed = series.join(usable_models(store.read_target(call.target), call.target), "station_code")
     saved = save_models(store, fit_models(resumed, ONE_MORE_EPOCH, measure_start=True))
     return saved.select("station_code", "n_obs", "updates", "loss_before", "loss_after")

@@ -108,7 +108,8 @@ def promote_better_models(
     """
     store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
     series = checkpointed(split_series(read_readings(spark, data_dir), target, held_out_from).drop("held_out"))
-    stored = fit_and_predict(series.join(usable_models(store.read(), target), "station_code"), NO_TRAINING)
+    networks = usable_models(store.read_target(target), target)
+    stored = fit_and_predict(series.join(networks, "station_code"), NO_TRAINING)
     judged = checkpointed(
         fit_and_predict(series, recipe)
         .drop("predicted")

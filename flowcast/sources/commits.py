@@ -36,10 +36,13 @@ def finished_commits(spark: SparkSession, path: str) -> list[Commit]:
     return [Commit(int(sequence), label, nonce) for sequence, label, nonce in (name.split("-") for name in names)]
 
 
-def write_commit(rows: DataFrame, path: str, label: str, partition_by: Sequence[str] = ()) -> Commit:
-    """Write ``rows`` as the newest commit below ``path``. ``label`` may hold letters, digits and underscores."""
-    newest = max((commit.sequence for commit in finished_commits(rows.sparkSession, path)), default=0)
-    commit = Commit(newest + 1, label, uuid.uuid4().hex[:12])
+def write_commit(
+    rows: DataFrame, path: str, label: str, partition_by: Sequence[str] = (), sequence: int | None = None
+) -> Commit:
+    """Write ``rows`` below ``path``, by default as its newest commit. ``label`` must not hold a hyphen."""
+    if sequence is None:
+        sequence = 1 + max((commit.sequence for commit in finished_commits(rows.sparkSession, path)), default=0)
+    commit = Commit(sequence, label, uuid.uuid4().hex[:12])
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(f"{path}/{commit.folder}")
     return commit

@@ -5,23 +5,33 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowcast.functions.targets import Target, target_name
 from flowcast.sources.commits import Commit, finished_commits, read_folders, write_commit
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+def superseded_commits(spark: SparkSession, path: str) -> list[Commit]:
+    """A table's commits from before its last snapshot. Its owner may delete them once no job is reading them."""
+    commits = finished_commits(spark, path)
+    return commits[: _last_snapshot(commits)]
+
+
+def _last_snapshot(commits: list[Commit]) -> int:
+    return max((index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT), default=0)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the changes made since.
 
     Reading is an anti-join of the snapshot with the changed keys, so the snapshot is not shuffled while the changes
-    are small enough to broadcast. Jobs may upsert different keys at the same time, but ``replace`` and ``compact``
-    must run alone. Keys are never null.
+    are small enough to broadcast. Jobs may upsert different keys at the same time. Keys are never null.
     """
 
     spark: SparkSession
@@ -46,7 +56,7 @@ class KeyedTable:
         """The current rows. Later writes do not change the returned DataFrame."""
         snapshot, changes = self._live_commits()
         if not changes:
-            return self._visible(self._scan(snapshot))
+            return self.written_by(*snapshot)
         changed = self._scan(changes)
         rows = self._newest(changed) if len(changes) > 1 else changed
         if snapshot:
@@ -65,42 +75,33 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Fill a new table with ``rows``. A table that already exists is left as it is."""
         if not self.exists():
-            self.replace(rows)
-
-    def replace(self, rows: DataFrame) -> Commit:
-        """Make ``rows`` the whole content of the table."""
-        return self._write(rows.withColumn("deleted", F.lit(False)), _SNAPSHOT)
+            self._write(rows, _SNAPSHOT, sequence=0)
 
     def upsert(self, rows: DataFrame) -> Commit:
         """Add or replace ``rows``, one per key. Where they have a true ``deleted`` column, the key is removed."""
-        if self.batch_label:
-            for commit in finished_commits(self.spark, self.path):
-                if commit.label == self.batch_label:
-                    return commit
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        return self._write(rows, self.batch_label or _CHANGES)
+        for commit in finished_commits(self.spark, self.path):
+            if commit.label == self.batch_label:
+                return commit
+        commit = self._write(rows, self.batch_label or _CHANGES)
+        if commit in superseded_commits(self.spark, self.path):
+            # A compaction has overtaken this write without seeing it, so it is repeated behind the new snapshot.
+            return self._write(self._scan([commit]), commit.label)
+        return commit
 
     def compact(self, min_changes: int = 1) -> None:
-        """Fold the changes into a new snapshot, if there are at least ``min_changes`` of them."""
-        if len(self._live_commits()[1]) >= min_changes:
-            self.replace(self.read())
+        """Fold the changes into a new snapshot, if there are at least ``min_changes`` of them.
 
-    def superseded_folders(self) -> list[str]:
-        """Folders from before the last snapshot. The table's owner may delete them once no job is reading them."""
-        snapshot, changes = self._live_commits()
-        old = set(finished_commits(self.spark, self.path)) - {*snapshot, *changes}
-        return [f"{self.path}/{commit.folder}" for commit in sorted(old)]
+        The snapshot takes its place right after the last of them, ahead of any upsert that is made meanwhile.
+        """
+        _, changes = self._live_commits()
+        if len(changes) >= min_changes:
+            self._write(self.read(), _SNAPSHOT, sequence=changes[-1].sequence)
 
     def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
         """The last snapshot, if there is one, and the changes that follow it."""
-        snapshot, changes = [], []
-        for commit in takewhile(lambda c: c.label != self.batch_label, finished_commits(self.spark, self.path)):
-            if commit.label == _SNAPSHOT:
-                snapshot, changes = [commit], []
-            else:
-                changes.append(commit)
-        return snapshot, changes
+        commits = list(takewhile(lambda c: c.label != self.batch_label, finished_commits(self.spark, self.path)))
+        live = commits[_last_snapshot(commits) :]
+        return [c for c in live if c.label == _SNAPSHOT], [c for c in live if c.label != _SNAPSHOT]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         return read_folders(self.spark, self.path, f"{self.schema}, deleted boolean", [c.folder for c in commits])
@@ -112,6 +113,45 @@ class KeyedTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT deleted").select(*StructType.fromDDL(self.schema).names)
 
-    def _write(self, rows: DataFrame, label: str) -> Commit:
+    def _write(self, rows: DataFrame, label: str, sequence: int | None = None) -> Commit:
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
         schema = StructType.fromDDL(f"{self.schema}, deleted boolean")
-        return write_commit(rows.select(*schema.names).to(schema), self.path, label, self.partition_by)
+        return write_commit(rows.select(*schema.names).to(schema), self.path, label, self.partition_by, sequence)
+
+
+class TargetTable(KeyedTable):
+    """A keyed table of rows with a ``model_type`` and a ``granule``, stored in a folder per ``target``."""
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, schema: str, keys: tuple[str, ...]) -> TargetTable:
+        """The table at ``path``. Neither ``schema`` nor ``keys`` names the ``target``, which is filled in."""
+        return cls(spark, path, f"{schema}, target string", ("target", *keys), partition_by=("target",))
+
+    def read_target(self, target: Target) -> DataFrame:
+        """The current rows of one target. Only its own folders are read."""
+        return self.read().where((F.col("target") == self._folder_name(F.lit(target.name))) & target.matches())
+
+    def _write(self, rows: DataFrame, label: str, sequence: int | None = None) -> Commit:
+        return super()._write(rows.withColumn("target", self._folder_name(target_name())), label, sequence)
+
+    @staticmethod
+    def _folder_name(name: Column) -> Column:
+        """A name that any file system accepts. Should two targets share one, their rows still differ in their keys."""
+        return F.regexp_replace(F.substring(name, 1, 100), r"\W", "_")
+
+
+class TallyTable(KeyedTable):
+    """A table of counts, kept by a single job, in which ``upsert`` adds to a key's row instead of replacing it.
+
+    Adding never reads what is stored, so its cost depends neither on the length of the history nor on how late the
+    rows are; the parts of a row are summed when it is read or compacted. The last column counts the things that a row
+    stands for, and a key for which that comes to 0 has no row.
+    """
+
+    def read(self) -> DataFrame:
+        """The current sums. Filters on the keys reach the files."""
+        parts = self.history()
+        counts = [name for name in parts.columns if name not in self.keys]
+        summed = parts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
+        return summed.where(F.col(counts[-1]) != 0)

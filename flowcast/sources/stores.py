@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowcast.functions.clock import GRANULE_MINUTES
-from flowcast.functions.targets import Target, target_name
-from flowcast.sources import tables
-from flowcast.sources.keyed_table import KeyedTable
+from flowcast.sources import files, tables
+from flowcast.sources.keyed_table import KeyedTable, TallyTable, TargetTable, superseded_commits
 
 MODEL_KEYS = ("model_type", "granule", "station_code")
 FORECAST_KEYS = ("model_type", "granule", "forecast_id")
 
+_TOTALS = "station_code string, s_time string, in_num bigint, out_num bigint, n_readings bigint"
 # How a model was made. All of it is null for models that were imported.
 _TRAINING_RECORD = (
     "n_obs bigint, train_mean double, train_std double, status string, updates bigint, learning_rate double, "
@@ -21,12 +21,12 @@ _TRAINING_RECORD = (
 )
 
 
-def model_store(spark: SparkSession, out_dir: str) -> KeyedTable:
+def model_store(spark: SparkSession, out_dir: str) -> TargetTable:
     """One network per model type, granule and station."""
-    return KeyedTable(spark, f"{out_dir}/models", f"{tables.STATION_MODELS}, {_TRAINING_RECORD}", MODEL_KEYS)
+    return TargetTable.at(spark, f"{out_dir}/models", f"{tables.STATION_MODELS}, {_TRAINING_RECORD}", MODEL_KEYS)
 
 
-def seeded_model_store(models: DataFrame, out_dir: str) -> KeyedTable:
+def seeded_model_store(models: DataFrame, out_dir: str) -> TargetTable:
     """The model store in ``out_dir``, which starts as a copy of ``models`` if it is new."""
     store = model_store(models.sparkSession, out_dir)
     store.start_from(with_training_record(models))
@@ -39,36 +39,20 @@ def with_training_record(models: DataFrame) -> DataFrame:
     return models.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
 
 
-def save_models(store: KeyedTable, models: DataFrame) -> DataFrame:
+def save_models(store: TargetTable, models: DataFrame) -> DataFrame:
     """Add or replace newly fitted ``models``, leaving all others as they are, and return them as stored."""
     stamps = {"model_path": F.concat_ws("/", F.lit("models"), *MODEL_KEYS), "saved_at": F.localtimestamp()}
     return store.written_by(store.upsert(with_training_record(models.withColumns(stamps))))
 
 
-def forecast_targets(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """Published forecasts: a folder per target, in which ``forecast_id`` is the key."""
-    schema = f"{tables.FORECAST_STORE}, target string"
-    return KeyedTable(spark, f"{out_dir}/forecasts", schema, ("target", *FORECAST_KEYS), partition_by=("target",))
+def forecast_targets(spark: SparkSession, out_dir: str) -> TargetTable:
+    """Published forecasts. Within a target, ``forecast_id`` is the key."""
+    return TargetTable.at(spark, f"{out_dir}/forecasts", tables.FORECAST_STORE, FORECAST_KEYS)
 
 
-def with_target(forecasts: DataFrame) -> DataFrame:
-    """Add ``target``, the folder that each forecast belongs in."""
-    return forecasts.withColumn("target", _folder_name(target_name()))
-
-
-def _folder_name(name: Column) -> Column:
-    """A name that any file system accepts. Should two targets share one, their rows still differ in their keys."""
-    return F.regexp_replace(F.substring(name, 1, 100), r"\W", "_")
-
-
-def publish(targets: KeyedTable, forecasts: DataFrame) -> DataFrame:
+def publish(targets: TargetTable, forecasts: DataFrame) -> DataFrame:
     """Upsert ``forecasts`` into their targets, all in one step, and return them as stored."""
-    return targets.written_by(targets.upsert(with_target(forecasts)))
-
-
-def read_target(targets: KeyedTable, target: Target) -> DataFrame:
-    """What one target holds now. Only its own folders are read."""
-    return targets.read().where((F.col("target") == _folder_name(F.lit(target.name))) & target.matches())
+    return targets.written_by(targets.upsert(forecasts))
 
 
 def message_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -85,8 +69,12 @@ def readings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def totals_table(spark: SparkSession, out_dir: str, granule: str) -> KeyedTable:
     """Entries, exits and readings per station and bucket."""
-    schema = "station_code string, s_time string, in_num bigint, out_num bigint, n_readings bigint"
-    return KeyedTable(spark, f"{out_dir}/totals_{granule}", schema, ("station_code", "s_time"))
+    return KeyedTable(spark, f"{out_dir}/totals_{granule}", _TOTALS, ("station_code", "s_time"))
+
+
+def totals_tally(spark: SparkSession, out_dir: str, granule: str) -> TallyTable:
+    """The same figures as in the ``totals_table``, for streams that know only by how much each batch changes them."""
+    return TallyTable(spark, f"{out_dir}/tally_{granule}", _TOTALS, ("station_code", "s_time"))
 
 
 def reading_quarantine(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -106,10 +94,17 @@ def model_quarantine(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/quarantine/models", schema, ("model_path",))
 
 
-def tables_in(spark: SparkSession, out_dir: str) -> list[KeyedTable]:
-    """Those of the tables above that exist in ``out_dir``."""
+def compact_all(spark: SparkSession, out_dir: str) -> None:
+    """Compact the tables in ``out_dir`` that batch jobs write. Streams compact their own as they go."""
     results = (model_store, forecast_targets, message_table, readings_table)
     quarantines = (reading_quarantine, message_quarantine, model_quarantine)
-    known = [table(spark, out_dir) for table in (*results, *quarantines)]
-    known += [totals_table(spark, out_dir, granule) for granule in GRANULE_MINUTES]
-    return [table for table in known if table.exists()]
+    for table in (*results, *quarantines):
+        table(spark, out_dir).compact()
+    for granule in GRANULE_MINUTES:
+        totals_table(spark, out_dir, granule).compact()
+
+
+def superseded_folders(spark: SparkSession, out_dir: str) -> list[str]:
+    """The folders of all tables in ``out_dir`` that compaction has made needless."""
+    paths = (f"{out_dir}/{name}" for pattern in ("*", "quarantine/*") for name in files.find(spark, out_dir, pattern))
+    return [f"{path}/{commit.folder}" for path in paths for commit in superseded_commits(spark, path)]

@@ -6,11 +6,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowcast.operators.changes import rows_concerned
-from flowcast.operators.totals import MEASURES, sums
 from flowcast.sources.keyed_table import KeyedTable
 
 # Keyword arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -53,14 +50,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def add_to_totals(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Add ``changes`` to a table of entries, exits and readings, and return the new rows of the keys they touch.
-
-    A key that is left without readings is deleted.
-    """
-    with cached(changes) as changes:
-        stored = rows_concerned(table.read(), changes, table.keys)
-        merged = stored.unionByName(changes).groupBy(*table.keys).agg(*sums(*MEASURES))
-        return table.written_by(table.upsert(merged.withColumn("deleted", F.col("n_readings") == 0)))

@@ -12,15 +12,16 @@ from flowcast.functions.targets import ENTRIES, TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.changes import rows_concerned
 from flowcast.operators.horizon import expand_horizon, finite_steps
 from flowcast.operators.inference import nested_forecasts
+from flowcast.operators.lookup import look_up
 from flowcast.operators.models import usable_models
 from flowcast.operators.series import TAIL, tails
-from flowcast.operators.stations import open_stations
+from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import BUCKET_KEYS, SUMMED_COLUMNS, bucket_totals, target_totals
 from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
-from flowcast.sources.stores import totals_table
+from flowcast.sources.stores import totals_tally
 from flowcast.sources.tables import read_forecast_runs, read_readings, read_station_models, read_stations
-from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, add_to_totals, start_batches
+from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 from flowcast.streaming.recent import KEPT_BUCKETS, keep_buckets, merge_with_kept
 from flowcast.streaming.replay import replay
 
@@ -58,14 +59,13 @@ def start_live_forecast(
     A station's tail and forecast are one row, so they always agree. A bucket that has dropped out of the tail can
     never return to it, so 31 totals per station are all that has to be kept.
     """
-    table = _live_table(readings.sparkSession, job_dir)
-    networks, served = usable_models(models, target), open_stations(stations)
+    table, networks = _live_table(readings.sparkSession, job_dir), usable_models(models, target)
 
     def apply(batch: DataFrame, label: str) -> None:
         live = table.for_batch(label)
         merged = merge_with_kept(target_totals(batch, target, latest=TAIL), live.read())
         changed = tails(merged, also=[keep_buckets(), F.bool_or("touched").alias("changed")]).where("changed")
-        renewed = nested_forecasts(changed.join(served, "station_code"), networks, steps)
+        renewed = nested_forecasts(at_open_stations(changed, stations), networks, steps)
         live.upsert(renewed.withColumns(target.columns()))
 
     return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [table], trigger)]
@@ -95,19 +95,20 @@ def start_forecast_errors(
     """Keep ``forecast_errors`` current from a stream of readings and a stream of forecast runs.
 
     Either side may come first. A stream-stream join cannot revise what it has emitted, so both sides are kept as
-    tables: a batch's forecasts meet all totals, and its changed totals meet the earlier forecasts.
+    tables, and each batch joins them anew on the buckets for which it brings readings or forecasts.
     """
     spark = readings.sparkSession
-    totals, errors = totals_table(spark, job_dir, target.granule), forecast_errors(spark, job_dir)
+    totals, errors = totals_tally(spark, job_dir, target.granule), forecast_errors(spark, job_dir)
     issued = KeyedTable(spark, f"{job_dir}/issued", _ISSUED, (*BUCKET_KEYS, *_STEP_KEYS))
     keys, actual = list(BUCKET_KEYS), F.col(target.flow)
 
     def apply(batch: DataFrame, label: str) -> None:
         counted, forecast = batch.where("result_id IS NULL"), batch.where("result_id IS NOT NULL")
-        changed = add_to_totals(totals.for_batch(label), bucket_totals(counted, target.granule))
+        added = totals.written_by(totals.for_batch(label).upsert(bucket_totals(counted, target.granule)))
         new = issued.written_by(issued.for_batch(label).upsert(forecast))
-        revised = rows_concerned(issued.for_batch(label).read(), changed, keys).join(changed, keys)
-        matched = new.join(rows_concerned(totals.read(), new, keys), keys).unionByName(revised)
+        touched = added.select(keys).unionByName(new.select(keys))
+        due, actuals = (rows_concerned(table.read(), touched, keys) for table in (issued, totals))
+        matched = look_up(due, actuals, keys)
         errors.for_batch(label).upsert(matched.withColumns({"actual": actual, "error": F.col("num") - actual}))
 
     values = finite_steps(runs.where(target.matches())).select(*_STEP_KEYS, *keys, "num")

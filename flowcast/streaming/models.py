@@ -14,7 +14,7 @@ from flowcast.operators.series import UPDATE_SPAN, collect_series
 from flowcast.operators.totals import SUMMED_COLUMNS, target_totals
 from flowcast.operators.training import ONE_MORE_EPOCH, fit_models
 from flowcast.session import output_folder
-from flowcast.sources.keyed_table import KeyedTable
+from flowcast.sources.keyed_table import KeyedTable, TargetTable
 from flowcast.sources.stores import save_models, seeded_model_store
 from flowcast.sources.tables import read_readings, read_station_models
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_batches
@@ -33,7 +33,7 @@ def learning_progress(spark: SparkSession, job_dir: str) -> KeyedTable:
 
 def start_model_updates(
     readings: DataFrame,
-    store: KeyedTable,
+    store: TargetTable,
     job_dir: str,
     target: Target = HOURLY_ENTRIES,
     trigger: Trigger = UNTIL_CAUGHT_UP,
@@ -60,7 +60,7 @@ def start_model_updates(
         )
         stretches = (
             collect_series(merge_with_kept(still_open, known), also=[keep_buckets()])
-            .join(usable_models(models.read(), target), "station_code")
+            .join(usable_models(models.read_target(target), target), "station_code")
             .join(known.drop("buckets", "last_bucket"), "station_code", "left")
         )
         passed = F.greatest(F.size("buckets") - UPDATE_SPAN, F.lit(0))
@@ -88,6 +88,6 @@ def stream_model_updates(
     store = seeded_model_store(read_station_models(spark, data_dir), job_dir)
     start = partial(start_model_updates, store=store, job_dir=job_dir, target=target)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
-    learned = learning_progress(spark, job_dir).read().join(store.read().where(target.matches()), "station_code")
+    learned = learning_progress(spark, job_dir).read().join(store.read_target(target), "station_code")
     updates = F.col("total_updates").alias("updates")
     return learned.select("station_code", "last_bucket", updates, "loss_before", "loss_after")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
+from flowcast.operators.lookup import look_up
 from flowcast.operators.readings import usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, sums
@@ -52,7 +53,7 @@ def start_late_readings(
             "high_water": clock.from_minute_number(high_water),
             "minutes_late": high_water - minute,
         }
-        behind = arrivals.join(known, "station_code", "left").where(high_water - minute > grace_minutes)
+        behind = look_up(arrivals, known, ["station_code"], "left").where(high_water - minute > grace_minutes)
         late.for_batch(label).upsert(behind.withColumns(described))
         reached = arrivals.groupBy("station_code").agg(F.max(minute).alias("so_far"))
         marks.for_batch(label).upsert(reached.join(known, "station_code", "left").withColumn("mark", high_water))

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
 from flowcast.operators.changes import rows_concerned
 from flowcast.operators.feed import bad_messages, good_messages, judge_messages
-from flowcast.operators.readings import fault, usable, with_flows
-from flowcast.operators.stations import open_stations
+from flowcast.operators.readings import fault, with_flows
+from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, bucket_totals, sums
 from flowcast.session import output_folder
-from flowcast.sources.keyed_table import KeyedTable
-from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_table
+from flowcast.sources.keyed_table import KeyedTable, TallyTable
+from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_table, totals_tally
 from flowcast.sources.tables import read_reading_feed, read_readings, read_stations
-from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, add_to_totals, cached, start_batches
+from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_batches
 from flowcast.streaming.replay import replay
 
-_VERSIONS = "reading_id bigint, message_id bigint, station_code string, s_time string, in_num bigint, out_num bigint"
+_VERSION = "struct<message_id bigint, station_code string, s_time string, in_num bigint, out_num bigint>"
 _LINE_FLOWS = "line_code string, window_start string, in_num bigint, out_num bigint, n_readings bigint"
 
 
@@ -57,26 +57,25 @@ def stream_bucket_totals(
 def start_feed_totals(
     feed: DataFrame, readings: DataFrame, job_dir: str, granule: str = "sixty", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Keep the ``totals_table`` of the stored ``readings`` current under a stream of messages that add or replace some.
+    """Keep the ``totals_tally`` of the stored ``readings`` current under a stream of messages that add or replace some.
 
     The job remembers what each fed reading contributes and which message said so. A newer message takes that back
     before adding its own counts; an older or repeated one changes nothing. Bad messages are quarantined.
     """
-    spark, originals = readings.sparkSession, usable(readings).withColumn("message_id", F.lit(None).cast("bigint"))
-    totals, quarantine = totals_table(spark, job_dir, granule), message_quarantine(spark, job_dir)
-    versions = KeyedTable(spark, f"{job_dir}/versions", _VERSIONS, ("reading_id",))
+    spark, originals = readings.sparkSession, with_flows(readings).withColumn("message_id", F.lit(None).cast("bigint"))
+    totals, quarantine = totals_tally(spark, job_dir, granule), message_quarantine(spark, job_dir)
+    schema = f"reading_id bigint, new {_VERSION}, old {_VERSION}"
+    versions = KeyedTable(spark, f"{job_dir}/versions", schema, ("reading_id",))
     totals.start_from(bucket_totals(readings, granule))
 
     def apply(batch: DataFrame, label: str) -> None:
-        fed = versions.for_batch(label).read()
+        fed = versions.for_batch(label).read().select("reading_id", "new.*")
         with cached(judge_messages(batch)) as judged:
             quarantine.for_batch(label).upsert(bad_messages(judged))
             offered = with_flows(good_messages(judged)).select(fed.columns)
             known = rows_concerned(fed.unionByName(originals.select(fed.columns)), offered, versions.keys)
-            with cached(_superseded(known, offered)) as changed:
-                versions.for_batch(label).upsert(changed.select("reading_id", "new.*"))
-                moves = changed.select(F.inline(F.array(_signed("new", 1, granule), _signed("old", -1, granule))))
-                add_to_totals(totals.for_batch(label), moves.where("station_code IS NOT NULL"))
+            changed = versions.written_by(versions.for_batch(label).upsert(_superseded(known, offered)))
+        totals.for_batch(label).upsert(_differences(changed, granule))
 
     return [start_batches(feed, job_dir, apply, [totals, versions, quarantine], trigger)]
 
@@ -94,14 +93,15 @@ def _superseded(known: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def _signed(name: str, sign: int, granule: str) -> Column:
-    """What the version in the column ``name`` adds to its bucket, or with a ``sign`` of -1 takes back."""
-    version = F.col(name)
-    return F.struct(
-        version["station_code"].alias("station_code"),
-        clock.bucket(version["s_time"], granule).alias("s_time"),
-        *((sign * version[flow]).alias(flow) for flow in ("in_num", "out_num")),
-        F.lit(sign).alias("n_readings"),
+def _differences(changed: DataFrame, granule: str) -> DataFrame:
+    """Per bucket, what the ``new`` versions add less what the usable ``old`` ones had added."""
+    signed = (F.col(version).withField("sign", F.lit(sign)) for version, sign in (("new", 1), ("old", -1)))
+    flows = (F.sum(F.col("sign") * F.col(flow)).alias(flow) for flow in ("in_num", "out_num"))
+    return (
+        changed.select(F.inline(F.array(*signed)))
+        .where(fault(F.col("s_time")).isNull())
+        .groupBy("station_code", clock.bucket(F.col("s_time"), granule).alias("s_time"))
+        .agg(*flows, F.sum("sign").alias("n_readings"))
     )
 
 
@@ -112,12 +112,12 @@ def stream_feed_totals(
     job_dir = output_folder(spark, out_dir)
     start = partial(start_feed_totals, readings=read_readings(spark, data_dir), job_dir=job_dir, granule=granule)
     replay([read_reading_feed(spark, data_dir)], job_dir, start)
-    return totals_table(spark, job_dir, granule).read()
+    return totals_tally(spark, job_dir, granule).read()
 
 
-def line_flows(spark: SparkSession, job_dir: str) -> KeyedTable:
+def line_flows(spark: SparkSession, job_dir: str) -> TallyTable:
     """Entries and exits per line in hours that start every ten minutes."""
-    return KeyedTable(spark, f"{job_dir}/line_flows", _LINE_FLOWS, ("line_code", "window_start"))
+    return TallyTable(spark, f"{job_dir}/line_flows", _LINE_FLOWS, ("line_code", "window_start"))
 
 
 def start_sliding_hour_flow(
@@ -128,12 +128,11 @@ def start_sliding_hour_flow(
     A batch is summed per station and then per line before it is copied into the six hours that contain each bucket,
     so neither the join with the stations nor the copying sees single readings.
     """
-    table, lines = line_flows(readings.sparkSession, job_dir), open_stations(stations)
+    table = line_flows(readings.sparkSession, job_dir)
 
     def apply(batch: DataFrame, label: str) -> None:
         changes = (
-            bucket_totals(batch, "ten")
-            .join(lines, "station_code")
+            at_open_stations(bucket_totals(batch, "ten"), stations)
             .groupBy("line_code", "s_time")
             .agg(*sums(*MEASURES))
             .withColumn("time", clock.to_timestamp("s_time"))
@@ -141,7 +140,7 @@ def start_sliding_hour_flow(
             .agg(*sums(*MEASURES))
             .select("line_code", clock.from_timestamp(F.col("window.start")).alias("window_start"), *MEASURES)
         )
-        add_to_totals(table.for_batch(label), changes)
+        table.for_batch(label).upsert(changes)
 
     return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [table], trigger)]
 

@@ -29,7 +29,7 @@ def one_station_dir(tmp_path):
 
 
 def published_values(spark, out_dir):
-    target = stores.read_target(stores.forecast_targets(spark, out_dir), HOURLY_ENTRIES)
+    target = stores.forecast_targets(spark, out_dir).read_target(HOURLY_ENTRIES)
     return [row["num"] for row in rows_of(target.orderBy("s_time"))]
 
 

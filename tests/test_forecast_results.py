@@ -23,7 +23,8 @@ OPEN_END = "20501231"
 
 def steps_of(code, buckets, values, granule="ten", **fields):
     for step, num in enumerate(values, 1):
-        yield {"station_code": code, "step": step, "s_time": step_time(max(buckets), step, granule), "num": num} | fields
+        s_time = step_time(max(buckets), step, granule)
+        yield {"station_code": code, "step": step, "s_time": s_time, "num": num} | fields
 
 
 def test_forecast_entries(spark, data_dir):
@@ -40,7 +41,9 @@ def test_forecast_nested(spark, data_dir):
         checks = {"insufficient_history": len(buckets) < 31, "constant_series": not tail_of(buckets)}
         status = next((name for name, failed in checks.items() if failed), "ok" if code in models else "no_model")
         values = roll_out(models[code], tail_of(buckets), 18) if status == "ok" else []
-        expected.append({"station_code": code, "last_bucket": max(buckets), "status": status, "forecast_values": values})
+        expected.append(
+            {"station_code": code, "last_bucket": max(buckets), "status": status, "forecast_values": values}
+        )
     schema = "station_code string, last_bucket string, status string, forecast_values array<double>"
     assert_result(job.forecast_nested(spark, data_dir), schema, expected)
 
@@ -72,7 +75,9 @@ def test_forecast_scheduled_calls(spark, data_dir, caplog):
             continue
         labels = {"call_id": row["call_id"], "target": call.target.name}
         expected += [step | labels for step in forecast_rows(data_dir, *call.target, call.steps, call.end_date)]
-    schema = "call_id bigint, station_code string, step int, target string, s_time string, num double, station_name string"
+    schema = (
+        "call_id bigint, station_code string, step int, target string, s_time string, num double, station_name string"
+    )
     assert_result(schedule.forecast_scheduled_calls(spark, data_dir), schema, expected)
     assert sorted(message for message in caplog.messages if "refused" in message) == sorted(refusals)
 
@@ -113,7 +118,9 @@ def test_backtest_forecast(spark, data_dir):
     for row in expected:
         row["actual"] = totals(data_dir, "inNum", "sixty")[row["station_code"]].get(row["s_time"])
         row["error"] = None if row["actual"] is None else row["num"] - row["actual"]
-    schema = "station_code string, step int, s_time string, num double, station_name string, actual bigint, error double"
+    schema = (
+        "station_code string, step int, s_time string, num double, station_name string, actual bigint, error double"
+    )
     assert_result(backtests.backtest_forecast(spark, data_dir), schema, expected)
 
 
@@ -169,7 +176,9 @@ def test_stored_model_loss(spark, data_dir):
                     {"station_code": code, "model_type": model_type, "n_windows": len(inputs)}
                     | {"mse": squares.mean(), "last_step_mse": squares[:, -1].mean(), "naive_mse": naive}
                 )
-    schema = "station_code string, model_type string, n_windows bigint, mse double, last_step_mse double, naive_mse double"
+    schema = (
+        "station_code string, model_type string, n_windows bigint, mse double, last_step_mse double, naive_mse double"
+    )
     assert_result(backtests.stored_model_loss(spark, data_dir), schema, expected)
 
 

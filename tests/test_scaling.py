@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowcast.catalog import QUERIES
 from flowcast.functions.targets import STANDARD_TARGETS
+from flowcast.operators.lookup import look_up
 from flowcast.operators.quantiles import exact_median, exact_quantiles
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import totals_by_target
@@ -63,6 +64,25 @@ def test_a_hub_with_most_readings_weighs_no_more_than_a_halt(spark):
     assert len(sizes) == 8 and max(sizes) < 1.5 * statistics.fmean(sizes)
 
 
+def test_a_hot_key_is_split_where_a_plain_join_leaves_it_to_one_task(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("string(if(id % 3 > 0, 0, id % 500)) AS key", "id")
+    table = spark.range(1000).groupBy(F.expr("string(id % 500) AS key")).count()
+    outcomes = []
+    for joined in (rows.join(table, "key"), look_up(rows, table, ["key"])):
+        result = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+        outcomes.append((sorted(result.collect()), "skew=true" in plan_of(result, capsys)))
+    (plain_rows, plain_is_split), (found_rows, is_split) = outcomes
+    assert found_rows == plain_rows
+    assert is_split and not plain_is_split
+
+
 def test_running_aggregates_of_a_group_that_spans_many_slices(spark, configure):
     configure(UNMERGED)
     rng = random.Random(0)

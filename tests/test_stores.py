@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from flowcast.operators.readings import since
 from flowcast.session import shared_folder
+from flowcast.sources import keyed_table
 from flowcast.sources.archive import DayArchive
-from flowcast.sources.keyed_table import KeyedTable
+from flowcast.sources.keyed_table import KeyedTable, TallyTable, superseded_commits
 from tests.support.tables import frame, reading
 
 
@@ -43,12 +44,12 @@ def test_upserts_and_deletions_in_order_and_after_compaction(spark, table):
     table.upsert(rows(spark, {"new": 7, "back": 8, "never there": None}))
     expected = [("0319", 1), ("319", 5), ("back", 8), ("new", 7)]
     assert content(table.read()) == expected
-    assert table.superseded_folders() == []
+    assert superseded_commits(spark, table.path) == []
 
     table.compact()
     assert content(table.read()) == expected
     assert content(at_first) == [("0319", 1), ("319", 2), ("back", 4), ("gone", 3)]
-    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    superseded = [commit.folder for commit in superseded_commits(spark, table.path)]
     assert len(superseded) == 3
     assert not any(name in file for name in superseded for file in table.read().inputFiles())
 
@@ -64,6 +65,27 @@ def test_a_write_that_fails_or_lacks_its_mark_is_invisible(spark, table):
     assert content(table.read()) == [("a", 4)]
 
 
+@pytest.mark.parametrize("slow", ["upsert", "compaction"])
+def test_no_upsert_is_lost_to_a_compaction_at_the_same_time(spark, table, monkeypatch, slow):
+    write_commit = keyed_table.write_commit
+
+    def write_slowly(written, path, label, partition_by, sequence):
+        """Takes its number, and then lets another job's work finish first."""
+        monkeypatch.undo()
+        table.upsert(rows(spark, {"b": 2}))
+        if slow == "upsert":
+            table.compact()
+        return write_commit(written, path, label, partition_by, sequence or 2)
+
+    table.upsert(rows(spark, {"a": 1 if slow == "compaction" else 0}))
+    monkeypatch.setattr(keyed_table, "write_commit", write_slowly)
+    if slow == "upsert":
+        table.upsert(rows(spark, {"a": 1}))
+    else:
+        table.compact()
+    assert content(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_repeated_batch_sees_the_same_state_and_writes_once(spark, table):
     table.upsert(rows(spark, {"a": 1}))
     for _ in range(2):
@@ -73,6 +95,16 @@ def test_a_repeated_batch_sees_the_same_state_and_writes_once(spark, table):
     assert content(table.read()) == [("a", 2)]
 
 
+def test_a_tally_adds_up_and_forgets_keys_that_come_to_zero(spark, table):
+    tally = TallyTable(spark, table.path, table.schema, table.keys)
+    tally.start_from(rows(spark, {"a": 1, "b": 2}))
+    for _ in range(2):
+        tally.for_batch("batch7").upsert(rows(spark, {"a": 4, "b": -2, "c": 1}))
+    assert content(tally.read()) == [("a", 5), ("c", 1)]
+    tally.compact()
+    assert content(tally.history()) == [("a", 5), ("c", 1)]
+
+
 def test_rewriting_a_day_leaves_the_other_days_files_alone(spark, out_dir):
     archive = DayArchive(spark, out_dir)
     archive.write_days(frame(spark, "readings", [reading("0319", f"2018021{day} 0900", day) for day in (4, 5, 5, 6)]))

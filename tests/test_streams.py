@@ -40,8 +40,8 @@ def crashes(monkeypatch):
     """Makes a job die right after the first write of its second batch, and compact before its third."""
     happened, write_commit = [], keyed_table.write_commit
 
-    def write_and_die(rows, path, label, partition_by):
-        commit = write_commit(rows, path, label, partition_by)
+    def write_and_die(rows, path, label, *layout):
+        commit = write_commit(rows, path, label, *layout)
         if label.startswith("batch1_") and not happened:
             happened.append(path)
             raise RuntimeError("made-up crash")
@@ -83,10 +83,10 @@ def test_bucket_totals(spark, awkward_dir, out_dir, run_roughly):
 
 
 def test_feed_totals(spark, awkward_dir, out_dir, run_roughly):
-    readings, table = tables.read_readings(spark, awkward_dir), stores.totals_table(spark, out_dir, "sixty")
+    readings, table = tables.read_readings(spark, awkward_dir), stores.totals_tally(spark, out_dir, "sixty")
     run_roughly(partial(totals.start_feed_totals, readings=readings, job_dir=out_dir), "reading_feed")
     assert_like_batch(table, totals.stream_feed_totals, awkward_dir)
-    assert table.superseded_folders()
+    assert any(folder.startswith(table.path) for folder in stores.superseded_folders(spark, out_dir))
     verdicts = {row["verdict"] for row in rows_of(stores.message_quarantine(spark, out_dir).read())}
     assert verdicts == {"malformed", "wrong_type", "no_station", "bad_time"}
 
@@ -116,7 +116,8 @@ def test_forecast_errors(spark, awkward_dir, out_dir, run_roughly):
 def test_live_forecast(spark, awkward_dir, out_dir, run_roughly):
     stored, stations = tables.read_station_models(spark, awkward_dir), tables.read_stations(spark, awkward_dir)
     run_roughly(partial(forecasts.start_live_forecast, models=stored, stations=stations, job_dir=out_dir), "readings")
-    live, expected = forecasts.live_forecasts(spark, out_dir), by_hand.forecast_rows(awkward_dir, "inNum", "thirty", 4, None)
+    live = forecasts.live_forecasts(spark, out_dir)
+    expected = by_hand.forecast_rows(awkward_dir, "inNum", "thirty", 4, until=None)
     assert_same_rows(live, [{name: row[name] for name in live.columns} for row in expected])
 
 

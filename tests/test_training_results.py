@@ -50,7 +50,9 @@ def share_that_beats_naive(rows, min_rows=1):
     return share(sum(found) > 0 for found in gains.values() if len(found) >= min_rows)
 
 
-@pytest.mark.parametrize(("train", "model_type"), [(job.train_entry_models, "inNum"), (job.train_exit_models, "outNum")])
+@pytest.mark.parametrize(
+    ("train", "model_type"), [(job.train_entry_models, "inNum"), (job.train_exit_models, "outNum")]
+)
 def test_full_size_training(spark, data_dir, out_dir, train, model_type):
     result = train(spark, data_dir, out_dir)
     saved = by_station(model_store(spark, out_dir).read())
