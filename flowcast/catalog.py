@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from flowcast.plans.evaluation.accuracy import accuracy_by_horizon, accuracy_by_station, skill_against_baselines
+from flowcast.plans.evaluation.accuracy import (
+    accuracy_by_horizon,
+    accuracy_by_station,
+    forecast_revisions,
+    skill_against_baselines,
+)
 from flowcast.plans.evaluation.backtests import (
     backtest_forecast,
     forecast_context_variants,
@@ -125,6 +130,7 @@ _ALL = (
     forecast_scheduled_calls,
     accuracy_by_station,
     accuracy_by_horizon,
+    forecast_revisions,
     skill_against_baselines,
     backtest_forecast,
     rolling_origin_backtest,

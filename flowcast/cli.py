@@ -13,6 +13,7 @@ from typing import NoReturn
 
 from flowcast.arguments import ForecastCall, RefusedCall, TrainCall
 from flowcast.catalog import QUERIES
+from flowcast.operators.training import STANDARD, Recipe
 from flowcast.plans.forecasting.job import forecast_from_databases, run_forecast
 from flowcast.plans.training.job import run_training
 from flowcast.session import build_session
@@ -20,7 +21,7 @@ from flowcast.sources import stores, tables
 from flowcast.sources.databases import LiveSystems
 
 _PLACES = "(--data DIR | --databases FILE) --out DIR"
-_TRAIN_USAGE = f"%(prog)s <model> <startDate> <granule> {_PLACES}"
+_TRAIN_USAGE = f"%(prog)s <model> <startDate> <granule> {_PLACES} [--units N N] [--epochs N]"
 _FORECAST_USAGE = f"%(prog)s <model> <num> <endDate> <granule> {_PLACES} [--history-from DATE] [--feed-latest]"
 _DATA_HELP = "folder with the input tables"
 _OUT_HELP = "folder for the stored tables: models, forecasts, reports and so on"
@@ -33,6 +34,12 @@ class _Parser(argparse.ArgumentParser):
         self.exit(1, f"{self.prog}: {message}\n")
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _live_systems(path: str) -> LiveSystems:
     try:
         return LiveSystems.from_settings(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -44,7 +51,8 @@ def _train(options: argparse.Namespace) -> None:
     call = TrainCall.parse(options.arguments)
     spark = build_session()
     readings = options.databases.readings(spark) if options.databases else tables.read_readings(spark, options.data)
-    run_training(readings, call, options.out).groupBy("status").count().show()
+    recipe = Recipe(tuple(options.units), options.epochs)
+    run_training(readings, call, options.out, recipe).groupBy("status").count().show()
 
 
 def _forecast(options: argparse.Namespace) -> None:
@@ -107,7 +115,10 @@ def _parser() -> _Parser:
         subparser.set_defaults(action=action, parser=subparser)
         return subparser
 
-    _add_job_arguments(command("train", _train, "train and save one network per station", _TRAIN_USAGE))
+    train = command("train", _train, "train and save one network per station", _TRAIN_USAGE)
+    _add_job_arguments(train)
+    train.add_argument("--units", nargs=2, type=_positive, default=STANDARD.units, metavar="N", help="layer sizes")
+    train.add_argument("--epochs", type=_positive, default=STANDARD.epochs, metavar="N", help="passes over each series")
 
     forecast = command("forecast", _forecast, "publish each open station's next buckets", _FORECAST_USAGE)
     _add_job_arguments(forecast)

@@ -23,15 +23,19 @@ def rows_concerned(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return look_up(recent, changes.select(*keys).distinct(), keys, "left_semi")
 
 
+def with_replaces(written: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``replaces`` to the rows that an upsert has ``written``: whether the table had their key ``before``."""
+    known = before.select(*keys).join(written, list(keys), "left_semi").withColumn("replaces", F.lit(True))
+    return written.join(known, list(keys), "left").fillna({"replaces": False})
+
+
 def with_outcome(
     after: DataFrame, before: DataFrame, written: DataFrame, keys: Sequence[str], if_new: str, if_known: str
 ) -> DataFrame:
-    """Add ``outcome`` to a table's rows: ``if_new`` or ``if_known`` for the keys that were written, else ``kept``.
+    """Add ``outcome`` to a table's rows: ``if_new`` or ``if_known`` for those that were written, else ``kept``.
 
     Both large sides are joined only with the written keys, so neither is shuffled while those are few.
     """
-    keys = list(keys)
-    touched = written.select(keys)
-    known = before.select(keys).join(touched, keys, "left_semi").withColumn("outcome", F.lit(if_known))
-    outcomes = touched.join(known, keys, "left").fillna({"outcome": if_new})
-    return after.join(outcomes, keys, "left").fillna({"outcome": KEPT})
+    outcome = F.when(F.col("replaces"), if_known).otherwise(if_new)
+    touched = with_replaces(written, before, keys).withColumn("outcome", outcome).drop("replaces")
+    return after.join(written, list(keys), "left_anti").withColumn("outcome", F.lit(KEPT)).unionByName(touched)

@@ -15,12 +15,14 @@ def expand_horizon(nested: DataFrame, granule: Column | str) -> DataFrame:
     ``last_bucket`` whether or not trains run then, and ``forecast_id``: the station's code followed by ``s_time``.
     """
     kept = [column for column in nested.columns if column != "forecast_values"]
-    ahead = F.col("step").cast("bigint") * clock.step_minutes(granule)
+    timing = {"origin": clock.minute_number("last_bucket"), "stride": clock.step_minutes(granule).cast("bigint")}
     return (
-        nested.select(*kept, F.posexplode("forecast_values").alias("step", "num"))
+        nested.withColumns(timing)
+        .select(*kept, *timing, F.posexplode("forecast_values").alias("step", "num"))
         .withColumn("step", F.col("step") + 1)
-        .withColumn("s_time", clock.add_minutes("last_bucket", ahead))
+        .withColumn("s_time", clock.from_minute_number(F.expr("origin + step * stride")))
         .withColumn("forecast_id", F.concat("station_code", "s_time"))
+        .drop(*timing)
     )
 
 

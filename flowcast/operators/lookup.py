@@ -21,4 +21,4 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with their keys computed anew so that Spark no longer counts on how they are partitioned."""
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(key, F.lit(None)) for key in keys})

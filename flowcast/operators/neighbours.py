@@ -9,6 +9,7 @@ are added until it is good enough.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from flowcast.operators.running import with_running
 from flowcast.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 _PAIRS = "station_code string, neighbour_code string, similarity double"
 _CURVES_PER_PASS = 8
 _CURVE_DIRECTIONS = 16
@@ -43,7 +46,9 @@ def nearest_neighbours(
             return _best(_partners_in_blocks(profiles.withColumns({"curve": F.lit(0), "block": F.lit(0)}), k), k)
         pairs = _partners_in_blocks(_in_blocks(profiles, stations, stations // block_size, seed), k)
         found = checkpointed(_best(pairs if found is None else pairs.unionByName(found.drop("place")), k))
-        if _audited_recall(profiles, found, k, tolerance) >= recall:
+        reached = _audited_recall(profiles, found, k, tolerance)
+        log.info("after pass %d, %.1f%% of the audited neighbours are good", seed + 1, 100 * reached)
+        if reached >= recall:
             return found
         block_size = max(block_size, min(2 * block_size, _LARGEST_BLOCK))
 

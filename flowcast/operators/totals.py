@@ -46,6 +46,12 @@ def _cell(measure: str, granule: str, start: str) -> str:
     return f"{measure}_{clock.bucketing(granule)}{start}"
 
 
+def _cell_sum(measure: str, granule: str, start: str) -> Column:
+    """The aggregate that fills a cell, over readings that have their ``minute`` of the hour as a column."""
+    inside = f"minute >= {start} AND minute < {start} + {clock.GRANULE_MINUTES[granule]}" if start else "true"
+    return F.expr(f"sum({measure}) FILTER (WHERE {inside}) AS {_cell(measure, granule, start)}")
+
+
 def _all_bucketed(granules: Iterable[str]) -> bool:
     kinds = {granule in clock.GRANULE_MINUTES for granule in granules}
     if len(kinds) != 1:
@@ -57,20 +63,17 @@ def _hour_rows(
     readings: DataFrame, wanted: Sequence[tuple[str, str]], by: Sequence[str], left_out: LeftOutCounter | None
 ) -> DataFrame:
     """One row per ``by``, station and ``hour`` with the cells of each wanted measure and granule; null if empty."""
-    cells = {}
-    for measure, granule in wanted:
-        for start in _starts(granule):
-            inside = f"minute - minute % {clock.GRANULE_MINUTES[granule]} = {start}" if start else "true"
-            cells[_cell(measure, granule, start)] = F.expr(f"sum({measure}) FILTER (WHERE {inside})")
-
+    cells = [_cell_sum(measure, granule, start) for measure, granule in wanted for start in _starts(granule)]
     hour, time = F.col("s_time"), F.col("hour")
     if _all_bucketed(granule for _, granule in wanted):
-        hour, time = F.when(F.isnotnull("minute"), clock.whole_hour("s_time")), F.concat("hour", F.lit("00"))
+        # Readings without a sound minute share an hour that is not valid, and are left out with it below.
+        hour = F.coalesce(F.when(F.isnotnull("minute"), clock.whole_hour("s_time")), F.lit(""))
+        time = F.concat("hour", F.lit("00"))
     hours = (
         with_flows(readings)
         .withColumns({"n_readings": F.lit(1), "minute": clock.minute_of_hour("s_time")})
         .groupBy(*by, "station_code", hour.alias("hour"))
-        .agg(F.count("*").alias("n_readings"), *(total.alias(name) for name, total in cells.items()))
+        .agg(F.count("*").alias("n_readings"), *cells)
         .withColumn("fault", fault(time))
     )
     # No hour row is empty. Naming its count keeps Spark from moving the calendar check down to every single reading.
@@ -149,13 +152,15 @@ def with_actuals(forecasts: DataFrame, readings: DataFrame, targets: Sequence[Ta
 
     It is null where the bucket has no readings, and for rows that are not of one of ``targets``.
     """
-
-    def total_of(target: Target) -> Column:
-        flow, granule = target.flow, target.granule
-        cases = " ".join(f"WHEN '{start}' THEN {_cell(flow, granule, start)}" for start in _starts(granule))
-        return F.when(target.matches(), F.expr(f"CASE substring(s_time, length(hour) + 1) {cases} END"))
-
     hours = _hour_rows(readings, [(target.flow, target.granule) for target in targets], (), None)
     hour = clock.whole_hour("s_time") if _all_bucketed(target.granule for target in targets) else F.col("s_time")
     matched = look_up(forecasts.withColumn("hour", hour), hours, ["station_code", "hour"], "left")
-    return matched.select(*forecasts.columns, F.coalesce(*map(total_of, targets)).alias("actual"))
+
+    cells = {
+        f"{target.model_type}/{target.granule}/{start}": _cell(target.flow, target.granule, start)
+        for target in targets
+        for start in _starts(target.granule)
+    }
+    own_cell = F.expr("concat(model_type, '/', granule, '/', substring(s_time, length(hour) + 1))")
+    actual = F.get(F.array(*cells.values()), F.array_position(F.lit(list(cells)), own_cell).cast("int") - 1)
+    return matched.select(*forecasts.columns, actual.alias("actual"))

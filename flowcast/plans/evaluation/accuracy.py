@@ -47,6 +47,25 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(medians, horizon).select(*horizon, "n_scored", "n_stations", "mae", "median_abs_error", "wape")
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether running the forecast again pays: how far later runs move a bucket's value, and if that brings it closer.
+
+    Per target and station, over the buckets that have a total and that several runs forecast, it compares the first
+    of those runs with the last, which is the one that gets published.
+    """
+    version = F.struct("issued_at", "result_id", "num")
+    revised = (
+        finite_steps(read_forecast_runs(spark, data_dir))
+        .groupBy(*MODEL_KEYS, "s_time")
+        .agg(F.min(version)["num"].alias("first"), F.max(version)["num"].alias("last"), F.count("*").alias("runs"))
+        .where("runs > 1")
+    )
+    apart = {"mean_revision": ("last", "first"), "first_mae": ("first", "actual"), "last_mae": ("last", "actual")}
+    distances = (F.avg(F.abs(F.col(one) - F.col(other))).alias(name) for name, (one, other) in apart.items())
+    scored = with_actuals(revised, read_readings(spark, data_dir), STANDARD_TARGETS).where("actual IS NOT NULL")
+    return scored.groupBy(*MODEL_KEYS).agg(F.count("*").alias("n_revised"), *distances)
+
+
 def skill_against_baselines(spark: SparkSession, data_dir: str, target: Target = HOURLY_ENTRIES) -> DataFrame:
     """Whether each station's published forecasts beat the last known total and the same bucket a week before.
 

@@ -14,7 +14,7 @@ from flowcast.operators.lookup import look_up
 from flowcast.operators.models import is_usable, usable_models
 from flowcast.operators.readings import until
 from flowcast.operators.running import with_running
-from flowcast.operators.series import INSUFFICIENT_HISTORY, OK, tails
+from flowcast.operators.series import INSUFFICIENT_HISTORY, OK, tails, whole_series
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.plans.forecasting.job import tails_for
@@ -32,8 +32,9 @@ def forecast_readiness(
     ``minutes_behind`` is how far the station's last bucket lags behind the network's.
     """
     totals = target_totals(until(read_readings(spark, data_dir), end_date), target)
-    lengths = totals.groupBy("station_code").agg(F.count("*").alias("n_obs"))
-    series = checkpointed(tails(totals).select("station_code", "last_bucket", "status").join(lengths, "station_code"))
+    counted = totals.withColumn("n_obs", F.count("*").over(whole_series()))
+    measured = tails(counted, also=[F.max("n_obs").alias("n_obs")])
+    series = checkpointed(measured.select("station_code", "n_obs", "last_bucket", "status"))
     listed = (
         read_stations(spark, data_dir)
         .where("station_code IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowcast.arguments import OPEN_END
 from flowcast.functions import clock
 from flowcast.functions.targets import STANDARD_TARGETS, TEN_MINUTE_ENTRIES, Target
-from flowcast.operators.changes import with_outcome
+from flowcast.operators.changes import with_outcome, with_replaces
 from flowcast.operators.horizon import expand_horizon, finite_steps, placeable_runs
 from flowcast.operators.inference import nested_forecasts
 from flowcast.operators.models import is_usable, usable_models
@@ -70,9 +70,7 @@ def forecast_all_targets(
     models = tables.read_station_models(spark, data_dir).where(is_usable())
     steps = F.ceil(minutes_ahead / clock.step_minutes(F.col("granule")))
     written = publish(targets, expand_horizon(nested_forecasts(served, models, steps, MODEL_KEYS), F.col("granule")))
-    return with_outcome(written, before, written, FORECAST_KEYS, "inserted", "replaced").select(
-        "model_type", "granule", *FORECAST_COLUMNS, (F.col("outcome") == "replaced").alias("replaces")
-    )
+    return with_replaces(written, before, FORECAST_KEYS).select("model_type", "granule", *FORECAST_COLUMNS, "replaces")
 
 
 def forecast_after_feed(

@@ -49,30 +49,27 @@ def reading_quality_report(spark: SparkSession, data_dir: str, late_minutes: int
     )
 
 
-def silent_gates(spark: SparkSession, data_dir: str, patience_minutes: int = 60) -> DataFrame:
-    """Gates that have stopped reporting while their station goes on, so that its latest totals are too low.
+def silent_gates(spark: SparkSession, data_dir: str, patience_minutes: int = 120) -> DataFrame:
+    """Gates that have stopped reporting, so that their station's forecast starts from old or too low totals.
 
-    Such a series has no gap to give the fault away. ``minutes_silent`` runs from the gate's last reading to the
-    station's, and ``entry_share``, the gate's share of all the station's entries, tells how much may be missing.
+    ``minutes_silent`` runs from the gate's last reading to the latest arrival from anywhere. Unless the whole station
+    is silent, its series has no gap to give the fault away; ``entry_share``, the gate's share of all the station's
+    entries, then tells how much may be missing.
     """
-    gates = checkpointed(
-        usable(read_readings(spark, data_dir))
-        .groupBy("station_code", "gate_code")
-        .agg(F.max(clock.minute_number("s_time")).alias("last_minute"), *sums("in_num"))
-    )
-    stations = gates.groupBy("station_code").agg(
-        F.max("last_minute").alias("station_minute"), F.sum("in_num").alias("station_in")
-    )
-    return (
-        look_up(gates, stations, ["station_code"])
-        .select(
-            "station_code",
-            "gate_code",
-            clock.from_minute_number(F.col("last_minute")).alias("last_time"),
-            F.when(F.isnotnull("gate_code"), F.col("station_minute") - F.col("last_minute")).alias("minutes_silent"),
-            numeric.share(F.col("in_num"), F.col("station_in")).alias("entry_share"),
-        )
-        .where(F.col("minutes_silent") > patience_minutes)
+    latest = F.max(clock.minute_number("s_time")).alias("last_minute"), F.max("received_at").alias("received_at")
+    flows = usable(read_readings(spark, data_dir))
+    gates = checkpointed(flows.groupBy("station_code", "gate_code").agg(*latest, *sums("in_num")))
+    now = gates.agg(clock.minute_number(clock.from_timestamp(F.max("received_at")))).scalar()
+    timed = gates.withColumn("minutes_silent", now - F.col("last_minute"))
+    silent = F.col("minutes_silent") > patience_minutes
+    stations = timed.groupBy("station_code").agg(F.every(silent).alias("station_silent"), F.sum("in_num").alias("all"))
+    return look_up(timed.where(silent & F.isnotnull("gate_code")), stations, ["station_code"]).select(
+        "station_code",
+        "gate_code",
+        clock.from_minute_number(F.col("last_minute")).alias("last_time"),
+        "minutes_silent",
+        "station_silent",
+        numeric.share(F.col("in_num"), F.col("all")).alias("entry_share"),
     )
 
 

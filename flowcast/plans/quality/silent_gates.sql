@@ -1,10 +1,12 @@
 WITH gates AS (
-    SELECT station_code, gate_code, max(moment) AS last_moment, sum(in_num) AS entries,
-           max(max(moment)) OVER station AS station_moment, sum(sum(in_num)) OVER station AS station_entries
+    SELECT station_code, gate_code, max(moment) AS last_moment, max(max(received_at)) OVER () AS latest_arrival,
+           max(max(moment)) OVER station AS station_moment,
+           sum(in_num) AS entries, sum(sum(in_num)) OVER station AS station_entries
     FROM usable GROUP BY station_code, gate_code
     WINDOW station AS (PARTITION BY station_code)
 )
 SELECT station_code, gate_code, strftime(last_moment, '%Y%m%d %H%M') AS last_time,
-       date_diff('minute', last_moment, station_moment) AS minutes_silent,
+       date_diff('minute', last_moment, latest_arrival) AS minutes_silent,
+       date_diff('minute', station_moment, latest_arrival) > 120 AS station_silent,
        CASE WHEN station_entries > 0 THEN entries / station_entries END AS entry_share
-FROM gates WHERE gate_code IS NOT NULL AND minutes_silent > 60
+FROM gates WHERE gate_code IS NOT NULL AND minutes_silent > 120

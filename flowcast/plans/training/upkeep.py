@@ -41,14 +41,13 @@ def retrain_stale_models(
 
     finite_weights = F.filter(F.col("weights").cast("array<double>"), numeric.is_finite)
     checksum = F.zeroifnull(F.aggregate(finite_weights, F.lit(0.0), lambda total, weight: total + F.abs(weight)))
-    after = store.read().select(*MODEL_KEYS, "n_obs", is_usable().alias("usable"), checksum.alias("checksum"))
     kept = F.col("outcome") == KEPT
-    return with_outcome(after, before, written, MODEL_KEYS, "added", "replaced").select(
+    return with_outcome(store.read(), before, written, MODEL_KEYS, "added", "replaced").select(
         *MODEL_KEYS,
         "outcome",
         F.when(~kept, F.col("n_obs")).alias("n_obs"),
-        "usable",
-        F.when(kept, F.col("checksum")).alias("kept_weight_sum"),
+        is_usable().alias("usable"),
+        F.when(kept, checksum).alias("kept_weight_sum"),
     )
 
 

@@ -106,5 +106,6 @@ def compact_all(spark: SparkSession, out_dir: str) -> None:
 
 def superseded_folders(spark: SparkSession, out_dir: str) -> list[str]:
     """The folders of all tables in ``out_dir`` that compaction has made needless."""
-    paths = (f"{out_dir}/{name}" for pattern in ("*", "quarantine/*") for name in files.find(spark, out_dir, pattern))
+    places = ("*", "quarantine/*", "streams/*/*", "streams/*/quarantine/*")
+    paths = (f"{out_dir}/{name}" for pattern in places for name in files.find(spark, out_dir, pattern))
     return [f"{path}/{commit.folder}" for path in paths for commit in superseded_commits(spark, path)]

@@ -1,8 +1,8 @@
 """Jobs that keep a table current while readings arrive.
 
-Each job comes as a ``start_...`` function, which takes any streaming DataFrame and an output folder, and as a
-``stream_...`` function, which replays the tables of a data folder through it and returns the final result.
+Each job comes as a ``start_...`` function, which takes any streaming DataFrame and a ``job_dir`` that no other job
+uses, and as a ``stream_...`` function, which replays the tables of a data folder through it and returns the result.
 
-A reading counts however late it comes, so no job uses a watermark. Started again on the same output folder, a job
-goes on from its saved progress and neither loses nor repeats a row.
+A reading counts however late it comes, so no job uses a watermark. Started again on the same folder, a job goes on
+from its saved progress and neither loses nor repeats a row.
 """

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -41,12 +40,3 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{job_dir}/progress").start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch needs more than once. What a lost executor held is computed again from the batch."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -17,13 +17,12 @@ from flowcast.operators.models import usable_models
 from flowcast.operators.series import TAIL, tails
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import BUCKET_KEYS, SUMMED_COLUMNS, bucket_totals, target_totals
-from flowcast.session import output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.stores import totals_tally
 from flowcast.sources.tables import read_forecast_runs, read_readings, read_station_models, read_stations
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 from flowcast.streaming.recent import KEPT_BUCKETS, keep_buckets, merge_with_kept
-from flowcast.streaming.replay import replay
+from flowcast.streaming.replay import job_folder, replay
 
 HALF_HOURLY_ENTRIES = Target(ENTRIES, "thirty")
 
@@ -73,7 +72,7 @@ def start_live_forecast(
 
 def stream_live_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each open station's entries for the next two hours, renewed whenever its readings change."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, "live_forecast")
     models, stations = read_station_models(spark, data_dir), read_stations(spark, data_dir)
     start = partial(start_live_forecast, models=models, stations=stations, job_dir=job_dir)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
@@ -118,7 +117,7 @@ def start_forecast_errors(
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The error of every ten-minute entry forecast, revised as late readings change the totals."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, "forecast_errors")
     readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")
     runs = read_forecast_runs(spark, data_dir).withColumnRenamed("issued_at", "received_at")
     replay([readings, runs], job_dir, partial(start_forecast_errors, job_dir=job_dir))

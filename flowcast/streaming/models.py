@@ -13,13 +13,13 @@ from flowcast.operators.models import usable_models
 from flowcast.operators.series import UPDATE_SPAN, collect_series
 from flowcast.operators.totals import SUMMED_COLUMNS, target_totals
 from flowcast.operators.training import ONE_MORE_EPOCH, fit_models
-from flowcast.session import output_folder
+from flowcast.session import checkpointed, output_folder
 from flowcast.sources.keyed_table import KeyedTable, TargetTable
 from flowcast.sources.stores import save_models, seeded_model_store
 from flowcast.sources.tables import read_readings, read_station_models
-from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_batches
+from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 from flowcast.streaming.recent import KEPT_BUCKETS, keep_buckets, merge_with_kept
-from flowcast.streaming.replay import replay
+from flowcast.streaming.replay import job_folder, replay
 
 
 def learning_progress(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -69,9 +69,9 @@ def start_model_updates(
             "closed_before": F.when(passed > 0, F.col("buckets")[passed]["s_time"]).otherwise(F.col("closed_before")),
             "total_updates": F.zeroifnull("total_updates") + F.col("updates"),
         }
-        with cached(fit_models(stretches, ONE_MORE_EPOCH, measure_start=True)) as fitted:
-            save_models(models, fitted.where("loss_after < loss_before").withColumns(target.columns()))
-            progress.for_batch(label).upsert(fitted.withColumns(moved_on))
+        fitted = checkpointed(fit_models(stretches, ONE_MORE_EPOCH, measure_start=True))
+        save_models(models, fitted.where("loss_after < loss_before").withColumns(target.columns()))
+        progress.for_batch(label).upsert(fitted.withColumns(moved_on))
 
     return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [progress], trigger)]
 
@@ -84,8 +84,9 @@ def stream_model_updates(
     One row per station that has a usable network and readings: the ``last_bucket`` seen, the ``updates`` made in all,
     and the loss before and after the latest stretch that improved it; null if none has.
     """
-    job_dir = output_folder(spark, out_dir)
-    store = seeded_model_store(read_station_models(spark, data_dir), job_dir)
+    out_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, f"model_updates_{target.name}")
+    store = seeded_model_store(read_station_models(spark, data_dir), out_dir)
     start = partial(start_model_updates, store=store, job_dir=job_dir, target=target)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     learned = learning_progress(spark, job_dir).read().join(store.read_target(target), "station_code")

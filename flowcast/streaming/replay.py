@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from flowcast.session import output_folder
 from flowcast.sources import files
 from flowcast.sources.commits import finished_commits, write_commit
 
 DELIVERIES = 3
 
 
+def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A stream's own folder inside an output folder, which other jobs may share."""
+    return f"{output_folder(spark, out_dir)}/streams/{name}"
+
+
 def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder`` or below it, read with a declared schema."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

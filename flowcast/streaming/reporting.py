@@ -13,11 +13,11 @@ from flowcast.operators.lookup import look_up
 from flowcast.operators.readings import usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, sums
-from flowcast.session import output_folder
+from flowcast.session import checkpointed
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.tables import read_readings
-from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_batches
-from flowcast.streaming.replay import replay
+from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
+from flowcast.streaming.replay import job_folder, replay
 
 _LATE = "reading_id bigint, station_code string, s_time string, high_water string, minutes_late bigint"
 _GATE = ("station_code", "gate_code")
@@ -65,7 +65,7 @@ def start_late_readings(
 
 def stream_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The readings that came more than 30 minutes behind their station, whose buckets' forecasts should be redone."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, "late_readings")
     readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "reading_id", "received_at")
     replay([readings], job_dir, partial(start_late_readings, job_dir=job_dir))
     return late_readings(spark, job_dir).read()
@@ -86,12 +86,11 @@ def start_reporting_sessions(
     table = reporting_sessions(readings.sparkSession, job_dir)
 
     def apply(batch: DataFrame, label: str) -> None:
-        sessions = table.for_batch(label)
-        with cached(_short_spans(batch, gap_minutes)) as spans:
-            reach = clock.from_minute_number(F.min("first") - gap_minutes).alias("reach")
-            recent = sessions.read().where(F.col("last_time") >= F.lit(spans.agg(reach).first()[0]))
-            stored = recent.join(spans.groupBy(*_GATE).agg(reach), list(_GATE)).where("last_time >= reach")
-            sessions.upsert(_merge_spans(spans, stored.drop("reach"), gap_minutes))
+        sessions, spans = table.for_batch(label), checkpointed(_short_spans(batch, gap_minutes))
+        reach = clock.from_minute_number(F.min("first") - gap_minutes).alias("reach")
+        recent = sessions.read().where(F.col("last_time") >= F.lit(spans.agg(reach).first()[0]))
+        stored = recent.join(spans.groupBy(*_GATE).agg(reach), list(_GATE)).where("last_time >= reach")
+        sessions.upsert(_merge_spans(spans, stored.drop("reach"), gap_minutes))
 
     gated = usable(readings).where("gate_code IS NOT NULL").withColumn("minute", clock.minute_number("s_time"))
     return [start_batches(gated.select(*_GATE, "minute", "in_num", "out_num"), job_dir, apply, [table], trigger)]
@@ -131,7 +130,7 @@ def _merge_spans(spans: DataFrame, stored: DataFrame, gap_minutes: int) -> DataF
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each gate's spells of reporting, kept up to date as the readings arrive. Outages are the breaks between them."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, "reporting_sessions")
     readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "gate_code", "received_at")
     replay([readings], job_dir, partial(start_reporting_sessions, job_dir=job_dir))
     return reporting_sessions(spark, job_dir).read()

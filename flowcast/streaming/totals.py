@@ -14,12 +14,12 @@ from flowcast.operators.feed import bad_messages, good_messages, judge_messages
 from flowcast.operators.readings import fault, with_flows
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, bucket_totals, sums
-from flowcast.session import output_folder
+from flowcast.session import checkpointed
 from flowcast.sources.keyed_table import KeyedTable, TallyTable
 from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_table, totals_tally
 from flowcast.sources.tables import read_reading_feed, read_readings, read_stations
-from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_batches
-from flowcast.streaming.replay import replay
+from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
+from flowcast.streaming.replay import job_folder, replay
 
 _VERSION = "struct<message_id bigint, station_code string, s_time string, in_num bigint, out_num bigint>"
 _LINE_FLOWS = "line_code string, window_start string, in_num bigint, out_num bigint, n_readings bigint"
@@ -49,7 +49,7 @@ def stream_bucket_totals(
     spark: SparkSession, data_dir: str, granule: str = "ten", out_dir: str | None = None
 ) -> DataFrame:
     """Entries and exits per station and bucket, kept up to date as the readings arrive."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, f"bucket_totals_{granule}")
     replay([read_readings(spark, data_dir)], job_dir, lambda readings: start_bucket_totals(readings, job_dir, granule))
     return totals_table(spark, job_dir, granule).read()
 
@@ -70,11 +70,11 @@ def start_feed_totals(
 
     def apply(batch: DataFrame, label: str) -> None:
         fed = versions.for_batch(label).read().select("reading_id", "new.*")
-        with cached(judge_messages(batch)) as judged:
-            quarantine.for_batch(label).upsert(bad_messages(judged))
-            offered = with_flows(good_messages(judged)).select(fed.columns)
-            known = rows_concerned(fed.unionByName(originals.select(fed.columns)), offered, versions.keys)
-            changed = versions.written_by(versions.for_batch(label).upsert(_superseded(known, offered)))
+        judged = checkpointed(judge_messages(batch))
+        quarantine.for_batch(label).upsert(bad_messages(judged))
+        offered = with_flows(good_messages(judged)).select(fed.columns)
+        known = rows_concerned(fed.unionByName(originals.select(fed.columns)), offered, versions.keys)
+        changed = versions.written_by(versions.for_batch(label).upsert(_superseded(known, offered)))
         totals.for_batch(label).upsert(_differences(changed, granule))
 
     return [start_batches(feed, job_dir, apply, [totals, versions, quarantine], trigger)]
@@ -109,7 +109,7 @@ def stream_feed_totals(
     spark: SparkSession, data_dir: str, granule: str = "sixty", out_dir: str | None = None
 ) -> DataFrame:
     """Entries and exits per station and bucket, kept right while the feed adds and corrects readings."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, f"feed_totals_{granule}")
     start = partial(start_feed_totals, readings=read_readings(spark, data_dir), job_dir=job_dir, granule=granule)
     replay([read_reading_feed(spark, data_dir)], job_dir, start)
     return totals_tally(spark, job_dir, granule).read()
@@ -147,7 +147,7 @@ def start_sliding_hour_flow(
 
 def stream_sliding_hour_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entries and exits per line over the last hour, every ten minutes, kept up to date as the readings arrive."""
-    job_dir = output_folder(spark, out_dir)
+    job_dir = job_folder(spark, out_dir, "sliding_hour_flow")
     start = partial(start_sliding_hour_flow, stations=read_stations(spark, data_dir), job_dir=job_dir)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     return line_flows(spark, job_dir).read()

@@ -38,6 +38,7 @@ def published_values(spark, out_dir):
     [
         ("train stationIn 20180215", "expected 3 arguments"),
         ("train stationin 20180215 ten", "unknown model"),
+        ("train stationIn 20180215 ten --epochs 0", "positive"),
         ("forecast stationIn 1 20501231", "expected 4 arguments"),
         ("forecast lineIn 1 20501231 ten", "unknown model"),
         ("forecast stationIn six 20501231 ten", "32-bit integer"),
@@ -128,10 +129,12 @@ def test_training_and_forecasting_between_databases(spark, tmp_path, out_dir, mo
     settings.write_text(json.dumps(connections | {"readings_collection": "counts", "stations_table": str(directory)}))
 
     places = ["--databases", str(settings), "--out", out_dir]
-    cli.main(["train", "stationIn", "20180215", "sixty", *places])
+    cli.main(["train", "stationIn", "20180215", "sixty", *places, "--units", "3", "2", "--epochs", "4"])
     cli.main(["forecast", "stationIn", "1", "20501231", "sixty", *places])
 
-    (num,) = by_hand.roll_out(by_station(stores.model_store(spark, out_dir).read())["0319"], TOTALS[-31:], 1)
+    trained = by_station(stores.model_store(spark, out_dir).read())["0319"]
+    assert (trained["units1"], trained["units2"], trained["updates"]) == (3, 2, 8)
+    (num,) = by_hand.roll_out(trained, TOTALS[-31:], 1)
     (written,) = (tmp_path / "metro" / "predict_station_in_sixty").iterdir()
     assert json.loads(written.read_text()) == {
         "_id": "031920180216 1100",
