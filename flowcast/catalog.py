@@ -2,166 +2,101 @@
 
 from __future__ import annotations
 
-from flowcast.plans.evaluation.accuracy import (
-    accuracy_by_horizon,
-    accuracy_by_station,
-    forecast_revisions,
-    skill_against_baselines,
-)
-from flowcast.plans.evaluation.backtests import (
-    backtest_forecast,
-    forecast_context_variants,
-    rolling_origin_backtest,
-    stored_model_loss,
-)
-from flowcast.plans.forecasting.challengers import (
-    autoregressive_forecast,
-    shared_network_forecaster,
-    smoothing_forecast,
-)
-from flowcast.plans.forecasting.coverage import forecast_readiness, forecast_with_borrowed_model, forecast_with_fallback
-from flowcast.plans.forecasting.derived import (
-    crowding_alerts,
-    forecast_intervals,
-    line_forecast_totals,
-    reconcile_granules,
-)
-from flowcast.plans.forecasting.job import forecast_entries, forecast_exits, forecast_nested, train_then_forecast
-from flowcast.plans.forecasting.publishing import (
-    expand_and_label_runs,
-    forecast_after_feed,
-    forecast_all_targets,
-    publish_forecast_runs,
-)
-from flowcast.plans.forecasting.schedule import forecast_scheduled_calls
-from flowcast.plans.ingest.archive import archive_readings_by_day
-from flowcast.plans.ingest.feed import ingest_feed, merge_feed_into_readings, refresh_totals_from_feed
-from flowcast.plans.ingest.registry import import_model_store
-from flowcast.plans.quality.readings import (
-    approx_arrival_delay,
-    approx_reporting_coverage,
-    reading_quality_report,
-    silent_gates,
-    totals_known_at_issue,
-    totals_without_resends,
-)
-from flowcast.plans.quality.series import (
-    flat_series_runs,
-    flow_anomalies,
-    normalisation_drift,
-    series_autocorrelation,
-    series_gaps,
-)
-from flowcast.plans.ridership.profiles import approx_similar_stations, cluster_station_profiles
-from flowcast.plans.ridership.reports import (
-    approx_flow_quantiles,
-    busiest_stations_per_hour,
-    daily_peak_hour,
-    network_flow_rollup,
-    weekly_profile,
-)
-from flowcast.plans.series.model_inputs import (
-    forecast_context,
-    series_stats,
-    standardised_series,
-    station_series,
-    training_batches,
-    training_windows,
-)
-from flowcast.plans.series.totals import totals_all_granules, totals_since_start
-from flowcast.plans.training.job import train_all_targets, train_entry_models, train_exit_models
-from flowcast.plans.training.resumable import train_resume_after_stop
-from flowcast.plans.training.schedule import training_call_plan
-from flowcast.plans.training.upkeep import continue_stored_models, retrain_stale_models
-from flowcast.plans.training.validation import (
-    holdout_station_forecasters,
-    promote_better_models,
-    train_until_no_gain,
-    tune_forecasters,
-)
-from flowcast.streaming.forecasts import stream_forecast_errors, stream_live_forecast
-from flowcast.streaming.models import stream_model_updates
-from flowcast.streaming.reporting import stream_late_readings, stream_reporting_sessions
-from flowcast.streaming.totals import stream_bucket_totals, stream_feed_totals, stream_sliding_hour_flow
+from flowcast.plans.evaluation import accuracy, backtests
+from flowcast.plans.forecasting import challengers, coverage, derived, publishing
+from flowcast.plans.forecasting import job as forecast_job
+from flowcast.plans.forecasting import schedule as forecast_schedule
+from flowcast.plans.ingest import archive, feed, registry
+from flowcast.plans.quality import readings as reading_quality
+from flowcast.plans.quality import series as series_quality
+from flowcast.plans.ridership import profiles, reports
+from flowcast.plans.series import model_inputs, totals
+from flowcast.plans.training import job as training_job
+from flowcast.plans.training import resumable, upkeep, validation
+from flowcast.plans.training import schedule as training_schedule
+from flowcast.streaming import forecasts as live_forecasts
+from flowcast.streaming import models as live_models
+from flowcast.streaming import reporting as live_reporting
+from flowcast.streaming import totals as live_totals
 
 _ALL = (
-    archive_readings_by_day,
-    ingest_feed,
-    merge_feed_into_readings,
-    refresh_totals_from_feed,
-    import_model_store,
-    station_series,
-    series_stats,
-    standardised_series,
-    training_windows,
-    training_batches,
-    forecast_context,
-    totals_since_start,
-    totals_all_granules,
-    train_entry_models,
-    train_exit_models,
-    train_all_targets,
-    train_resume_after_stop,
-    training_call_plan,
-    retrain_stale_models,
-    continue_stored_models,
-    holdout_station_forecasters,
-    tune_forecasters,
-    train_until_no_gain,
-    promote_better_models,
-    smoothing_forecast,
-    autoregressive_forecast,
-    shared_network_forecaster,
-    forecast_readiness,
-    forecast_with_fallback,
-    forecast_with_borrowed_model,
-    forecast_intervals,
-    reconcile_granules,
-    line_forecast_totals,
-    crowding_alerts,
-    forecast_entries,
-    forecast_exits,
-    forecast_nested,
-    train_then_forecast,
-    expand_and_label_runs,
-    publish_forecast_runs,
-    forecast_all_targets,
-    forecast_after_feed,
-    forecast_scheduled_calls,
-    accuracy_by_station,
-    accuracy_by_horizon,
-    forecast_revisions,
-    skill_against_baselines,
-    backtest_forecast,
-    rolling_origin_backtest,
-    stored_model_loss,
-    forecast_context_variants,
-    reading_quality_report,
-    silent_gates,
-    totals_without_resends,
-    totals_known_at_issue,
-    approx_arrival_delay,
-    approx_reporting_coverage,
-    series_gaps,
-    flat_series_runs,
-    flow_anomalies,
-    normalisation_drift,
-    series_autocorrelation,
-    approx_similar_stations,
-    cluster_station_profiles,
-    weekly_profile,
-    daily_peak_hour,
-    network_flow_rollup,
-    busiest_stations_per_hour,
-    approx_flow_quantiles,
-    stream_live_forecast,
-    stream_forecast_errors,
-    stream_model_updates,
-    stream_late_readings,
-    stream_reporting_sessions,
-    stream_bucket_totals,
-    stream_feed_totals,
-    stream_sliding_hour_flow,
+    training_job.train_entry_models,
+    training_job.train_exit_models,
+    training_job.train_all_targets,
+    resumable.train_resume_after_stop,
+    training_schedule.training_call_plan,
+    upkeep.retrain_stale_models,
+    upkeep.continue_stored_models,
+    validation.holdout_station_forecasters,
+    validation.tune_forecasters,
+    validation.train_until_no_gain,
+    validation.promote_better_models,
+    forecast_job.forecast_entries,
+    forecast_job.forecast_exits,
+    forecast_job.forecast_nested,
+    forecast_job.train_then_forecast,
+    publishing.forecast_all_targets,
+    publishing.forecast_after_feed,
+    publishing.expand_and_label_runs,
+    publishing.publish_forecast_runs,
+    forecast_schedule.forecast_scheduled_calls,
+    coverage.forecast_readiness,
+    coverage.forecast_with_fallback,
+    coverage.forecast_with_borrowed_model,
+    derived.forecast_intervals,
+    derived.reconcile_granules,
+    derived.line_forecast_totals,
+    derived.crowding_alerts,
+    challengers.smoothing_forecast,
+    challengers.autoregressive_forecast,
+    challengers.shared_network_forecaster,
+    totals.totals_since_start,
+    totals.totals_all_granules,
+    model_inputs.station_series,
+    model_inputs.series_stats,
+    model_inputs.standardised_series,
+    model_inputs.training_windows,
+    model_inputs.training_batches,
+    model_inputs.forecast_context,
+    archive.archive_readings_by_day,
+    feed.ingest_feed,
+    feed.merge_feed_into_readings,
+    feed.refresh_totals_from_feed,
+    registry.import_model_store,
+    accuracy.accuracy_by_station,
+    accuracy.accuracy_by_horizon,
+    accuracy.forecast_revisions,
+    accuracy.skill_against_baselines,
+    backtests.backtest_forecast,
+    backtests.rolling_origin_backtest,
+    backtests.stored_model_loss,
+    backtests.forecast_context_variants,
+    reading_quality.reading_quality_report,
+    reading_quality.silent_gates,
+    reading_quality.totals_without_resends,
+    reading_quality.totals_known_at_issue,
+    reading_quality.approx_arrival_delay,
+    reading_quality.approx_reporting_coverage,
+    series_quality.series_gaps,
+    series_quality.flat_series_runs,
+    series_quality.flow_anomalies,
+    series_quality.normalisation_drift,
+    series_quality.series_autocorrelation,
+    reports.weekly_profile,
+    reports.daily_peak_hour,
+    reports.network_flow_rollup,
+    reports.busiest_stations_per_hour,
+    reports.approx_flow_quantiles,
+    profiles.approx_similar_stations,
+    profiles.cluster_station_profiles,
+    live_totals.stream_bucket_totals,
+    live_totals.stream_feed_totals,
+    live_totals.stream_sliding_hour_flow,
+    live_forecasts.stream_live_forecast,
+    live_forecasts.stream_forecast_errors,
+    live_models.stream_model_updates,
+    live_reporting.stream_late_readings,
+    live_reporting.stream_reporting_sessions,
 )
 
 QUERIES = {query.__name__: query for query in _ALL}

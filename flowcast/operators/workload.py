@@ -22,12 +22,15 @@ def spread_by_work(rows: DataFrame, work: Column, work_per_task: float = WORK_PE
     """Deal rows out to tasks so that all cores get about the same ``work``.
 
     A series of a few hundred bytes takes seconds to train on, so left to itself Spark would merge a whole network's
-    training into one task. Here the number of tasks grows with the total work, and each partition deals its rows
-    out heaviest first, back and forth across the tasks.
+    training into one task. Here the number of tasks grows with the total work. Each partition deals its rows out
+    heaviest first, back and forth across the tasks, and the partitions start at evenly spaced places.
     """
-    rows = checkpointed(rows.withColumn("work", work.cast("double")).sortWithinPartitions(F.desc("work")))
-    count, total = rows.agg(F.count("*"), F.sum("work")).first()
+    heaviest_first = rows.withColumn("work", work.cast("double")).sortWithinPartitions(F.desc("work"))
+    # The low 32 bits of Spark's increasing id count the rows within a partition.
+    places = {"source": F.spark_partition_id(), "turn": F.monotonically_increasing_id().bitwiseAND(0xFFFFFFFF)}
+    placed = checkpointed(heaviest_first.withColumns(places))
+    count, total, sources = placed.agg(F.count("*"), F.sum("work"), F.max("source") + 1).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(count, cores * math.ceil((total or 1) / work_per_task / cores)))
-    turn = (F.monotonically_increasing_id().bitwiseAND(0xFFFFFFFF) + F.spark_partition_id()) % (2 * tasks)
-    return rows.repartitionById(tasks, F.least(turn, 2 * tasks - 1 - turn).cast("int")).drop("work")
+    seat = (F.col("turn") + F.floor(F.col("source") * (2 * tasks / (sources or 1)))) % (2 * tasks)
+    return placed.repartitionById(tasks, F.least(seat, 2 * tasks - 1 - seat).cast("int")).drop("work", *places)

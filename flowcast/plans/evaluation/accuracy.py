@@ -25,7 +25,10 @@ def _with_errors(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def accuracy_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of the published forecasts, per target and station."""
+    """The errors of the published forecasts, per target and station.
+
+    They show whose model needs attention. ``wape`` is relative to the station's size, and so comparable among them.
+    """
     scored = _with_errors(read_forecast_store(spark, data_dir), read_readings(spark, data_dir))
     return scored.groupBy(*MODEL_KEYS).agg(
         F.count("*").alias("n_forecasts"), errors.n_scored(), errors.mae(), errors.rmse(), errors.bias(), errors.wape()
@@ -33,7 +36,11 @@ def accuracy_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error of past runs grows with the number of steps ahead, per target and across the network."""
+    """How the error of past runs grows with the number of steps ahead, per target and across the network.
+
+    It tells how far ahead forecasts are worth publishing. The median stands beside the mean because one faulty counter
+    can dominate that.
+    """
     horizon = ["model_type", "granule", "step"]
     scored = checkpointed(
         _with_errors(finite_steps(read_forecast_runs(spark, data_dir)), read_readings(spark, data_dir))

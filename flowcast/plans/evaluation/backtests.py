@@ -23,7 +23,10 @@ from flowcast.sources.tables import read_readings, read_station_models, read_sta
 def backtest_forecast(
     spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(HOURLY_ENTRIES, 12, "20180214")
 ) -> DataFrame:
-    """Forecast from an end date inside the data, and set each value beside what really happened."""
+    """Forecast from an end date inside the data, and set each value beside what really happened.
+
+    The forecast sees only what a run on that date would have seen, so a past day can be examined step by step.
+    """
     readings = read_readings(spark, data_dir)
     nested = station_forecasts(readings, read_station_models(spark, data_dir), call)
     named = at_open_stations(nested, read_stations(spark, data_dir))
@@ -38,7 +41,10 @@ def backtest_forecast(
 def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, target: Target = Target(EXITS, "fifteen"), steps: int = 4
 ) -> DataFrame:
-    """Replay the forecast from every full hour of history, and measure each station's error by steps ahead."""
+    """Replay the forecast from every full hour of history, and measure each station's error by steps ahead.
+
+    One back-test can be lucky. Hundreds of origins, at all times of day, give an error that can be relied on.
+    """
     totals = target_totals(read_readings(spark, data_dir), target)
     minutes = F.sort_array(F.collect_list(clock.minute_number("s_time"))).alias("minutes")
     networks = usable_models(read_station_models(spark, data_dir), target)
@@ -48,7 +54,10 @@ def rolling_origin_backtest(
 
 
 def stored_model_loss(spark: SparkSession, data_dir: str, granule: str = "sixty") -> DataFrame:
-    """Score each stored network on all its station's training windows, beside simply repeating the last value."""
+    """Score each stored network on all its station's training windows, beside simply repeating the last value.
+
+    A network whose ``last_step_mse`` is not below ``naive_mse`` no longer fits its station and should be retrained.
+    """
     keys = ["station_code", "model_type"]
     totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
     models = read_station_models(spark, data_dir).where((F.col("granule") == granule) & is_usable())

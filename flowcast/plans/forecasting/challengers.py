@@ -31,7 +31,10 @@ def _hourly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothing_forecast(
     spark: SparkSession, data_dir: str, hours: int = 3, alphas: Sequence[float] = (0.05, 0.2, 0.5)
 ) -> DataFrame:
-    """Forecast hourly entries by seasonal exponential smoothing, with each station's best smoothing rate."""
+    """Forecast hourly entries by seasonal exponential smoothing, with each station's best smoothing rate.
+
+    It needs no training run and no stored model, so it is the yardstick that a network has to beat to earn its cost.
+    """
     return (
         seasonal_smoothing(_hourly_entries(spark, data_dir), alphas)
         .where(F.col("n_obs") >= series.TAIL)
@@ -43,7 +46,10 @@ def smoothing_forecast(
 
 
 def autoregressive_forecast(spark: SparkSession, data_dir: str, penalty: float = 0.001) -> DataFrame:
-    """Forecast the next hour's entries with a linear model per station, fitted on the same windows as its network."""
+    """Forecast the next hour's entries with a linear model per station, fitted on the same windows as its network.
+
+    The fit is solved exactly, so it shows how much of a network's accuracy needs no network at all.
+    """
     fitted = ridge_autoregression(trainable(series.collect_series(_hourly_entries(spark, data_dir))), penalty)
     s_time = clock.add_minutes("last_bucket", 60).alias("s_time")
     return fitted.select("station_code", "n_windows", "coefficients", "mse", s_time, "num")

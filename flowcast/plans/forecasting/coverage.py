@@ -69,7 +69,10 @@ def _tails_of_open_stations(spark: SparkSession, data_dir: str, call: ForecastCa
 
 
 def forecast_with_fallback(spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR) -> DataFrame:
-    """Forecast every open station that has readings; where no network applies, repeat its recent mean."""
+    """Forecast every open station that has readings; where no network applies, repeat its recent mean.
+
+    This is for displays and plans that need a figure for every station. ``basis`` tells which kind a value is.
+    """
     contexts = _tails_of_open_stations(spark, data_dir, call)
     nested = nested_forecasts(contexts, usable_models(read_station_models(spark, data_dir), call.target), call.steps)
     by_model = F.col("status") == OK
@@ -80,7 +83,11 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str, call: ForecastCal
 
 
 def forecast_with_borrowed_model(spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR) -> DataFrame:
-    """Forecast open stations that lack a network with that of the most similarly busy station on their line."""
+    """Forecast open stations that lack a network with that of the most similarly busy station on their line.
+
+    A network works on standardised totals, so it carries over to another station until that has its own. Only such
+    borrowers are returned, each with its ``donor_code``.
+    """
     networks = usable_models(read_station_models(spark, data_dir), call.target)
     contexts = checkpointed(
         _tails_of_open_stations(spark, data_dir, call)

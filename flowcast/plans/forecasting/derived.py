@@ -76,7 +76,10 @@ def reconcile_granules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the published forecasts of open stations up to lines, with the share of each line's stations they cover."""
+    """Add the published forecasts of open stations up to lines, with the share of each line's stations they cover.
+
+    Trains are planned by line. A sum with low ``coverage`` is too small because forecasts are missing, not passengers.
+    """
     stations = read_stations(spark, data_dir)
     return (
         at_open_stations(_finite_forecasts(spark, data_dir), stations)
@@ -91,7 +94,11 @@ def line_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def crowding_alerts(
     spark: SparkSession, data_dir: str, history_until: str = "20180214", level: Fraction = Fraction(95, 100)
 ) -> DataFrame:
-    """Published forecasts above what the open station saw in ``level`` of its buckets up to ``history_until``."""
+    """Published forecasts above what the open station saw in ``level`` of its buckets up to ``history_until``.
+
+    Each station is measured against its own history, so staff are warned of an unusual crowd at a halt as well as at a
+    hub. A station with fewer than 31 totals raises no alert.
+    """
     totals = totals_by_target(until(read_readings(spark, data_dir), history_until), STANDARD_TARGETS)
     by_size = Window.partitionBy(*SERIES_KEYS).orderBy("total")
     reached = F.sum("count").over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -82,19 +82,28 @@ def _forecast_from_tables(spark: SparkSession, data_dir: str, call: ForecastCall
 
 
 def forecast_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each open station's entries for the next ten minutes: the forecast job with its default arguments."""
+    """Publish each open station's entries for the next ten minutes: the forecast job with its default arguments.
+
+    This is the command ``forecast stationIn 1 20501231 ten``, meant to run every ten minutes for station staff.
+    """
     return _forecast_from_tables(spark, data_dir, ForecastCall.parse(FORECAST_DEFAULTS), out_dir)
 
 
 def forecast_exits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each open station's exits for the next two hours, in quarter hours."""
+    """Publish each open station's exits for the next two hours, in quarter hours.
+
+    This is the command ``forecast stationOut 8 20501231 fifteen``, which looks far enough ahead to move staff.
+    """
     return _forecast_from_tables(spark, data_dir, ForecastCall.parse(["stationOut", "8", OPEN_END, "fifteen"]), out_dir)
 
 
 def forecast_nested(
     spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(TEN_MINUTE_ENTRIES, 18, OPEN_END)
 ) -> DataFrame:
-    """Every station's forecast as one list, open or not, or an empty list and the reason. Nothing is published."""
+    """Every station's forecast as one list, open or not, or an empty list and the reason. Nothing is published.
+
+    It serves to try stored models out without touching what the targets hold.
+    """
     return station_forecasts(read_readings(spark, data_dir), read_station_models(spark, data_dir), call)
 
 

@@ -31,7 +31,11 @@ def archive_readings(readings: DataFrame, out_dir: str) -> DayArchive:
 
 
 def archive_readings_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the readings, and return the archive's readings, entries and exits per service day and station."""
+    """Archive the readings, and return the archive's readings, entries and exits per service day and station.
+
+    Training and forecasts are bounded by service day, so from the archive they open only the days that they need. The
+    returned figures are read back from it, to check it against the source.
+    """
     archived = archive_readings(read_readings(spark, data_dir), output_folder(spark, out_dir)).read()
     per_day = with_flows(archived).groupBy("s_date", "station_code")
     return per_day.agg(F.count("*").alias("n_readings"), *sums("in_num", "out_num"))

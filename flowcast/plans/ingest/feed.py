@@ -22,7 +22,10 @@ def _judge_and_quarantine(feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the feed's good messages as a typed table, quarantine the rest, and return every message's verdict."""
+    """Store the feed's good messages as a typed table, quarantine the rest, and return every message's verdict.
+
+    Senders are not trusted: a count in quotes or a code that has become a number is refused, never guessed at.
+    """
     out_dir = output_folder(spark, out_dir)
     messages = message_table(spark, out_dir)
     messages.upsert(good_messages(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir)))
@@ -65,7 +68,10 @@ def refresh_totals(readings: DataFrame, feed: DataFrame, granule: str, out_dir:
 def refresh_totals_from_feed(
     spark: SparkSession, data_dir: str, granule: str = "ten", out_dir: str | None = None
 ) -> DataFrame:
-    """Bring stored totals in line with the feed, and return the buckets that were added, removed or changed."""
+    """Bring stored totals in line with the feed, and return the buckets that were added, removed or changed.
+
+    This spares summing the whole history again whenever a reading comes late, is corrected or moves elsewhere.
+    """
     out_dir = output_folder(spark, out_dir)
     changes = refresh_totals(read_readings(spark, data_dir), read_reading_feed(spark, data_dir), granule, out_dir)
     old, new = F.col("old"), F.col("new")

@@ -18,7 +18,10 @@ _BOTH_DIRECTIONS = ("station_code", "model_type")
 
 
 def series_gaps(spark: SparkSession, data_dir: str, granule: str = "thirty") -> DataFrame:
-    """Where neighbouring totals are more than a granule apart, and how many training windows run across each gap."""
+    """Where neighbouring totals are more than a granule apart, and how many training windows run across each gap.
+
+    Gaps are not filled, so a network takes the totals on either side of a night or an outage for neighbours.
+    """
     buckets = series.with_position(target_totals(read_readings(spark, data_dir), Target(ENTRIES, granule)))
     minutes = clock.minute_number("resumes_at") - clock.minute_number("s_time")
     first_window = F.greatest(F.col("pos") + 1 - WINDOW, F.lit(0))
@@ -82,7 +85,10 @@ def flow_anomalies(spark: SparkSession, data_dir: str, spreads: float = 6.0, min
 def normalisation_drift(
     spark: SparkSession, data_dir: str, granule: str = "sixty", start_date: str = START_DATE, end_date: str = OPEN_END
 ) -> DataFrame:
-    """How far the tail's mean and deviation, which a forecast scales by, have moved from those of training."""
+    """How far the tail's mean and deviation, which a forecast scales by, have moved from those of training.
+
+    Where they differ much, a network is fed values on another scale than it has learned.
+    """
     readings = read_readings(spark, data_dir)
     trained_on = totals_by_target(since(readings, start_date), both_directions(granule))
     recent = totals_by_target(until(readings, end_date), both_directions(granule), latest=TAIL)
@@ -101,7 +107,10 @@ def normalisation_drift(
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, target: Target = HOURLY_ENTRIES) -> DataFrame:
-    """How much each of a window's 30 positions says about the next total: the autocorrelation at lags 1 to 30."""
+    """How much each of a window's 30 positions says about the next total: the autocorrelation at lags 1 to 30.
+
+    Where all of them are near 0, the window holds little for a model to learn from.
+    """
     totals = target_totals(read_readings(spark, data_dir), target)
     lags, z = range(1, WINDOW + 1), F.col("z")
     products = {f"product_{lag}": z * F.lag(z, lag).over(series.in_time_order()) for lag in lags}

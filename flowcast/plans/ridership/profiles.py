@@ -41,11 +41,17 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def approx_similar_stations(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
-    """For each station, those with nearly the same daily profile. The choice is approximate, the similarity exact."""
+    """For each station, those with nearly the same daily profile. The choice is approximate, the similarity exact.
+
+    They are the candidates with which it could share a model.
+    """
     found = nearest_neighbours(daily_profiles(read_readings(spark, data_dir)), neighbours)
     return found.select("station_code", "place", "neighbour_code", "similarity")
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Group stations by daily profile, and give each one's distance from the mean of its group."""
+    """Group stations by daily profile, and give each one's distance from the mean of its group.
+
+    The stations of a group, such as commuter suburbs or office districts, can share a model or its settings.
+    """
     return cluster_profiles(daily_profiles(read_readings(spark, data_dir)), clusters)

@@ -27,7 +27,10 @@ def weekly_profile(spark: SparkSession, data_dir: str, granule: str = "thirty")
 
 
 def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's busiest 60 minutes of entries on every service day, the earliest on ties, and their share."""
+    """Each station's busiest 60 minutes of entries on every service day, the earliest on ties, and their share.
+
+    Gates and staff are sized for that hour. It may start at any ten minutes, not only on the hour.
+    """
     day = ("station_code", "s_date")
     dated = read_readings(spark, data_dir).where("s_date IS NOT NULL")
     next_hour = Window.partitionBy(*day).orderBy(clock.minute_number("s_time")).rangeBetween(Window.currentRow, 59)
@@ -45,7 +48,10 @@ def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily entries, exits and the share of entries by transfer, for each open station, each line and the network."""
+    """Daily entries, exits and the share of entries by transfer, for each open station, each line and the network.
+
+    These are the figures of the daily ridership report. They come from one aggregation, so the levels add up.
+    """
     station_days = (
         usable(read_readings(spark, data_dir))
         .withColumn("transfers", F.zeroifnull(F.when(F.isnotnull("self_in"), F.col("transfer_in"))))
@@ -71,7 +77,10 @@ def network_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_stations_per_hour(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The open stations with the most entries and exits in every hour, and their share of the network's."""
+    """The open stations with the most entries and exits in every hour, and their share of the network's.
+
+    These are the places where, at that hour, a wrong forecast affects the most passengers.
+    """
     totals = at_open_stations(bucket_totals(read_readings(spark, data_dir), "sixty"), read_stations(spark, data_dir))
     flows = totals.withColumn("flow", F.col("in_num") + F.col("out_num"))
     # The network's total is a separate aggregate so that each partition can drop all but its own leaders.

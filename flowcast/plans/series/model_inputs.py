@@ -16,20 +16,30 @@ from flowcast.sources.tables import read_readings
 
 
 def station_series(spark: SparkSession, data_dir: str, granule: str = "ten") -> DataFrame:
-    """Each station's whole history of entries and of exits, each as one list in time order."""
+    """Each station's whole history of entries and of exits, each as one list in time order.
+
+    This is the form in which sequence models, here or in other tools, take a series.
+    """
     totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
     return series.collect_series(totals, ("station_code", "model_type"))
 
 
 def series_stats(spark: SparkSession, data_dir: str, start_date: str = START_DATE) -> DataFrame:
-    """The mean and deviation that training standardises by, and its updates per epoch, for all eight targets."""
+    """The mean and deviation that training standardises by, and its updates per epoch, for all eight targets.
+
+    They show before a training run which series are too short or too flat to learn from.
+    """
     totals = totals_by_target(since(read_readings(spark, data_dir), start_date), STANDARD_TARGETS)
     stats = series.summarise_series(totals, series.SERIES_KEYS)
     return stats.withColumn("steps_per_epoch", series.updates_per_epoch(F.col("n_obs")))
 
 
 def standardised_series(spark: SparkSession, data_dir: str, target: Target = Target(ENTRIES, "fifteen")) -> DataFrame:
-    """Every total on its station's standard scale as ``z``, and mapped back to passengers as ``restored``."""
+    """Every total on its station's standard scale as ``z``, and mapped back to passengers as ``restored``.
+
+    On that scale a hub and a halt can be compared. ``restored`` confirms that scaling loses nothing. Both are null
+    where a series does not vary.
+    """
     scaled = series.with_z_score(series.with_position(target_totals(read_readings(spark, data_dir), target)))
     restored = numeric.unstandardise(F.col("z"), F.col("series_mean"), F.col("series_std"))
     return scaled.select("station_code", "s_time", "pos", "total", "z", F.rint(restored).cast("long").alias("restored"))
@@ -43,7 +53,10 @@ def _before_the_latest_total() -> Column:
 def training_windows(
     spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, start_date: str = START_DATE
 ) -> DataFrame:
-    """The sliding windows that a station's network is trained on: 30 totals, each labelled by the next one."""
+    """The sliding windows that a station's network is trained on: 30 totals, each labelled by the next one.
+
+    Training cuts the same windows inside its tasks. As a table they can be inspected or handed to another learner.
+    """
     totals = target_totals(since(read_readings(spark, data_dir), start_date), target)
     placed = series.with_position(totals).withColumn(
         "first_bucket", F.lag("s_time", WINDOW).over(series.in_time_order())
@@ -65,7 +78,10 @@ def training_windows(
 def training_batches(
     spark: SparkSession, data_dir: str, target: Target = Target(EXITS, "thirty"), start_date: str = START_DATE
 ) -> DataFrame:
-    """The standardised batches of three overlapping windows that one epoch of the standard recipe consumes."""
+    """The standardised batches of three overlapping windows that one epoch of the standard recipe consumes.
+
+    A row is exactly what update number ``step`` sees, which helps to trace a fit that went wrong back to its input.
+    """
 
     def windows_from(first: int) -> Column:
         return F.array(*(F.slice("window", first + shift, WINDOW) for shift in range(WINDOWS_PER_UPDATE)))
@@ -87,7 +103,10 @@ def training_batches(
 def forecast_context(
     spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, end_date: str = OPEN_END
 ) -> DataFrame:
-    """Each station's last 31 totals at ``end_date``, their statistics, and the input that its network would get."""
+    """Each station's last 31 totals at ``end_date``, their statistics, and the input that its network would get.
+
+    It is the first place to look when a forecast seems odd or is missing.
+    """
     tails = series.tails(target_totals(until(read_readings(spark, data_dir), end_date), target, latest=TAIL))
     complete = F.size("recent") == TAIL
     return tails.select(

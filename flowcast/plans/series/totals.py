@@ -28,7 +28,10 @@ def totals_since_start(
 
 
 def totals_all_granules(spark: SparkSession, data_dir: str, end_date: str = OPEN_END) -> DataFrame:
-    """Entries, exits and readings per station up to ``end_date``, at the four granules and at the ``raw`` times."""
+    """Entries, exits and readings per station up to ``end_date``, at the four granules and at the ``raw`` times.
+
+    Every granule splits the same passengers differently, so a station's sums agree across all five.
+    """
     readings = until(read_readings(spark, data_dir), end_date)
     raw, bucketed = (totals_by_granule(readings, granules) for granules in ([clock.RAW], list(clock.GRANULE_MINUTES)))
     return raw.unionByName(bucketed).select("granule", *BUCKET_KEYS, *MEASURES)

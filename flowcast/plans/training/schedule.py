@@ -14,7 +14,10 @@ from flowcast.sources.tables import read_job_calls, read_readings
 
 
 def training_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scheduled training call, whether it would run, and how many models and updates it would make."""
+    """For each scheduled training call, whether it would run, and how many models and updates it would make.
+
+    Training time grows with the updates, so this shows a mistyped or oversized call before it occupies the cluster.
+    """
     calls = train_calls(read_job_calls(spark, data_dir))
     accepted = F.col("refusal").isNull()
     totals = totals_for_calls(read_readings(spark, data_dir), calls.where(accepted), "start_date", since)

@@ -54,7 +54,10 @@ def retrain_stale_models(
 def continue_stored_models(
     spark: SparkSession, data_dir: str, call: TrainCall = RECENT_HOURLY_ENTRIES, out_dir: str | None = None
 ) -> DataFrame:
-    """Give each usable stored model one more epoch on recent readings, and return its loss before and after."""
+    """Give each usable stored model one more epoch on recent readings, and return its loss before and after.
+
+    That costs a tenth of training afresh and keeps what the model had learned. Other models stay as they are.
+    """
     store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
     series = trainable(training_series(read_readings(spark, data_dir), call))
     resumed = series.join(usable_models(store.read_target(call.target), call.target), "station_code")

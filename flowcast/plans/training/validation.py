@@ -51,7 +51,11 @@ def holdout_station_forecasters(
     held_out_from: str = HELD_OUT_FROM,
     recipe: Recipe = QUICK,
 ) -> DataFrame:
-    """Train each station's network on earlier days, and predict every later bucket from the 30 totals before it."""
+    """Train each station's network on earlier days, and predict every later bucket from the 30 totals before it.
+
+    Training loss flatters a network; these predictions show how it does on days it has not seen. It has to beat
+    ``naive``, the total of the bucket before, to be of any use.
+    """
     fitted = fit_and_predict(split_series(read_readings(spark, data_dir), target, held_out_from), recipe)
     rows = fitted.select("station_code", F.inline(F.arrays_zip("held_out", "predicted")))
     return rows.select("station_code", "held_out.*", "predicted")
@@ -66,7 +70,10 @@ def tune_forecasters(
     recipe: Recipe = QUICK,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Try each learning rate on each station, and save the network with the least held-out error, with its rate."""
+    """Try each learning rate on each station, and save the network with the least held-out error, with its rate.
+
+    No one rate suits both smooth and noisy series. All candidates start from the same weights, and all are returned.
+    """
     series = split_series(read_readings(spark, data_dir), target, held_out_from).drop("held_out")
     candidates = series.select("*", F.posexplode(F.lit(list(rates))).alias("candidate", "learning_rate"))
     fitted = fit_and_predict(candidates.withColumn("candidate", F.col("candidate") + 1), recipe).drop("predicted")
@@ -87,7 +94,10 @@ def train_until_no_gain(
     recipe: Recipe = replace(QUICK, epochs=10),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Train each station until ``patience`` epochs in a row bring no gain on held-out days, and save its best epoch."""
+    """Train each station until ``patience`` epochs in a row bring no gain on held-out days, and save its best epoch.
+
+    A fixed number of epochs wastes time on easy series and overfits short ones.
+    """
     series = split_series(read_readings(spark, data_dir), target, held_out_from).drop("held_out")
     fitted = checkpointed(fit_until_no_gain(series, recipe, patience))
     save_models(model_store(spark, output_folder(spark, out_dir)), fitted)

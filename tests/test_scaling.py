@@ -114,8 +114,9 @@ def test_quantiles_are_exact_for_groups_far_larger_than_the_sketch(spark):
     assert dict(exact_median(rows, ["key"], "value", "median").collect()) == medians
 
 
-def test_training_tasks_get_equal_work_and_grow_in_number_with_it(spark):
-    rows = spark.range(0, 20_000, numPartitions=3).withColumn("size", F.pmod(F.hash("id"), F.lit(100)))
-    loads = per_partition(spread_by_work(rows, F.col("size"), work_per_task=20_000), F.sum("size"))
-    assert len(loads) >= sum(loads) / 20_000
+@pytest.mark.parametrize("partitions", [3, 200])
+def test_training_tasks_get_equal_work_and_grow_in_number_with_it(spark, partitions):
+    rows = spark.range(0, 20_000, numPartitions=partitions).withColumn("size", F.pmod(F.hash("id"), F.lit(100)))
+    loads = per_partition(spread_by_work(rows, F.col("size"), work_per_task=5000), F.sum("size"))
+    assert len(loads) >= sum(loads) / 5000
     assert max(loads) < 1.1 * min(loads)
