@@ -37,16 +37,19 @@ def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def merge_feed_into_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each reading's newest good message into the readings, and return the merged table.
 
-    A message replaces the whole reading. ``outcome`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+    A message replaces the whole reading, unless an earlier run has already merged a newer one. ``outcome`` tells
+    whether a row was ``inserted``, ``updated`` or ``kept``.
     """
     out_dir = output_folder(spark, out_dir)
     table = readings_table(spark, out_dir)
-    table.start_from(read_readings(spark, data_dir))
+    table.start_from(read_readings(spark, data_dir).withColumn("message_id", F.lit(None)))
     before = table.read()
     versions = newest_versions(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir))
-    written = table.written_by(table.upsert(versions.withColumn("remark", F.lit(None))))
+    applied = before.where("message_id IS NOT NULL").select("reading_id", F.col("message_id").alias("applied"))
+    current = versions.join(applied, "reading_id", "left").where("applied IS NULL OR message_id >= applied")
+    written = table.written_by(table.upsert(current.withColumn("remark", F.lit(None))))
     merged = with_outcome(table.read(), before, written, table.keys, "inserted", "updated")
-    return merged.drop("remark")
+    return merged.drop("remark", "message_id")
 
 
 def refresh_totals(readings: DataFrame, feed: DataFrame, granule: str, out_dir: str) -> DataFrame:
@@ -55,6 +58,8 @@ def refresh_totals(readings: DataFrame, feed: DataFrame, granule: str, out_dir:
     Only the hours that a message moves a reading into or out of are summed again. They get absolute values, not
     differences, which is why applying the same feed a second time changes nothing. The result has a row per changed
     bucket with its ``old`` and its ``new`` measures; either is null where there is no such bucket.
+
+    ``feed`` must hold every message that ``readings`` does not reflect yet, also those that an earlier run has seen.
     """
     table = totals_table(readings.sparkSession, out_dir, granule)
     table.start_from(bucket_totals(readings, granule))

@@ -63,8 +63,8 @@ def message_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def readings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The readings with the feed merged in."""
-    return KeyedTable(spark, f"{out_dir}/readings", tables.READINGS, ("reading_id",))
+    """The readings with the feed merged in. ``message_id`` names the message that a reading came from, if any."""
+    return KeyedTable(spark, f"{out_dir}/readings", f"{tables.READINGS}, message_id bigint", ("reading_id",))
 
 
 def totals_table(spark: SparkSession, out_dir: str, granule: str) -> KeyedTable:

@@ -36,10 +36,9 @@ def start_bucket_totals(
     totals, quarantine = totals_table(spark, job_dir, granule), reading_quarantine(spark, job_dir)
 
     def start_upserts(rows: DataFrame, table: KeyedTable) -> StreamingQuery:
-        def apply(batch: DataFrame, label: str) -> None:
-            table.for_batch(label).upsert(batch)
-
-        return start_batches(rows, table.path, apply, [table], trigger)
+        # Spark saves its state only if a batch is read to the end, so a repeated batch is written again, not skipped.
+        # That is harmless because the rows are totals, not increments.
+        return start_batches(rows, table.path, lambda batch, _: table.upsert(batch), [table], trigger)
 
     rejected = readings.withColumn("reason", fault(F.col("s_time"))).where("reason IS NOT NULL")
     return [start_upserts(bucket_totals(readings, granule), totals), start_upserts(rejected, quarantine)]

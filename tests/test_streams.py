@@ -36,36 +36,52 @@ def in_three_parts(rows):
 
 
 @pytest.fixture
-def crashes(monkeypatch):
-    """Makes a job die right after the first write of its second batch, and compact before its third."""
-    happened, write_commit = [], keyed_table.write_commit
-
-    def write_and_die(rows, path, label, *layout):
-        commit = write_commit(rows, path, label, *layout)
-        if label.startswith("batch1_") and not happened:
-            happened.append(path)
-            raise RuntimeError("made-up crash")
-        return commit
-
-    monkeypatch.setattr(keyed_table, "write_commit", write_and_die)
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
-    return happened
+def crash_when(monkeypatch):
+    """Arms crashes: a job dies right after its first write to each table for which a condition on the label holds."""
+    write_commit = keyed_table.write_commit
+
+    def arm(condition):
+        crashed = []
+
+        def write_and_die(rows, path, label, *layout):
+            commit = write_commit(rows, path, label, *layout)
+            if condition(label) and path not in crashed:
+                crashed.append(path)
+                raise RuntimeError("made-up crash")
+            return commit
+
+        monkeypatch.setattr(keyed_table, "write_commit", write_and_die)
+        return crashed
+
+    return arm
+
+
+def restart_until_done(start):
+    while True:
+        try:
+            return run_until_caught_up(start())
+        except StreamingQueryException as error:
+            assert "made-up crash" in str(error)
 
 
 @pytest.fixture
-def run_roughly(spark, awkward_dir, tmp_path, crashes):
-    """Hand tables to a job in three parts, shuffled unless an ``order`` is given, and restart it when it crashes."""
+def run_roughly(spark, awkward_dir, tmp_path, monkeypatch, crash_when):
+    """Hand tables to a job in three parts, shuffled unless an ``order`` is given.
+
+    The job crashes after each write of its second batch, and compacts its tables on the way.
+    """
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
 
     def run(start, *names, order=None):
-        inboxes, rng = [Inbox(spark, tmp_path, name) for name in names], random.Random(1)
+        inboxes, rng, crashed = [Inbox(spark, tmp_path, name) for name in names], random.Random(1), []
         ordered = (sorted(by_hand.table(awkward_dir, name), key=order or (lambda _: rng.random())) for name in names)
         for number, parts in enumerate(zip(*map(in_three_parts, ordered))):
             for inbox, part in zip(inboxes, parts):
                 inbox.receive(part)
             if number == 1:
-                with pytest.raises(StreamingQueryException, match="made-up crash"):
-                    run_until_caught_up(start(*(inbox.stream for inbox in inboxes)))
-            run_until_caught_up(start(*(inbox.stream for inbox in inboxes)))
+                crashed = crash_when(lambda label: True)
+            restart_until_done(partial(start, *(inbox.stream for inbox in inboxes)))
+        assert crashed
 
     return run
 
@@ -131,7 +147,7 @@ def test_a_live_forecast_is_withdrawn_when_a_late_reading_flattens_the_tail(spar
         assert forecasts.live_forecasts(spark, out_dir).count() == steps
 
 
-def test_a_replay_of_model_updates_resumes_and_learns_nothing_twice(spark, tmp_path, crashes):
+def test_a_replay_of_model_updates_resumes_and_learns_nothing_twice(spark, tmp_path, crash_when):
     history, stored = series_readings("0319", daily_wave(120)), [model("0319", granule="sixty")]
     data_dir = write_tables(tmp_path / "data", readings=history, station_models=stored)
 
@@ -140,8 +156,10 @@ def test_a_replay_of_model_updates_resumes_and_learns_nothing_twice(spark, tmp_p
         (progress,) = models.stream_model_updates(spark, data_dir, out_dir=out_dir).collect()
         return progress.updates, stores.model_store(spark, out_dir).read().first().weights
 
+    crash_when(lambda label: label.startswith("batch1_"))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         learn("resumed")
+    crash_when(lambda label: False)
     updates, weights = learn("unbroken")
     assert learn("resumed") == learn("resumed") == (updates, weights)
     assert updates == 120 - 33
