@@ -16,12 +16,13 @@ from flowcast.catalog import QUERIES
 from flowcast.operators.training import STANDARD, Recipe
 from flowcast.plans.forecasting.job import forecast_from_databases, run_forecast
 from flowcast.plans.training.job import run_training
+from flowcast.plans.training.resumable import saved_by_run, train_in_waves
 from flowcast.session import build_session
 from flowcast.sources import stores, tables
 from flowcast.sources.databases import LiveSystems
 
 _PLACES = "(--data DIR | --databases FILE) --out DIR"
-_TRAIN_USAGE = f"%(prog)s <model> <startDate> <granule> {_PLACES} [--units N N] [--epochs N]"
+_TRAIN_USAGE = f"%(prog)s <model> <startDate> <granule> {_PLACES} [--units N N] [--epochs N] [--run-name NAME]"
 _FORECAST_USAGE = f"%(prog)s <model> <num> <endDate> <granule> {_PLACES} [--history-from DATE] [--feed-latest]"
 _DATA_HELP = "folder with the input tables"
 _OUT_HELP = "folder for the stored tables: models, forecasts, reports and so on"
@@ -52,7 +53,13 @@ def _train(options: argparse.Namespace) -> None:
     spark = build_session()
     readings = options.databases.readings(spark) if options.databases else tables.read_readings(spark, options.data)
     recipe = Recipe(tuple(options.units), options.epochs)
-    run_training(readings, call, options.out, recipe).groupBy("status").count().show()
+    if options.run_name:
+        store = stores.model_store(spark, options.out)
+        train_in_waves(readings, call, store, options.run_name, recipe)
+        fits = saved_by_run(store, call, options.run_name)
+    else:
+        fits = run_training(readings, call, options.out, recipe)
+    fits.groupBy("status").count().show()
 
 
 def _forecast(options: argparse.Namespace) -> None:
@@ -119,6 +126,7 @@ def _parser() -> _Parser:
     _add_job_arguments(train)
     train.add_argument("--units", nargs=2, type=_positive, default=STANDARD.units, metavar="N", help="layer sizes")
     train.add_argument("--epochs", type=_positive, default=STANDARD.epochs, metavar="N", help="passes over each series")
+    train.add_argument("--run-name", metavar="NAME", help="save in waves; a rerun under this name does only the rest")
 
     forecast = command("forecast", _forecast, "publish each open station's next buckets", _FORECAST_USAGE)
     _add_job_arguments(forecast)

@@ -28,6 +28,11 @@ def _waves(series: DataFrame, count: int) -> Iterator[DataFrame]:
         done = lot <= bound
 
 
+def saved_by_run(store: TargetTable, call: TrainCall, run_name: str) -> DataFrame:
+    """The models that the run ``run_name`` has saved so far."""
+    return store.read_target(call.target).where(F.col("run_name") == run_name)
+
+
 def train_in_waves(
     readings: DataFrame,
     call: TrainCall,
@@ -43,7 +48,7 @@ def train_in_waves(
     ``stop_after`` waves in a short maintenance window, the same call finishes the work. Each model records the
     ``attempt`` that saved it. A new ``run_name`` trains everything afresh.
     """
-    finished = store.read_target(call.target).where(F.col("run_name") == run_name)
+    finished = saved_by_run(store, call, run_name)
     attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
     left = checkpointed(training_series(readings, call).join(finished, "station_code", "left_anti"))
     stamps = {"run_name": F.lit(run_name), "attempt": F.lit(attempt)}
@@ -68,5 +73,5 @@ def train_resume_after_stop(
     train_in_waves(readings, call, store, run_name, recipe, waves=1)
     of_run = call.target.matches() & (F.col("run_name") == run_name)
     saves = store.history().where(of_run).groupBy("station_code").agg(F.count("*").cast("int").alias("times_saved"))
-    models = store.read().where(of_run).join(saves, "station_code")
+    models = saved_by_run(store, call, run_name).join(saves, "station_code")
     return models.select("station_code", "n_obs", "status", "times_saved", "attempt", "loss_after")
