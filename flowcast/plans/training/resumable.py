@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowcast.arguments import START_DATE, TrainCall
 from flowcast.functions.targets import EXITS, Target
+from flowcast.operators.readings import LeftOutCounter
 from flowcast.operators.training import STANDARD_SMALL, Recipe, fit_models
 from flowcast.plans.training.job import training_series
 from flowcast.session import checkpointed, output_folder
@@ -48,9 +49,10 @@ def train_in_waves(
     ``stop_after`` waves in a short maintenance window, the same call finishes the work. Each model records the
     ``attempt`` that saved it. A new ``run_name`` trains everything afresh.
     """
-    finished = saved_by_run(store, call, run_name)
+    finished, unusable = saved_by_run(store, call, run_name), LeftOutCounter()
     attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
-    left = checkpointed(training_series(readings, call).join(finished, "station_code", "left_anti"))
+    left = checkpointed(training_series(readings, call, unusable).join(finished, "station_code", "left_anti"))
+    unusable.report()
     stamps = {"run_name": F.lit(run_name), "attempt": F.lit(attempt)}
     for wave in islice(_waves(left, waves), stop_after):
         save_models(store, fit_models(wave, recipe).withColumns(stamps))

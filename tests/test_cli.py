@@ -79,12 +79,13 @@ def test_forecast_options_and_compaction(spark, one_station_dir, out_dir, capsys
     assert published_values(spark, out_dir) == pytest.approx(by_hand.roll_out(stored, tail, 2, fed=tail[1:]))
 
 
-def test_a_named_training_run_is_not_repeated(spark, one_station_dir, out_dir):
+def test_a_named_training_run_is_not_repeated(spark, one_station_dir, out_dir, caplog):
     line = f"train stationIn 20180215 sixty --units 2 2 --data {one_station_dir} --out {out_dir} --run-name"
     for name in ("monday", "monday", "tuesday"):
         cli.main([*line.split(), name])
     saves = stores.model_store(spark, out_dir).history().collect()
     assert sorted(row.run_name for row in saves) == ["monday", "tuesday"]
+    assert caplog.text.count("readings left out") == 3
 
 
 def test_a_report_can_be_saved(spark, one_station_dir, out_dir):
