@@ -6,12 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.boilerplate import remove_boilerplate
-from flowcast.llm.columns import url_path
+from flowcast.llm.columns import text_of, url_path
+from flowcast.llm.context_tree import fit_context_tree, score_context_tree
 from flowcast.llm.exact_dedup import mark_copies
+from flowcast.llm.mixing import Mix, MixSettings, plan_mix, words_taken
+from flowcast.llm.packing import cut_pieces, pack_pieces
 from flowcast.llm.quality import judge_quality
+from flowcast.llm.simhash import near_copy_groups
+from flowcast.llm.style_tree import extract_main_text
 from flowcast.llm.tables import read_documents, read_labels, read_pages
+from flowcast.llm.token_files import read_token_files, write_token_files
+from flowcast.llm.unigram import fit_unigram, score_unigram
 from flowcast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from flowcast.llm.vocabulary import load_vocabulary
 from flowcast.operators.lookup import look_up
+from flowcast.operators.running import with_running
+from flowcast.session import output_folder
+
+TOKEN_FILE_VOCABULARY = "byte_bpe_50k.json"
+PACKING_VOCABULARY = "word_bpe_49k.json"
+
+MIX_SETTINGS = MixSettings(budget=1.5, max_epochs=2)
+SOURCE_WEIGHTS = (5, 2, 1)
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -22,12 +38,48 @@ URL_RULES = (
 )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a context tree, ``score``, and under a unigram model, ``base_score``.
+
+    Both learn from four fifths of the documents, chosen by a checksum of the id. The others are ``held_out``.
+    """
+    docs = read_documents(spark, data_dir).select(
+        F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash")).alias("version"),
+        (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1).alias("held_out"),
+        "text",
+    )
+    training = docs.where("NOT held_out")
+    unigram = fit_unigram(training)
+    baseline = score_unigram(docs.drop("held_out"), unigram).dropDuplicates(["version"])
+    return (
+        score_context_tree(docs, fit_context_tree(training))
+        .join(baseline, "version")
+        .select(
+            "version.doc_id",
+            "held_out",
+            "n_tokens",
+            "n_known",
+            F.lit(unigram.n_tokens).cast("long").alias("train_tokens"),
+            F.col("unigram_score").alias("base_score"),
+            "score",
+            "n_bytes",
+            "bits_per_byte",
+        )
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate on its site. A document's source is its site."""
     cleaned = remove_boilerplate(read_documents(spark, data_dir), site="source")
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what its site's style tree or its markup show to be furniture."""
+    extracted = extract_main_text(read_pages(spark, data_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by ``URL_RULES`` where one fits, and otherwise by its host's reputation.
 
@@ -41,11 +93,43 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES).drop("url")
 
 
+def token_file_contents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and return each one's place, length and checksum as read back from them."""
+    folder = f"{output_folder(spark, out_dir)}/tokens"
+    write_token_files(read_documents(spark, data_dir), load_vocabulary(spark, TOKEN_FILE_VOCABULARY), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text, white space aside, stays."""
     return mark_copies(read_documents(spark, data_dir))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2048 tokens. The ids themselves are not moved."""
+    pieces = cut_pieces(read_documents(spark, data_dir), load_vocabulary(spark, PACKING_VOCABULARY))
+    return pack_pieces(pieces.drop("ids"))
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """The mix in which the sources, in the order of their names and null last, take ``SOURCE_WEIGHTS`` in turn."""
+    sources = docs.select("source").distinct().withColumn("unnamed", F.isnull("source"))
+    ranked = with_running(sources, [], ["unnamed", "source"], {"rank": ("sum", F.lit(1))})
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)]
+    return plan_mix(docs, ranked.select("source", weight.alias("weight")), MIX_SETTINGS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes of each document, beside its source's size and target."""
+    return words_taken(standard_mix(read_documents(spark, data_dir)))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the smallest id that a chain of near copies leads to."""
+    groups = near_copy_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict. ``base_failed`` marks those that are too short or mostly repeat themselves."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_phrases"]))
