@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.session import checkpointed
+from flowcast.session import checkpointed, shuffle_partitions
 
 # Windows times weights that one task works through in a few minutes: the most that a lost executor should cost.
 WORK_PER_TASK = 1e10
@@ -15,7 +15,7 @@ WORK_PER_TASK = 1e10
 
 def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle compact rows that are about to grow. Stating the number of partitions keeps Spark from merging them."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def spread_by_work(rows: DataFrame, work: Column, work_per_task: float = WORK_PER_TASK) -> DataFrame:

@@ -12,8 +12,9 @@ from importlib import resources
 
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for ``query``, or None where SQL cannot state its result."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not statement.is_file():
+    package = query.__module__.rpartition(".")[0]
+    statement = package and resources.files(package) / f"{query.__name__}.sql"
+    if not statement or not statement.is_file():
         return None
     terms = (resources.files("flowcast") / "terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"

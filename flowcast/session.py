@@ -24,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session has been told to spread a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -45,3 +50,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps re-read them even after losing executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read them back.
+
+    Unlike a checkpoint, the table has a size that Spark knows. A join with it is therefore planned as a broadcast
+    while it is below ``spark.sql.autoBroadcastJoinThreshold``, and as a shuffle beyond that.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored_compactly(rows: DataFrame, rows_per_file: int = 250_000) -> DataFrame:
+    """Like ``stored``, for a result that may be far too small to have a file for each of thousands of partitions."""
+    rows.persist()
+    try:
+        return stored(rows.coalesce(1 + rows.count() // rows_per_file))
+    finally:
+        rows.unpersist()
