@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.boilerplate import remove_boilerplate
-from flowcast.llm.frames import stored
 from flowcast.llm.mixing import mixed_documents
 from flowcast.llm.packing import cut_pieces, pack_pieces
 from flowcast.llm.quality import judge_quality
@@ -19,6 +18,7 @@ from flowcast.llm.queries import PACKING_VOCABULARY, standard_mix
 from flowcast.llm.simhash import drop_near_copies
 from flowcast.llm.tables import read_documents
 from flowcast.llm.vocabulary import load_vocabulary
+from flowcast.session import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
