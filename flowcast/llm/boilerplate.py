@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.columns import WHITE_SPACE, group_key, let, text_of
-from flowcast.llm.frames import stored, unwrapped, wrapped
+from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
-from flowcast.session import checkpointed
+from flowcast.session import checkpointed, stored
 
 
 def remove_boilerplate(docs: DataFrame, site: str | Column, max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:

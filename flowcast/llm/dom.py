@@ -146,9 +146,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
     parts = [part for name in names if _QUALIFIERS.isdisjoint(name[:-1]) for part in name]
     label = " ".join([role if role in ("article", "main") else tag, *parts])
 
-    is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "").lower())
-    if by_tag == "certain" or role in _FURNITURE_ROLES or is_hidden:
-        return label, "certain"
-    if tag != "main" and not _FURNITURE_NAMES.isdisjoint(parts):
+    if role in _FURNITURE_ROLES or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "").lower()):
+        return f"{label} !", "certain"
+    if by_tag != "certain" and tag != "main" and not _FURNITURE_NAMES.isdisjoint(parts):
         return label, "likely"
     return label, by_tag or ("header" if "header" in parts else None)

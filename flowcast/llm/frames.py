@@ -4,25 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.session import output_folder
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    Unlike a checkpoint, the table has a size that Spark knows. A join with it is therefore planned as a broadcast
-    while it is below ``spark.sql.autoBroadcastJoinThreshold``, and as a shuffle beyond that.
-    """
-    folder = output_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from flowcast.session import shuffle_partitions
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.columns import group_key, text_of, words
-from flowcast.llm.frames import shuffle_partitions, stored, unwrapped, with_offsets, wrapped
+from flowcast.llm.frames import unwrapped, with_offsets, wrapped
 from flowcast.operators.lookup import look_up
+from flowcast.session import shuffle_partitions, stored
 
 # NumPy draws from fewer than a billion items, so a very large mix has longer blocks.
 _MAX_BLOCKS = 500_000_000

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from flowcast.llm.columns import text_of, utf8_of
 from flowcast.llm.components import connected_components, spanning_links
-from flowcast.llm.frames import shuffle_partitions, stored, unwrapped, wrapped
+from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
+from flowcast.session import shuffle_partitions, stored
 
 SHINGLE_WORDS = 3
 RADIUS = 3

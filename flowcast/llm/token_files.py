@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from flowcast.llm.arrays import slices
 from flowcast.llm.columns import utf8_of
 from flowcast.llm.elias_fano import EliasFano, encode
-from flowcast.llm.frames import shuffle_partitions, stored
 from flowcast.llm.vocabulary import BATCH_BYTES, Encoder, Vocabulary
 from flowcast.operators.running import with_running
+from flowcast.session import shuffle_partitions, stored
 from flowcast.sources.files import find, qualified
 
 SHARD_TOKENS = 1 << 25
