@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowcast.sources import files, tables
-from flowcast.sources.commits import finished_commits, read_folders, write_commit
+from flowcast.sources.commits import finished_commits, read_folders, replaced_by, write_commit
 
 
 @dataclass(frozen=True)
@@ -18,18 +19,25 @@ class DayArchive:
     spark: SparkSession
     path: str
 
-    def write_days(self, readings: DataFrame) -> None:
-        """Replace, all at once, the days that occur in ``readings``. Other days keep their files."""
+    def exists(self) -> bool:
+        """True once a write has been completed."""
+        return bool(finished_commits(self.spark, self.path))
+
+    def write_days(self, readings: DataFrame, days: Sequence[str] = ()) -> None:
+        """Replace, all at once, the days that occur in ``readings`` and the listed ``days``. Others keep their files."""
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-        write_commit(readings.hint("rebalance", "s_date"), self.path, "days", partition_by=["s_date"])
+        rows, named = readings.hint("rebalance", "s_date"), [f"s_date={day}" for day in days]
+        write_commit(rows, self.path, "days", partition_by=["s_date"], replaces=named)
 
     def read(self) -> DataFrame:
         """The newest complete version of every day."""
-        finished = {commit.folder for commit in finished_commits(self.spark, self.path)}
-        newest = {}
+        commits, written = finished_commits(self.spark, self.path), {}
         for folder in files.find(self.spark, self.path, "commit=*/s_date=*"):
             commit, day = folder.split("/")
-            if commit in finished:
-                newest[day] = folder
-        rows = read_folders(self.spark, self.path, tables.READINGS, list(newest.values()))
+            written.setdefault(commit, []).append(day)
+        newest = {}
+        for commit in commits:
+            newest |= dict.fromkeys(replaced_by(self.spark, self.path, commit))
+            newest |= {day: f"{commit.folder}/{day}" for day in written.get(commit.folder, ())}
+        rows = read_folders(self.spark, self.path, tables.READINGS, list(filter(None, newest.values())))
         return rows.select(*StructType.fromDDL(tables.READINGS).names)

@@ -36,13 +36,29 @@ def finished_commits(spark: SparkSession, path: str) -> list[Commit]:
     return [Commit(int(sequence), label, nonce) for sequence, label, nonce in (name.split("-") for name in names)]
 
 
+def replaced_by(spark: SparkSession, path: str, commit: Commit) -> set[str]:
+    """The names that were given as ``replaces`` when ``commit`` was written."""
+    return set((files.read_text(spark, f"{path}/_replaces/{commit.folder}") or "").splitlines())
+
+
 def write_commit(
-    rows: DataFrame, path: str, label: str, partition_by: Sequence[str] = (), sequence: int | None = None
+    rows: DataFrame,
+    path: str,
+    label: str,
+    partition_by: Sequence[str] = (),
+    sequence: int | None = None,
+    replaces: Sequence[str] = (),
 ) -> Commit:
-    """Write ``rows`` below ``path``, by default as its newest commit. ``label`` must not hold a hyphen."""
+    """Write ``rows`` below ``path``, by default as its newest commit. ``label`` must not hold a hyphen.
+
+    The names of what the commit ``replaces`` are recorded first, so they are there as soon as it counts.
+    """
+    spark = rows.sparkSession
     if sequence is None:
-        sequence = 1 + max((commit.sequence for commit in finished_commits(rows.sparkSession, path)), default=0)
+        sequence = 1 + max((commit.sequence for commit in finished_commits(spark, path)), default=0)
     commit = Commit(sequence, label, uuid.uuid4().hex[:12])
+    if replaces:
+        files.write_text(spark, f"{path}/_replaces/{commit.folder}", "\n".join(replaces))
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(f"{path}/{commit.folder}")
     return commit

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import takewhile
 
@@ -10,20 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowcast.functions.targets import Target, target_name
-from flowcast.sources.commits import Commit, finished_commits, read_folders, write_commit
+from flowcast.sources.commits import Commit, finished_commits, read_folders, replaced_by, write_commit
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
 def superseded_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """A table's commits from before its last snapshot. Its owner may delete them once no job is reading them."""
+    """The commits that a table's last snapshot holds. Its owner may delete them once no job is reading them."""
     commits = finished_commits(spark, path)
-    return commits[: _last_snapshot(commits)]
+    snapshot, changes = _live(spark, path, commits)
+    return [commit for commit in commits if commit not in snapshot + changes]
 
 
-def _last_snapshot(commits: list[Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT), default=0)
+def _live(spark: SparkSession, path: str, commits: list[Commit]) -> tuple[list[Commit], list[Commit]]:
+    """The last snapshot, if there is one, and all changes that it does not name, however they are numbered."""
+    snapshot = [commit for commit in commits if commit.label == _SNAPSHOT][-1:]
+    folded = replaced_by(spark, path, *snapshot) if snapshot else ()
+    return snapshot, [commit for commit in commits if commit.label != _SNAPSHOT and commit.folder not in folded]
 
 
 @dataclass(frozen=True)
@@ -54,14 +59,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        snapshot, changes = self._live_commits()
-        if not changes:
-            return self.written_by(*snapshot)
-        changed = self._scan(changes)
-        rows = self._newest(changed) if len(changes) > 1 else changed
-        if snapshot:
-            rows = rows.unionByName(self._scan(snapshot).join(changed.select(*self.keys), list(self.keys), "left_anti"))
-        return self._visible(rows)
+        return self._combined(*_live(self.spark, self.path, self._commits()))
 
     def written_by(self, *commits: Commit) -> DataFrame:
         """The rows that the given commits wrote, whether or not they have been replaced since."""
@@ -69,7 +67,7 @@ class KeyedTable:
 
     def history(self) -> DataFrame:
         """Every version of every row from the last snapshot on."""
-        snapshot, changes = self._live_commits()
+        snapshot, changes = _live(self.spark, self.path, self._commits())
         return self.written_by(*snapshot, *changes)
 
     def start_from(self, rows: DataFrame) -> None:
@@ -82,26 +80,29 @@ class KeyedTable:
         for commit in finished_commits(self.spark, self.path):
             if commit.label == self.batch_label:
                 return commit
-        commit = self._write(rows, self.batch_label or _CHANGES)
-        if commit in superseded_commits(self.spark, self.path):
-            # A compaction has overtaken this write without seeing it, so it is repeated behind the new snapshot.
-            return self._write(self._scan([commit]), commit.label)
-        return commit
+        return self._write(rows, self.batch_label or _CHANGES)
 
     def compact(self, min_changes: int = 1) -> None:
         """Fold the changes into a new snapshot, if there are at least ``min_changes`` of them.
 
-        The snapshot takes its place right after the last of them, ahead of any upsert that is made meanwhile.
+        The snapshot names the commits that it holds, so an upsert that finishes meanwhile still counts.
         """
-        _, changes = self._live_commits()
+        seen = self._commits()
+        snapshot, changes = _live(self.spark, self.path, seen)
         if len(changes) >= min_changes:
-            self._write(self.read(), _SNAPSHOT, sequence=changes[-1].sequence)
+            self._write(self._combined(snapshot, changes), _SNAPSHOT, seen[-1].sequence + 1, [c.folder for c in seen])
+
+    def _commits(self) -> list[Commit]:
+        return list(takewhile(lambda c: c.label != self.batch_label, finished_commits(self.spark, self.path)))
 
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The last snapshot, if there is one, and the changes that follow it."""
-        commits = list(takewhile(lambda c: c.label != self.batch_label, finished_commits(self.spark, self.path)))
-        live = commits[_last_snapshot(commits) :]
-        return [c for c in live if c.label == _SNAPSHOT], [c for c in live if c.label != _SNAPSHOT]
+    def _combined(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
+        if not changes:
+            return self.written_by(*snapshot)
+        changed = self._scan(changes)
+        rows = self._newest(changed) if len(changes) > 1 else changed
+        if snapshot:
+            rows = rows.unionByName(self._scan(snapshot).join(changed.select(*self.keys), list(self.keys), "left_anti"))
+        return self._visible(rows)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         return read_folders(self.spark, self.path, f"{self.schema}, deleted boolean", [c.folder for c in commits])
@@ -113,11 +114,11 @@ class KeyedTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT deleted").select(*StructType.fromDDL(self.schema).names)
 
-    def _write(self, rows: DataFrame, label: str, sequence: int | None = None) -> Commit:
+    def _write(self, rows: DataFrame, label: str, sequence: int | None = None, folds: Sequence[str] = ()) -> Commit:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         schema = StructType.fromDDL(f"{self.schema}, deleted boolean")
-        return write_commit(rows.select(*schema.names).to(schema), self.path, label, self.partition_by, sequence)
+        return write_commit(rows.select(*schema.names).to(schema), self.path, label, self.partition_by, sequence, folds)
 
 
 class TargetTable(KeyedTable):
@@ -132,8 +133,8 @@ class TargetTable(KeyedTable):
         """The current rows of one target. Only its own folders are read."""
         return self.read().where((F.col("target") == self._folder_name(F.lit(target.name))) & target.matches())
 
-    def _write(self, rows: DataFrame, label: str, sequence: int | None = None) -> Commit:
-        return super()._write(rows.withColumn("target", self._folder_name(target_name())), label, sequence)
+    def _write(self, rows: DataFrame, label: str, sequence: int | None = None, folds: Sequence[str] = ()) -> Commit:
+        return super()._write(rows.withColumn("target", self._folder_name(target_name())), label, sequence, folds)
 
     @staticmethod
     def _folder_name(name: Column) -> Column:
@@ -149,9 +150,8 @@ class TallyTable(KeyedTable):
     stands for, and a key for which that comes to 0 has no row.
     """
 
-    def read(self) -> DataFrame:
-        """The current sums. Filters on the keys reach the files."""
-        parts = self.history()
+    def _combined(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
+        parts = self.written_by(*snapshot, *changes)
         counts = [name for name in parts.columns if name not in self.keys]
         summed = parts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
         return summed.where(F.col(counts[-1]) != 0)

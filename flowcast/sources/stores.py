@@ -8,16 +8,21 @@ from pyspark.sql.types import StructType
 
 from flowcast.functions.clock import GRANULE_MINUTES
 from flowcast.sources import files, tables
+from flowcast.sources.archive import DayArchive
 from flowcast.sources.keyed_table import KeyedTable, TallyTable, TargetTable, superseded_commits
 
 MODEL_KEYS = ("model_type", "granule", "station_code")
 FORECAST_KEYS = ("model_type", "granule", "forecast_id")
 
 _TOTALS = "station_code string, s_time string, in_num bigint, out_num bigint, n_readings bigint"
-# How a model was made. All of it is null for models that were imported.
+_MESSAGES = "message_id bigint, reading_id bigint, received_at timestamp_ntz, " + ", ".join(
+    f"{name} {data_type}" for name, data_type in tables.DOCUMENT_FIELDS.values()
+)
+# How a model was made; fitted_until is the last bucket that had a say in it. All of it is null for imported models.
 _TRAINING_RECORD = (
     "n_obs bigint, train_mean double, train_std double, status string, updates bigint, learning_rate double, "
-    "loss_before double, loss_after double, zero_loss double, run_name string, attempt int"
+    "loss_before double, loss_after double, zero_loss double, run_name string, attempt int, undone_epochs int, "
+    "fitted_until string"
 )
 
 
@@ -27,9 +32,12 @@ def model_store(spark: SparkSession, out_dir: str) -> TargetTable:
 
 
 def seeded_model_store(models: DataFrame, out_dir: str) -> TargetTable:
-    """The model store in ``out_dir``, which starts as a copy of ``models`` if it is new."""
-    store = model_store(models.sparkSession, out_dir)
-    store.start_from(with_training_record(models))
+    """The model store in ``out_dir``, after adding those of ``models`` for whose keys it has none."""
+    store, models = model_store(models.sparkSession, out_dir), with_training_record(models)
+    if not store.exists():
+        store.start_from(models)
+    elif not (missing := models.join(store.read(), list(MODEL_KEYS), "left_anti")).isEmpty():
+        store.upsert(missing)
     return store
 
 
@@ -42,6 +50,8 @@ def with_training_record(models: DataFrame) -> DataFrame:
 def save_models(store: TargetTable, models: DataFrame) -> DataFrame:
     """Add or replace newly fitted ``models``, leaving all others as they are, and return them as stored."""
     stamps = {"model_path": F.concat_ws("/", F.lit("models"), *MODEL_KEYS), "saved_at": F.localtimestamp()}
+    if "fitted_until" not in models.columns:
+        stamps["fitted_until"] = F.col("last_bucket")
     return store.written_by(store.upsert(with_training_record(models.withColumns(stamps))))
 
 
@@ -57,9 +67,23 @@ def publish(targets: TargetTable, forecasts: DataFrame) -> DataFrame:
 
 def message_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """Good messages with their fields as typed columns."""
-    fields = ", ".join(f"{name} {data_type}" for name, data_type in tables.DOCUMENT_FIELDS.values())
-    schema = f"message_id bigint, reading_id bigint, received_at timestamp_ntz, {fields}"
-    return KeyedTable(spark, f"{out_dir}/messages", schema, ("message_id",))
+    return KeyedTable(spark, f"{out_dir}/messages", _MESSAGES, ("message_id",))
+
+
+def fed_versions(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """For each reading that the feed has added or replaced, the newest good message that any run has applied."""
+    return KeyedTable(spark, f"{out_dir}/fed_versions", _MESSAGES, ("reading_id",))
+
+
+def day_archive(spark: SparkSession, out_dir: str) -> DayArchive:
+    """The sound readings, by service day."""
+    return DayArchive(spark, f"{out_dir}/archive")
+
+
+def repaired_series(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Hourly totals as ``observed`` and as ``repaired``, and the ``outcome`` that led from one to the other."""
+    schema = "station_code string, model_type string, s_time string, observed bigint, repaired double, outcome string"
+    return KeyedTable(spark, f"{out_dir}/repaired_series", schema, ("station_code", "model_type", "s_time"))
 
 
 def readings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -96,7 +120,7 @@ def model_quarantine(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def compact_all(spark: SparkSession, out_dir: str) -> None:
     """Compact the tables in ``out_dir`` that batch jobs write. Streams compact their own as they go."""
-    results = (model_store, forecast_targets, message_table, readings_table)
+    results = (model_store, forecast_targets, message_table, fed_versions, readings_table, repaired_series)
     quarantines = (reading_quarantine, message_quarantine, model_quarantine)
     for table in (*results, *quarantines):
         table(spark, out_dir).compact()

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcast.sources import files
+
 READINGS = (
     "reading_id bigint, s_date string, s_time string, station_code string, gate_code string, self_in bigint, "
     "transfer_in bigint, self_out bigint, transfer_out bigint, received_at timestamp_ntz, remark string"
@@ -46,11 +48,21 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a data folder holds a table that jobs can do without."""
+    return bool(files.find(spark, data_dir, f"{table}.parquet"))
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger counts as the gates reported them."""
     return _read(spark, data_dir, "readings", READINGS)
 
 
+def read_side_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of side gates, which count in no total. They have no remarks."""
+    return _read(spark, data_dir, "side_readings", READINGS)
+
+
 def read_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON messages that add or replace readings."""
     return _read(spark, data_dir, "reading_feed", READING_FEED)

@@ -1,8 +1,11 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
+import contextlib
+import io
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowcast.session import build_session
 from tests.support.awkward import write_awkward_network
@@ -25,16 +28,22 @@ def spark():
     return session
 
 
+def _sample_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Three weeks of a network with some forty stations."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Three weeks of a handful of stations."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +75,24 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all that is written or checkpointed during a test, which the plan of a job's result does not show."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            with contextlib.redirect_stdout(io.StringIO()) as plan:
+                rows_of(self).explain("formatted")
+            plans.append(plan.getvalue())
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    return plans

@@ -167,7 +167,7 @@ def _calls():
 
 
 def write_awkward_network(folder, seed=7):
-    """Write all seven tables into ``folder`` and return its path."""
+    """Write all tables into ``folder`` and return its path."""
     rng = random.Random(seed)
     readings = _readings(rng)
     codes = sorted({row["station_code"] for row in readings} - {None}) + ["model only"]

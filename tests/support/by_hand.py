@@ -141,6 +141,39 @@ def roll_out(model, tail, steps, fed=None, scaled_like=None):
     return values
 
 
+def replayed_forecasts(model, buckets, steps, first_origin=""):
+    """From each hour that ends a varying tail, every step with its time and value."""
+    times, series = list(buckets), list(buckets.values())
+    ends = [end for end in range(30, len(times)) if times[end] >= first_origin and len(set(series[end - 30 : end + 1])) > 1]
+    tails = [series[end - 30 : end + 1] for end in ends]
+    for end, values in zip(ends, roll_out_many(model, tails, steps)):
+        yield from ((step, step_time(times[end], step, "sixty"), num) for step, num in enumerate(values, 1))
+
+
+def roll_out_many(model, tails, steps):
+    """Like ``roll_out``, for several tails at once."""
+    tails = np.array(tails, float).reshape(-1, 31)
+    mean, deviation = tails.mean(axis=1), tails.std(axis=1, ddof=1)
+    network, signal, values = Network(model), (tails[:, :30] - mean[:, None]) / deviation[:, None], []
+    for _ in range(steps):
+        signal = network.feed(signal)
+        values.append(signal[:, -1] * deviation + mean)
+    return np.transpose(values).tolist()
+
+
+def forecast_call(args):
+    """The reason to refuse a scheduled forecast, or else its model type, granule, steps and end date."""
+    if len(args) > 4:
+        return "inNum", "ten", 1, "20501231"
+    if len(args) < 4 or None in args:
+        return "usage"
+    name, count, end_date, granule = args
+    if not re.fullmatch("[+-]?[0-9]+", count) or int(count) not in range(-(2**31), 2**31):
+        return "bad_count"
+    model_type = {"stationIn": "inNum", "stationOut": "outNum"}.get(name)
+    return (model_type, granule, max(1, int(count)), end_date) if model_type else "unknown_model"
+
+
 def loss(model, series):
     inputs, labels = training_windows(series)
     return float(np.mean((Network(model).feed(inputs) - labels) ** 2))

@@ -39,10 +39,11 @@ def _close(actual, expected, tolerance):
 def assert_same_rows(actual, expected, tolerance=1e-8):
     """Rows are paired by their other values, and floating-point values must then agree within ``tolerance``."""
 
-    def ordered(rows):
-        return sorted(rows_of(rows), key=lambda row: repr([_exact_part(row[name]) for name in sorted(row)]))
+    def place(row):
+        values = [row[name] for name in sorted(row)]
+        return repr(_exact_part(values)), [value for value in values if isinstance(value, float) and value == value]
 
-    actual, expected = ordered(actual), ordered(expected)
+    actual, expected = sorted(rows_of(actual), key=place), sorted(rows_of(expected), key=place)
     for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()
         assert all(_close(found[name], wanted[name], tolerance) for name in wanted), f"{found} != {wanted}"

@@ -40,6 +40,7 @@ SCHEMAS = {
     "forecast_store": {"forecast_id": _TEXT, **_KEY, "s_time": _TEXT, "num": pa.float64(), "station_name": _TEXT},
     "job_calls": {"call_id": _LONG, "job_name": _TEXT, "args": pa.list_(_TEXT)},
 }
+SCHEMAS["side_readings"] = {name: data_type for name, data_type in SCHEMAS["readings"].items() if name != "remark"}
 
 _ids = count(1_000_000)
 

@@ -69,13 +69,13 @@ def test_a_write_that_fails_or_lacks_its_mark_is_invisible(spark, table):
 def test_no_upsert_is_lost_to_a_compaction_at_the_same_time(spark, table, monkeypatch, slow):
     write_commit = keyed_table.write_commit
 
-    def write_slowly(written, path, label, partition_by, sequence):
+    def write_slowly(written, path, label, partition_by, sequence, folds):
         """Takes its number, and then lets another job's work finish first."""
         monkeypatch.undo()
         table.upsert(rows(spark, {"b": 2}))
         if slow == "upsert":
             table.compact()
-        return write_commit(written, path, label, partition_by, sequence or 2)
+        return write_commit(written, path, label, partition_by, sequence or 2, folds)
 
     table.upsert(rows(spark, {"a": 1 if slow == "compaction" else 0}))
     monkeypatch.setattr(keyed_table, "write_commit", write_slowly)
@@ -86,6 +86,27 @@ def test_no_upsert_is_lost_to_a_compaction_at_the_same_time(spark, table, monkey
     assert content(table.read()) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("kind", [KeyedTable, TallyTable])
+def test_an_upsert_that_finishes_while_a_compaction_writes_still_counts(spark, table, monkeypatch, kind):
+    table, write_commit = kind(spark, table.path, table.schema, table.keys), keyed_table.write_commit
+    table.upsert(rows(spark, {"first": 1}))
+    # The slow upsert has taken number 2 and is not finished. Two others overtake it.
+    mark = Path(table.path, table.upsert(rows(spark, {"slow": 2})).folder, "_SUCCESS")
+    mark.unlink()
+    table.upsert(rows(spark, {"b": 3}))
+    table.upsert(rows(spark, {"c": 4}))
+
+    def let_it_finish_first(*arguments):
+        mark.touch()
+        return write_commit(*arguments)
+
+    monkeypatch.setattr(keyed_table, "write_commit", let_it_finish_first)
+    for superseded in (3, 5):
+        table.compact()
+        assert content(table.read()) == [("b", 3), ("c", 4), ("first", 1), ("slow", 2)]
+        assert len(superseded_commits(spark, table.path)) == superseded
+
+
 def test_a_repeated_batch_sees_the_same_state_and_writes_once(spark, table):
     table.upsert(rows(spark, {"a": 1}))
     for _ in range(2):
