@@ -95,7 +95,8 @@ class _Stack:
         for k, kept in enumerate(rows.get("optimiser", ())):
             if kept is not None and len(kept) == self.weights.shape[1]:
                 self.mean_squares[k] = kept
-        self.updates = np.zeros(len(rows), int)
+        self.due_updates = rows["due_updates"].to_list() if "due_updates" in rows else [slice(None)] * len(rows)
+        self.updates, self.undone_epochs = np.zeros((2, len(rows)), int)
 
         totals = [series.astype(float) for series in rows["series"]]
         fitted = [series[:length] for series, length in zip(totals, self.fitted_lengths)]
@@ -104,16 +105,16 @@ class _Stack:
         self.series = [(series - mean) / (std or 1) for series, mean, std in zip(totals, self.means, self.deviations)]
 
     def run_epoch(self, epoch: int, learning: np.ndarray) -> None:
-        """One epoch for the networks marked as ``learning``. One that overflows keeps the weights that it had."""
-        batches = [self.recipe.batches(length, epoch) for length in self.fitted_lengths * learning]
-        before = self.weights.copy()
+        """One epoch for the networks marked as ``learning``. Where it overflows, it is undone and counted as such."""
+        lengths = self.fitted_lengths * learning
+        batches = [self.recipe.batches(length, epoch)[due] for length, due in zip(lengths, self.due_updates)]
+        weights, mean_squares = self.weights.copy(), self.mean_squares.copy()
         with np.errstate(over="ignore", invalid="ignore"):
-            lstm.run_epoch(
-                self.weights, self.mean_squares, self.units, self.series, batches, self.rates, self.recipe.l2, WINDOW
-            )
-        overflowed = ~np.isfinite(self.weights).all(axis=1)
-        self.weights[overflowed], self.mean_squares[overflowed] = before[overflowed], 0
-        self.updates += [len(starts) for starts in batches]
+            lstm.run_epoch(weights, mean_squares, self.units, self.series, batches, self.rates, self.recipe.l2, WINDOW)
+        sound = np.isfinite(weights).all(axis=1) & np.isfinite(mean_squares).all(axis=1)
+        self.weights[sound], self.mean_squares[sound] = weights[sound], mean_squares[sound]
+        self.updates += sound * [len(starts) for starts in batches]
+        self.undone_epochs += ~sound
 
     def losses(self) -> pd.DataFrame:
         """Mean squared errors over each trainable network's training windows; NaN for the other networks."""
@@ -138,10 +139,11 @@ class _Stack:
             "train_mean": self.means,
             "train_std": self.deviations,
             "updates": self.updates,
+            "undone_epochs": self.undone_epochs,
         }
 
 
-_FITTED_COLUMNS = "weights array<float>, train_mean double, train_std double, updates bigint"
+_FITTED_COLUMNS = "weights array<float>, train_mean double, train_std double, updates bigint, undone_epochs int"
 
 
 def training_status(fitted: Column) -> Column:
@@ -161,7 +163,7 @@ def _map_stacks(series: DataFrame, recipe: Recipe, compute: Callable[[_Stack], d
     defaults = {"units1": recipe.units[0], "units2": recipe.units[1], "learning_rate": recipe.learning_rate}
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in series.columns}
     series = series.withColumns({**missing, "status": training_status(fitted)})
-    kept = series.drop("series", "weights", "optimiser").schema
+    kept = series.drop("series", "weights", "optimiser", "due_updates").schema
     kept_names = kept.names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,12 +182,13 @@ def fit_models(series: DataFrame, recipe: Recipe, measure_start: bool = False) -
     """Fit one network for each row's list ``series`` of ``n_obs`` totals.
 
     A row that brings ``units1``, ``units2`` and ``weights`` goes on from that network. The optimiser starts afresh,
-    unless there is a column ``optimiser``, which then carries its state in and out. A series that is too short or
-    does not vary keeps its start weights, and ``status`` says so.
+    unless there is a column ``optimiser``, which then carries its state in and out. A list ``due_updates`` limits an
+    epoch to those of its updates. A series that is too short or does not vary keeps its start weights, and ``status``
+    says so.
 
-    Adds the network, the series' ``train_mean`` and ``train_std``, the number of ``updates``, and mean squared errors
-    over the standardised training windows: ``loss_after``, ``zero_loss`` for always predicting the mean, and with
-    ``measure_start`` also ``loss_before``.
+    Adds the network, the series' ``train_mean`` and ``train_std``, the number of ``updates`` that the weights have
+    had, the ``undone_epochs`` that overflowed, and mean squared errors over the standardised training windows:
+    ``loss_after``, ``zero_loss`` for always predicting the mean, and with ``measure_start`` also ``loss_before``.
     """
     keeps_optimiser = "optimiser" in series.columns
 

@@ -17,12 +17,13 @@ from flowcast.operators.models import usable_models
 from flowcast.operators.series import TAIL, tails
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import BUCKET_KEYS, SUMMED_COLUMNS, bucket_totals, target_totals
+from flowcast.sources.current import current_models
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.stores import totals_tally
-from flowcast.sources.tables import read_forecast_runs, read_readings, read_station_models, read_stations
+from flowcast.sources.tables import read_forecast_runs, read_readings, read_stations
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 from flowcast.streaming.recent import KEPT_BUCKETS, keep_buckets, merge_with_kept
-from flowcast.streaming.replay import job_folder, replay
+from flowcast.streaming.replay import job_folder, replay, require_unchanged
 
 HALF_HOURLY_ENTRIES = Target(ENTRIES, "thirty")
 
@@ -73,7 +74,8 @@ def start_live_forecast(
 def stream_live_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each open station's entries for the next two hours, renewed whenever its readings change."""
     job_dir = job_folder(spark, out_dir, "live_forecast")
-    models, stations = read_station_models(spark, data_dir), read_stations(spark, data_dir)
+    models, stations = current_models(spark, data_dir, out_dir), read_stations(spark, data_dir)
+    require_unchanged(stations, job_dir, "stations")
     start = partial(start_live_forecast, models=models, stations=stations, job_dir=job_dir)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     return live_forecasts(spark, job_dir)

@@ -4,30 +4,26 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions.targets import HOURLY_ENTRIES, Target
+from flowcast.operators import series
 from flowcast.operators.models import usable_models
-from flowcast.operators.series import UPDATE_SPAN, collect_series
-from flowcast.operators.totals import SUMMED_COLUMNS, target_totals
-from flowcast.operators.training import ONE_MORE_EPOCH, fit_models
+from flowcast.operators.totals import BUCKET_KEYS, SUMMED_COLUMNS, bucket_totals
+from flowcast.operators.training import ONE_MORE_EPOCH, fit_models, trainable
 from flowcast.session import checkpointed, output_folder
 from flowcast.sources.keyed_table import KeyedTable, TargetTable
-from flowcast.sources.stores import save_models, seeded_model_store
+from flowcast.sources.stores import save_models, seeded_model_store, totals_tally
 from flowcast.sources.tables import read_readings, read_station_models
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
-from flowcast.streaming.recent import KEPT_BUCKETS, keep_buckets, merge_with_kept
 from flowcast.streaming.replay import job_folder, replay
 
 
 def learning_progress(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """How far each station's network has learned, with the totals and the optimiser state that it goes on from."""
-    schema = (
-        f"station_code string, {KEPT_BUCKETS}, optimiser array<float>, last_bucket string, closed_before string, "
-        "total_updates bigint"
-    )
+    """For the weights with this ``weights_hash``: the optimiser's state, the updates made, and the last bucket seen."""
+    schema = "station_code string, weights_hash bigint, optimiser array<float>, total_updates bigint, seen_until string"
     return KeyedTable(spark, f"{job_dir}/learning", schema, ("station_code",))
 
 
@@ -38,42 +34,61 @@ def start_model_updates(
     target: Target = HOURLY_ENTRIES,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> list[StreamingQuery]:
-    """Give each usable network of ``target`` in ``store`` one update of the standard recipe per new bucket.
+    """Give each usable network of ``target`` in ``store`` the updates of the standard recipe that new readings call for.
 
-    The next update needs only the 33 latest totals, so these are all that is kept of a series; a batch's stretch of
-    kept and new totals is standardised by its own mean and deviation. As in batch training, the latest total is not
-    learned from until another follows it. A late reading amends the kept totals. One for a bucket that learning has
-    already left behind, before ``closed_before``, has to wait for the next batch training.
+    Every reading is added to a tally of totals, however late it is and whether or not its station has a network yet.
+    An update covers 33 consecutive totals, and is made whenever one of them is new or has changed. So a punctual bucket
+    costs one update and a late one up to 33. Totals are standardised by the station's whole series so far, and as in
+    batch training the latest is not learned from until another follows it.
 
-    Updates only jostle a network that has already converged, so the stored one is replaced only if they lowered its
-    loss on the stretch.
+    Only the stations of a batch are trained and written. If another job replaces a network, the new one goes on from
+    the same bucket, with a fresh optimiser.
     """
-    progress = learning_progress(readings.sparkSession, job_dir)
+    spark = readings.sparkSession
+    totals, progress = totals_tally(spark, job_dir, target.granule), learning_progress(spark, job_dir)
 
     def apply(batch: DataFrame, label: str) -> None:
-        models, known = store.for_batch(label), progress.for_batch(label).read()
-        still_open = (
-            target_totals(batch, target)
-            .join(known.select("station_code", "closed_before"), "station_code", "left")
-            .where("closed_before IS NULL OR s_time >= closed_before")
-            .drop("closed_before")
-        )
-        stretches = (
-            collect_series(merge_with_kept(still_open, known), also=[keep_buckets()])
-            .join(usable_models(models.read_target(target), target), "station_code")
-            .join(known.drop("buckets", "last_bucket"), "station_code", "left")
+        added = totals.written_by(totals.for_batch(label).upsert(bucket_totals(batch, target.granule)))
+
+        def in_batch(rows: DataFrame) -> DataFrame:
+            return rows.join(added.select("station_code"), "station_code", "left_semi")
+
+        models, known = store.for_batch(label), in_batch(progress.for_batch(label).read())
+        earlier = in_batch(totals.for_batch(label).history()).withColumn("changed", F.lit(False))
+        histories = _with_due_updates(added.withColumn("changed", F.lit(True)).unionByName(earlier), known, target)
+        is_known = F.col("weights_hash") == F.xxhash64("weights")
+        learners = (
+            histories.join(in_batch(usable_models(models.read_target(target), target)), "station_code")
+            .join(known, "station_code", "left")
+            .withColumns({name: F.when(is_known, F.col(name)) for name in ("optimiser", "total_updates")})
+            .drop("weights_hash")
         )
-        passed = F.greatest(F.size("buckets") - UPDATE_SPAN, F.lit(0))
+        fitted = checkpointed(fit_models(learners, ONE_MORE_EPOCH, measure_start=True))
+        save_models(models, fitted.withColumns(target.columns()))
         moved_on = {
-            "buckets": F.slice("buckets", passed + 1, UPDATE_SPAN),
-            "closed_before": F.when(passed > 0, F.col("buckets")[passed]["s_time"]).otherwise(F.col("closed_before")),
+            "weights_hash": F.xxhash64("weights"),
             "total_updates": F.zeroifnull("total_updates") + F.col("updates"),
+            "seen_until": F.col("last_bucket"),
         }
-        fitted = checkpointed(fit_models(stretches, ONE_MORE_EPOCH, measure_start=True))
-        save_models(models, fitted.where("loss_after < loss_before").withColumns(target.columns()))
         progress.for_batch(label).upsert(fitted.withColumns(moved_on))
 
-    return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [progress], trigger)]
+    return [start_batches(readings.select(*SUMMED_COLUMNS), job_dir, apply, [totals, progress], trigger)]
+
+
+def _with_due_updates(parts: DataFrame, known: DataFrame, target: Target) -> DataFrame:
+    """Each trainable series that ``parts`` add up to, with the ``due_updates`` that cover a changed or unseen total."""
+    totals = (
+        parts.repartition("station_code")
+        .groupBy(*BUCKET_KEYS)
+        .agg(F.sum(target.flow).alias("total"), F.bool_or("changed").alias("changed"))
+        .join(known.select("station_code", "seen_until"), "station_code", "left")
+    )
+    unlearned = F.expr("changed OR seen_until IS NULL OR s_time >= seen_until")
+    covered = series.in_time_order().rowsBetween(Window.currentRow, series.UPDATE_SPAN - 1)
+    is_due = F.bool_or(unlearned).over(covered) & (F.col("pos") < series.updates_per_epoch(F.col("n_obs")))
+    marked = series.with_position(totals).withColumn("due", F.when(is_due, F.col("pos")))
+    histories = series.collect_series(marked, also=[F.sort_array(F.collect_list("due")).alias("due_updates")])
+    return trainable(histories).where(F.size("due_updates") > 0)
 
 
 def stream_model_updates(
@@ -81,14 +96,26 @@ def stream_model_updates(
 ) -> DataFrame:
     """Let a copy of the stored hourly entry networks learn from the readings as they arrive.
 
-    One row per station that has a usable network and readings: the ``last_bucket`` seen, the ``updates`` made in all,
-    and the loss before and after the latest stretch that improved it; null if none has.
+    One row per station that has a usable network and readings: its ``n_obs`` totals up to ``last_bucket``, the
+    ``updates`` that the saved weights have had, and the loss on the whole series before and after the latest of them.
     """
     out_dir = output_folder(spark, out_dir)
     job_dir = job_folder(spark, out_dir, f"model_updates_{target.name}")
     store = seeded_model_store(read_station_models(spark, data_dir), out_dir)
     start = partial(start_model_updates, store=store, job_dir=job_dir, target=target)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
-    learned = learning_progress(spark, job_dir).read().join(store.read_target(target), "station_code")
-    updates = F.col("total_updates").alias("updates")
-    return learned.select("station_code", "last_bucket", updates, "loss_before", "loss_after")
+
+    extents = (
+        totals_tally(spark, job_dir, target.granule)
+        .read()
+        .groupBy("station_code")
+        .agg(F.count("*").alias("n_obs"), F.max("s_time").alias("last_bucket"))
+    )
+    models = store.read_target(target).drop("n_obs").withColumn("weights_hash", F.xxhash64("weights"))
+    return (
+        extents.join(usable_models(models, target), "station_code", "left_semi")
+        .join(models, "station_code")
+        .join(learning_progress(spark, job_dir).read(), ["station_code", "weights_hash"], "left")
+        .withColumn("updates", F.zeroifnull("total_updates"))
+        .select("station_code", "n_obs", "last_bucket", "updates", "loss_before", "loss_after")
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.operators.totals import BUCKET_KEYS
+from flowcast.operators.workload import spread_by_key
+from flowcast.session import checkpointed
 
 KEPT_BUCKETS = "buckets array<struct<s_time string, total bigint>>"
 
@@ -16,7 +18,9 @@ def keep_buckets() -> Column:
 
 
 def merge_with_kept(batch_totals: DataFrame, kept: DataFrame) -> DataFrame:
-    """Add a batch's totals to the ``buckets`` kept per station. ``touched`` marks the buckets that the batch holds."""
-    earlier = kept.select("station_code", F.inline("buckets"), F.lit(False).alias("touched"))
-    both = batch_totals.withColumn("touched", F.lit(True)).unionByName(earlier).repartition("station_code")
+    """Add a batch's totals to the ``buckets`` kept for its stations. ``touched`` marks the buckets that it holds."""
+    batch_totals = checkpointed(batch_totals)
+    concerned = kept.join(batch_totals.select("station_code"), "station_code", "left_semi")
+    earlier = concerned.select("station_code", F.inline("buckets"), F.lit(False).alias("touched"))
+    both = spread_by_key(batch_totals.withColumn("touched", F.lit(True)).unionByName(earlier), "station_code")
     return both.groupBy(*BUCKET_KEYS).agg(F.sum("total").alias("total"), F.bool_or("touched").alias("touched"))

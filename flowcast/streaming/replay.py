@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowcast.session import output_folder
+from flowcast.session import checkpointed, output_folder
 from flowcast.sources import files
 from flowcast.sources.commits import finished_commits, write_commit
 
 DELIVERIES = 3
 
 
+class ChangedInput(ValueError):
+    """A table has changed in a way that a stream, which cannot take rows back, is unable to follow."""
+
+
 def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """A stream's own folder inside an output folder, which other jobs may share."""
     return f"{output_folder(spark, out_dir)}/streams/{name}"
@@ -35,11 +39,34 @@ def _delivery_number(table: DataFrame, count: int) -> Column:
     return sum(((F.col("received_at") > F.lit(text).cast("timestamp_ntz")).cast("int") for text in texts), F.lit(0))
 
 
-def _staged(table: DataFrame, number: Column, path: str) -> str:
-    """The folder that holds a copy of ``table`` cut into deliveries. It is written only if it is not there yet."""
-    commits = finished_commits(table.sparkSession, path)
-    commit = commits[0] if commits else write_commit(table.withColumn("delivery", number), path, "staged", ["delivery"])
-    return f"{path}/{commit.folder}"
+def _staged_folders(spark: SparkSession, inbox: str) -> list[str]:
+    return [f"{inbox}/{commit.folder}" for commit in finished_commits(spark, inbox)]
+
+
+def _unstaged(table: DataFrame, inbox: str, in_order: bool) -> DataFrame:
+    """The rows that ``table`` has gained since it was last staged in ``inbox``. Any other change is refused."""
+    spark = table.sparkSession
+    folders = _staged_folders(spark, inbox)
+    if not folders:
+        return table
+    staged = spark.read.schema(table.schema).option("recursiveFileLookup", "true").parquet(*folders)
+    if not staged.exceptAll(table).isEmpty():
+        raise ChangedInput(f"rows that were replayed into {inbox} have been changed or removed; use a new folder")
+    gained = checkpointed(table.exceptAll(staged))
+    if in_order and not gained.where(F.col("received_at") <= staged.agg(F.max("received_at")).scalar()).isEmpty():
+        raise ChangedInput(f"new rows were received before some that were replayed into {inbox}; use a new folder")
+    return gained
+
+
+def require_unchanged(table: DataFrame, job_dir: str, name: str) -> None:
+    """Raise ``ChangedInput`` unless a ``table`` that a replay takes as fixed has the rows that it had the first time."""
+    checksum = str(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first()[:])
+    spark, path = table.sparkSession, f"{job_dir}/checksums/{name}"
+    recorded = files.read_text(spark, path)
+    if recorded is None:
+        files.write_text(spark, path, checksum)
+    elif recorded != checksum:
+        raise ChangedInput(f"the {name} have changed since the replay in {job_dir} began; use a new folder")
 
 
 def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
@@ -57,18 +84,37 @@ def replay(
     job_dir: str,
     start: Callable[..., Sequence[StreamingQuery]],
     deliveries: int = DELIVERIES,
+    in_order: bool = False,
 ) -> None:
     """Hand all rows of ``tables``, unchanged and in order of ``received_at``, to a job in several ``deliveries``.
 
     ``start`` is given one stream per table and returns the job's queries, which must stop when they have caught up.
-    It is called anew for each delivery, so every batch but the first resumes from saved progress. The deliveries are
-    kept in ``job_dir``: a replay that was broken off goes on where it was, and one that had finished does nothing.
+    It is called anew for each delivery, so every batch but the first resumes from saved progress.
+
+    The deliveries are kept in ``job_dir``. A later replay first finishes them, and then hands over the rows that the
+    tables have gained. It raises ``ChangedInput`` if they have lost any, or if the job needs its rows ``in_order`` and
+    the new ones are not the latest.
     """
-    spark, number = tables[0].sparkSession, _delivery_number(tables[0], deliveries)
-    inboxes = [_staged(table, number, f"{job_dir}/inbox_{index}") for index, table in enumerate(tables)]
-    for delivery in range(deliveries):
-        for inbox in inboxes:
-            for waiting in files.find(spark, inbox, f"delivery={delivery}"):
-                files.rename(spark, f"{inbox}/{waiting}", f"{inbox}/arrived-{delivery}")
-        streams = (folder_stream(spark, f"{inbox}/arrived-*", table.schema) for table, inbox in zip(tables, inboxes))
-        run_until_caught_up(start(*streams))
+    spark = tables[0].sparkSession
+    inboxes = [f"{job_dir}/inbox_{index}" for index in range(len(tables))]
+
+    def deliver() -> None:
+        folders = [folder for inbox in inboxes for folder in _staged_folders(spark, inbox)]
+        for delivery in range(deliveries):
+            for folder in folders:
+                for waiting in files.find(spark, folder, f"delivery={delivery}"):
+                    files.rename(spark, f"{folder}/{waiting}", f"{folder}/arrived-{delivery}")
+            arrived = (f"{inbox}/*/arrived-*" for inbox in inboxes)
+            streams = (folder_stream(spark, folder, table.schema) for folder, table in zip(arrived, tables))
+            run_until_caught_up(start(*streams))
+
+    resumed = all(_staged_folders(spark, inbox) for inbox in inboxes)
+    fresh = [_unstaged(table, inbox, in_order) for table, inbox in zip(tables, inboxes)]
+    if resumed:
+        deliver()
+        if all(rows.isEmpty() for rows in fresh):
+            return
+    number = _delivery_number(fresh[0], deliveries)
+    for rows, inbox in zip(fresh, inboxes):
+        write_commit(rows.withColumn("delivery", number), inbox, "staged", ["delivery"])
+    deliver()

@@ -67,7 +67,7 @@ def stream_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None
     """The readings that came more than 30 minutes behind their station, whose buckets' forecasts should be redone."""
     job_dir = job_folder(spark, out_dir, "late_readings")
     readings = read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "reading_id", "received_at")
-    replay([readings], job_dir, partial(start_late_readings, job_dir=job_dir))
+    replay([readings], job_dir, partial(start_late_readings, job_dir=job_dir), in_order=True)
     return late_readings(spark, job_dir).read()
 
 

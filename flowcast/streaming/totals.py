@@ -4,44 +4,49 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
 from flowcast.operators.changes import rows_concerned
-from flowcast.operators.feed import bad_messages, good_messages, judge_messages
+from flowcast.operators.feed import GOOD, bad_messages, good_messages, judge_messages
 from flowcast.operators.readings import fault, with_flows
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, bucket_totals, sums
 from flowcast.session import checkpointed
 from flowcast.sources.keyed_table import KeyedTable, TallyTable
-from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_table, totals_tally
+from flowcast.sources.stores import message_quarantine, reading_quarantine, totals_tally
 from flowcast.sources.tables import read_reading_feed, read_readings, read_stations
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
-from flowcast.streaming.replay import job_folder, replay
+from flowcast.streaming.replay import job_folder, replay, require_unchanged
 
 _VERSION = "struct<message_id bigint, station_code string, s_time string, in_num bigint, out_num bigint>"
 _LINE_FLOWS = "line_code string, window_start string, in_num bigint, out_num bigint, n_readings bigint"
 
+# The versions of readings are stored in at most this many folders, which ranges of ids take in turn.
+_ID_RANGES = 4096
+IDS_PER_RANGE = 1 << 17
+# Entries or exits beyond this could make a 64-bit total overflow, which would stop a stream for good.
+_LARGEST_FLOW = 2**56
+
 
 def start_bucket_totals(
     readings: DataFrame, job_dir: str, granule: str = "ten", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Keep the ``totals_table`` current from a stream of readings, and quarantine the readings that are not usable.
+    """Keep the ``totals_tally`` current from a stream of readings, and quarantine the readings that are not usable.
 
-    Spark's state holds one small row per station and hour, and hands each batch the hours that changed.
+    A batch writes only the buckets that it adds to, and nothing but the table is kept between batches.
     """
     spark = readings.sparkSession
-    totals, quarantine = totals_table(spark, job_dir, granule), reading_quarantine(spark, job_dir)
+    totals, quarantine = totals_tally(spark, job_dir, granule), reading_quarantine(spark, job_dir)
 
-    def start_upserts(rows: DataFrame, table: KeyedTable) -> StreamingQuery:
-        # Spark saves its state only if a batch is read to the end, so a repeated batch is written again, not skipped.
-        # That is harmless because the rows are totals, not increments.
-        return start_batches(rows, table.path, lambda batch, _: table.upsert(batch), [table], trigger)
+    def apply(batch: DataFrame, label: str) -> None:
+        totals.for_batch(label).upsert(bucket_totals(batch, granule))
+        rejected = batch.withColumn("reason", fault(F.col("s_time"))).where("reason IS NOT NULL")
+        quarantine.for_batch(label).upsert(rejected)
 
-    rejected = readings.withColumn("reason", fault(F.col("s_time"))).where("reason IS NOT NULL")
-    return [start_upserts(bucket_totals(readings, granule), totals), start_upserts(rejected, quarantine)]
+    return [start_batches(readings, job_dir, apply, [totals, quarantine], trigger)]
 
 
 def stream_bucket_totals(
@@ -50,39 +55,68 @@ def stream_bucket_totals(
     """Entries and exits per station and bucket, kept up to date as the readings arrive."""
     job_dir = job_folder(spark, out_dir, f"bucket_totals_{granule}")
     replay([read_readings(spark, data_dir)], job_dir, lambda readings: start_bucket_totals(readings, job_dir, granule))
-    return totals_table(spark, job_dir, granule).read()
+    return totals_tally(spark, job_dir, granule).read()
+
+
+def reading_versions(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """What each reading contributes to the totals, as ``new``, and did before its last message, as ``old``."""
+    schema = f"reading_id bigint, new {_VERSION}, old {_VERSION}, id_range int"
+    return KeyedTable(spark, f"{job_dir}/versions", schema, ("id_range", "reading_id"), partition_by=("id_range",))
 
 
 def start_feed_totals(
     feed: DataFrame, readings: DataFrame, job_dir: str, granule: str = "sixty", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Keep the ``totals_tally`` of the stored ``readings`` current under a stream of messages that add or replace some.
+    """Keep the ``totals_tally`` current under a stream of messages that add readings or replace them.
+
+    ``readings`` is read only when the job first starts. From then on it remembers what each reading contributes and
+    which message said so, in folders by range of ``reading_id``, and a batch opens only the ranges of its messages. A
+    newer message takes the old counts back before adding its own; an older or repeated one changes nothing.
 
-    The job remembers what each fed reading contributes and which message said so. A newer message takes that back
-    before adding its own counts; an older or repeated one changes nothing. Bad messages are quarantined.
+    Bad messages are quarantined, and with the verdict ``overflow`` so are those with counts too large to be summed.
     """
-    spark, originals = readings.sparkSession, with_flows(readings).withColumn("message_id", F.lit(None).cast("bigint"))
-    totals, quarantine = totals_tally(spark, job_dir, granule), message_quarantine(spark, job_dir)
-    schema = f"reading_id bigint, new {_VERSION}, old {_VERSION}"
-    versions = KeyedTable(spark, f"{job_dir}/versions", schema, ("reading_id",))
-    totals.start_from(bucket_totals(readings, granule))
+    spark = readings.sparkSession
+    totals, versions = totals_tally(spark, job_dir, granule), reading_versions(spark, job_dir)
+    quarantine = message_quarantine(spark, job_dir)
+    originals = with_flows(readings).withColumn("message_id", F.lit(None).cast("bigint"))
+    versions.start_from(_in_id_ranges(originals.withColumns({"new": _version(), "old": F.lit(None)})))
+    totals.start_from(_differences(versions.read(), granule))
 
     def apply(batch: DataFrame, label: str) -> None:
-        fed = versions.for_batch(label).read().select("reading_id", "new.*")
-        judged = checkpointed(judge_messages(batch))
+        judged = checkpointed(judge_messages(batch).withColumn("verdict", _verdict_on_size()))
         quarantine.for_batch(label).upsert(bad_messages(judged))
-        offered = with_flows(good_messages(judged)).select(fed.columns)
-        known = rows_concerned(fed.unionByName(originals.select(fed.columns)), offered, versions.keys)
-        changed = versions.written_by(versions.for_batch(label).upsert(_superseded(known, offered)))
+        offered = with_flows(good_messages(judged)).select("reading_id", _version().alias("new"))
+        touched = [id_range for (id_range,) in offered.select(_id_range()).distinct().collect()]
+        stored = versions.for_batch(label).read().where(F.col("id_range").isin(touched))
+        known = rows_concerned(stored.select(offered.columns), offered, ["reading_id"])
+        changed = versions.written_by(versions.for_batch(label).upsert(_in_id_ranges(_superseded(known, offered))))
         totals.for_batch(label).upsert(_differences(changed, granule))
 
     return [start_batches(feed, job_dir, apply, [totals, versions, quarantine], trigger)]
 
 
+def _version() -> Column:
+    """Versions compare by message_id. That of a stored reading is null, which sorts before all others."""
+    return F.struct("message_id", "station_code", "s_time", "in_num", "out_num")
+
+
+def _id_range() -> Column:
+    return F.expr(f"int(pmod(reading_id div {IDS_PER_RANGE}, {_ID_RANGES}))")
+
+
+def _in_id_ranges(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("id_range", _id_range()).hint("rebalance", "id_range")
+
+
+def _verdict_on_size() -> Column:
+    flows = (F.col(f"self_{way}").cast("double") + F.col(f"transfer_{way}") for way in ("in", "out"))
+    too_large = (F.col("verdict") == GOOD) & (F.greatest(*map(F.abs, flows)) > _LARGEST_FLOW)
+    return F.when(too_large, "overflow").otherwise(F.col("verdict"))
+
+
 def _superseded(known: DataFrame, offered: DataFrame) -> DataFrame:
     """The readings whose newest version is an ``offered`` one, as ``new``, with the newest ``known`` one as ``old``."""
-    # Versions compare by message_id. That of a stored reading is null, which sorts before all others.
-    version = F.struct("message_id", "station_code", "s_time", "in_num", "out_num")
+    version = F.col("new")
     return (
         known.withColumn("known", F.lit(True))
         .unionByName(offered, allowMissingColumns=True)
@@ -109,7 +143,9 @@ def stream_feed_totals(
 ) -> DataFrame:
     """Entries and exits per station and bucket, kept right while the feed adds and corrects readings."""
     job_dir = job_folder(spark, out_dir, f"feed_totals_{granule}")
-    start = partial(start_feed_totals, readings=read_readings(spark, data_dir), job_dir=job_dir, granule=granule)
+    readings = read_readings(spark, data_dir).select("reading_id", *SUMMED_COLUMNS)
+    require_unchanged(readings, job_dir, "readings")
+    start = partial(start_feed_totals, readings=readings, job_dir=job_dir, granule=granule)
     replay([read_reading_feed(spark, data_dir)], job_dir, start)
     return totals_tally(spark, job_dir, granule).read()
 
@@ -147,6 +183,8 @@ def start_sliding_hour_flow(
 def stream_sliding_hour_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entries and exits per line over the last hour, every ten minutes, kept up to date as the readings arrive."""
     job_dir = job_folder(spark, out_dir, "sliding_hour_flow")
-    start = partial(start_sliding_hour_flow, stations=read_stations(spark, data_dir), job_dir=job_dir)
+    stations = read_stations(spark, data_dir)
+    require_unchanged(stations, job_dir, "stations")
+    start = partial(start_sliding_hour_flow, stations=stations, job_dir=job_dir)
     replay([read_readings(spark, data_dir).select(*SUMMED_COLUMNS, "received_at")], job_dir, start)
     return line_flows(spark, job_dir).read()

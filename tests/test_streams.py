@@ -1,19 +1,34 @@
 """Streams end with the batch result, in whatever order rows arrive and wherever a batch is broken off."""
 
 import random
+import re
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowcast.functions import lstm
 from flowcast.plain_sql import plain_sql
 from flowcast.sources import keyed_table, stores, tables
+from flowcast.sources.commits import finished_commits
 from flowcast.streaming import batches, forecasts, models, reporting, totals
-from flowcast.streaming.replay import folder_stream, run_until_caught_up
+from flowcast.streaming.replay import ChangedInput, folder_stream, run_until_caught_up
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import daily_wave, frame, model, reading, series_readings, station, write_table, write_tables
+from tests.support.compare import assert_same_rows, by_station, rows_of, run_sql
+from tests.support.tables import (
+    daily_wave,
+    document,
+    frame,
+    message,
+    model,
+    reading,
+    series_readings,
+    station,
+    write_table,
+    write_tables,
+)
 
 SCHEMAS = {"readings": tables.READINGS, "reading_feed": tables.READING_FEED, "forecast_runs": tables.FORECAST_RUNS}
 
@@ -92,7 +107,7 @@ def assert_like_batch(table, query, data_dir):
 
 def test_bucket_totals(spark, awkward_dir, out_dir, run_roughly):
     run_roughly(partial(totals.start_bucket_totals, job_dir=out_dir), "readings")
-    assert_like_batch(stores.totals_table(spark, out_dir, "ten"), totals.stream_bucket_totals, awkward_dir)
+    assert_like_batch(stores.totals_tally(spark, out_dir, "ten"), totals.stream_bucket_totals, awkward_dir)
     originals = by_hand.table(awkward_dir, "readings")
     unusable = [row for row in originals if row["station_code"] is None or not by_hand.parse_time(row["s_time"])]
     assert_same_rows(stores.reading_quarantine(spark, out_dir).read().drop("reason"), unusable)
@@ -164,3 +179,85 @@ def test_a_replay_of_model_updates_resumes_and_learns_nothing_twice(spark, tmp_p
     assert learn("resumed") == learn("resumed") == (updates, weights)
     assert updates == 120 - 33
     assert weights != stored[0]["weights"]
+
+
+def learn_by_hand(start, arrivals):
+    """A network's weights, optimiser state and number of updates after batches of one reading per bucket."""
+    weights, totals, seen, updates = np.array([start["weights"]], np.float32), {}, set(), 0
+    squares = np.zeros_like(weights)
+    for batch in arrivals:
+        totals |= {row["s_time"]: row["self_in"] for row in batch}
+        buckets = sorted(totals)
+        due = [j for j in range(len(buckets) - 33) if not seen.issuperset(buckets[j : j + 33])]
+        if due:
+            z = by_hand.standardised([totals[bucket] for bucket in buckets])
+            lstm.run_epoch(weights, squares, (2, 3), [z], [np.add.outer(due, range(3))], 0.006, 0.001, 30)
+            seen, updates = set(buckets[:-1]), updates + len(due)
+    return weights[0].tolist(), squares[0].tolist(), updates
+
+
+def test_every_station_learns_from_every_reading_however_they_arrive(spark, tmp_path, out_dir):
+    histories = {code: series_readings(code, daily_wave(120)) for code in ("punctual", "backwards", "shuffled", "new")}
+    histories["backwards"].reverse()
+    random.Random(0).shuffle(histories["shuffled"])
+    arrivals = {code: in_three_parts(rows) for code, rows in histories.items()}
+    inbox = Inbox(spark, tmp_path, "readings")
+    for number, parts in enumerate(zip(*arrivals.values())):
+        # One station gets its network only before the last batch.
+        known = [model(code, granule="sixty") for code in histories if code != "new" or number == 2]
+        store = stores.seeded_model_store(frame(spark, "station_models", known), out_dir)
+        inbox.receive(sum(parts, []))
+        run_until_caught_up(models.start_model_updates(inbox.stream, store, f"{out_dir}/job"))
+
+    saved, progress = by_station(store.read()), by_station(models.learning_progress(spark, f"{out_dir}/job").read())
+    for code, parts in (arrivals | {"new": [histories["new"]]}).items():
+        weights, squares, updates = learn_by_hand(model(code), parts)
+        assert (saved[code]["n_obs"], progress[code]["total_updates"]) == (120, updates)
+        assert saved[code]["weights"] == pytest.approx(weights, abs=1e-4)
+        assert progress[code]["optimiser"] == pytest.approx(squares, abs=1e-4)
+    assert progress["punctual"]["total_updates"] == progress["new"]["total_updates"] == 87
+    assert progress["backwards"]["total_updates"] >= 87 < progress["shuffled"]["total_updates"]
+
+
+def test_a_batch_of_one_reading_writes_one_station(spark, tmp_path, out_dir):
+    codes, inbox = ["0319", "0320", "0321"], Inbox(spark, tmp_path, "readings")
+    stored = frame(spark, "station_models", [model(code, granule=g) for code in codes for g in ("thirty", "sixty")])
+    store, stations = stores.seeded_model_store(stored, out_dir), frame(spark, "stations", map(station, codes))
+    for rows in (sum((series_readings(code, daily_wave(40)) for code in codes), []), [reading("0320", "20180216 1600")]):
+        inbox.receive(rows)
+        run_until_caught_up(models.start_model_updates(inbox.stream, store, f"{out_dir}/a"))
+        run_until_caught_up(forecasts.start_live_forecast(inbox.stream, stored, stations, f"{out_dir}/b"))
+    for path in (store.path, f"{out_dir}/a/learning", f"{out_dir}/b/live_forecasts"):
+        written = spark.read.parquet(f"{path}/{finished_commits(spark, path)[-1].folder}")
+        assert written.select("station_code").collect() == [("0320",)]
+
+
+def test_a_feed_batch_reads_only_its_id_ranges_and_survives_huge_counts(spark, tmp_path, out_dir, written_plans):
+    ids = [number * totals.IDS_PER_RANGE for number in range(4)]
+    readings = frame(spark, "readings", [reading("0319", "20180215 0900", reading_id=key) for key in ids])
+    # The counts of the last two messages are made up to overflow, alone and in a sum.
+    counts = [{"selfIn": 5}, {"selfIn": 7}, {"selfIn": 2**63 - 1, "transferIn": 1}, {"selfOut": 2**63 - 1}]
+    inbox = Inbox(spark, tmp_path, "reading_feed")
+    inbox.receive(message(n, ids[3 * n % 4], document("0319", "20180215 0900", **sent)) for n, sent in enumerate(counts))
+    run_until_caught_up(totals.start_feed_totals(inbox.stream, readings, out_dir))
+
+    assert stores.totals_tally(spark, out_dir, "sixty").read().collect() == [("0319", "20180215 0900", 14, 8, 4)]
+    assert [row.verdict for row in stores.message_quarantine(spark, out_dir).read().collect()] == ["overflow"] * 2
+    (ranges,) = re.findall(r"PartitionFilters: .*id_range#\d+ IN \((.*?)\)", "".join(written_plans))
+    assert sorted(ranges.split(",")) == ["0", "3"]
+
+
+def test_a_replay_picks_up_new_rows_and_refuses_other_changes(spark, tmp_path, out_dir):
+    rows = series_readings("0319", range(6))
+
+    def replay(query, name, some):
+        return query(spark, write_tables(tmp_path / name, readings=some), out_dir=out_dir).collect()
+
+    assert len(replay(totals.stream_bucket_totals, "three", rows[1:4])) == 3
+    assert sorted(row.in_num for row in replay(totals.stream_bucket_totals, "six", rows)) == list(range(6))
+    with pytest.raises(ChangedInput, match="removed"):
+        replay(totals.stream_bucket_totals, "five", rows[1:])
+    for query, complaint in ((reporting.stream_late_readings, "received before"), (totals.stream_feed_totals, "readings")):
+        replay(query, "last", rows[5:])
+        with pytest.raises(ChangedInput, match=complaint):
+            replay(query, "all", rows)
