@@ -10,15 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.session import checkpointed, shuffle_partitions
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key, in a form that lets Spark split every hot key."""
     return _unpartitioned(rows.join(_unpartitioned(table, keys), list(keys), how), keys)
 
 
+def look_up_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner ``look_up`` that splits hot keys itself, by the column ``spread_by``, whatever Spark's settings are.
+
+    A key is hot if it has more than half an average partition's rows. So there are fewer than two for each partition,
+    and they can be broadcast. Finding them takes one more scan of the keys of ``rows``.
+    """
+    keys, partitions = list(keys), shuffle_partitions(rows.sparkSession)
+    counts = checkpointed(rows.groupBy(keys).count())
+    salts = F.ceil(2 * partitions * F.col("count") / counts.agg(F.sum("count")).scalar())
+    hot = F.broadcast(counts.select(*keys, salts.alias("salts")).where("salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").fillna({"salts": 1}).withColumn("salt", salt).drop("salts")
+
+    left = salted(rows, F.pmod(F.xxhash64(spread_by), "salts"))
+    right = salted(table, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return look_up(left, right, [*keys, "salt"]).drop("salt")
+
+
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with their keys computed anew so that Spark no longer counts on how they are partitioned."""
     return rows.withColumns({key: F.greatest(key, F.lit(None)) for key in keys})

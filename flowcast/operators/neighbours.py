@@ -3,54 +3,77 @@
 Stations are lined up along several randomly turned and shifted Z-order curves, on which near profiles tend to be
 near each other (Zhang, Li and Jestes, "Efficient parallel kNN joins for large data in MapReduce", 2012). Each line
 is cut by rank into blocks of equal size, however many profiles are alike, and a task finds each member's best
-partners within a block. The result is then audited against an exact search for some stations, and further curves
-are added until it is good enough.
+partners within a block. Each station is then also compared with its neighbours' neighbours (Dong, Charikar and Li,
+2011). The result is audited against an exact search for some stations, and both steps are repeated with new curves
+until it is good enough. Blocks have the same size for any number of stations.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcast.operators.lookup import look_up
 from flowcast.operators.running import with_running
-from flowcast.session import checkpointed
+from flowcast.session import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
 _PAIRS = "station_code string, neighbour_code string, similarity double"
 _CURVES_PER_PASS = 8
 _CURVE_DIRECTIONS = 16
-_LARGEST_BLOCK = 2048
-_AUDITED_STATIONS = 256
+# The search gives up after this many passes in a row that bring no gain.
+_PATIENCE = 3
 
 
 def nearest_neighbours(
-    profiles: DataFrame, k: int, tolerance: float = 0.0005, recall: float = 0.97, block_size: int = 256
+    profiles: DataFrame,
+    k: int,
+    tolerance: float = 0.0005,
+    recall: float = 0.97,
+    block_size: int = 32,
+    audited_stations: int = 256,
 ) -> DataFrame:
     """For each station's ``profile``, ``k`` others with their true ``similarity`` (dot product) and ``place``.
 
     A neighbour is good if it is at most ``tolerance`` less similar than the station's true k-th. The search ends once
-    the share ``recall`` of the audited stations' neighbours is good.
+    the share ``recall`` of the neighbours of ``audited_stations`` is good, and fails if it stalls short of that.
     """
     profiles = checkpointed(profiles)
     stations = profiles.count()
-    block_size, found = max(block_size, k + 1), None
-    for seed in count():
-        if stations < 2 * block_size:
-            return _best(_partners_in_blocks(profiles.withColumns({"curve": F.lit(0), "block": F.lit(0)}), k), k)
-        pairs = _partners_in_blocks(_in_blocks(profiles, stations, stations // block_size, seed), k)
-        found = checkpointed(_best(pairs if found is None else pairs.unionByName(found.drop("place")), k))
-        reached = _audited_recall(profiles, found, k, tolerance)
-        log.info("after pass %d, %.1f%% of the audited neighbours are good", seed + 1, 100 * reached)
-        if reached >= recall:
+    blocks = max(1, stations // max(block_size, k + 1))
+    found, reached = None, []
+    while len(reached) <= _PATIENCE or reached[-1] > reached[-1 - _PATIENCE]:
+        pairs = _partners_in_blocks(_in_blocks(profiles, stations, blocks, seed=len(reached)), k)
+        found = stored(_best(pairs if found is None else pairs.unionByName(found.drop("place")), k))
+        found = stored(_best(_neighbours_of_neighbours(profiles, found).unionByName(found.drop("place")), k))
+        reached.append(_audited_recall(profiles, found, k, tolerance, audited_stations))
+        log.info("after pass %d, %.1f%% of the audited neighbours are good", len(reached), 100 * reached[-1])
+        if reached[-1] >= recall:
             return found
-        block_size = max(block_size, min(2 * block_size, _LARGEST_BLOCK))
+    raise RuntimeError(f"the search stalled at a recall of {reached[-1]:.1%}; try a larger block_size")
+
+
+def _neighbours_of_neighbours(profiles: DataFrame, found: DataFrame) -> DataFrame:
+    """In both directions, the pairs that one or two steps along ``found`` lead to: at most 2k(k + 1) per station."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = (np.stack(batch.pop(name).to_list()) for name in ("profile", "other"))
+            yield batch.assign(similarity=(left * right).sum(axis=1))
+
+    ends = ["station_code", "neighbour_code"]
+    one_step = found.select(ends)
+    two_steps = look_up(one_step.toDF("station_code", "via"), one_step.toDF("via", "neighbour_code"), ["via"])
+    pairs = one_step.union(two_steps.select(ends)).where("station_code != neighbour_code").distinct()
+    pairs = look_up(pairs.join(profiles, "station_code"), profiles.toDF("neighbour_code", "other"), ["neighbour_code"])
+    directions = (F.struct(F.col(a).alias(ends[0]), F.col(b).alias(ends[1])) for a, b in (ends, ends[::-1]))
+    return pairs.mapInPandas(measure, _PAIRS).select(F.inline(F.array(*directions)), "similarity")
 
 
 def _top_partners(queries: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -104,15 +127,16 @@ def _in_blocks(profiles: DataFrame, stations: int, blocks: int, seed: int) -> Da
     return ranked.select("station_code", "curve", block).join(profiles, "station_code")
 
 
-def _audited_recall(profiles: DataFrame, found: DataFrame, k: int, tolerance: float) -> float:
-    """The share of good neighbours among those found for a fixed number of arbitrarily chosen stations."""
-    chosen = profiles.orderBy(F.xxhash64("station_code")).take(_AUDITED_STATIONS)
+def _audited_recall(profiles: DataFrame, found: DataFrame, k: int, tolerance: float, n_audited: int) -> float:
+    """The share of good neighbours among those found for some arbitrarily chosen stations; 1 if there are none."""
+    chosen = profiles.orderBy(F.xxhash64("station_code")).take(n_audited)
     audited = pd.DataFrame(chosen, columns=profiles.columns)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_top_partners(audited, batch, k) for batch in batches)
 
     place = F.row_number().over(Window.partitionBy("station_code").orderBy(F.desc("similarity")))
-    exact = profiles.mapInPandas(search, _PAIRS).withColumn("place", place).where(F.col("place") == k)
-    bars = exact.select("station_code", (F.col("similarity") - tolerance).alias("bar"))
-    return found.join(bars, "station_code").agg(F.avg((F.col("similarity") >= F.col("bar")).cast("int"))).first()[0]
+    exact = profiles.mapInPandas(search, _PAIRS).withColumn("place", place).where(F.col("place") <= k)
+    bars = exact.groupBy("station_code").agg((F.min("similarity") - tolerance).alias("bar"))
+    good = F.avg((F.col("similarity") >= F.col("bar")).cast("int"))
+    return found.join(bars, "station_code").agg(F.coalesce(good, F.lit(1.0))).first()[0]

@@ -115,6 +115,11 @@ def test_neighbours_in_many_blocks_with_a_third_of_the_profiles_equal(spark):
     assert_good_neighbours(rows_of(nearest_neighbours(as_frame(spark, profiles), 5, block_size=32)), profiles)
 
 
+def test_a_search_that_stalls_short_of_its_goal_fails(spark):
+    with pytest.raises(RuntimeError, match="stalled"):
+        nearest_neighbours(as_frame(spark, made_up_profiles(12, noise=0.05)), 2, tolerance=-1)
+
+
 def test_neighbours_of_very_few_stations(spark):
     profiles = made_up_profiles(3, noise=0.05)
     assert_good_neighbours(rows_of(nearest_neighbours(as_frame(spark, profiles), 5)), profiles)
