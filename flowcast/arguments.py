@@ -69,14 +69,12 @@ class TrainCall(NamedTuple):
 class ForecastCall(NamedTuple):
     """Forecast ``target`` some ``steps`` ahead from readings up to ``end_date``.
 
-    Only the last 31 totals of a station matter, so ``history_from`` can spare a run the service days before that
-    one. The latest total may be unfinished, so networks are fed it only if ``feed_latest`` is set.
+    The latest total may be unfinished, so networks are fed it only if ``feed_latest`` is set.
     """
 
     target: Target
     steps: int
     end_date: str
-    history_from: str | None = None
     feed_latest: bool = False
 
     @classmethod

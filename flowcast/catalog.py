@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from flowcast.plans.evaluation import accuracy, backtests
-from flowcast.plans.forecasting import challengers, coverage, derived, publishing
+from flowcast.plans.forecasting import challengers, coverage, derived, hindsight, publishing
 from flowcast.plans.forecasting import job as forecast_job
 from flowcast.plans.forecasting import schedule as forecast_schedule
 from flowcast.plans.ingest import archive, feed, registry
+from flowcast.plans.quality import gates
 from flowcast.plans.quality import readings as reading_quality
 from flowcast.plans.quality import series as series_quality
 from flowcast.plans.ridership import profiles, reports
@@ -23,6 +24,7 @@ _ALL = (
     training_job.train_entry_models,
     training_job.train_exit_models,
     training_job.train_all_targets,
+    training_job.train_from_archive,
     resumable.train_resume_after_stop,
     training_schedule.training_call_plan,
     upkeep.retrain_stale_models,
@@ -36,6 +38,7 @@ _ALL = (
     forecast_job.forecast_nested,
     forecast_job.train_then_forecast,
     publishing.forecast_all_targets,
+    publishing.forecast_after_retraining,
     publishing.forecast_after_feed,
     publishing.expand_and_label_runs,
     publishing.publish_forecast_runs,
@@ -43,6 +46,8 @@ _ALL = (
     coverage.forecast_readiness,
     coverage.forecast_with_fallback,
     coverage.forecast_with_borrowed_model,
+    hindsight.backfill_forecasts,
+    hindsight.blend_forecasts,
     derived.forecast_intervals,
     derived.reconcile_granules,
     derived.line_forecast_totals,
@@ -72,7 +77,7 @@ _ALL = (
     backtests.stored_model_loss,
     backtests.forecast_context_variants,
     reading_quality.reading_quality_report,
-    reading_quality.silent_gates,
+    gates.silent_gates,
     reading_quality.totals_without_resends,
     reading_quality.totals_known_at_issue,
     reading_quality.approx_arrival_delay,
@@ -80,6 +85,7 @@ _ALL = (
     series_quality.series_gaps,
     series_quality.flat_series_runs,
     series_quality.flow_anomalies,
+    series_quality.repair_series,
     series_quality.normalisation_drift,
     series_quality.series_autocorrelation,
     reports.weekly_profile,

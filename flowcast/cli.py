@@ -19,12 +19,14 @@ from flowcast.plans.training.job import run_training
 from flowcast.plans.training.resumable import saved_by_run, train_in_waves
 from flowcast.session import build_session
 from flowcast.sources import stores, tables
+from flowcast.sources.current import RAW, READING_SOURCES, current_models, current_readings
 from flowcast.sources.databases import LiveSystems
 
-_PLACES = "(--data DIR | --databases FILE) --out DIR"
+_PLACES = "(--data DIR [--readings SOURCE] | --databases FILE) --out DIR"
 _TRAIN_USAGE = f"%(prog)s <model> <startDate> <granule> {_PLACES} [--units N N] [--epochs N] [--run-name NAME]"
-_FORECAST_USAGE = f"%(prog)s <model> <num> <endDate> <granule> {_PLACES} [--history-from DATE] [--feed-latest]"
+_FORECAST_USAGE = f"%(prog)s <model> <num> <endDate> <granule> {_PLACES} [--feed-latest]"
 _DATA_HELP = "folder with the input tables"
+_READINGS_HELP = "the raw table of --data, or the day archive or the merged readings that ingestion keeps in --out"
 _OUT_HELP = "folder for the stored tables: models, forecasts, reports and so on"
 
 
@@ -51,7 +53,10 @@ def _live_systems(path: str) -> LiveSystems:
 def _train(options: argparse.Namespace) -> None:
     call = TrainCall.parse(options.arguments)
     spark = build_session()
-    readings = options.databases.readings(spark) if options.databases else tables.read_readings(spark, options.data)
+    if options.databases:
+        readings = options.databases.readings(spark)
+    else:
+        readings = current_readings(spark, options.data, options.out, options.readings)
     recipe = Recipe(tuple(options.units), options.epochs)
     if options.run_name:
         store = stores.model_store(spark, options.out)
@@ -64,15 +69,14 @@ def _train(options: argparse.Namespace) -> None:
 
 def _forecast(options: argparse.Namespace) -> None:
     call = ForecastCall.parse(options.arguments)
-    call = call._replace(history_from=options.history_from, feed_latest=options.feed_latest)
+    call = call._replace(feed_latest=options.feed_latest)
     spark = build_session()
-    models = stores.model_store(spark, options.out).read_target(call.target)
     if options.databases:
+        models = stores.model_store(spark, options.out).read_target(call.target)
         published = forecast_from_databases(options.databases, models, call, options.out)
     else:
-        if models.isEmpty():
-            models = tables.read_station_models(spark, options.data)
-        readings, stations = tables.read_readings(spark, options.data), tables.read_stations(spark, options.data)
+        readings = current_readings(spark, options.data, options.out, options.readings)
+        models, stations = current_models(spark, options.data, options.out), tables.read_stations(spark, options.data)
         published = run_forecast(readings, models, stations, call, options.out)
     print(f"{published.count()} rows written to {call.target.name}")
 
@@ -110,6 +114,7 @@ def _add_job_arguments(job: argparse.ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", metavar="DIR", help=_DATA_HELP)
     source.add_argument("--databases", metavar="FILE", type=_live_systems, help="JSON file with connection settings")
+    job.add_argument("--readings", choices=READING_SOURCES, default=RAW, help=_READINGS_HELP)
     job.add_argument("--out", required=True, metavar="DIR", help=_OUT_HELP)
 
 
@@ -130,7 +135,6 @@ def _parser() -> _Parser:
 
     forecast = command("forecast", _forecast, "publish each open station's next buckets", _FORECAST_USAGE)
     _add_job_arguments(forecast)
-    forecast.add_argument("--history-from", metavar="DATE", help="read no service day before this one")
     forecast.add_argument("--feed-latest", action="store_true", help="feed each network its latest total too")
 
     run = command("run", _run, "run any job or report with its default settings")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from flowcast import arguments
 from flowcast.functions import clock
 from flowcast.functions.targets import STANDARD_TARGETS, Target
-from flowcast.operators.totals import totals_by_target
+from flowcast.operators.totals import sums_by_time, totals_by_target
+from flowcast.session import checkpointed
 
 
 def _calls_of(calls: DataFrame, job_name: str, names: Sequence[str], defaults: Sequence[str]) -> DataFrame:
@@ -59,16 +60,17 @@ def totals_for_calls(
 ) -> DataFrame:
     """The series that a whole schedule needs: a set for each ``model_type``, ``bucketing`` and date among the calls.
 
-    ``within`` keeps the readings that a date admits. However long the schedule is, the readings are scanned once for
-    its bucketed calls and once for the others.
+    ``within`` keeps the readings that a date admits. However long the schedule is, the readings are scanned once, and
+    only their sums per service day are paired with its dates.
     """
     setting = ["model_type", "bucketing", date_column]
     wanted = accepted.select(setting).distinct()
+    summed = checkpointed(sums_by_time(readings, ["s_date"]))
 
     def totals(settings: list[Row]) -> DataFrame:
         dates = F.lit(sorted({row[date_column] for row in settings})).cast("array<string>")
         targets = sorted({Target(row.model_type, row.bucketing) for row in settings}) or STANDARD_TARGETS
-        dated = within(readings.withColumn(date_column, F.explode(dates)), F.col(date_column))
+        dated = within(summed.withColumn(date_column, F.explode(dates)), F.col(date_column))
         return totals_by_target(dated, targets, [date_column], latest).withColumnRenamed("granule", "bucketing")
 
     # The settings shape the plan. They are as few as people have written into the schedule, whatever the data's size.

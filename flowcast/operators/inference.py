@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from flowcast.functions import lstm, numeric
+from flowcast.functions.clock import MINUTES_PER_DAY
 from flowcast.operators.models import NETWORK, work_per_window
 from flowcast.operators.series import OK, STATION, TAIL, WINDOW
-from flowcast.operators.workload import spread_by_work
+from flowcast.operators.workload import spread_by_key, spread_by_work
 
 NO_MODEL = "no_model"
 
@@ -60,41 +61,99 @@ def nested_forecasts(
 ) -> DataFrame:
     """Add ``forecast_values`` to every tail, from the usable network that matches it ``on`` some columns.
 
-    No tail is dropped: where the list is empty, ``status`` says why.
+    No tail is dropped: where the list is empty, ``status`` says why. Tails are small but take long to roll out, so
+    they are first spread over all tasks, and only those that can be rolled out are given their weights.
     """
-    paired = tails.join(networks.select(*on, *NETWORK), list(on), "left")
+    offered = networks.select(*(F.col(name).alias(f"network_{name}") for name in on), *NETWORK)
+    matching = [F.col("status") == OK, *(F.col(name) == F.col(f"network_{name}") for name in on)]
+    paired = spread_by_key(tails, *on).join(offered, matching, "left").select(*tails.columns, *NETWORK)
     status = F.when((F.col("status") == OK) & F.col("weights").isNull(), NO_MODEL).otherwise(F.col("status"))
     return apply_networks(paired.withColumn("status", status), steps)
 
 
-def replayed_errors(histories: DataFrame, steps: int, step_minutes: int, every_minutes: int) -> DataFrame:
-    """Forecast from many moments of each station's past: one row per scored forecast, with its ``step`` and ``error``.
+def _forecast_tails(history: tuple, tails: np.ndarray, steps: int) -> np.ndarray:
+    """In passengers, the values that a history's network gives for each of many varying ``tails``."""
+    units, values = (history.units1, history.units2), np.empty((len(tails), steps))
+    at_once = lstm.stack_height(units, 1)
+    for some in (slice(start, start + at_once) for start in range(0, len(tails), at_once)):
+        totals = tails[some].astype(float)
+        mean, deviation = totals.mean(axis=1, keepdims=True), totals.std(axis=1, ddof=1, keepdims=True)
+        inputs = (totals[None, :, :WINDOW] - mean) / deviation
+        values[some] = lstm.roll_out(history.weights[None], units, inputs, steps)[0] * deviation + mean
+    return values
+
+
+def _map_histories(histories: DataFrame, windows: Column, compute: Callable[[tuple], dict], schema: str) -> DataFrame:
+    """The rows that ``compute`` makes of each history, in tasks that have about equally many ``windows`` to feed."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(compute(history)) for batch in batches for history in batch.itertuples())
+
+    return spread_by_work(histories, windows * work_per_window()).mapInPandas(run, schema)
+
+
+def replayed_forecasts(histories: DataFrame, steps: int, step_minutes: int, every_minutes: int) -> DataFrame:
+    """Forecast from many moments of each station's past: one row per origin and ``step``.
 
     A history has a network, the list ``series`` and the ``minutes`` at which its buckets start. Every bucket at a
-    multiple of ``every_minutes`` that ends a varying tail is an origin, and a step is scored if the series has a
-    total at exactly its time. Tails overlap, so they are cut inside the task and never shuffled.
+    multiple of ``every_minutes`` that ends a varying tail is an origin. A row has its ``minute``, the value ``num``, and
+    the series' totals at exactly that time and seven days earlier, ``actual`` and ``week_before``, or else nulls.
+    Tails overlap, so they are cut inside the task and never shuffled.
     """
 
-    def errors_of(history: tuple) -> Iterator[pd.DataFrame]:
-        totals, minutes, units = history.series.astype(float), history.minutes, (history.units1, history.units2)
-        all_tails, ends = sliding_window_view(totals, TAIL), minutes[TAIL - 1 :]
-        origins = np.flatnonzero((ends % every_minutes == 0) & (np.ptp(all_tails, axis=1) > 0))
-        at_once = lstm.stack_height(units, 1)
-        for some in (origins[start : start + at_once] for start in range(0, len(origins), at_once)):
-            tails = all_tails[some]
-            mean, deviation = tails.mean(axis=1, keepdims=True), tails.std(axis=1, ddof=1, keepdims=True)
-            inputs = (tails[None, :, :WINDOW] - mean) / deviation
-            values = lstm.roll_out(history.weights[None], units, inputs, steps)[0] * deviation + mean
-            due = ends[some, None] + step_minutes * np.arange(1, steps + 1)
-            places = np.searchsorted(minutes[:-1], due)
-            scored = minutes[places] == due
-            errors = {"step": np.nonzero(scored)[1] + 1, "error": (values - totals[places])[scored]}
-            yield pd.DataFrame({"station_code": history.station_code, **errors})
-
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (errors for batch in batches for history in batch.itertuples() for errors in errors_of(history))
+    def forecasts_of(history: tuple) -> dict:
+        totals, minutes = history.series, history.minutes
+        tails, ends = sliding_window_view(totals, TAIL), minutes[TAIL - 1 :]
+        origins = (ends % every_minutes == 0) & (tails.min(axis=1) < tails.max(axis=1))
+        due = (ends[origins, None] + step_minutes * np.arange(1, steps + 1)).ravel()
+
+        def totals_at(wanted: np.ndarray) -> pd.arrays.IntegerArray:
+            places = np.searchsorted(minutes[:-1], wanted)
+            return pd.arrays.IntegerArray(totals[places], minutes[places] != wanted)
+
+        return {
+            "station_code": history.station_code,
+            "step": np.arange(len(due)) % steps + 1,
+            "minute": due,
+            "num": _forecast_tails(history, tails[origins], steps).ravel(),
+            "actual": totals_at(due),
+            "week_before": totals_at(due - 7 * MINUTES_PER_DAY),
+        }
 
     long_enough = histories.where(F.size("series") >= TAIL).select("station_code", "series", "minutes", *NETWORK)
-    windows = F.size("series") * (steps * step_minutes / every_minutes)
-    spread = spread_by_work(long_enough, windows * work_per_window())
-    return spread.mapInPandas(replay, "station_code string, step int, error double")
+    schema = "station_code string, step int, minute bigint, num double, actual bigint, week_before bigint"
+    return _map_histories(long_enough, F.size("series") * (steps * step_minutes / every_minutes), forecasts_of, schema)
+
+
+def replayed_errors(histories: DataFrame, steps: int, step_minutes: int, every_minutes: int) -> DataFrame:
+    """Those ``replayed_forecasts`` that can be scored, each with its ``error``."""
+    scored = replayed_forecasts(histories, steps, step_minutes, every_minutes).where("actual IS NOT NULL")
+    return scored.withColumn("error", F.col("num") - F.col("actual"))
+
+
+def forecasts_as_known(histories: DataFrame) -> DataFrame:
+    """The value ``num`` for each ``wanted`` ``hour``, from the hourly totals as they were known when that hour began.
+
+    A history has a network and its ``parts``: a ``total`` for an ``hour`` that is ``known_from`` a later one on, in the
+    order in which they became known. Hours are numbers, and ``wanted`` is ascending. An hour gets no row unless the
+    tail known then varies.
+    """
+
+    def forecasts_of(history: tuple) -> dict:
+        hours, places = np.unique(history.hours, return_inverse=True)
+        totals, is_known = np.zeros(len(hours), np.int64), np.zeros(len(hours), bool)
+        tails, n_added = {}, 0
+        for hour, n_known in zip(history.wanted, np.searchsorted(history.known_from, history.wanted, "right")):
+            np.add.at(totals, places[n_added:n_known], history.totals[n_added:n_known])
+            is_known[places[n_added:n_known]], n_added = True, n_known
+            tail = totals[is_known][-TAIL:].copy()
+            if len(tail) == TAIL and tail.min() < tail.max():
+                tails[hour] = tail
+        values = _forecast_tails(history, np.reshape(list(tails.values()), (-1, TAIL)), 1).ravel()
+        keys = {"station_code": history.station_code, "model_type": history.model_type}
+        return keys | {"hour": np.array(list(tails), np.int64), "num": values}
+
+    lists = {"hours": "parts.hour", "known_from": "parts.known_from", "totals": "parts.total"}
+    unpacked = histories.withColumns({name: F.col(field) for name, field in lists.items()}).drop("parts")
+    schema = "station_code string, model_type string, hour bigint, num double"
+    return _map_histories(unpacked, F.size("wanted"), forecasts_of, schema)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -65,8 +67,11 @@ class LeftOutCounter:
 
     def report(self) -> dict[str, int]:
         """Log and return the counts by reason. Call it after the action that read the readings."""
-        # Where no reading is left at all, Spark cuts the plan short and drops what it has observed.
-        counts = self._observation.get or self._recount.first().asDict()
+        # Where no reading is left at all, Spark cuts the plan short, and what it has observed is empty or unreadable.
+        counts = None
+        with suppress(Py4JJavaError):
+            counts = self._observation.get
+        counts = counts or self._recount.first().asDict()
         level = logging.WARNING if any(counts.values()) else logging.INFO
         log.log(level, "readings left out: %(no_station)d without a station, %(bad_time)d with an invalid time", counts)
         return counts

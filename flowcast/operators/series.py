@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowcast.functions import numeric
+from flowcast.functions import clock, numeric
 
 # Totals that a network is fed at once.
 WINDOW = 30
@@ -107,6 +107,11 @@ def collect_series(totals: DataFrame, keys: Sequence[str] = STATION, also: Seque
     )
 
 
+def bucket_minutes() -> Column:
+    """Aggregate: the list ``minutes`` at which a series' buckets start, as minute numbers."""
+    return F.sort_array(F.collect_list(clock.minute_number("s_time"))).alias("minutes")
+
+
 def newest(rows: DataFrame, count: int, keys: Sequence[str] = STATION, time: str = "s_time") -> DataFrame:
     """The last ``count`` rows of each series. Spark cuts each partition down to these before it shuffles."""
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(time)))

@@ -35,6 +35,15 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def _measured(readings: DataFrame) -> DataFrame:
+    return readings if "n_readings" in readings.columns else with_flows(readings).withColumn("n_readings", F.lit(1))
+
+
+def sums_by_time(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The measures per ``by``, station and time text. Every operator here takes these in the place of the readings."""
+    return _measured(readings).groupBy(*by, *BUCKET_KEYS).agg(*sums(*MEASURES))
+
+
 def _starts(granule: str) -> list[str]:
     """The digits that complete an hour row's time to each of its buckets. Unbucketed times get a row each."""
     width = clock.GRANULE_MINUTES.get(granule)
@@ -70,10 +79,10 @@ def _hour_rows(
         hour = F.coalesce(F.when(F.isnotnull("minute"), clock.whole_hour("s_time")), F.lit(""))
         time = F.concat("hour", F.lit("00"))
     hours = (
-        with_flows(readings)
-        .withColumns({"n_readings": F.lit(1), "minute": clock.minute_of_hour("s_time")})
+        _measured(readings)
+        .withColumn("minute", clock.minute_of_hour("s_time"))
         .groupBy(*by, "station_code", hour.alias("hour"))
-        .agg(F.count("*").alias("n_readings"), *cells)
+        .agg(*sums("n_readings"), *cells)
         .withColumn("fault", fault(time))
     )
     # No hour row is empty. Naming its count keeps Spark from moving the calendar check down to every single reading.
@@ -124,10 +133,10 @@ def totals_by_target(
     that needs only the ``latest`` so many totals of each series is spared the hours that cannot hold any of them.
     """
     hours = _hour_rows(readings, [(target.flow, target.granule) for target in targets], by, left_out)
+    if latest or _all_bucketed(target.granule for target in targets):
+        hours = spread_by_key(hours, *by, "station_code")
     if latest:
         hours = newest(hours, latest, (*by, "station_code"), time="hour")
-    elif _all_bucketed(target.granule for target in targets):
-        hours = spread_by_key(hours, *by, "station_code")
     rows = [
         (repr(t.model_type), repr(clock.bucketing(t.granule)), repr(start), _cell(t.flow, t.granule, start))
         for t in targets

@@ -14,53 +14,77 @@ from flowcast.operators.inference import nested_forecasts, replayed_errors
 from flowcast.operators.models import NETWORK, is_usable, usable_models
 from flowcast.operators.readings import since
 from flowcast.operators.stations import at_open_stations
-from flowcast.operators.totals import target_totals, totals_by_target, with_actuals
+from flowcast.operators.totals import BUCKET_KEYS, bucket_totals, target_totals, totals_by_target
 from flowcast.operators.training import score_models, trainable
-from flowcast.plans.forecasting.job import station_forecasts, tails_for
-from flowcast.sources.tables import read_readings, read_station_models, read_stations
+from flowcast.operators.workload import spread_by_key
+from flowcast.plans.forecasting.job import tails_for
+from flowcast.sources.current import current_models
+from flowcast.sources.tables import read_readings, read_stations
 
 
 def backtest_forecast(
-    spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(HOURLY_ENTRIES, 12, "20180214")
+    spark: SparkSession,
+    data_dir: str,
+    call: ForecastCall = ForecastCall(HOURLY_ENTRIES, 12, "20180214"),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Forecast from an end date inside the data, and set each value beside what really happened.
 
-    The forecast sees only what a run on that date would have seen, so a past day can be examined step by step.
+    The forecast sees only what a run on that date would have seen, so a past day can be examined step by step. One
+    scan gives both: each station's tail carries along the actual totals of the buckets that follow it.
     """
-    readings = read_readings(spark, data_dir)
-    nested = station_forecasts(readings, read_station_models(spark, data_dir), call)
-    named = at_open_stations(nested, read_stations(spark, data_dir))
-    forecasts = expand_horizon(named, call.target.granule).withColumns(call.target.columns())
+    granule, flow = call.target.granule, F.col(call.target.flow)
+    readings = read_readings(spark, data_dir).withColumn("seen", F.col("s_date") <= call.end_date)
+    last_seen = F.max(F.when(F.isnotnull("total"), F.col("s_time"))).over(series.whole_series())
+    horizon = clock.add_minutes("last_seen", clock.step_minutes(granule).cast("long") * call.steps)
+    ahead = F.when(F.col("s_time").between(F.col("last_seen"), horizon), F.struct("s_time", "actual"))
+    totals = (
+        spread_by_key(bucket_totals(readings, granule, by=["seen"]), "station_code")
+        .groupBy(*BUCKET_KEYS)
+        .agg(F.sum(F.when(F.col("seen"), flow)).alias("total"), F.sum(flow).alias("actual"))
+        .withColumn("last_seen", last_seen)
+        .withColumn("ahead", F.collect_list(ahead).over(series.whole_series()))
+        .where("total IS NOT NULL")
+    )
+    actuals = F.map_from_entries(F.first("ahead")).alias("actuals")
+    tails = series.tails(totals, also=[actuals], feed_latest=call.feed_latest)
+    nested = nested_forecasts(tails, usable_models(current_models(spark, data_dir, out_dir), call.target), call.steps)
     return (
-        with_actuals(forecasts, readings, [call.target])
+        expand_horizon(at_open_stations(nested, read_stations(spark, data_dir)), granule)
+        .withColumn("actual", F.try_element_at("actuals", "s_time"))
         .select("station_code", "step", "s_time", "num", "station_name", "actual")
         .withColumn("error", F.col("num") - F.col("actual"))
     )
 
 
 def rolling_origin_backtest(
-    spark: SparkSession, data_dir: str, target: Target = Target(EXITS, "fifteen"), steps: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    target: Target = Target(EXITS, "fifteen"),
+    steps: int = 4,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Replay the forecast from every full hour of history, and measure each station's error by steps ahead.
 
     One back-test can be lucky. Hundreds of origins, at all times of day, give an error that can be relied on.
     """
     totals = target_totals(read_readings(spark, data_dir), target)
-    minutes = F.sort_array(F.collect_list(clock.minute_number("s_time"))).alias("minutes")
-    networks = usable_models(read_station_models(spark, data_dir), target)
-    histories = series.collect_series(totals, also=[minutes]).join(networks, "station_code")
+    networks = usable_models(current_models(spark, data_dir, out_dir), target)
+    histories = series.collect_series(totals, also=[series.bucket_minutes()]).join(networks, "station_code")
     scored = replayed_errors(histories, steps, clock.GRANULE_MINUTES[target.granule], every_minutes=60)
     return scored.groupBy("station_code", "step").agg(errors.n_scored(), errors.mae(), errors.rmse(), errors.bias())
 
 
-def stored_model_loss(spark: SparkSession, data_dir: str, granule: str = "sixty") -> DataFrame:
+def stored_model_loss(
+    spark: SparkSession, data_dir: str, granule: str = "sixty", out_dir: str | None = None
+) -> DataFrame:
     """Score each stored network on all its station's training windows, beside simply repeating the last value.
 
     A network whose ``last_step_mse`` is not below ``naive_mse`` no longer fits its station and should be retrained.
     """
     keys = ["station_code", "model_type"]
     totals = totals_by_target(read_readings(spark, data_dir), both_directions(granule))
-    models = read_station_models(spark, data_dir).where((F.col("granule") == granule) & is_usable())
+    models = current_models(spark, data_dir, out_dir).where((F.col("granule") == granule) & is_usable())
     scored = score_models(trainable(series.collect_series(totals, keys)).join(models.select(*keys, *NETWORK), keys))
     n_windows = series.window_count(F.col("n_obs")).alias("n_windows")
     return scored.select(*keys, n_windows, "mse", "last_step_mse", "naive_mse")
@@ -71,6 +95,7 @@ def forecast_context_variants(
     data_dir: str,
     call: ForecastCall = ForecastCall(TEN_MINUTE_ENTRIES, 3, OPEN_END),
     start_date: str = START_DATE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """How much two habits of the forecast job matter: each station's forecast in all four combinations.
 
@@ -95,6 +120,6 @@ def forecast_context_variants(
         .select("*", F.posexplode(F.lit(["oldest", "latest"])).alias("skip", "context_kind"))
         .withColumn("model_input", model_input)
     )
-    nested = nested_forecasts(variants, usable_models(read_station_models(spark, data_dir), call.target), call.steps)
-    rows = expand_horizon(nested, call.target.granule)
+    networks = usable_models(current_models(spark, data_dir, out_dir), call.target)
+    rows = expand_horizon(nested_forecasts(variants, networks, call.steps), call.target.granule)
     return rows.select("station_code", "context_kind", "stats_kind", "step", "s_time", "num")

@@ -20,8 +20,8 @@ from flowcast.session import checkpointed, output_folder
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.tables import read_readings
 
-# The shared model learns jumps only up to this many deviations, so that one faulty counter cannot dominate its fit.
-_LARGEST_JUMP = 6.0
+# How often the shared model is fitted again with weights from its own residuals.
+_REWEIGHTINGS = 3
 
 
 def _hourly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,23 +62,26 @@ def shared_models(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def shared_network_forecaster(
-    spark: SparkSession, data_dir: str, held_out_from: str = HELD_OUT_FROM, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    held_out_from: str = HELD_OUT_FROM,
+    huber_deviations: float = 2.0,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Fit one model on all stations' earlier hours, save it, and predict every later hour from the saved copy.
 
     The model sees a window on the window's own scale and never the station's identity, so it also serves stations
-    that have no history to train on. It is a ridge regression, which Spark fits in a single distributed pass.
+    that have no history to train on. It is a ridge regression under the Huber loss: an error beyond
+    ``huber_deviations`` counts in proportion, not squared, so that one faulty counter cannot dominate the fit.
     """
     examples = _shared_examples(checkpointed(_hourly_entries(spark, data_dir)))
     later = F.col("s_time") >= held_out_from
     store = shared_models(spark, output_folder(spark, out_dir))
-    fitted = F.lit(_fit_shared(examples.where(~later))).cast("array<double>")
+    fitted = F.lit(_fit_shared(examples.where(~later), huber_deviations)).cast("array<double>")
     store.upsert(spark.range(1).withColumns({**HOURLY_ENTRIES.columns(), "coefficients": fitted}))
 
     saved = store.read().where(HOURLY_ENTRIES.matches()).select("coefficients").scalar()
-    terms = F.zip_with("features", "coefficients", lambda feature, weight: feature * F.zeroifnull(weight))
-    jump = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    predicted = (F.col("naive") + jump * F.col("window_std")).alias("predicted")
+    predicted = (F.col("naive") + _predicted_jump(F.col("coefficients")) * F.col("window_std")).alias("predicted")
     held_out = examples.where(later).withColumn("coefficients", saved)
     return held_out.select("station_code", "s_time", "actual", "naive", predicted)
 
@@ -108,14 +111,25 @@ def _time_slot_flags(time: str) -> Column:
     return F.array_insert(F.array_repeat(F.lit(0.0), 2 * HOURS_PER_DAY - 1), slot + 1, F.lit(1.0))
 
 
-def _fit_shared(examples: DataFrame) -> list[float]:
-    """Coefficients that predict the jump from the last total, in window deviations; none if there is no example."""
+def _predicted_jump(coefficients: Column) -> Column:
+    terms = F.zip_with("features", coefficients, lambda feature, weight: feature * F.zeroifnull(weight))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _fit_shared(examples: DataFrame, huber_deviations: float) -> list[float]:
+    """Coefficients that predict the jump from the last total, in window deviations; none if there is no example.
+
+    The Huber loss is minimised by reweighted least squares, each fit being one distributed pass.
+    """
     jump = (F.col("actual") - F.col("naive")) / F.col("window_std")
-    label = F.greatest(F.lit(-_LARGEST_JUMP), F.least(jump, F.lit(_LARGEST_JUMP)))
-    training = examples.select(array_to_vector("features").alias("features"), label.alias("label")).persist()
+    training, coefficients = examples.select("features", jump.alias("label")).persist(), []
     try:
-        if training.isEmpty():
-            return []
-        return LinearRegression(solver="normal", regParam=0.001, fitIntercept=False).fit(training).coefficients.tolist()
+        for _ in range(0 if training.isEmpty() else _REWEIGHTINGS):
+            residual = F.col("label") - _predicted_jump(F.lit(coefficients).cast("array<double>"))
+            weight = huber_deviations / F.greatest(F.abs(residual), F.lit(huber_deviations))
+            weighted = training.select("label", weight.alias("weight"), array_to_vector("features").alias("features"))
+            regression = LinearRegression(solver="normal", regParam=0.001, fitIntercept=False, weightCol="weight")
+            coefficients = regression.fit(weighted).coefficients.tolist()
+        return coefficients
     finally:
         training.unpersist()

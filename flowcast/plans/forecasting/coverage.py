@@ -18,14 +18,19 @@ from flowcast.operators.series import INSUFFICIENT_HISTORY, OK, tails, whole_ser
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.plans.forecasting.job import tails_for
-from flowcast.session import checkpointed
-from flowcast.sources.tables import read_readings, read_station_models, read_stations
+from flowcast.session import checkpointed, shuffle_partitions
+from flowcast.sources.current import current_models
+from flowcast.sources.tables import read_readings, read_stations
 
 NEXT_HALF_HOUR = ForecastCall(TEN_MINUTE_ENTRIES, 3, OPEN_END)
 
 
 def forecast_readiness(
-    spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, end_date: str = OPEN_END
+    spark: SparkSession,
+    data_dir: str,
+    target: Target = TEN_MINUTE_ENTRIES,
+    end_date: str = OPEN_END,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """For every code in the readings, the directory or the models: is it ``ready`` to be forecast, and if not, why?
 
@@ -41,7 +46,7 @@ def forecast_readiness(
         .groupBy("station_code")
         .agg(F.bool_or(F.col("is_open").eqNullSafe(1)).alias("open"))
     )
-    models = read_station_models(spark, data_dir).where(target.matches())
+    models = current_models(spark, data_dir, out_dir).where(target.matches())
     checked = models.groupBy("station_code").agg(F.bool_or(is_usable()).alias("usable"))
 
     latest = series.agg(F.max("last_bucket")).scalar()
@@ -68,13 +73,16 @@ def _tails_of_open_stations(spark: SparkSession, data_dir: str, call: ForecastCa
     return at_open_stations(tails_for(read_readings(spark, data_dir), call), read_stations(spark, data_dir))
 
 
-def forecast_with_fallback(spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR) -> DataFrame:
+def forecast_with_fallback(
+    spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR, out_dir: str | None = None
+) -> DataFrame:
     """Forecast every open station that has readings; where no network applies, repeat its recent mean.
 
     This is for displays and plans that need a figure for every station. ``basis`` tells which kind a value is.
     """
     contexts = _tails_of_open_stations(spark, data_dir, call)
-    nested = nested_forecasts(contexts, usable_models(read_station_models(spark, data_dir), call.target), call.steps)
+    networks = usable_models(current_models(spark, data_dir, out_dir), call.target)
+    nested = nested_forecasts(contexts, networks, call.steps)
     by_model = F.col("status") == OK
     values = F.when(by_model, F.col("forecast_values")).otherwise(F.array_repeat("tail_mean", call.steps))
     basis = F.when(by_model, "model").otherwise("recent_mean")
@@ -82,21 +90,26 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str, call: ForecastCal
     return rows.select("station_code", "step", "s_time", "num", "basis", "station_name")
 
 
-def forecast_with_borrowed_model(spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR) -> DataFrame:
+def forecast_with_borrowed_model(
+    spark: SparkSession, data_dir: str, call: ForecastCall = NEXT_HALF_HOUR, out_dir: str | None = None
+) -> DataFrame:
     """Forecast open stations that lack a network with that of the most similarly busy station on their line.
 
     A network works on standardised totals, so it carries over to another station until that has its own. Only such
     borrowers are returned, each with its ``donor_code``.
     """
-    networks = usable_models(read_station_models(spark, data_dir), call.target)
+    networks = usable_models(current_models(spark, data_dir, out_dir), call.target)
     contexts = checkpointed(
         _tails_of_open_stations(spark, data_dir, call)
         .where(F.col("status") == OK)
         .join(networks.select("station_code", F.lit(True).alias("is_donor")), "station_code", "left")
     )
     borrowers = look_up(contexts.where("is_donor IS NULL"), _nearest_donors(contexts), ["line_code", "tail_sum"])
-    lent = networks.withColumnRenamed("station_code", "donor_code")
-    rows = expand_horizon(nested_forecasts(borrowers, lent, call.steps, on=["donor_code"]), call.target.granule)
+    # One donor may serve a whole line, so its borrowers are split into lots that each get a copy of its network.
+    loan = ["donor_code", "lot"]
+    in_lots = checkpointed(borrowers.withColumn("lot", F.xxhash64("station_code") % shuffle_partitions(spark)))
+    lent = in_lots.select(loan).distinct().join(networks.withColumnRenamed("station_code", "donor_code"), "donor_code")
+    rows = expand_horizon(nested_forecasts(in_lots, lent, call.steps, on=loan), call.target.granule)
     return rows.select("station_code", "step", "donor_code", "s_time", "num")
 
 

@@ -12,17 +12,18 @@ from flowcast.functions.targets import HOURLY_ENTRIES, TEN_MINUTE_ENTRIES
 from flowcast.operators.horizon import expand_horizon
 from flowcast.operators.inference import NO_MODEL, nested_forecasts
 from flowcast.operators.models import usable_models
-from flowcast.operators.readings import LeftOutCounter, since, until
+from flowcast.operators.readings import LeftOutCounter, until
 from flowcast.operators.series import CONSTANT_SERIES, INSUFFICIENT_HISTORY, TAIL, tails
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import target_totals
 from flowcast.operators.training import STANDARD_SMALL, TRAINED, Recipe
 from flowcast.plans.training.job import run_training
 from flowcast.session import output_folder
+from flowcast.sources.current import current_models
 from flowcast.sources.databases import LiveSystems
 from flowcast.sources.reports import RunReport
 from flowcast.sources.stores import forecast_targets, model_store, publish
-from flowcast.sources.tables import read_readings, read_station_models, read_stations
+from flowcast.sources.tables import read_readings, read_stations
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,6 @@ _REASONS_TO_SKIP = (INSUFFICIENT_HISTORY, CONSTANT_SERIES, NO_MODEL)
 
 def tails_for(readings: DataFrame, call: ForecastCall, left_out: LeftOutCounter | None = None) -> DataFrame:
     """Each station's tail as ``call`` sees it."""
-    if call.history_from:
-        readings = since(readings, call.history_from)
     totals = target_totals(until(readings, call.end_date), call.target, latest=TAIL, left_out=left_out)
     return tails(totals, feed_latest=call.feed_latest)
 
@@ -46,6 +45,16 @@ def station_forecasts(
     return nested.select("station_code", "last_bucket", "status", "forecast_values")
 
 
+def reported(nested: DataFrame, left_out: LeftOutCounter, out_dir: str) -> DataFrame:
+    """Store ``nested`` forecasts in a new run report, with the counts of what was left out, and return them."""
+    report, skipped = RunReport(nested.sparkSession, out_dir, "forecast"), Observation()
+    counts = (F.count_if(F.col("status") == reason).alias(reason) for reason in _REASONS_TO_SKIP)
+    nested = report.add_table("stations", nested.observe(skipped, *counts))
+    report.add_summary(readings_left_out=left_out.report(), stations_skipped=skipped.get)
+    log.log(logging.WARNING if any(skipped.get.values()) else logging.INFO, "stations skipped: %s", skipped.get)
+    return nested
+
+
 def run_forecast(
     readings: DataFrame, models: DataFrame, stations: DataFrame, call: ForecastCall, out_dir: str
 ) -> DataFrame:
@@ -53,13 +62,8 @@ def run_forecast(
 
     The run's report lists every station with its status, and counts the readings and stations that were left out.
     """
-    spark, left_out, skipped = readings.sparkSession, LeftOutCounter(), Observation()
-    report = RunReport(spark, out_dir, "forecast")
-    counts = (F.count_if(F.col("status") == reason).alias(reason) for reason in _REASONS_TO_SKIP)
-    nested = report.add_table("stations", station_forecasts(readings, models, call, left_out).observe(skipped, *counts))
-    report.add_summary(readings_left_out=left_out.report(), stations_skipped=skipped.get)
-    log.log(logging.WARNING if any(skipped.get.values()) else logging.INFO, "stations skipped: %s", skipped.get)
-
+    spark, left_out = readings.sparkSession, LeftOutCounter()
+    nested = reported(station_forecasts(readings, models, call, left_out), left_out, out_dir)
     rows = expand_horizon(at_open_stations(nested, stations), call.target.granule)
     return publish(forecast_targets(spark, out_dir), rows.withColumns(call.target.columns())).select(*FORECAST_COLUMNS)
 
@@ -77,7 +81,7 @@ def forecast_from_databases(systems: LiveSystems, models: DataFrame, call: Forec
 
 
 def _forecast_from_tables(spark: SparkSession, data_dir: str, call: ForecastCall, out_dir: str | None) -> DataFrame:
-    readings, models = read_readings(spark, data_dir), read_station_models(spark, data_dir)
+    readings, models = read_readings(spark, data_dir), current_models(spark, data_dir, out_dir)
     return run_forecast(readings, models, read_stations(spark, data_dir), call, output_folder(spark, out_dir))
 
 
@@ -98,13 +102,16 @@ def forecast_exits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def forecast_nested(
-    spark: SparkSession, data_dir: str, call: ForecastCall = ForecastCall(TEN_MINUTE_ENTRIES, 18, OPEN_END)
+    spark: SparkSession,
+    data_dir: str,
+    call: ForecastCall = ForecastCall(TEN_MINUTE_ENTRIES, 18, OPEN_END),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Every station's forecast as one list, open or not, or an empty list and the reason. Nothing is published.
 
     It serves to try stored models out without touching what the targets hold.
     """
-    return station_forecasts(read_readings(spark, data_dir), read_station_models(spark, data_dir), call)
+    return station_forecasts(read_readings(spark, data_dir), current_models(spark, data_dir, out_dir), call)
 
 
 def train_then_forecast(

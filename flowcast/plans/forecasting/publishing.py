@@ -5,26 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowcast.arguments import OPEN_END
+from flowcast.arguments import OPEN_END, START_DATE
 from flowcast.functions import clock
 from flowcast.functions.targets import STANDARD_TARGETS, TEN_MINUTE_ENTRIES, Target
 from flowcast.operators.changes import with_outcome, with_replaces
 from flowcast.operators.horizon import expand_horizon, finite_steps, placeable_runs
 from flowcast.operators.inference import nested_forecasts
 from flowcast.operators.models import is_usable, usable_models
-from flowcast.operators.readings import until
-from flowcast.operators.series import SERIES_KEYS, TAIL, tails
+from flowcast.operators.readings import LeftOutCounter, until
+from flowcast.operators.series import OK, SERIES_KEYS, TAIL, tails
 from flowcast.operators.stations import at_open_stations, open_rows
 from flowcast.operators.totals import totals_by_target
-from flowcast.plans.forecasting.job import FORECAST_COLUMNS
+from flowcast.operators.training import QUICK, TRAINED, Recipe
+from flowcast.operators.workload import spread_by_key
+from flowcast.plans.forecasting.job import FORECAST_COLUMNS, reported
 from flowcast.plans.ingest.feed import refresh_totals
+from flowcast.plans.training.job import train_all_targets
 from flowcast.session import output_folder
 from flowcast.sources import tables
+from flowcast.sources.current import RAW, current_models, current_readings
 from flowcast.sources.keyed_table import TargetTable
-from flowcast.sources.stores import FORECAST_KEYS, MODEL_KEYS, forecast_targets, publish, totals_table
-
-
-def _seeded_targets(spark: SparkSession, data_dir: str, out_dir: str | None) -> TargetTable:
+from flowcast.sources.stores import (
+    FORECAST_KEYS,
+    MODEL_KEYS,
+    forecast_targets,
+    publish,
+    seeded_model_store,
+    totals_table,
+)
+
+
+def seeded_targets(spark: SparkSession, data_dir: str, out_dir: str | None) -> TargetTable:
+    """The forecast targets in ``out_dir``, which start as a copy of ``forecast_store`` if they are new."""
     targets = forecast_targets(spark, output_folder(spark, out_dir))
     targets.start_from(tables.read_forecast_store(spark, data_dir))
     return targets
@@ -46,7 +58,7 @@ def publish_forecast_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Returns all targets afterwards, each row ``inserted``, ``replaced`` or ``kept``.
     """
-    targets = _seeded_targets(spark, data_dir, out_dir)
+    targets = seeded_targets(spark, data_dir, out_dir)
     before = targets.read()
     runs, stations = tables.read_forecast_runs(spark, data_dir), tables.read_stations(spark, data_dir)
     candidates = finite_steps(at_open_stations(runs, stations))
@@ -55,24 +67,69 @@ def publish_forecast_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
     return with_outcome(targets.read(), before, written, FORECAST_KEYS, "inserted", "replaced").drop("target")
 
 
+def _all_tails(readings: DataFrame, left_out: LeftOutCounter | None = None) -> DataFrame:
+    return tails(totals_by_target(readings, STANDARD_TARGETS, latest=TAIL, left_out=left_out), SERIES_KEYS)
+
+
+def _rolled_ahead(contexts: DataFrame, models: DataFrame, minutes_ahead: int) -> DataFrame:
+    steps = F.ceil(minutes_ahead / clock.step_minutes(F.col("granule")))
+    return nested_forecasts(contexts, models.where(is_usable()), steps, MODEL_KEYS)
+
+
 def forecast_all_targets(
-    spark: SparkSession, data_dir: str, minutes_ahead: int = 120, end_date: str = OPEN_END, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    minutes_ahead: int = 120,
+    end_date: str = OPEN_END,
+    out_dir: str | None = None,
+    readings_from: str = RAW,
 ) -> DataFrame:
     """Forecast and publish entries and exits at all four granules from one scan, and return the new rows.
 
     ``replaces`` tells whether a row took the place of an earlier forecast.
     """
-    targets = _seeded_targets(spark, data_dir, out_dir)
+    targets = seeded_targets(spark, data_dir, out_dir)
     before = targets.read()
-    readings = until(tables.read_readings(spark, data_dir), end_date)
-    contexts = tails(totals_by_target(readings, STANDARD_TARGETS, latest=TAIL), SERIES_KEYS)
-    served = at_open_stations(contexts, tables.read_stations(spark, data_dir))
-    models = tables.read_station_models(spark, data_dir).where(is_usable())
-    steps = F.ceil(minutes_ahead / clock.step_minutes(F.col("granule")))
-    written = publish(targets, expand_horizon(nested_forecasts(served, models, steps, MODEL_KEYS), F.col("granule")))
+    readings = until(current_readings(spark, data_dir, out_dir, readings_from), end_date)
+    served = at_open_stations(_all_tails(readings), tables.read_stations(spark, data_dir))
+    nested = _rolled_ahead(served, current_models(spark, data_dir, out_dir), minutes_ahead)
+    written = publish(targets, expand_horizon(nested, F.col("granule")))
     return with_replaces(written, before, FORECAST_KEYS).select("model_type", "granule", *FORECAST_COLUMNS, "replaces")
 
 
+def forecast_after_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: str = START_DATE,
+    minutes_ahead: int = 120,
+    recipe: Recipe = QUICK,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Retrain all targets into the model store, then publish all of them from whatever model each key now has.
+
+    A value's ``basis`` is a newly ``trained`` network, a new but ``unfitted`` one, or the ``earlier`` one where there
+    was nothing to train on. ``earlier_num`` is what ``station_models`` would have given, to show what has changed.
+    """
+    out_dir, earlier_models = output_folder(spark, out_dir), tables.read_station_models(spark, data_dir)
+    store, keys, left_out = seeded_model_store(earlier_models, out_dir), list(MODEL_KEYS), LeftOutCounter()
+    fits = train_all_targets(spark, data_dir, start_date, recipe, out_dir)
+
+    readings = until(tables.read_readings(spark, data_dir), OPEN_END)
+    contexts = _all_tails(readings, left_out).withColumn("fed", F.col("model_input"))
+    rolled = reported(_rolled_ahead(contexts, store.read(), minutes_ahead), left_out, out_dir)
+    nested = at_open_stations(rolled.where(F.col("status") == OK), tables.read_stations(spark, data_dir))
+    written = publish(forecast_targets(spark, out_dir), expand_horizon(nested, F.col("granule")))
+
+    same_tails = nested.withColumnRenamed("fed", "model_input").drop("forecast_values")
+    earlier = expand_horizon(_rolled_ahead(same_tails, earlier_models, minutes_ahead), F.col("granule"))
+    basis = F.when(F.isnull("status"), "earlier").when(F.col("status") == TRAINED, TRAINED).otherwise("unfitted")
+    return (
+        written.join(fits.select(*keys, "status"), keys, "left")
+        .join(earlier.select(*keys, "s_time", F.col("num").alias("earlier_num")), [*keys, "s_time"], "left")
+        .select(*keys, "s_time", "num", basis.alias("basis"), "earlier_num")
+    )
+
+
 def forecast_after_feed(
     spark: SparkSession, data_dir: str, target: Target = TEN_MINUTE_ENTRIES, steps: int = 3, out_dir: str | None = None
 ) -> DataFrame:
@@ -84,7 +141,7 @@ def forecast_after_feed(
     readings, feed = tables.read_readings(spark, data_dir), tables.read_reading_feed(spark, data_dir)
     refresh_totals(readings, feed, target.granule, out_dir)
     totals = totals_table(spark, out_dir, target.granule).read().withColumn("total", F.col(target.flow))
-    served = at_open_stations(tails(totals), tables.read_stations(spark, data_dir))
-    nested = nested_forecasts(served, usable_models(tables.read_station_models(spark, data_dir), target), steps)
+    served = at_open_stations(tails(spread_by_key(totals, "station_code")), tables.read_stations(spark, data_dir))
+    nested = nested_forecasts(served, usable_models(current_models(spark, data_dir, out_dir), target), steps)
     rows = expand_horizon(nested, target.granule).withColumns(target.columns())
     return publish(forecast_targets(spark, out_dir), rows).select(*FORECAST_COLUMNS)

@@ -16,9 +16,10 @@ from flowcast.operators.readings import until
 from flowcast.operators.series import TAIL, tails
 from flowcast.operators.stations import at_open_stations
 from flowcast.session import output_folder
+from flowcast.sources.current import current_models
 from flowcast.sources.reports import RunReport
 from flowcast.sources.stores import MODEL_KEYS
-from flowcast.sources.tables import read_job_calls, read_readings, read_station_models, read_stations
+from flowcast.sources.tables import read_job_calls, read_readings, read_stations
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def forecast_scheduled_calls(spark: SparkSession, data_dir: str, out_dir: str |
     totals = totals_for_calls(read_readings(spark, data_dir), accepted, "end_date", until, latest=TAIL)
     contexts = tails(totals, ("station_code", *setting)).join(requests, setting).drop("bucketing")
     served = at_open_stations(contexts, read_stations(spark, data_dir))
-    models = read_station_models(spark, data_dir).where(is_usable())
+    models = current_models(spark, data_dir, out_dir).where(is_usable())
     per_call = (
         nested_forecasts(served, models, F.col("steps"), on=MODEL_KEYS)
         .join(accepted, request)

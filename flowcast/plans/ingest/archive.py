@@ -8,28 +8,73 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock
 from flowcast.operators.readings import fault, with_flows
 from flowcast.operators.totals import sums
-from flowcast.session import output_folder
+from flowcast.plans.ingest.feed import unapplied_versions
+from flowcast.session import checkpointed, output_folder
 from flowcast.sources.archive import DayArchive
-from flowcast.sources.stores import reading_quarantine
+from flowcast.sources.stores import day_archive, fed_versions, reading_quarantine
 from flowcast.sources.tables import read_readings
 
 
-def archive_readings(readings: DataFrame, out_dir: str) -> DayArchive:
-    """Archive the sound readings unchanged, replacing the days they belong to, and quarantine the others.
-
-    A reading that was quarantined earlier and has been put right since leaves the quarantine.
-    """
-    spark = readings.sparkSession
-    archive, quarantine = DayArchive(spark, f"{out_dir}/archive"), reading_quarantine(spark, out_dir)
+def _sort_out(readings: DataFrame, out_dir: str) -> DataFrame:
+    """The readings that can be archived. The others enter the quarantine, and those put right since leave it."""
+    quarantine = reading_quarantine(readings.sparkSession, out_dir)
     reason = F.coalesce(fault(F.col("s_time")), F.when(~clock.is_valid_date(F.col("s_date")), "bad_date"))
     judged = readings.withColumn("reason", reason)
     accepted, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
     released = accepted.join(quarantine.read(), "reading_id", "left_semi")
-    archive.write_days(accepted.drop("reason"))
     quarantine.upsert(rejected.unionByName(released).withColumn("deleted", F.col("reason").isNull()))
+    return accepted.drop("reason")
+
+
+def archive_readings(readings: DataFrame, out_dir: str) -> DayArchive:
+    """Archive the sound readings unchanged, replacing the days they belong to, and quarantine the others.
+
+    What the feed has corrected in earlier runs stays corrected.
+    """
+    spark = readings.sparkSession
+    archive = day_archive(spark, out_dir)
+    archive.write_days(_sort_out(readings, out_dir))
+    if fed_versions(spark, out_dir).exists():
+        _apply_fed_versions(archive, out_dir)
     return archive
 
 
+def archive_feed(readings: DataFrame, feed: DataFrame, out_dir: str) -> DayArchive:
+    """Give the archive each reading's current version: its newest good message so far, or else its row in ``readings``.
+
+    After the first run, only the days that gain or lose a reading are written again. Neither the order in which parts
+    of a feed are applied nor repeating them changes the outcome.
+    """
+    spark = readings.sparkSession
+    archive = day_archive(spark, out_dir)
+    if archive.exists():
+        known = archive.read().select("reading_id").union(reading_quarantine(spark, out_dir).read().select("reading_id"))
+        _upsert(archive, checkpointed(readings.join(known, "reading_id", "left_anti")), out_dir)
+    else:
+        archive.write_days(_sort_out(readings, out_dir))
+    fed_versions(spark, out_dir).upsert(unapplied_versions(feed, out_dir))
+    _apply_fed_versions(archive, out_dir)
+    return archive
+
+
+def _apply_fed_versions(archive: DayArchive, out_dir: str) -> None:
+    versions = fed_versions(archive.spark, out_dir).read().withColumn("remark", F.lit(None).cast("string"))
+    _upsert(archive, versions.drop("message_id"), out_dir)
+
+
+def _upsert(archive: DayArchive, versions: DataFrame, out_dir: str) -> None:
+    """Put ``versions`` in the place of the archived readings with their ids, and rewrite the days that this changes."""
+    archived = archive.read()
+    accepted = _sort_out(versions, out_dir).select(archived.columns)
+    outdated = archived.join(versions, "reading_id", "left_semi")
+    differing = outdated.unionByName(accepted).groupBy(archived.columns).count().where("count = 1")
+    # These are as many as the calendar has days, whatever the number of readings.
+    days = [day for (day,) in differing.select("s_date").distinct().collect()]
+    if days:
+        current = archived.join(versions, "reading_id", "left_anti").unionByName(accepted)
+        archive.write_days(current.where(F.col("s_date").isin(days)), days)
+
+
 def archive_readings_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the readings, and return the archive's readings, entries and exits per service day and station.
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions import clock
-from flowcast.operators.changes import rows_concerned, with_outcome
+from flowcast.operators.changes import with_outcome
 from flowcast.operators.feed import GOOD, bad_messages, good_messages, judge_messages, newest_versions
-from flowcast.operators.lookup import look_up
 from flowcast.operators.totals import BUCKET_KEYS, MEASURES, SUMMED_COLUMNS, bucket_totals
 from flowcast.session import checkpointed, output_folder
-from flowcast.sources.stores import message_quarantine, message_table, readings_table, totals_table
+from flowcast.sources.stores import fed_versions, message_quarantine, message_table, readings_table, totals_table
 from flowcast.sources.tables import DOCUMENT_COLUMNS, read_reading_feed, read_readings
 
 
@@ -21,6 +19,13 @@ def _judge_and_quarantine(feed: DataFrame, out_dir: str) -> DataFrame:
     return judged
 
 
+def unapplied_versions(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine the bad messages, and return each reading's newest good one if it is newer than ``fed_versions`` has."""
+    applied = fed_versions(feed.sparkSession, out_dir).read().select("reading_id", F.col("message_id").alias("applied"))
+    offered = newest_versions(_judge_and_quarantine(feed, out_dir)).join(applied, "reading_id", "left")
+    return offered.where("applied IS NULL OR message_id > applied").drop("applied")
+
+
 def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feed's good messages as a typed table, quarantine the rest, and return every message's verdict.
 
@@ -53,19 +58,23 @@ def merge_feed_into_readings(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def refresh_totals(readings: DataFrame, feed: DataFrame, granule: str, out_dir: str) -> DataFrame:
-    """Make the ``totals_table`` that of ``readings`` after all messages of ``feed``, and return what has changed.
+    """Make the ``totals_table`` that of ``readings`` after all messages so far, and return what has changed.
 
-    Only the hours that a message moves a reading into or out of are summed again. They get absolute values, not
-    differences, which is why applying the same feed a second time changes nothing. The result has a row per changed
-    bucket with its ``old`` and its ``new`` measures; either is null where there is no such bucket.
-
-    ``feed`` must hold every message that ``readings`` does not reflect yet, also those that an earlier run has seen.
+    ``fed_versions`` remembers each reading's newest message, so a feed may repeat earlier messages or not, in any
+    order. Only a scan can tell what has been added to ``readings``, so each run sums them once and compares the sums
+    with the table, which also mends a run that was broken off. Only the buckets that differ are written. The result
+    has a row for each, with its ``old`` and its ``new`` measures; either is null where there is no such bucket.
     """
-    table = totals_table(readings.sparkSession, out_dir, granule)
+    spark, columns = readings.sparkSession, ("reading_id", *SUMMED_COLUMNS)
+    table, versions = totals_table(spark, out_dir, granule), fed_versions(spark, out_dir)
     table.start_from(bucket_totals(readings, granule))
-    columns = ("reading_id", *SUMMED_COLUMNS)
-    versions = newest_versions(_judge_and_quarantine(feed, out_dir)).select(*columns)
-    changes = checkpointed(_changed_buckets(table.read(), readings.select(*columns), versions, granule))
+    versions.upsert(unapplied_versions(feed, out_dir))
+
+    unfed = readings.select(*columns).join(versions.history().select("reading_id"), "reading_id", "left_anti")
+    current = bucket_totals(unfed.unionByName(versions.read().select(*columns)), granule)
+    old = table.read().select(*BUCKET_KEYS, F.struct(*MEASURES).alias("old"))
+    new = current.select(*BUCKET_KEYS, F.struct(*MEASURES).alias("new"))
+    changes = checkpointed(old.join(new, list(BUCKET_KEYS), "full").where(~F.col("old").eqNullSafe(F.col("new"))))
     table.upsert(changes.select(*BUCKET_KEYS, "new.*", F.col("new").isNull().alias("deleted")))
     return changes
 
@@ -75,7 +84,7 @@ def refresh_totals_from_feed(
 ) -> DataFrame:
     """Bring stored totals in line with the feed, and return the buckets that were added, removed or changed.
 
-    This spares summing the whole history again whenever a reading comes late, is corrected or moves elsewhere.
+    These are the buckets whose forecasts a late, corrected or moved reading has put out of date.
     """
     out_dir = output_folder(spark, out_dir)
     changes = refresh_totals(read_readings(spark, data_dir), read_reading_feed(spark, data_dir), granule, out_dir)
@@ -90,18 +99,3 @@ def refresh_totals_from_feed(
         new["in_num"].alias("new_in"),
         new["out_num"].alias("new_out"),
     ).where("outcome IS NOT NULL")
-
-
-def _changed_buckets(stored: DataFrame, readings: DataFrame, versions: DataFrame, granule: str) -> DataFrame:
-    hour = clock.whole_hour("s_time").alias("hour")
-    replaced = rows_concerned(readings, versions, ["reading_id"])
-    affected = checkpointed(replaced.unionByName(versions).select("station_code", hour).distinct())
-    recent = F.col("s_time") >= F.lit(affected.agg(F.min("hour")).first()[0])
-
-    def in_affected_hours(rows: DataFrame) -> DataFrame:
-        return look_up(rows.where(recent).select("*", hour), affected, affected.columns, "left_semi").drop("hour")
-
-    current = in_affected_hours(readings).join(versions, "reading_id", "left_anti").unionByName(versions)
-    new = bucket_totals(current, granule).select(*BUCKET_KEYS, F.struct(*MEASURES).alias("new"))
-    old = in_affected_hours(stored).select(*BUCKET_KEYS, F.struct(*MEASURES).alias("old"))
-    return old.join(new, list(BUCKET_KEYS), "full").where(~F.col("old").eqNullSafe(F.col("new")))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock, numeric
 from flowcast.functions.targets import flow_of_model_type, is_standard_target
-from flowcast.operators.lookup import look_up
+from flowcast.operators.lookup import look_up_salted
 from flowcast.operators.readings import COUNTS, usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import sums
-from flowcast.session import checkpointed
 from flowcast.sources.tables import read_forecast_runs, read_readings
 
 # Registers per distinct-count sketch, as a power of two. The standard error is below 1%.
@@ -49,30 +48,6 @@ def reading_quality_report(spark: SparkSession, data_dir: str, late_minutes: int
     )
 
 
-def silent_gates(spark: SparkSession, data_dir: str, patience_minutes: int = 120) -> DataFrame:
-    """Gates that have stopped reporting, so that their station's forecast starts from old or too low totals.
-
-    ``minutes_silent`` runs from the gate's last reading to the latest arrival from anywhere. Unless the whole station
-    is silent, its series has no gap to give the fault away; ``entry_share``, the gate's share of all the station's
-    entries, then tells how much may be missing.
-    """
-    latest = F.max(clock.minute_number("s_time")).alias("last_minute"), F.max("received_at").alias("received_at")
-    flows = usable(read_readings(spark, data_dir))
-    gates = checkpointed(flows.groupBy("station_code", "gate_code").agg(*latest, *sums("in_num")))
-    now = gates.agg(clock.minute_number(clock.from_timestamp(F.max("received_at")))).scalar()
-    timed = gates.withColumn("minutes_silent", now - F.col("last_minute"))
-    silent = F.col("minutes_silent") > patience_minutes
-    stations = timed.groupBy("station_code").agg(F.every(silent).alias("station_silent"), F.sum("in_num").alias("all"))
-    return look_up(timed.where(silent & F.isnotnull("gate_code")), stations, ["station_code"]).select(
-        "station_code",
-        "gate_code",
-        clock.from_minute_number(F.col("last_minute")).alias("last_time"),
-        "minutes_silent",
-        "station_silent",
-        numeric.share(F.col("in_num"), F.col("all")).alias("entry_share"),
-    )
-
-
 def totals_without_resends(spark: SparkSession, data_dir: str, granule: str = "fifteen") -> DataFrame:
     """Bucket totals that count only the last version of each gate's reading, and what the resends would add.
 
@@ -139,6 +114,7 @@ def _arrivals(flows: DataFrame, runs: DataFrame, bucket: list[str]) -> DataFrame
     so each of these groups is given a single moment.
     """
     after_last = F.max("at") + F.expr("INTERVAL 1 MICROSECOND")
+    in_hours = flows.withColumn("hour", clock.whole_hour("s_time"))
     # An hour has 13 buckets over all granules, in two directions, which bounds the list.
     asked = (
         runs.groupBy(bucket)
@@ -147,7 +123,7 @@ def _arrivals(flows: DataFrame, runs: DataFrame, bucket: list[str]) -> DataFrame
         .agg(F.collect_list(F.struct("model_type", "granule", "bucket", "first", "after_last")).alias("asked"))
     )
     return (
-        look_up(flows.withColumn("hour", clock.whole_hour("s_time")), asked, ["station_code", "hour"])
+        look_up_salted(in_hours, asked, ["station_code", "hour"], spread_by="reading_id")
         .select("station_code", "s_time", "received_at", "in_num", "out_num", F.inline("asked"))
         .where(F.col("bucket") == clock.bucket(F.col("s_time"), F.col("granule")))
         .groupBy(*bucket, F.least(F.greatest("received_at", "first"), "after_last").alias("at"))

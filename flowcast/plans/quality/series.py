@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.arguments import OPEN_END, START_DATE
 from flowcast.functions import clock, numeric
 from flowcast.functions.targets import ENTRIES, HOURLY_ENTRIES, Target, both_directions
 from flowcast.operators import series
-from flowcast.operators.readings import since, until
+from flowcast.operators.readings import LeftOutCounter, since, until
 from flowcast.operators.series import MIN_TRAINING_LENGTH, TAIL, WINDOW
 from flowcast.operators.totals import target_totals, totals_by_target
+from flowcast.session import checkpointed, output_folder
+from flowcast.sources.reports import RunReport
+from flowcast.sources.stores import repaired_series
 from flowcast.sources.tables import read_readings
 
 _BOTH_DIRECTIONS = ("station_code", "model_type")
@@ -70,18 +75,70 @@ def flow_anomalies(spark: SparkSession, data_dir: str, spreads: float = 6.0, min
 
     An hour is compared with the same hour of the station's other working days, or of its other weekend days.
     """
-    peers = Window.partitionBy("station_code", "hour", "weekend")
     off_usual = F.col("total") - F.col("usual")
     return (
-        target_totals(read_readings(spark, data_dir), HOURLY_ENTRIES)
-        .withColumns({"hour": clock.hour_of_day("s_time"), "weekend": clock.is_weekend("s_time")})
-        .withColumns({"usual": F.median("total").over(peers), "n_peers": F.count("*").over(peers)})
-        .withColumn("spread", F.median(F.abs(off_usual)).over(peers))
-        .where((F.col("n_peers") >= min_peers) & (F.col("spread") > 0) & (F.abs(off_usual) > spreads * F.col("spread")))
+        _with_usual_level(target_totals(read_readings(spark, data_dir), HOURLY_ENTRIES), series.STATION, min_peers)
+        .where(_is_far_from_usual(spreads))
         .select("station_code", "s_time", "total", "usual", "spread", (off_usual / F.col("spread")).alias("score"))
     )
 
 
+def _with_usual_level(hourly: DataFrame, keys: Sequence[str], min_peers: int) -> DataFrame:
+    """Add the median of each hour's peers, ``usual``, and their ``spread`` about it; null for fewer than ``min_peers``."""
+    peers = Window.partitionBy(*keys, "hour", "weekend")
+    return (
+        hourly.withColumns({"hour": clock.hour_of_day("s_time"), "weekend": clock.is_weekend("s_time")})
+        .withColumn("usual", F.when(F.count("total").over(peers) >= min_peers, F.median("total").over(peers)))
+        .withColumn("spread", F.median(F.abs(F.col("total") - F.col("usual"))).over(peers))
+    )
+
+
+def _is_far_from_usual(spreads: float) -> Column:
+    return (F.col("spread") > 0) & (F.abs(F.col("total") - F.col("usual")) > spreads * F.col("spread"))
+
+
+def repair_series(
+    spark: SparkSession,
+    data_dir: str,
+    spreads: float = 6.0,
+    min_peers: int = 5,
+    longest_outage_hours: int = 24,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store and return hourly series that are fit for training, since a network would learn faults as if they recurred.
+
+    A negative total, or one that ``flow_anomalies`` would flag, is ``replaced`` by the hour's usual level. A missing
+    hour between two totals at most ``longest_outage_hours`` apart is ``filled`` with it. Hours without a usual level,
+    such as those of the nightly rest, stay as they are.
+    """
+    out_dir, left_out = output_folder(spark, out_dir), LeftOutCounter()
+    minute, following = F.col("minute"), F.col("following")
+    bridged = F.sequence(minute, following - 60, F.lit(60))
+    own_and_missing = F.when(following - minute <= 60 * longest_outage_hours, bridged).otherwise(F.array(minute))
+    hours = (
+        totals_by_target(read_readings(spark, data_dir), both_directions("sixty"), left_out=left_out)
+        .withColumn("minute", clock.minute_number("s_time"))
+        .withColumn("following", F.lead("minute").over(series.in_time_order(_BOTH_DIRECTIONS)))
+        .withColumn("at", F.explode(own_and_missing))
+        .withColumn("s_time", clock.from_minute_number(F.col("at")))
+        .withColumn("total", F.when(F.col("at") == minute, F.col("total")))
+    )
+    is_faulty = F.isnotnull("usual") & ((F.col("total") < 0) | _is_far_from_usual(spreads))
+    repaired = checkpointed(
+        _with_usual_level(hours, _BOTH_DIRECTIONS, min_peers)
+        .where("total IS NOT NULL OR usual IS NOT NULL")
+        .withColumn("outcome", F.when(F.isnull("total"), "filled").when(is_faulty, "replaced").otherwise("kept"))
+        .withColumn("repaired", F.when(F.col("outcome") == "kept", F.col("total")).otherwise(F.col("usual")))
+        .select(*_BOTH_DIRECTIONS, "s_time", F.col("total").alias("observed"), "repaired", "outcome")
+    )
+    RunReport(spark, out_dir, "repair").add_summary(readings_left_out=left_out.report())
+
+    table = repaired_series(spark, out_dir)
+    gone = table.read().join(repaired, list(table.keys), "left_anti").withColumn("deleted", F.lit(True))
+    table.upsert(repaired.withColumn("deleted", F.lit(False)).unionByName(gone))
+    return table.read()
+
+
 def normalisation_drift(
     spark: SparkSession, data_dir: str, granule: str = "sixty", start_date: str = START_DATE, end_date: str = OPEN_END
 ) -> DataFrame:

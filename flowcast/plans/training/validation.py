@@ -8,11 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowcast.functions import clock, errors
 from flowcast.functions.targets import HOURLY_ENTRIES, Target
-from flowcast.operators.models import usable_models
-from flowcast.operators.series import collect_series, in_time_order, list_varies
+from flowcast.operators.inference import replayed_errors
+from flowcast.operators.models import NETWORK, is_usable
+from flowcast.operators.series import TAIL, bucket_minutes, collect_series, in_time_order, list_varies
 from flowcast.operators.totals import target_totals
-from flowcast.operators.training import NO_TRAINING, QUICK, Recipe, fit_and_predict, fit_until_no_gain
+from flowcast.operators.training import QUICK, Recipe, fit_and_predict, fit_models, fit_until_no_gain
 from flowcast.session import checkpointed, output_folder
 from flowcast.sources.stores import model_store, save_models, seeded_model_store
 from flowcast.sources.tables import read_readings, read_station_models
@@ -112,20 +114,49 @@ def promote_better_models(
     recipe: Recipe = QUICK,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Train a new network for each station, but store it only if it beats the stored one on held-out days.
+    """Train a new network for each station, but store it only if it forecasts held-out days better than the stored one.
 
+    A station's buckets are held out from ``held_out_from`` on, or from after the last that its stored network was
+    fitted on if that is later; for an imported network, from after it was saved. Both rivals forecast each of them just
+    as the forecast job would have, and ``n_validation`` counts those forecasts. Without any, the stored network stays.
     ``stored_rmse`` is null, and the new network is ``promoted`` unopposed, where the station has no usable model.
     """
     store = seeded_model_store(read_station_models(spark, data_dir), output_folder(spark, out_dir))
-    series = checkpointed(split_series(read_readings(spark, data_dir), target, held_out_from).drop("held_out"))
-    networks = usable_models(store.read_target(target), target)
-    stored = fit_and_predict(series.join(networks, "station_code"), NO_TRAINING)
+    seen_until = F.coalesce("fitted_until", clock.from_timestamp(F.col("saved_at"))).alias("seen_until")
+    stored = store.read_target(target).where(is_usable()).select("station_code", *NETWORK, seen_until)
+
+    may_train = F.coalesce(F.col("s_time") <= F.col("seen_until"), F.lit(False)) | (F.col("s_time") < held_out_from)
+    split = [
+        F.count_if(may_train).alias("n_train"),
+        F.max(F.when(may_train, F.col("s_time"))).alias("fitted_until"),
+        F.bool_or(F.isnotnull("seen_until")).alias("opposed"),
+        bucket_minutes(),
+    ]
+    totals = target_totals(read_readings(spark, data_dir), target).join(stored.drop(*NETWORK), "station_code", "left")
+    series = checkpointed(
+        collect_series(totals, also=split)
+        .where(F.col("n_train") >= MIN_TRAINING_TOTALS)
+        .where(list_varies(F.slice("series", 1, F.col("n_train"))))
+    )
+    contested = series.where("n_train < n_obs OR NOT opposed").drop("minutes", "opposed")
+    fitted = checkpointed(fit_models(contested, recipe).withColumns(target.columns()))
+
+    # A rerun fits the very network that it has promoted, which must not win by a rounding error.
+    is_better = F.coalesce(F.col("new_rmse") < F.col("stored_rmse") * (1 - 1e-9), F.lit(False))
+    old, new = (_held_out_errors(series, networks, target) for networks in (stored, fitted))
     judged = checkpointed(
-        fit_and_predict(series, recipe)
-        .drop("predicted")
-        .join(stored.select("station_code", F.col("validation_rmse").alias("stored_rmse")), "station_code", "left")
-        .withColumn("promoted", F.isnull("stored_rmse") | (F.col("validation_rmse") < F.col("stored_rmse")))
+        series.join(old.select("station_code", F.col("rmse").alias("stored_rmse")), "station_code", "left")
+        .join(new.withColumnRenamed("rmse", "new_rmse"), "station_code", "left")
+        .withColumns({"n_validation": F.zeroifnull("n_scored"), "promoted": ~F.col("opposed") | is_better})
+        .select("station_code", "fitted_until", "n_validation", "stored_rmse", "new_rmse", "promoted")
     )
-    save_models(store, judged.where("promoted"))
-    new_rmse = F.col("validation_rmse").alias("new_rmse")
-    return judged.select("station_code", "n_validation", "stored_rmse", new_rmse, "naive_rmse", "promoted")
+    save_models(store, fitted.join(judged.where("promoted"), "station_code", "left_semi"))
+    return judged
+
+
+def _held_out_errors(series: DataFrame, networks: DataFrame, target: Target) -> DataFrame:
+    """Per station, the ``rmse`` of the ``n_scored`` one-step forecasts for its buckets after the first ``n_train``."""
+    from_last_tail = {name: F.slice(name, F.col("n_train") - TAIL + 1, F.col("n_obs")) for name in ("series", "minutes")}
+    histories = series.withColumns(from_last_tail).join(networks.select("station_code", *NETWORK), "station_code")
+    minutes = clock.GRANULE_MINUTES.get(target.granule, 1)
+    return replayed_errors(histories, 1, minutes, minutes).groupBy("station_code").agg(errors.n_scored(), errors.rmse())

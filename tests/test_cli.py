@@ -68,17 +68,45 @@ def test_argument_rules():
 def test_forecast_options_and_compaction(spark, one_station_dir, out_dir, capsys):
     line = ["forecast", "stationIn", "2", "20501231", "sixty", "--data", one_station_dir, "--out", out_dir]
     (stored,), tail = by_hand.table(one_station_dir, "station_models"), TOTALS[-31:]
-    cli.main([*line, "--history-from", "20180216"])
-    assert capsys.readouterr().out == "0 rows written to predict_station_in_sixty\n"
-    cli.main([*line, "--history-from", "20180215"])
+    cli.main(line)
+    assert capsys.readouterr().out == "2 rows written to predict_station_in_sixty\n"
     assert published_values(spark, out_dir) == pytest.approx(by_hand.roll_out(stored, tail, 2))
     cli.main([*line, "--feed-latest"])
     capsys.readouterr()
     cli.main(["compact", "--out", out_dir])
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert len(capsys.readouterr().out.splitlines()) == 2
     assert published_values(spark, out_dir) == pytest.approx(by_hand.roll_out(stored, tail, 2, fed=tail[1:]))
 
 
+def test_training_one_station_leaves_the_forecasts_of_the_others(spark, tmp_path, one_station_dir, out_dir):
+    def forecast():
+        cli.main(["forecast", "stationIn", "1", "20501231", "sixty", "--data", both_dir, "--out", out_dir])
+        return {row.station_code: row.num for row in stores.forecast_targets(spark, out_dir).read().collect()}
+
+    codes = ["0319", "0320"]
+    both_dir = write_tables(
+        tmp_path / "both",
+        readings=[row for code in codes for row in series_readings(code, TOTALS)],
+        stations=map(station, codes),
+        station_models=[model(code, granule="sixty") for code in codes],
+    )
+    cli.main(f"train stationIn 20180215 sixty --units 2 2 --data {one_station_dir} --out {out_dir}".split())
+    networks = {"0320": model("0320")} | by_station(stores.model_store(spark, out_dir).read())
+    assert forecast() == pytest.approx({code: by_hand.roll_out(networks[code], TOTALS[-31:], 1)[0] for code in codes})
+
+
+@pytest.mark.parametrize(("job", "source"), [("archive_readings_by_day", "archive"), ("merge_feed_into_readings", "merged")])
+def test_a_forecast_can_start_from_what_ingestion_keeps(spark, tmp_path, one_station_dir, out_dir, job, source):
+    stored = model("0319", granule="sixty")
+    no_readings_dir = write_tables(tmp_path / "rest", stations=[station("0319")], station_models=[stored])
+    line = f"forecast stationIn 1 20501231 sixty --data {no_readings_dir} --readings {source} --out {out_dir}".split()
+    with pytest.raises(FileNotFoundError, match=source):
+        cli.main(line)
+    cli.main(["run", job, "--data", one_station_dir, "--out", out_dir])
+    cli.main(line)
+    assert published_values(spark, out_dir) == pytest.approx(by_hand.roll_out(stored, TOTALS[-31:], 1))
+
+
 def test_a_named_training_run_is_not_repeated(spark, one_station_dir, out_dir, caplog):
     line = f"train stationIn 20180215 sixty --units 2 2 --data {one_station_dir} --out {out_dir} --run-name"
     for name in ("monday", "monday", "tuesday"):

@@ -3,13 +3,13 @@
 import math
 import statistics
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 
-from flowcast.arguments import ForecastCall, RefusedCall
 from flowcast.plain_sql import plain_sql
 from flowcast.plans.evaluation import backtests
-from flowcast.plans.forecasting import challengers, coverage, job, publishing, schedule
+from flowcast.plans.forecasting import challengers, coverage, hindsight, job, publishing, schedule
 from flowcast.plans.ingest.feed import merge_feed_into_readings
 from flowcast.streaming.forecasts import stream_live_forecast
 from tests.support import by_hand
@@ -68,13 +68,12 @@ def test_forecast_scheduled_calls(spark, data_dir, caplog):
     for row in by_hand.table(data_dir, "job_calls"):
         if row["job_name"] != "forecast":
             continue
-        try:
-            call = ForecastCall.parse(row["args"])
-        except RefusedCall as refused:
-            refusals.append(f"call {row['call_id']} {row['args']} refused: {refused.reason}")
+        call = by_hand.forecast_call(row["args"])
+        if isinstance(call, str):
+            refusals.append(f"call {row['call_id']} {row['args']} refused: {call}")
             continue
-        labels = {"call_id": row["call_id"], "target": call.target.name}
-        expected += [step | labels for step in forecast_rows(data_dir, *call.target, call.steps, call.end_date)]
+        labels = {"call_id": row["call_id"], "target": f"predict_station_{call[0].removesuffix('Num')}_{call[1]}"}
+        expected += [step | labels for step in forecast_rows(data_dir, *call)]
     schema = (
         "call_id bigint, station_code string, step int, target string, s_time string, num double, station_name string"
     )
@@ -228,3 +227,58 @@ def test_forecast_after_feed(spark, data_dir, tmp_path):
     expected = list(forecast_rows(write_tables(tmp_path, readings=merged, **others), "inNum", "ten", 3, until=None))
     assert {row["num"] for row in expected} != {row["num"] for row in forecast_rows(data_dir, "inNum", "ten", 3, None)}
     assert_result(publishing.forecast_after_feed(spark, data_dir), PUBLISHED, expected)
+
+
+def test_blend_forecasts(spark, data_dir):
+    models, expected = usable_models(data_dir, "inNum", "sixty"), []
+    for code, buckets in totals(data_dir, "inNum", "sixty").items():
+        if not (code in models and code in by_hand.open_stations(data_dir) and tail_of(buckets)):
+            continue
+        by_step = defaultdict(list)
+        for step, s_time, num in by_hand.replayed_forecasts(models[code], buckets, 3):
+            by_step[step].append((s_time, num, buckets.get(step_time(s_time, -168, "sixty"))))
+        for step, replayed in by_step.items():
+            cases = [(f - w, buckets[s_time] - w) for s_time, f, w in replayed if s_time in buckets and w is not None]
+            weight = min(max(sum(f * x for f, x in cases) / sum(f * f for f, _ in cases), 0.0), 1.0) if cases else 1.0
+            s_time, f, w = replayed[-1]
+            figures = {"n_cases": len(cases), "weight": weight, "s_time": s_time, "model_num": f, "week_before": w}
+            num = f if w is None else weight * f + (1 - weight) * w
+            expected.append({"station_code": code, "step": step, "num": num} | figures)
+    schema = (
+        "station_code string, step int, n_cases bigint, weight double, s_time string, model_num double, "
+        "week_before bigint, num double"
+    )
+    assert_result(hindsight.blend_forecasts(spark, data_dir), schema, expected)
+
+
+def known_tails(hours):
+    """For each hour whose predecessor had been reported when it began, the varying tail that was known then."""
+    order = sorted(hours)
+    for place, hour in enumerate(order):
+        s_time = step_time(hour, 1, "sixty")
+        begins = by_hand.parse_time(s_time)
+        arrived = ([count for at, count in hours[earlier] if at <= begins] for earlier in order[place::-1])
+        tail = [sum(counts) for counts in islice(filter(None, arrived), 31)][::-1]
+        if min(hours[hour])[0] <= begins and len(tail) == 31 and len(set(tail)) > 1:
+            yield s_time, tail
+
+
+def test_backfill_forecasts(spark, data_dir):
+    expected, stations = [], by_hand.open_stations(data_dir)
+    for model_type, way in (("inNum", "in"), ("outNum", "out")):
+        arrivals = defaultdict(lambda: defaultdict(list))
+        for row in by_hand.table(data_dir, "readings"):
+            day, counts = row["s_date"] or "", (row[f"self_{way}"], row[f"transfer_{way}"])
+            if len(day) == 8 and day <= "20180217" and all(map(by_hand.parse_time, (f"{day} 0000", row["s_time"]))):
+                part = row["received_at"], 0 if None in counts else sum(counts)
+                arrivals[row["station_code"]][row["s_time"][:11] + "00"].append(part)
+        store = by_hand.table(data_dir, "forecast_store")
+        stored = {row["forecast_id"]: row["num"] for row in store if (row["model_type"], row["granule"]) == (model_type, "sixty")}
+        for code, model in usable_models(data_dir, model_type, "sixty").items():
+            tails = dict(known_tails(arrivals[code])) if code in stations else {}
+            for s_time, (num,) in zip(tails, by_hand.roll_out_many(model, list(tails.values()), 1)):
+                key = {"model_type": model_type, "forecast_id": code + s_time, "station_code": code, "s_time": s_time}
+                if stored.get(code + s_time) is None or not math.isfinite(stored[code + s_time]):
+                    outcome = "replaced" if code + s_time in stored else "inserted"
+                    expected.append(key | {"num": num, "station_name": stations[code][0], "outcome": outcome})
+    assert_result(hindsight.backfill_forecasts(spark, data_dir), f"model_type string, {PUBLISHED}, outcome string", expected)

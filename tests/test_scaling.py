@@ -6,13 +6,14 @@ import re
 import statistics
 from fractions import Fraction
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowcast.catalog import QUERIES
 from flowcast.functions.targets import STANDARD_TARGETS
-from flowcast.operators.lookup import look_up
+from flowcast.operators.lookup import look_up, look_up_salted
 from flowcast.operators.quantiles import exact_median, exact_quantiles
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import totals_by_target
@@ -38,9 +39,10 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_pairs_no_rows_blindly_and_accepts_empty_tables(spark, empty_dir, name, capsys):
+def test_query_pairs_no_rows_blindly_and_accepts_empty_tables(spark, empty_dir, name, capsys, written_plans):
     result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, capsys))
+    for plan in (*written_plans, plan_of(result, capsys)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert result.collect() == []
 
 
@@ -53,6 +55,28 @@ def test_the_forecast_reads_and_shuffles_no_more_than_it_needs(spark, tiny_dir,
     assert plan.index("partial_sum") < plan.index("RLIKE")
 
 
+@pytest.mark.parametrize("name", ["backtest_forecast", "forecast_scheduled_calls", "training_call_plan", "repair_series"])
+def test_the_readings_are_scanned_once(spark, awkward_dir, name, capsys, written_plans):
+    plans = "".join([plan_of(QUERIES[name](spark, awkward_dir), capsys), *written_plans])
+    assert len(re.findall(r"Location: .*/readings\.parquet", plans)) == 1
+
+
+def test_rollouts_run_in_several_tasks(spark, sample_dir, out_dir):
+    QUERIES["forecast_exits"](spark, sample_dir, out_dir)
+    # Each task that rolls networks out writes one file of the run's report.
+    assert len(list(Path(out_dir).glob("reports/*/stations/*.parquet"))) >= 6
+
+
+def test_salting_splits_a_key_that_is_too_small_for_spark_to_split(spark, configure):
+    configure(UNMERGED | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 > 0, 0, id % 500) AS key", "id")
+    joined = look_up_salted(rows, spark.range(400).selectExpr("id AS key", "-id AS value"), ["key"], spread_by="id")
+    found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["id"]) == [n for n in range(30_000) if n % 3 or n % 500 < 400]
+    assert (found["value"] == -found["key"]).all()
+    assert found[found["key"] == 0].groupby("task").size().max() < 10_000
+
+
 def test_a_hub_with_most_readings_weighs_no_more_than_a_halt(spark):
     readings = spark.range(120_000).selectExpr(
         "if(id < 24000, string(id div 60), 'hub') AS station_code",

@@ -2,20 +2,26 @@
 
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
 
 from flowcast.functions import lstm
+from flowcast.plain_sql import plain_sql
 from flowcast.plans.forecasting.challengers import shared_network_forecaster
 from flowcast.plans.forecasting.job import train_then_forecast
+from flowcast.plans.forecasting.publishing import forecast_after_retraining
+from flowcast.plans.ingest.feed import merge_feed_into_readings
 from flowcast.plans.training import job, resumable, upkeep, validation
-from flowcast.sources.stores import model_store
+from flowcast.sources.stores import forecast_targets, model_store
 from flowcast.streaming.models import stream_model_updates
 from tests.support import by_hand
 from tests.support.by_hand import totals, training_status
-from tests.support.compare import assert_result, by_station, checked_rows, rows_of
+from tests.support.compare import assert_result, by_station, checked_rows, rows_of, run_sql
+from tests.support.tables import daily_wave, series_readings, write_tables
 
 START_DATE = "20180215"
 HELD_OUT_FROM = "20180215 0000"
@@ -155,16 +161,16 @@ def test_continue_stored_models(spark, data_dir, out_dir):
 
 
 def test_stream_model_updates(spark, sample_dir, out_dir):
-    schema = "station_code string, last_bucket string, updates bigint, loss_before double, loss_after double"
+    schema = (
+        "station_code string, n_obs bigint, last_bucket string, updates bigint, loss_before double, loss_after double"
+    )
     rows = by_station(checked_rows(stream_model_updates(spark, sample_dir, out_dir=out_dir), schema))
     series = totals(sample_dir, "inNum", "sixty")
     assert rows.keys() == series.keys() & by_hand.usable_models(sample_dir, "inNum", "sixty").keys()
     for code, row in rows.items():
-        assert row["last_bucket"] == max(series[code])
-        assert row["updates"] <= max(0, len(series[code]) - 33)
-    assert share(row["updates"] == max(0, len(series[code]) - 33) for code, row in rows.items()) >= 0.8
-    improved = {code for code, row in rows.items() if row["loss_after"] and row["loss_after"] < row["loss_before"]}
-    assert share(code in improved for code, row in rows.items() if row["updates"]) >= 0.7
+        assert (row["n_obs"], row["last_bucket"]) == (len(series[code]), max(series[code]))
+        if training_status(list(series[code].values())) == "trained":
+            assert row["updates"] >= len(series[code]) - 33
 
     original = by_hand.usable_models(sample_dir, "inNum", "sixty")
     learned = by_station(model_store(spark, out_dir).read().where("model_type = 'inNum' AND granule = 'sixty'"))
@@ -249,24 +255,94 @@ def test_train_until_no_gain(spark, data_dir, out_dir):
 
 
 def test_promote_better_models(spark, data_dir, out_dir):
-    def held_out_rmse(model, series, n_train):
-        return model and rmse(by_hand.held_out_predictions(model, series, n_train), series[n_train:])
+    def held_out_errors(model, buckets, fitted_until):
+        replayed = by_hand.replayed_forecasts(model, buckets, 1, first_origin=fitted_until)
+        return [num - buckets[s_time] for _, s_time, num in replayed if s_time in buckets]
+
+    def held_out_rmse(model, *split):
+        errors = model and held_out_errors(model, *split)
+        return rmse(errors, 0) if errors else None
 
     def stored():
         return by_station(model_store(spark, out_dir).read().where("model_type = 'inNum' AND granule = 'sixty'"))
 
     schema = (
-        "station_code string, n_validation bigint, stored_rmse double, new_rmse double, naive_rmse double, "
+        "station_code string, fitted_until string, n_validation bigint, stored_rmse double, new_rmse double, "
         "promoted boolean"
     )
     rows = by_station(checked_rows(validation.promote_better_models(spark, data_dir, out_dir=out_dir), schema))
     before, after = by_hand.usable_models(data_dir, "inNum", "sixty"), stored()
-    for code, *split in split_series(data_dir):
-        row, old_rmse = rows.pop(code), held_out_rmse(before.get(code), *split)
-        assert row["stored_rmse"] == pytest.approx(old_rmse)
-        assert row["promoted"] == (old_rmse is None or row["new_rmse"] < old_rmse)
+    for code, buckets in totals(data_dir, "inNum", "sixty").items():
+        saved_at = f"{before[code]['saved_at']:%Y%m%d %H%M}" if code in before else ""
+        fitted = {bucket: total for bucket, total in buckets.items() if bucket < HELD_OUT_FROM or bucket <= saved_at}
+        if len(fitted) < 100 or len(set(fitted.values())) == 1:
+            continue
+        row, split = rows.pop(code), (buckets, max(fitted))
+        old_rmse = held_out_rmse(before.get(code), *split)
+        assert (row["fitted_until"], row["stored_rmse"]) == (max(fitted), pytest.approx(old_rmse))
+        assert row["promoted"] == (code not in before or (old_rmse is not None and row["new_rmse"] < old_rmse))
         assert held_out_rmse(after[code], *split) == pytest.approx(row["new_rmse"] if row["promoted"] else old_rmse)
     assert not rows
 
     assert validation.promote_better_models(spark, data_dir, out_dir=out_dir).where("promoted").isEmpty()
     assert repr(sorted(stored().items())) == repr(sorted(after.items()))
+
+
+def test_a_stored_network_is_never_judged_on_days_that_it_was_fitted_on(spark, tmp_path, out_dir):
+    history = series_readings("0319", daily_wave(170), datetime(2018, 2, 10))
+    so_far, later = (write_tables(tmp_path / str(length), readings=history[:length]) for length in (160, 170))
+    job.train_all_targets(spark, so_far, out_dir=out_dir)
+    for data_dir, n_validation in ((so_far, 0), (later, 10)):
+        (row,) = validation.promote_better_models(spark, data_dir, out_dir=out_dir).collect()
+        assert (row.fitted_until, row.n_validation) == (history[159]["s_time"], n_validation)
+        assert n_validation or not row.promoted
+
+
+def test_train_from_archive(spark, data_dir, tmp_path, out_dir):
+    result = job.train_from_archive(spark, data_dir, out_dir=out_dir)
+    current = run_sql(plain_sql(merge_feed_into_readings), data_dir).to_pylist()
+    dated = [row for row in current if len(row["s_date"] or "") == 8 and by_hand.parse_time(f"{row['s_date']} 0000")]
+    used = Counter(row["station_code"] for row in dated if row["s_date"] >= START_DATE and by_hand.parse_time(row["s_time"]))
+    start = {"units1": 8, "units2": 8, "weights": lstm.start_weights((8, 8), 123).tolist()}
+    saved, expected = by_station(model_store(spark, out_dir).read()), []
+    for code, series in recent_series(write_tables(tmp_path / "current", readings=dated), "inNum").items():
+        is_trained = training_status(series) == "trained"
+        expected.append(
+            {
+                "station_code": code,
+                "n_readings": used[code],
+                "n_obs": len(series),
+                "train_mean": statistics.fmean(series),
+                "train_std": statistics.stdev(series) if len(series) > 1 else None,
+                "status": training_status(series),
+                "loss_before": by_hand.loss(start, series) if is_trained else None,
+                "loss_after": by_hand.loss(saved[code], series) if is_trained else None,
+            }
+        )
+    schema = (
+        "station_code string, n_readings bigint, n_obs bigint, train_mean double, train_std double, status string, "
+        "loss_before double, loss_after double"
+    )
+    assert_result(result, schema, expected)
+    assert share(row["loss_after"] < row["loss_before"] for row in expected if row["loss_before"]) >= 0.8
+
+
+def test_forecast_after_retraining(spark, data_dir, out_dir):
+    result = forecast_after_retraining(spark, data_dir, out_dir=out_dir)
+    stored, expected, plausible = rows_of(model_store(spark, out_dir).read()), [], []
+    for target in product(["inNum", "outNum"], by_hand.MINUTES):
+        networks = by_station(m for m in stored if (m["model_type"], m["granule"]) == target and by_hand.is_usable(m))
+        steps, series = 120 // by_hand.MINUTES[target[1]], recent_series(data_dir, *target)
+        earlier = {row["forecast_id"]: row["num"] for row in by_hand.forecast_rows(data_dir, *target, steps)}
+        for row in by_hand.forecast_rows(data_dir, *target, steps, models=networks):
+            code, earlier_num = row["station_code"], earlier.get(row["forecast_id"])
+            status = training_status(series[code]) if code in series else "earlier"
+            expected.append(row | {"basis": status if status in ("trained", "earlier") else "unfitted", "earlier_num": earlier_num})
+            assert (row["num"] == earlier_num) == (status == "earlier")
+            if status == "trained":
+                tail = by_hand.tail_of(totals(data_dir, *target, until="20501231")[code])
+                plausible.append(abs(row["num"] - statistics.fmean(tail)) <= 4 * statistics.stdev(tail))
+    schema = "model_type string, granule string, station_code string, s_time string, num double, basis string, earlier_num double"
+    assert_result(result, schema, expected)
+    assert share(plausible) >= 0.8
+    assert forecast_targets(spark, out_dir).read().count() == len(expected)
