@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowcast.llm.arrays import offsets_of, slices
 from flowcast.llm.columns import utf8_of
 from flowcast.llm.frames import unwrapped, with_offsets, wrapped
-from flowcast.llm.vocabulary import BATCH_BYTES, Encoder, Vocabulary
+from flowcast.llm.vocabulary import BATCH_BYTES, Vocabulary
 from flowcast.session import checkpointed
 
 CAPACITY = 2048
@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = vocabulary.encoder()
         for batch in slices(batches, "text", BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             n_pieces = -(-np.diff(offsets) // capacity)

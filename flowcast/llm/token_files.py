@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from flowcast.llm.arrays import slices
 from flowcast.llm.columns import utf8_of
 from flowcast.llm.elias_fano import EliasFano, encode
-from flowcast.llm.vocabulary import BATCH_BYTES, Encoder, Vocabulary
+from flowcast.llm.vocabulary import BATCH_BYTES, Vocabulary
 from flowcast.operators.running import with_running
 from flowcast.session import shuffle_partitions, stored
 from flowcast.sources.files import find, qualified
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, shar
     address = qualified(spark, f"{folder}/shards")
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = vocabulary.encoder()
         file_system, path = _open(address)
         encoded = ((batch["doc_id"], *encoder.encode(batch["text"])) for batch in slices(batches, "text", BATCH_BYTES))
         for task_order, first in enumerate(encoded):

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,18 +18,25 @@ from flowcast.llm.arrays import flat_bytes, offsets_of
 # How much text an encoder should be given at a time.
 BATCH_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 96 << 20
 _CHUNKS_PER_CALL = 512
 _PROBE = "It's  a Test,\n\n of\t12 (three) 'mots' été - x \n y  "
 
 
 class Vocabulary(NamedTuple):
-    """A broadcast tokenizer ``definition``, the id that ends each document, and the NumPy type that holds any id."""
+    """A broadcast tokenizer, the id that ends each document, and the NumPy type that holds any id."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
     id_type: str
 
+    def encoder(self) -> Encoder:
+        """This process's encoder. It is kept with the broadcast, so a worker's next task finds the words it has seen."""
+        held = self.shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"], self.end_id, self.id_type)
+        return held["encoder"]
+
 
 def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None, end_id: int = 0) -> Vocabulary:
     """Read the file ``name`` from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of it."""
@@ -38,7 +45,8 @@ def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None, e
         raise ValueError("name the folder of the vocabulary files, or set TOKENIZER_DIR")
     definition = Path(folder, name).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return Vocabulary(spark.sparkContext.broadcast(definition), end_id, "<u2" if highest_id < 2**16 else "<u4")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    return Vocabulary(shared, end_id, "<u2" if highest_id < 2**16 else "<u4")
 
 
 class Encoder:
@@ -49,40 +57,44 @@ class Encoder:
     recognised by a probe, and is given whole texts.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, definition: str, end_id: int, id_type: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+        self._end_id, self._id_type = end_id, id_type
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         pieces = _cut(pa.array([_PROBE]), at_spaces=True)[0].to_pylist()
         self._at_spaces = [word for piece in pieces for word in self._words(piece)] == self._words(_PROBE)
-        self._forget()
+        self._known = self._ask(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` in one array, each text's followed by the end id, and their offsets in it."""
-        if self._chunks.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         chunks, first_chunks = _cut(texts, self._at_spaces)
-        n_known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        calls = range(n_known, len(self._chunks), _CHUNKS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._ask(self._chunks.slice(at, _CHUNKS_PER_CALL)) for at in calls)])
-
-        by_chunk = self._ids.take(numbered.indices[n_known:])
+        numbered = chunks.dictionary_encode()
+        by_chunk = self._ids_of(numbered.dictionary).take(numbered.indices)
         offsets = by_chunk.offsets.to_numpy()[first_chunks]
-        ids = np.insert(by_chunk.flatten().to_numpy(), offsets[1:], self._vocabulary.end_id)
+        ids = np.insert(by_chunk.flatten().to_numpy(), offsets[1:], self._end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_string())
-        self._ids = self._ask(self._chunks)
-
-    def _ask(self, chunks: pa.Array) -> pa.Array:
-        lists = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), self._vocabulary.id_type)
-        return pa.LargeListArray.from_arrays(offsets_of(list(map(len, lists))), ids)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each chunk's ids: from memory if it is known, and else from the tokenizer."""
+        places = pc.index_in(self._known["chunk"], distinct)
+        recalled, recalled_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), recalled_places)
+        new = self._ask(distinct.take(new_places))
+        self._known = pa.concat_tables([self._known, new]) if self._known.nbytes < _REMEMBERED_BYTES else new
+        order = np.argsort(np.concatenate([recalled_places, new_places]))
+        return pa.concat_arrays([*recalled.chunks, *new["ids"].chunks]).take(order)
+
+    def _ask(self, chunks: pa.Array) -> pa.Table:
+        texts, ids, offsets = chunks.to_numpy(zero_copy_only=False).tolist(), [], [0]
+        for start in range(0, len(texts), _CHUNKS_PER_CALL):
+            some = texts[start : start + _CHUNKS_PER_CALL]
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoded.ids
+                offsets.append(len(ids))
+        lists = pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, self._id_type))
+        return pa.table({"chunk": chunks, "ids": lists})
 
     def _words(self, text: str) -> list[str]:
         """The stretches of a text that the tokenizer's model encodes separately."""
