@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowcast.llm.columns import WHITE_SPACE, group_key, let, text_of
 from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
-from flowcast.session import checkpointed, stored
+from flowcast.session import stored_compactly
 
 
 def remove_boilerplate(docs: DataFrame, site: str | Column, max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
@@ -28,7 +28,7 @@ def remove_boilerplate(docs: DataFrame, site: str | Column, max_ratio: float = 0
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
     pages = wrapped(docs, site=group_key(site), lines=F.split(text_of(), "\n"))
-    listed = look_up(pages, stored(_boilerplate_by_site(pages, max_ratio, min_pages)), ["site"], "left")
+    listed = look_up(pages, stored_compactly(_boilerplate_by_site(pages, max_ratio, min_pages)), ["site"], "left")
     cleaned = listed.select(
         "row",
         F.size("lines").cast("long").alias("n_lines"),
@@ -51,7 +51,7 @@ def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) ->
     """Per site, the sorted ``hashes`` of its boilerplate lines and the ``strides`` of a binary search in them."""
     # Each page also yields one null, so the same aggregate counts the site's pages.
     distinct_lines = F.array_union(F.transform("lines", _line_hash), F.array(F.lit(None).cast("long")))
-    counts = checkpointed(
+    counts = stored_compactly(
         pages.select("site", F.explode(distinct_lines).alias("hash"))
         .groupBy("site", "hash")
         .agg(F.count("*").alias("n_pages"))
