@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.operators.lookup import look_up
-from flowcast.session import stored
+from flowcast.session import stored_compactly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _simplified(links)
     while not links.isEmpty():
         ends = F.array("a", "b")
-        leaders = stored(
+        leaders = stored_compactly(
             links.withColumn("node", F.explode(ends))
             .withColumn("component", F.explode(ends))
             .groupBy("node")
@@ -51,4 +51,5 @@ def spanning_links(links: np.ndarray) -> np.ndarray:
 
 
 def _simplified(links: DataFrame) -> DataFrame:
-    return stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return stored_compactly(ordered.distinct())

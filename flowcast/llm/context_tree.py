@@ -40,6 +40,7 @@ COMMON_GRAMS = 1 << 20
 _BRANCH_DEPTH = 3
 _MAX_DEPTH = 6
 _GRAMS_PER_TASK = 250_000
+_GRAMS_AT_ONCE = 1 << 22
 
 # This byte never occurs in UTF-8. It ends a text, and fills the context at a text's start.
 _MARK = b"\xff"
@@ -74,7 +75,8 @@ def fit_context_tree(docs: DataFrame, depth: int = DEPTH) -> ContextTree:
         grams, times = _gathered(batches)
         for bit in range(8):
             roots = _weigh_branches(grams, times, bit, depth)[-1]
-            yield pa.record_batch([_shortened(roots["key"], _BRANCH_DEPTH - 1), *(roots[s] for s in sums)], ["key", *sums])
+            parents = _shortened(roots["key"], _BRANCH_DEPTH - 1)
+            yield pa.record_batch([parents, *(roots[name] for name in sums)], ["key", *sums])
 
     edge = (
         _by_branch(counts, n_tasks)
@@ -88,7 +90,7 @@ def fit_context_tree(docs: DataFrame, depth: int = DEPTH) -> ContextTree:
 
 
 def score_context_tree(docs: DataFrame, tree: ContextTree, common_grams: int = COMMON_GRAMS) -> DataFrame:
-    """Replace each row's ``text`` by its coded ``n_bytes``, their ``bits_per_byte``, and the log10 probability ``score``.
+    """Replace each row's ``text`` by its coded ``n_bytes``, their ``bits_per_byte`` and log10 probability ``score``.
 
     Every row is returned, and equal texts score alike. A null or blank text is the one byte of its end mark. Contexts
     that training never saw fall back on their shorter ones. ``docs`` needs a column besides ``text``; such columns
@@ -117,18 +119,21 @@ def code_lengths(tree: ContextTree, grams: DataFrame) -> DataFrame:
 
 
 def _grams(depth: int) -> Items:
-    return Items(partial(_grams_of, depth=depth), LongType(), batch_bytes=4 << 20)
+    return Items(partial(_grams_of, depth=depth), LongType(), batch_bytes=_GRAMS_AT_ONCE * 7 // 8)
 
 
-def _grams_of(texts: pa.Array, depth: int) -> pa.Array:
-    spaced = pc.binary_join(tokens_of(texts), " ").cast(pa.binary())
-    lead = 7
+def _grams_of(texts: pa.Array, depth: int) -> Iterator[pa.Array]:
+    """Each gram is read as the eight bytes that end with it, so every text is led by seven marks."""
+    lead, spaced = 7, pc.binary_join(tokens_of(texts), " ").cast(pa.binary())
     data, offsets = flat_bytes(pc.binary_join_element_wise(_MARK * lead, spaced, _MARK, b""))
     is_coded = np.ones(len(data), bool)
     is_coded[offsets[:-1, None] + np.arange(lead)] = False
     eight_bytes = np.ndarray(len(data) - lead, ">i8", data, strides=1)
-    grams = _shortened(eight_bytes, depth)[is_coded[lead:]]
-    return pa.LargeListArray.from_arrays(offsets - lead * np.arange(len(offsets)), grams)
+    offsets = offsets - lead * np.arange(len(offsets))
+    for part in (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, len(eight_bytes), _GRAMS_AT_ONCE)):
+        grams = _shortened(eight_bytes[part], depth)[is_coded[lead:][part]]
+        yield pa.LargeListArray.from_arrays(offsets.clip(0, len(grams)), grams)
+        offsets = offsets - len(grams)
 
 
 def _by_branch(grams: DataFrame, n_tasks: int) -> DataFrame:

@@ -20,8 +20,8 @@ from flowcast.session import checkpointed
 
 COUNTERS = 1024
 
-# The summaries of the input partitions are merged into this many, and those into one.
-_MERGED_SUMMARIES = 256
+# The summaries of this many input partitions are merged into one, and then all of those.
+_FAN_IN = 1024
 
 
 def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -64,7 +64,7 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def misra_gries(rows: DataFrame, column: str, counters: int) -> DataFrame:
-    """At most ``counters`` values of ``column``, among them every value of more than ``1 / (counters + 1)`` of the rows.
+    """At most ``counters`` values of ``column``, among them all that have over ``1 / (counters + 1)`` of the rows.
 
     Each has a ``weight`` that falls short of its count by no more than that share of the rows. This is the mergeable
     form of the summary: add up the counters, take the first one that finds no room off all of them, and keep those
@@ -77,7 +77,7 @@ def misra_gries(rows: DataFrame, column: str, counters: int) -> DataFrame:
     )
     decrement = F.zeroifnull(F.nth_value("weight", counters + 1).over(heaviest_first))
     summaries = rows.select(F.col(column).alias("item"), F.lit(1).alias("weight"))
-    for summary in (F.spark_partition_id(), F.col("summary") % _MERGED_SUMMARIES, F.col("summary") % 1):
+    for summary in (F.spark_partition_id(), F.floor(F.col("summary") / _FAN_IN), F.col("summary") % 1):
         summaries = (
             summaries.withColumn("summary", summary)
             .repartition("summary")
@@ -99,7 +99,7 @@ def _precedence() -> Column:
 
 
 def _with_heavy_winners(rows: DataFrame, digests: DataFrame, counters: int) -> DataFrame:
-    """Add ``winner`` and ``group_size`` where the digest is frequent, and whether that winner has ``outranked`` the row.
+    """Add ``winner`` and ``group_size`` where the digest is frequent, and whether the row is ``outranked`` by it.
 
     Neither broadcast has more than ``counters`` rows.
     """
@@ -109,6 +109,7 @@ def _with_heavy_winners(rows: DataFrame, digests: DataFrame, counters: int) -> D
         .groupBy("digest")
         .agg(F.min("precedence").alias("winner"), F.count("*").alias("group_size"))
         .where("group_size > 1")
+        .repartition(1)
     )
     outranked = F.coalesce(F.col("winner") < F.col("precedence"), F.lit(False))
     return rows.join(F.broadcast(winners), "digest", "left").withColumn("outranked", outranked)

@@ -7,7 +7,7 @@ the other items are joined. Those are few and none of them is a hot key, and the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +22,18 @@ from flowcast.llm.columns import utf8_of
 from flowcast.operators.lookup import look_up
 from flowcast.session import stored
 
+# Longer items are joined however common they are, so that the broadcast is bounded in bytes too.
+_LONGEST_COMMON_ITEM = 48
+
 
 class Items(NamedTuple):
-    """``split`` turns an array of UTF-8 texts into lists of items of ``type``. It gets ``batch_bytes`` at a time."""
+    """``split`` turns an array of about ``batch_bytes`` of UTF-8 texts into a list of items of ``type`` for each text.
+
+    It may yield the items of very long texts a part at a time. Each part has a list for every text, and starts where
+    the part before it stopped.
+    """
 
-    split: Callable[[pa.Array], pa.Array]
+    split: Callable[[pa.Array], Iterable[pa.Array]]
     type: DataType
     batch_bytes: int
 
@@ -36,7 +43,8 @@ def count_items(docs: DataFrame, items: Items) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", items.batch_bytes):
-            yield pa.record_batch(pc.value_counts(items.split(batch["text"]).flatten()).flatten(), ["item", "n"])
+            for lists in items.split(batch["text"]):
+                yield pa.record_batch(pc.value_counts(lists.flatten()).flatten(), ["item", "n"])
 
     schema = StructType([StructField("item", items.type), StructField("n", LongType())])
     counted = docs.select(utf8_of().alias("text")).mapInArrow(count, schema)
@@ -60,13 +68,17 @@ def sum_over_items(
         # A rare item has the place -1, and so gets the 0 that is appended here.
         lookups = [np.append(table[name].to_numpy(), 0.0) for name in values]
         for batch in slices(batches, "text", items.batch_bytes):
-            lists = items.split(batch["text"])
-            flat, offsets = lists.flatten(), offsets_of(lists.value_lengths())
-            places = pc.index_in(flat, table["item"].cast(flat.type)).fill_null(-1).to_numpy()
-            rare = np.flatnonzero(places < 0)
-            rest = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), flat.take(rare))
-            sums = [_sum_between(lookup[places], offsets) for lookup in lookups]
-            yield pa.record_batch([batch["row"], np.diff(offsets), rest, *sums], schema.names)
+            (n_items, n_rare), sums, rest = np.zeros((2, len(batch)), int), np.zeros((len(values), len(batch))), []
+            for lists in items.split(batch["text"]):
+                flat, offsets = lists.flatten(), offsets_of(lists.value_lengths())
+                places = pc.index_in(flat, table["item"].cast(flat.type)).fill_null(-1).to_numpy()
+                rare = np.flatnonzero(places < 0)
+                rest.append(flat.take(rare))
+                n_items += np.diff(offsets)
+                n_rare += np.diff(np.searchsorted(rare, offsets))
+                sums += [_sum_between(lookup[places], offsets) for lookup in lookups]
+            rest = pa.ListArray.from_arrays(offsets_of(n_rare), pa.concat_arrays(rest))
+            yield pa.record_batch([batch["row"], n_items, rest, *sums], schema.names)
 
     others = docs.withColumn("text", utf8_of()).select(F.struct("*").dropFields("text").alias("row"), "text")
     schema = StructType(
@@ -94,7 +106,8 @@ def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
         if n_items > at_most:
             break
         lowest = this_level
-    return counts.where(level >= lowest).select("item")
+    is_short = F.octet_length(F.col("item").cast("string")) <= _LONGEST_COMMON_ITEM
+    return counts.where((level >= lowest) & is_short).select("item")
 
 
 def _sum_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from flowcast.llm.columns import group_key, text_of, words
 from flowcast.llm.frames import unwrapped, with_offsets, wrapped
 from flowcast.operators.lookup import look_up
-from flowcast.session import shuffle_partitions, stored
+from flowcast.operators.workload import spread_by_key
+from flowcast.session import stored, stored_compactly
 
 # NumPy draws from fewer than a billion items, so a very large mix has longer blocks.
 _MAX_BLOCKS = 500_000_000
@@ -97,18 +98,19 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """Per input row: ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, and words ``taken``."""
+    """Per input row, in words: its ``size``, its source's ``source_size`` and ``target``, and how many are ``taken``."""
     times = mix.draws.groupBy("identity").agg(F.count("*").alias("times"))
     return (
         look_up(mix.sized, mix.sources, ["source"])
         .withColumn("identity", _identity(F.col("lot")))
         .join(times, "identity", "left")
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.zeroifnull(F.col("times"))).alias("taken"))
+        .withColumn("taken", F.col("size") * F.zeroifnull("times"))
+        .select("doc_id", "size", "source_size", "target", "taken")
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, unchanged and once for each time that ``mix`` takes them: a shuffled partition per shard."""
+    """The rows of ``docs``, unchanged and as often as ``mix`` takes them, in a shuffled partition per shard."""
     return unwrapped(
         wrapped(docs, identity=_identity(_lot(mix.seed)))
         .join(mix.draws, "identity")
@@ -118,7 +120,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def deal_blocks(quotas: DataFrame, n_shards: int, seed: int = 0, n_trees: int = 1) -> DataFrame:
-    """Give each ``block`` below each ``source``'s ``quota`` a ``shard``. Shards differ by at most one block per tree."""
+    """Give each ``block`` below each ``source``'s ``quota`` a ``shard``. Shards differ by a block per tree."""
     nodes = quotas.where("quota > 0").select(
         F.pmod(F.xxhash64("source"), F.lit(n_trees)).alias("tree"),
         F.lit(0).alias("shard"),
@@ -133,8 +135,7 @@ def deal_blocks(quotas: DataFrame, n_shards: int, seed: int = 0, n_trees: int =
         return pd.concat(_split(node.sort_values("source"), seed, _LEVELS_PER_TASK))
 
     for _ in range(0, (n_shards - 1).bit_length(), _LEVELS_PER_TASK):
-        spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "tree", "shard")
-        nodes = spread.groupBy("tree", "shard").applyInPandas(descend, nodes.schema)
+        nodes = spread_by_key(nodes, "tree", "shard").groupBy("tree", "shard").applyInPandas(descend, nodes.schema)
 
     ranks = F.explode(F.sequence("first", F.col("first") + F.col("n_blocks") - 1))
     block = F.pmod(F.col("rank") * _STRIDE + F.hash(F.lit(seed), "source"), "quota")
@@ -152,7 +153,8 @@ def _split(node: pd.DataFrame, seed: int, levels: int) -> Iterator[pd.DataFrame]
     n_blocks, half = node["n_blocks"].to_numpy(), width // 2
     to_left = random.multivariate_hypergeometric(n_blocks, (n_blocks.sum() * half + random.integers(width)) // width)
     left = node.assign(width=half, n_blocks=to_left)
-    right = node.assign(shard=shard + half, width=width - half, first=node["first"] + to_left, n_blocks=n_blocks - to_left)
+    right = node.assign(width=width - half, n_blocks=n_blocks - to_left, shard=shard + half)
+    right["first"] += to_left
     for child in (left, right):
         if child["n_blocks"].any():
             yield from _split(child[child["n_blocks"] > 0], seed, levels - 1)
@@ -170,7 +172,7 @@ def _identity(lot: Column) -> Column:
 def _with_targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Water-filling: raise the words per unit of weight until no further source reaches its limit."""
     given = weights.where("weight > 0").groupBy(group_key("source").alias("source"))
-    sources = stored(
+    sources = stored_compactly(
         sized.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
         .join(given.agg(F.sum(F.col("weight").cast("double")).alias("weight")), "source", "left")

@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``: its ``ids``, and the ``offsets`` at which its pieces start."""
+    """Join packed pieces into one row per ``sequence_id``: its ``ids``, and the ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     gathered = packed.groupBy("sequence_id").agg(in_order)

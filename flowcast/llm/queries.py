@@ -131,7 +131,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts and verdict. ``base_failed`` marks those that are too short or mostly repeat themselves."""
+    """Every document's counts and verdict. ``base_failed`` marks those that are too short or too repetitive."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_phrases"]))
     return judge_quality(read_documents(spark, data_dir)).select(
         "doc_id",

@@ -5,8 +5,8 @@ count in NumPy, unless their population counts differ by more than the radius, w
 
 That alone would leave nearly half of all tile pairs. But of ``radius + 1`` separate bands of bits, linked fingerprints
 agree on at least one. So tiles are formed for each band among the fingerprints that agree on it. The bands widen as
-the corpus grows, which keeps the comparisons per fingerprint level up to some 500 million fingerprints. Neither the
-bands' width nor the tiles' size affects the result.
+the corpus grows, which keeps the comparisons per fingerprint level up to some 500 million fingerprints. Beyond that
+the comparisons grow, and so do the tiles, which keeps the shuffle in proportion. None of this affects the result.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.llm.columns import text_of, utf8_of
 from flowcast.llm.components import connected_components, spanning_links
 from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
-from flowcast.session import shuffle_partitions, stored
+from flowcast.operators.workload import spread_by_key
+from flowcast.session import stored, stored_compactly
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -34,6 +35,7 @@ TILE_SIZE = 1024
 _SEED = 42
 _TILES_PER_BAND_VALUE = 8
 _SHINGLES_AT_ONCE = 1 << 15
+_COMPARISONS_AT_ONCE = 1 << 20
 
 
 def near_copy_groups(
@@ -57,8 +59,8 @@ def drop_near_copies(
 
     It is the row with the smallest ``doc_id``, null last. Among rows that share it, a hash of their contents decides.
     """
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "version"))
-    keepers = _members(docs, shingle_words, radius, tile_size).groupBy("component").agg(first["version"].alias("version"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "version"))["version"].alias("version")
+    keepers = _members(docs, shingle_words, radius, tile_size).groupBy("component").agg(first)
     among_repeats = Window.partitionBy("version").orderBy(F.xxhash64(F.col("row").cast("string")))
     return unwrapped(
         wrapped(docs, version=_version())
@@ -83,39 +85,45 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Links (a, b) that connect just what all pairs within ``radius`` would. A tile pair gives fewer than its members."""
+    """Links (a, b) that connect just what all pairs within ``radius`` would, but are far fewer where many are alike."""
     if not 0 <= radius < 32:
         raise ValueError("radius must be from 0 to 31")
-    tiles = stored(_tiles(stored(fingerprints.select("fingerprint").distinct()), radius, tile_size))
+    tiles = stored(_tiles(stored_compactly(fingerprints.select("fingerprint").distinct()), radius, tile_size))
     reachable = F.explode(F.sequence("population", F.col("population") + radius))
+    other_cell = ["band", "value", "other_population"]
     pairs = (
         tiles.withColumn("other_population", reachable)
-        .join(tiles.toDF("band", "value", "other_population", "other_tile", "others"), ["band", "value", "other_population"])
+        .join(tiles.toDF(*other_cell, "other_tile", "others"), other_cell)
         .where("population < other_population OR tile <= other_tile")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [np.empty((2, 0), np.int64)]
-            for members, others in zip(batch["members"], batch["others"]):
-                left, right = members.values.to_numpy(), others.values.to_numpy()
-                distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-                rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
-                if len(rows):
-                    links.append(spanning_links(np.stack([left[rows], right[columns]])))
+            lefts, rights = ((tile.values.to_numpy() for tile in column) for column in batch.columns)
+            links = [_links_between(left, right, radius) for left, right in zip(lefts, rights)]
             yield pa.record_batch(list(spanning_links(np.concatenate(links, axis=1))), ["a", "b"])
 
     # Pairs are dealt out one by one, so that those of a crowded band value are not compared by a single task.
-    dealt = pairs.repartition(
-        shuffle_partitions(pairs.sparkSession), "band", "value", "population", "tile", "other_population", "other_tile"
-    )
+    dealt = spread_by_key(pairs, "population", "tile", *other_cell, "other_tile")
     return dealt.select("members", "others").mapInArrow(compare, "a long, b long")
 
 
+def _links_between(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
+    """Compare every fingerprint of one tile with every one of another. The links are fewer than their members."""
+    links, height = np.empty((2, 0), np.int64), max(1, _COMPARISONS_AT_ONCE // len(right))
+    for strip in (left[start : start + height] for start in range(0, len(left), height)):
+        distances = np.bitwise_count((strip[:, None] ^ right).view(np.uint64))
+        rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
+        if len(rows):
+            links = spanning_links(np.concatenate([links, [strip[rows], right[columns]]], axis=1))
+    return links
+
+
 def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """The ``members`` of each ``tile`` of a ``band``, its ``value`` and a ``population``: up to about ``tile_size``."""
-    spacing = min(64 // (radius + 1), 32)
-    width = min(spacing, max(2, (distinct.count() // (tile_size * _TILES_PER_BAND_VALUE)).bit_length()))
+    """The ``members`` of each ``tile`` of a ``band``, its ``value`` and a ``population``."""
+    spacing, per_tile = min(64 // (radius + 1), 32), distinct.count() // _TILES_PER_BAND_VALUE
+    width = min(spacing, max(2, (per_tile // tile_size).bit_length()))
+    tile_size = max(tile_size, per_tile >> width)
     values = [F.shiftright("fingerprint", band * spacing).bitwiseAND(2**width - 1) for band in range(radius + 1)]
     placed = distinct.select(
         "fingerprint",
@@ -131,7 +139,7 @@ def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     )
 
 
-def _version():
+def _version() -> Column:
     """Tells rows apart, unless they have the same id and text."""
     return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
 
@@ -147,6 +155,6 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
         return pa.array((of_text(text.as_py()) for text in texts), pa.int64())
 
     rows = stored(docs.select("doc_id", _version().alias("version"), fingerprints(utf8_of()).alias("fingerprint")))
-    components = stored(connected_components(near_links(rows, radius, tile_size)).toDF("fingerprint", "component"))
-    linked = look_up(rows, components, ["fingerprint"], "left")
+    components = stored_compactly(connected_components(near_links(rows, radius, tile_size)))
+    linked = look_up(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))

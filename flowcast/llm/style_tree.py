@@ -29,7 +29,7 @@ from flowcast.llm.columns import text_of, url_host
 from flowcast.llm.dom import Element, Page, hash_text
 from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
-from flowcast.session import stored
+from flowcast.session import stored_compactly
 
 THRESHOLD = 0.4
 MIN_SHARE = 0.001
@@ -40,6 +40,7 @@ _ATTENUATION = 0.9
 _MENU_LINK_SHARE = 0.7
 
 _FEATURES = ["node", "parent", "is_text", "feature", "chars"]
+_NO_DIGITS = str.maketrans("", "", "0123456789")
 
 
 def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -55,7 +56,7 @@ def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
         .mapInArrow(_sightings, ", ".join(["host string", *(f"{name} long" for name in _FEATURES)]))
     )
     n, chars, is_text = F.col("n"), F.col("chars"), F.col("is_text") == 1
-    nodes = stored(
+    nodes = stored_compactly(
         sightings.groupBy("host", "node", "parent", "is_text", "feature")
         .agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
         .groupBy("host", "node", "parent")
@@ -74,7 +75,7 @@ def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
     # Entropies are taken to the base of one page more than there are, so that a few pages never give certainty.
     n_pages, site_pages = F.col("n_pages"), F.col("site_pages")
     presentation = (F.log(n_pages) - F.col("style_repeats") / n_pages) / F.log(n_pages + 1)
-    return stored(
+    return stored_compactly(
         look_up(nodes, roots, ["host"])
         .where(n_pages >= min_share * site_pages)
         .withColumn("presentation", presentation * (1 - F.pow(F.lit(_ATTENUATION), "n_styles")))
@@ -105,7 +106,8 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
 
     trees = site_style_trees(pages) if trees is None else trees
     with_trees = look_up(wrapped(pages, host=url_host(F.col("url"))), trees, ["host"], "left")
-    return unwrapped(with_trees, {"text": main_texts(F.make_valid_utf8(text_of("row.html")), "nodes", "content", "branch")})
+    html = F.make_valid_utf8(text_of("row.html"))
+    return unwrapped(with_trees, {"text": main_texts(html, "nodes", "content", "branch")})
 
 
 def main_text(page: Page, content: Mapping[int, float], branch: Mapping[int, float], threshold: float) -> str:
@@ -140,11 +142,8 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["host"].take(places), *columns], ["host", *_FEATURES])
 
 
-_NO_DIGITS = str.maketrans("", "", "0123456789")
-
-
 def _importances(tree: pd.DataFrame) -> pd.DataFrame:
-    """From the leaves up, sum each branch's repeated text and discount it by the variety of the branch's presentation."""
+    """From the leaves up, sum each branch's repeated text and discount it by the variety of its presentation."""
     repeated = dict(zip(tree["node"], tree["repeated_chars"]))
     children: dict[int, list] = {}
     for node in tree.itertuples():
@@ -202,9 +201,8 @@ def _candidates(page: Page) -> list[Element]:
     in_content = in_article | _descendants(page, _declared(page, "main"))
     chars = _branch_chars(page)
     # Some sites wrap everything in a form, or in an element that is named after the sidebar that it also holds.
-    wrappers = _ancestors(page, _declared(page, "main"))
     with_headline = _ancestors(page, _declared(page, "h1"))
-    wrappers |= _ancestors(page, with_headline & in_article) - in_article
+    wrappers = _ancestors(page, [*_declared(page, "main"), *with_headline.intersection(_declared(page, "article"))])
     wrappers |= {element for element in with_headline if chars[element] > 0.8 * chars[page.root]}
 
     exempt = {"certain": (), "likely": wrappers, "header": in_content}
@@ -218,7 +216,7 @@ def _candidates(page: Page) -> list[Element]:
 
 
 def _main_and_headline(page: Page, importance: Mapping[Element, float]) -> tuple[Element, Element | None]:
-    """The element with the most important text, from an article with a headline if there is one, and the best ``h1``."""
+    """The element with the most important text, and the best ``h1``. An article with a headline comes first."""
     headlines = [element for element in importance if element.tag == "h1"]
     headed = _descendants(page, _ancestors(page, headlines).intersection(_declared(page, "article")))
     main = max(importance, key=lambda element: (element in headed, importance[element] * element.chars))

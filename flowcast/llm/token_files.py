@@ -99,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Shard:
-    """The documents of one shard, from its bytes or a memory map of them. ``shard[i]`` gives the ids of number ``i``."""
+    """The documents of one shard, from its bytes or a memory map. ``shard[i]`` gives the ids of number ``i``."""
 
     def __init__(self, content):
         data, trailer_size = np.frombuffer(content, np.uint8), struct.calcsize(_TRAILER)

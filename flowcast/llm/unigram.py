@@ -30,7 +30,7 @@ class UnigramModel(NamedTuple):
 
 
 def fit_unigram(docs: DataFrame) -> UnigramModel:
-    """Count the tokens of every row's ``text``. A null text has just its end token, and repeated rows count each time."""
+    """Count the tokens of every row's ``text``. A null text has just its end token; repeated rows count each time."""
     counts = count_items(docs, _TOKENS)
     return UnigramModel(counts, *counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first())
 
@@ -58,4 +58,4 @@ def tokens_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, ending, ""))
 
 
-_TOKENS = Items(tokens_of, StringType(), batch_bytes=12 << 20)
+_TOKENS = Items(lambda texts: [tokens_of(texts)], StringType(), batch_bytes=12 << 20)

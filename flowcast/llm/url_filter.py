@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowcast.llm.columns import url_host, url_path
 from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
-from flowcast.session import stored
+from flowcast.session import stored_compactly
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -64,7 +64,7 @@ def judge_urls(
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
     url = F.col("url")
     parsed = wrapped(pages, host=url_host(url), path=url_path(url), name=_host_name(url))
-    reputation = stored(host_reputation(pages, outcomes, suffixes).select("name", "bad_share", "deviation"))
+    reputation = stored_compactly(host_reputation(pages, outcomes, suffixes).select("name", "bad_share", "deviation"))
 
     bound = F.col("bad_share") - NormalDist().inv_cdf(confidence) * F.col("deviation")
     fitting = _longest_fit(rules, F.col("host"), F.col("path"))
@@ -88,7 +88,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, suffixes: Collection[
     sightings = pages.select("url", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select("url", F.col("bad").cast("boolean"))
     )
-    hosts = stored(
+    hosts = stored_compactly(
         sightings.groupBy(_host_name(F.col("url")).alias("name"))
         .agg(F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad"))
         .where("name != ''")
@@ -99,13 +99,13 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, suffixes: Collection[
 
     # Each prior leaves the member's own pages out. Otherwise a domain's only host would have them count at every level.
     overall = (n_bad - F.col("n_bad") + 1) / (n_labelled - F.col("n_labelled") + 2)
-    level = stored(hosts.groupBy("suffix").agg(*sums).withColumn("prior", overall))
+    level = stored_compactly(hosts.groupBy("suffix").agg(*sums).withColumn("prior", overall))
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     for members, parent in ((domains, ["suffix"]), (hosts, ["suffix", "domain"])):
         bad, total = _posterior(_prior_pages(level))
         parents = level.select(*parent, bad.alias("parent_bad"), total.alias("parent_total"))
         prior = (F.col("parent_bad") - F.col("n_bad")) / (F.col("parent_total") - F.col("n_labelled"))
-        level = stored(look_up(members, parents, parent).select(*members.columns, prior.alias("prior")))
+        level = stored_compactly(look_up(members, parents, parent).select(*members.columns, prior.alias("prior")))
 
     bad, total = _posterior(_prior_pages(level))
     share = bad / total

@@ -31,7 +31,7 @@ class Vocabulary(NamedTuple):
     id_type: str
 
     def encoder(self) -> Encoder:
-        """This process's encoder. It is kept with the broadcast, so a worker's next task finds the words it has seen."""
+        """This process's encoder. It is kept with the broadcast, so a worker's next task finds its words again."""
         held = self.shared.value
         if "encoder" not in held:
             held["encoder"] = Encoder(held["definition"], self.end_id, self.id_type)

@@ -27,7 +27,10 @@ def ascii_lower(text):
 def prose(n_words, seed, words_per_line=25):
     """Text that passes the quality rules from 50 words on."""
     rng = random.Random(seed)
-    words = [rng.choice(["the", "of", "And"]) if n % 5 == 0 else "".join(rng.choices(_SYLLABLES, k=3)) for n in range(n_words)]
+    words = [
+        rng.choice(["the", "of", "And"]) if n % 5 == 0 else "".join(rng.choices(_SYLLABLES, k=3))
+        for n in range(n_words)
+    ]
     return "\n".join(" ".join(words[at : at + words_per_line]) for at in range(0, n_words, words_per_line))
 
 
@@ -47,7 +50,7 @@ def awkward_documents():
         *(prose(40_000, 1), prose(80, 2), prose(80, 2), prose(80, 2).replace(" ", "  "), prose(80, 2).upper()),
     ]
     rows = [doc(number, text, source=["a", "B", None, ""][number % 4]) for number, text in enumerate(texts)]
-    rows += [doc(100 + n, f"Sign up for the news\n{prose(60 + 37 * n, 100 + n)}", source="ab"[n % 3 > 0]) for n in range(24)]
+    rows += [doc(100 + n, f"Sign up for the news\n{prose(60 + 37 * n, 100 + n)}", "ab"[n % 3 > 0]) for n in range(24)]
     rows += [doc(-(2**63), prose(70, 3), lang=None), doc(2**63 - 1, prose(70, 4)), doc(None, prose(70, 5))]
     return [*rows, doc(None, None, None, None), doc(105, prose(90, 6)), rows[20], rows[20], rows[3]]
 

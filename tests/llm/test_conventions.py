@@ -42,14 +42,14 @@ OPERATORS = {
     "near copies": (drop_near_copies, None),
     "quality": (judge_quality, "kept"),
 }
-WORKING_NAMES = "row site hashes digest winner place name nodes version lot slice before identity shard item rest".split()
+WORK_NAMES = "row site hashes digest winner place name nodes version lot slice before identity shard item rest".split()
 
 
 @pytest.fixture(scope="module")
 def crowded(spark):
     """One row that suits every operator, with further columns that have awkward names."""
     given = {"doc_id": 1, "text": "one", "source": "a", "url": "http://a.example/", "html": "<p>one", "length": 3}
-    values = given | dict.fromkeys([*WORKING_NAMES, "a.b", "with `space`"], "mine")
+    values = given | dict.fromkeys([*WORK_NAMES, "a.b", "with `space`"], "mine")
     return spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 

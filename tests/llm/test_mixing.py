@@ -54,7 +54,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus_di
 @pytest.mark.parametrize(("n_shards", "n_trees"), [(1, 1), (7, 2), (300, 1)])
 def test_every_block_goes_to_exactly_one_of_equal_shards(spark, n_shards, n_trees):
     quotas = {"hot": 6000, "b": 2999, "c": 3000, "one": 1, "none": 0}
-    dealt = deal_blocks(spark.createDataFrame(quotas.items(), "source string, quota long"), n_shards, 5, n_trees).collect()
+    sources = spark.createDataFrame(quotas.items(), "source string, quota long")
+    dealt = deal_blocks(sources, n_shards, seed=5, n_trees=n_trees).collect()
     assert sorted(row[:2] for row in dealt) == sorted((name, n) for name, quota in quotas.items() for n in range(quota))
     sizes = Counter(row.shard for row in dealt)
     assert sorted(sizes) == list(range(n_shards)) and max(sizes.values()) - min(sizes.values()) <= n_trees
@@ -71,7 +72,8 @@ def test_the_written_mix_holds_what_the_plan_takes_in_shuffled_shards(spark, con
     taken = rows_of(words_taken(mix))
     mixed = rows_of(mixed_documents(frame(spark, rows), mix).withColumn("shard", F.spark_partition_id()))
 
-    assert Counter(row["doc_id"] for row in mixed) == +Counter({row["doc_id"]: row["taken"] // row["size"] for row in taken})
+    times = Counter({row["doc_id"]: row["taken"] // row["size"] for row in taken})
+    assert Counter(row["doc_id"] for row in mixed) == +times
     words = Counter(row["source"] for row in mixed for _ in words_of(row["text"]))
     assert words == pytest.approx({"a": 1000, "b": 2000, "c": 1000}, rel=0.02)
     for shard in range(4):

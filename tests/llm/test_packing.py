@@ -35,7 +35,8 @@ def plain_pieces(rows, tokenizer, capacity=2048):
         ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4")
         for number, start in enumerate(range(0, len(ids), capacity)):
             piece = ids[start : start + capacity]
-            yield {"doc_id": row["doc_id"], "piece": number, "start": start, "length": len(piece), "ids_crc32": zlib.crc32(piece)}
+            place = {"doc_id": row["doc_id"], "piece": number, "start": start}
+            yield place | {"length": len(piece), "ids_crc32": zlib.crc32(piece)}
 
 
 @given(st.lists(st.integers(1, 40), max_size=30))
@@ -57,7 +58,9 @@ def test_a_case_that_best_fit_decreasing_gets_wrong():
 
 
 def test_all_documents_are_packed_almost_without_slack(spark, corpus_dir, tokenizer_named):
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    schema = (
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    )
     found = checked_rows(packed_pieces(spark, corpus_dir), schema)
     expected = list(plain_pieces(read_table(corpus_dir, "documents"), tokenizer_named(PACKING_VOCABULARY)))
     assert_same_rows([{name: piece[name] for name in expected[0]} for piece in found], expected)
@@ -72,7 +75,8 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     assert Counter(piece["doc_id"] for piece in pieces if piece["doc_id"] > 9) == {14: 1, 15: 1, 16: 2, 31: 2, 32: 3}
     for piece in pieces:
         sequence = sequences[piece["sequence_id"]]
-        assert sequence["ids"][2 * piece["offset"] :].startswith(piece["ids"]) and piece["offset"] in sequence["offsets"]
+        assert sequence["ids"][2 * piece["offset"] :].startswith(piece["ids"])
+        assert piece["offset"] in sequence["offsets"]
 
 
 def test_a_common_length_is_spread_and_partitioning_changes_nothing(spark, configure):

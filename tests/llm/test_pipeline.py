@@ -15,7 +15,12 @@ from tests.support.compare import assert_same_rows, rows_of
 
 LONG = prose(3000, 9)
 # Made up for the test: junk, a near copy, and a copy that only the removal of boilerplate reveals.
-PLANTED = [doc(200, prose(99, 7).replace(" ", " | ")), doc(201, LONG), doc(202, f"{LONG} more"), doc(203, prose(60, 100))]
+PLANTED = [
+    doc(200, prose(99, 7).replace(" ", " | ")),
+    doc(201, LONG),
+    doc(202, f"{LONG} more"),
+    doc(203, prose(60, 100)),
+]
 
 
 @pytest.fixture(scope="module")

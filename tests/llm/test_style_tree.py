@@ -107,6 +107,7 @@ def test_furniture_goes_inside_and_outside_the_article(furniture):
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>Read <a href=/b>this</a> first", "Read this first"),
         ("<article><p>See:<ul><li><a href=/>Only a link</a></ul></article>", "See: Only a link"),
         ("<form><div class=sidebar-layout><main><p>Text</main><div>Side</div></div></form>", "Text"),
+        (f"<article class=comments-open><h1>Title</h1></article><footer>{STORY}</footer>", "Title"),
         ("<div class='has-sidebar tag-ads'><p>Text</div>", "Text"),
         (f"<div class=x><h1>Title</h1><p>{STORY}</div><div class=y><p>First!</div>", f"Title {STORY}"),
     ],

@@ -26,7 +26,8 @@ def by_rules(url):
     host = host.encode().lower().decode()
     fits = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
     best = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
-    return {"host": host, "path": path, "rule": best and best.host + best.path, "verdict": best.verdict if best else "allow"}
+    rule, verdict = (best.host + best.path, best.verdict) if best else (None, "allow")
+    return {"host": host, "path": path, "rule": rule, "verdict": verdict}
 
 
 def test_every_page_is_judged(spark, corpus_dir):
