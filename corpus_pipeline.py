@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages of ``flowcast.llm``.
 
+    python corpus_pipeline.py DATA_DIR RESULT_DIR
+
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 columns of the documents table and drop any others. Nulls, empty texts, ties and repeated rows are treated as each
 stage's operator describes, and an empty table passes through all stages.
@@ -7,6 +9,8 @@ stage's operator describes, and an empty table passes through all stages.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from flowcast.llm.queries import PACKING_VOCABULARY, standard_mix
 from flowcast.llm.simhash import drop_near_copies
 from flowcast.llm.tables import read_documents
 from flowcast.llm.vocabulary import load_vocabulary
-from flowcast.session import stored
+from flowcast.session import build_session, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("result_dir", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.result_dir)
