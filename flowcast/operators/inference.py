@@ -96,8 +96,8 @@ def replayed_forecasts(histories: DataFrame, steps: int, step_minutes: int, ever
     """Forecast from many moments of each station's past: one row per origin and ``step``.
 
     A history has a network, the list ``series`` and the ``minutes`` at which its buckets start. Every bucket at a
-    multiple of ``every_minutes`` that ends a varying tail is an origin. A row has its ``minute``, the value ``num``, and
-    the series' totals at exactly that time and seven days earlier, ``actual`` and ``week_before``, or else nulls.
+    multiple of ``every_minutes`` that ends a varying tail is an origin. A row has its ``minute``, the value ``num``,
+    and the series' totals at exactly that time and seven days earlier, ``actual`` and ``week_before``, or else nulls.
     Tails overlap, so they are cut inside the task and never shuffled.
     """
 

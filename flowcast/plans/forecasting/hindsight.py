@@ -1,4 +1,4 @@
-"""Forecasts that come from replaying the past: to fill the holes it has left, and to learn how far to trust a network."""
+"""Forecasts that come from replaying the past: to fill its holes, and to learn how far to trust a network."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def _with_value(forecasts: DataFrame) -> DataFrame:
 
 
 def _parts_by_arrival(readings: DataFrame) -> DataFrame:
-    """Each series' ``total`` per ``hour`` and first later hour ``known_from`` by whose start the readings had arrived."""
+    """Each series' ``total`` per ``hour`` and first later hour, ``known_from``, by whose start it had arrived."""
     hour = F.floor(clock.minute_number("s_time") / 60)
     just_before = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
     arrival_hour = 24 * F.unix_date(just_before.cast("date")).cast("long") + F.hour(just_before)

@@ -46,9 +46,9 @@ def archive_feed(readings: DataFrame, feed: DataFrame, out_dir: str) -> DayArchi
     of a feed are applied nor repeating them changes the outcome.
     """
     spark = readings.sparkSession
-    archive = day_archive(spark, out_dir)
+    archive, quarantine = day_archive(spark, out_dir), reading_quarantine(spark, out_dir)
     if archive.exists():
-        known = archive.read().select("reading_id").union(reading_quarantine(spark, out_dir).read().select("reading_id"))
+        known = archive.read().select("reading_id").union(quarantine.read().select("reading_id"))
         _upsert(archive, checkpointed(readings.join(known, "reading_id", "left_anti")), out_dir)
     else:
         archive.write_days(_sort_out(readings, out_dir))

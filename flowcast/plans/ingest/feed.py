@@ -20,7 +20,7 @@ def _judge_and_quarantine(feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 def unapplied_versions(feed: DataFrame, out_dir: str) -> DataFrame:
-    """Quarantine the bad messages, and return each reading's newest good one if it is newer than ``fed_versions`` has."""
+    """Quarantine the bad messages, and return each reading's newest good one if ``fed_versions`` is behind it."""
     applied = fed_versions(feed.sparkSession, out_dir).read().select("reading_id", F.col("message_id").alias("applied"))
     offered = newest_versions(_judge_and_quarantine(feed, out_dir)).join(applied, "reading_id", "left")
     return offered.where("applied IS NULL OR message_id > applied").drop("applied")

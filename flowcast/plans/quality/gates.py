@@ -23,9 +23,9 @@ def silent_gates(spark: SparkSession, data_dir: str, as_of: str | None = None, m
 
     A gate is judged by its own habits, so resting at night or all afternoon is no fault. It reports in an hour of the
     day on so many of its days, counted as one more than they are. From that follows the ``chance`` that a working gate
-    would have been silent in every whole hour since its ``last_time``, and it is listed if that is below ``max_chance``:
-    after two missed hours for a regular gate with three weeks of history. Side gates are watched too, if the folder
-    has their readings. The report is for the time ``as_of``, by default the latest arrival.
+    would have been silent in every whole hour since its ``last_time``, and it is listed if that is below
+    ``max_chance``: after two missed hours for a regular gate with three weeks of history. Side gates are watched too,
+    if the folder has their readings. The report is for the time ``as_of``, by default the latest arrival.
 
     Unless the whole station is silent, its series has no gap to give the fault away; ``entry_share``, the gate's share
     of all the station's entries, then tells how much may be missing.
@@ -61,7 +61,7 @@ def silent_gates(spark: SparkSession, data_dir: str, as_of: str | None = None, m
 
 
 def _habits(readings: DataFrame) -> DataFrame:
-    """Per gate: its ``n_days`` with readings, on how many it reported in each of its ``hours``, and its latest report."""
+    """Per gate: its ``n_days`` with readings, on how many it reported in each of its ``hours``, and its last time."""
     tolerance = F.make_dt_interval(mins=F.lit(_CLOCK_TOLERANCE_MINUTES))
     latest = F.max("last_minute").alias("last_minute"), F.max("received_at").alias("received_at")
     return (

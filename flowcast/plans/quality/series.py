@@ -84,7 +84,7 @@ def flow_anomalies(spark: SparkSession, data_dir: str, spreads: float = 6.0, min
 
 
 def _with_usual_level(hourly: DataFrame, keys: Sequence[str], min_peers: int) -> DataFrame:
-    """Add the median of each hour's peers, ``usual``, and their ``spread`` about it; null for fewer than ``min_peers``."""
+    """Add the median of each hour's peers, ``usual``, and their ``spread``; null for fewer than ``min_peers``."""
     peers = Window.partitionBy(*keys, "hour", "weekend")
     return (
         hourly.withColumns({"hour": clock.hour_of_day("s_time"), "weekend": clock.is_weekend("s_time")})

@@ -156,7 +156,8 @@ def promote_better_models(
 
 def _held_out_errors(series: DataFrame, networks: DataFrame, target: Target) -> DataFrame:
     """Per station, the ``rmse`` of the ``n_scored`` one-step forecasts for its buckets after the first ``n_train``."""
-    from_last_tail = {name: F.slice(name, F.col("n_train") - TAIL + 1, F.col("n_obs")) for name in ("series", "minutes")}
+    start = F.col("n_train") - TAIL + 1
+    from_last_tail = {name: F.slice(name, start, F.col("n_obs")) for name in ("series", "minutes")}
     histories = series.withColumns(from_last_tail).join(networks.select("station_code", *NETWORK), "station_code")
     minutes = clock.GRANULE_MINUTES.get(target.granule, 1)
     return replayed_errors(histories, 1, minutes, minutes).groupBy("station_code").agg(errors.n_scored(), errors.rmse())

@@ -24,7 +24,7 @@ class DayArchive:
         return bool(finished_commits(self.spark, self.path))
 
     def write_days(self, readings: DataFrame, days: Sequence[str] = ()) -> None:
-        """Replace, all at once, the days that occur in ``readings`` and the listed ``days``. Others keep their files."""
+        """Replace, all at once, the days of ``readings`` and the listed ``days``. Other days keep their files."""
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         rows, named = readings.hint("rebalance", "s_date"), [f"s_date={day}" for day in days]
         write_commit(rows, self.path, "days", partition_by=["s_date"], replaces=named)

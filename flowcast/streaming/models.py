@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,7 @@ def start_model_updates(
     target: Target = HOURLY_ENTRIES,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> list[StreamingQuery]:
-    """Give each usable network of ``target`` in ``store`` the updates of the standard recipe that new readings call for.
+    """Give each usable network of ``target`` in ``store`` the standard recipe's updates that new readings call for.
 
     Every reading is added to a tally of totals, however late it is and whether or not its station has a network yet.
     An update covers 33 consecutive totals, and is made whenever one of them is new or has changed. So a punctual bucket

@@ -59,7 +59,7 @@ def _unstaged(table: DataFrame, inbox: str, in_order: bool) -> DataFrame:
 
 
 def require_unchanged(table: DataFrame, job_dir: str, name: str) -> None:
-    """Raise ``ChangedInput`` unless a ``table`` that a replay takes as fixed has the rows that it had the first time."""
+    """Raise ``ChangedInput`` unless a ``table`` that a replay takes as fixed has the same rows as at first."""
     checksum = str(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first()[:])
     spark, path = table.sparkSession, f"{job_dir}/checksums/{name}"
     recorded = files.read_text(spark, path)

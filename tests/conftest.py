@@ -79,7 +79,7 @@ def configure(spark):
 
 @pytest.fixture
 def written_plans(spark, monkeypatch):
-    """The plans of all that is written or checkpointed during a test, which the plan of a job's result does not show."""
+    """The plans of all that is written or checkpointed during a test, which a job's result does not show."""
     plans = []
 
     def record(owner, name, rows_of):

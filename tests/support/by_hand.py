@@ -144,10 +144,10 @@ def roll_out(model, tail, steps, fed=None, scaled_like=None):
 def replayed_forecasts(model, buckets, steps, first_origin=""):
     """From each hour that ends a varying tail, every step with its time and value."""
     times, series = list(buckets), list(buckets.values())
-    ends = [end for end in range(30, len(times)) if times[end] >= first_origin and len(set(series[end - 30 : end + 1])) > 1]
-    tails = [series[end - 30 : end + 1] for end in ends]
-    for end, values in zip(ends, roll_out_many(model, tails, steps)):
-        yield from ((step, step_time(times[end], step, "sixty"), num) for step, num in enumerate(values, 1))
+    tails = {times[end]: series[end - 30 : end + 1] for end in range(30, len(times))}
+    tails = {origin: tail for origin, tail in tails.items() if origin >= first_origin and len(set(tail)) > 1}
+    for origin, values in zip(tails, roll_out_many(model, list(tails.values()), steps)):
+        yield from ((step, step_time(origin, step, "sixty"), num) for step, num in enumerate(values, 1))
 
 
 def roll_out_many(model, tails, steps):

@@ -95,7 +95,9 @@ def test_training_one_station_leaves_the_forecasts_of_the_others(spark, tmp_path
     assert forecast() == pytest.approx({code: by_hand.roll_out(networks[code], TOTALS[-31:], 1)[0] for code in codes})
 
 
-@pytest.mark.parametrize(("job", "source"), [("archive_readings_by_day", "archive"), ("merge_feed_into_readings", "merged")])
+@pytest.mark.parametrize(
+    ("job", "source"), [("archive_readings_by_day", "archive"), ("merge_feed_into_readings", "merged")]
+)
 def test_a_forecast_can_start_from_what_ingestion_keeps(spark, tmp_path, one_station_dir, out_dir, job, source):
     stored = model("0319", granule="sixty")
     no_readings_dir = write_tables(tmp_path / "rest", stations=[station("0319")], station_models=[stored])

@@ -272,8 +272,8 @@ def test_backfill_forecasts(spark, data_dir):
             if len(day) == 8 and day <= "20180217" and all(map(by_hand.parse_time, (f"{day} 0000", row["s_time"]))):
                 part = row["received_at"], 0 if None in counts else sum(counts)
                 arrivals[row["station_code"]][row["s_time"][:11] + "00"].append(part)
-        store = by_hand.table(data_dir, "forecast_store")
-        stored = {row["forecast_id"]: row["num"] for row in store if (row["model_type"], row["granule"]) == (model_type, "sixty")}
+        hourly = (row for row in by_hand.table(data_dir, "forecast_store") if row["granule"] == "sixty")
+        stored = {row["forecast_id"]: row["num"] for row in hourly if row["model_type"] == model_type}
         for code, model in usable_models(data_dir, model_type, "sixty").items():
             tails = dict(known_tails(arrivals[code])) if code in stations else {}
             for s_time, (num,) in zip(tails, by_hand.roll_out_many(model, list(tails.values()), 1)):
@@ -281,4 +281,5 @@ def test_backfill_forecasts(spark, data_dir):
                 if stored.get(code + s_time) is None or not math.isfinite(stored[code + s_time]):
                     outcome = "replaced" if code + s_time in stored else "inserted"
                     expected.append(key | {"num": num, "station_name": stations[code][0], "outcome": outcome})
-    assert_result(hindsight.backfill_forecasts(spark, data_dir), f"model_type string, {PUBLISHED}, outcome string", expected)
+    schema = f"model_type string, {PUBLISHED}, outcome string"
+    assert_result(hindsight.backfill_forecasts(spark, data_dir), schema, expected)

@@ -55,7 +55,9 @@ def test_the_forecast_reads_and_shuffles_no_more_than_it_needs(spark, tiny_dir,
     assert plan.index("partial_sum") < plan.index("RLIKE")
 
 
-@pytest.mark.parametrize("name", ["backtest_forecast", "forecast_scheduled_calls", "training_call_plan", "repair_series"])
+@pytest.mark.parametrize(
+    "name", ["backtest_forecast", "forecast_scheduled_calls", "training_call_plan", "repair_series"]
+)
 def test_the_readings_are_scanned_once(spark, awkward_dir, name, capsys, written_plans):
     plans = "".join([plan_of(QUERIES[name](spark, awkward_dir), capsys), *written_plans])
     assert len(re.findall(r"Location: .*/readings\.parquet", plans)) == 1

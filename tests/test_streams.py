@@ -223,7 +223,8 @@ def test_a_batch_of_one_reading_writes_one_station(spark, tmp_path, out_dir):
     codes, inbox = ["0319", "0320", "0321"], Inbox(spark, tmp_path, "readings")
     stored = frame(spark, "station_models", [model(code, granule=g) for code in codes for g in ("thirty", "sixty")])
     store, stations = stores.seeded_model_store(stored, out_dir), frame(spark, "stations", map(station, codes))
-    for rows in (sum((series_readings(code, daily_wave(40)) for code in codes), []), [reading("0320", "20180216 1600")]):
+    history = [row for code in codes for row in series_readings(code, daily_wave(40))]
+    for rows in (history, [reading("0320", "20180216 1600")]):
         inbox.receive(rows)
         run_until_caught_up(models.start_model_updates(inbox.stream, store, f"{out_dir}/a"))
         run_until_caught_up(forecasts.start_live_forecast(inbox.stream, stored, stations, f"{out_dir}/b"))
@@ -238,7 +239,8 @@ def test_a_feed_batch_reads_only_its_id_ranges_and_survives_huge_counts(spark, t
     # The counts of the last two messages are made up to overflow, alone and in a sum.
     counts = [{"selfIn": 5}, {"selfIn": 7}, {"selfIn": 2**63 - 1, "transferIn": 1}, {"selfOut": 2**63 - 1}]
     inbox = Inbox(spark, tmp_path, "reading_feed")
-    inbox.receive(message(n, ids[3 * n % 4], document("0319", "20180215 0900", **sent)) for n, sent in enumerate(counts))
+    payloads = [document("0319", "20180215 0900", **sent) for sent in counts]
+    inbox.receive(message(number, ids[3 * number % 4], payload) for number, payload in enumerate(payloads))
     run_until_caught_up(totals.start_feed_totals(inbox.stream, readings, out_dir))
 
     assert stores.totals_tally(spark, out_dir, "sixty").read().collect() == [("0319", "20180215 0900", 14, 8, 4)]
@@ -257,7 +259,8 @@ def test_a_replay_picks_up_new_rows_and_refuses_other_changes(spark, tmp_path, o
     assert sorted(row.in_num for row in replay(totals.stream_bucket_totals, "six", rows)) == list(range(6))
     with pytest.raises(ChangedInput, match="removed"):
         replay(totals.stream_bucket_totals, "five", rows[1:])
-    for query, complaint in ((reporting.stream_late_readings, "received before"), (totals.stream_feed_totals, "readings")):
+    complaints = {reporting.stream_late_readings: "received before", totals.stream_feed_totals: "readings have changed"}
+    for query, complaint in complaints.items():
         replay(query, "last", rows[5:])
         with pytest.raises(ChangedInput, match=complaint):
             replay(query, "all", rows)

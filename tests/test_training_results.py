@@ -302,7 +302,8 @@ def test_train_from_archive(spark, data_dir, tmp_path, out_dir):
     result = job.train_from_archive(spark, data_dir, out_dir=out_dir)
     current = run_sql(plain_sql(merge_feed_into_readings), data_dir).to_pylist()
     dated = [row for row in current if len(row["s_date"] or "") == 8 and by_hand.parse_time(f"{row['s_date']} 0000")]
-    used = Counter(row["station_code"] for row in dated if row["s_date"] >= START_DATE and by_hand.parse_time(row["s_time"]))
+    timed = (row for row in dated if by_hand.parse_time(row["s_time"]))
+    used = Counter(row["station_code"] for row in timed if row["s_date"] >= START_DATE)
     start = {"units1": 8, "units2": 8, "weights": lstm.start_weights((8, 8), 123).tolist()}
     saved, expected = by_station(model_store(spark, out_dir).read()), []
     for code, series in recent_series(write_tables(tmp_path / "current", readings=dated), "inNum").items():
@@ -337,12 +338,16 @@ def test_forecast_after_retraining(spark, data_dir, out_dir):
         for row in by_hand.forecast_rows(data_dir, *target, steps, models=networks):
             code, earlier_num = row["station_code"], earlier.get(row["forecast_id"])
             status = training_status(series[code]) if code in series else "earlier"
-            expected.append(row | {"basis": status if status in ("trained", "earlier") else "unfitted", "earlier_num": earlier_num})
+            basis = status if status in ("trained", "earlier") else "unfitted"
+            expected.append(row | {"basis": basis, "earlier_num": earlier_num})
             assert (row["num"] == earlier_num) == (status == "earlier")
             if status == "trained":
                 tail = by_hand.tail_of(totals(data_dir, *target, until="20501231")[code])
                 plausible.append(abs(row["num"] - statistics.fmean(tail)) <= 4 * statistics.stdev(tail))
-    schema = "model_type string, granule string, station_code string, s_time string, num double, basis string, earlier_num double"
+    schema = (
+        "model_type string, granule string, station_code string, s_time string, num double, basis string, "
+        "earlier_num double"
+    )
     assert_result(result, schema, expected)
     assert share(plausible) >= 0.8
     assert forecast_targets(spark, out_dir).read().count() == len(expected)

@@ -18,8 +18,8 @@ def check(spark, tmp_path):
     """Compare some ``columns`` of a query's result on the given tables with the ``expected`` tuples."""
 
     def compare(name, columns, expected, settings=None, **tables):
-        result = QUERIES[name](spark, write_tables(tmp_path, **tables), **(settings or {}))
-        assert_same_rows(result.select(columns.split()), [dict(zip(columns.split(), row, strict=True)) for row in expected])
+        result = QUERIES[name](spark, write_tables(tmp_path, **tables), **(settings or {})).select(columns.split())
+        assert_same_rows(result, [dict(zip(result.columns, row, strict=True)) for row in expected])
 
     return compare
 
@@ -60,7 +60,8 @@ def test_series_keep_their_order_and_standardise_unless_they_are_flat(check):
     entries = {"a": [6, 0, 3], "flat": [4, 4], "one": [9]}
     lists = [(code, [total + exits for total in totals]) for code, totals in entries.items() for exits in (0, 1)]
     check("station_series", "station_code series", lists, readings=rows)
-    scaled = [(0, 6, 1.0, 6), (1, 0, -1.0, 0), (2, 3, 0.0, 3), (0, 4, None, None), (1, 4, None, None), (0, 9, None, None)]
+    scaled = [(0, 6, 1.0, 6), (1, 0, -1.0, 0), (2, 3, 0.0, 3)]
+    scaled += [(0, 4, None, None), (1, 4, None, None), (0, 9, None, None)]
     check("standardised_series", "pos total z restored", scaled, readings=rows)
     stats = [(3, 3.0, 0), (2, 0.0, 0), (1, None, 0), (34, 0.0, 1)]
     check("series_stats", "n_obs series_std steps_per_epoch", stats * 8, readings=rows + series_readings("b", [1] * 34))
@@ -75,7 +76,8 @@ def test_training_needs_34_totals_and_never_sees_the_last(check):
     batch = ("34", 1, [z[k : k + 30] for k in (0, 1, 2)], [z[k : k + 30] for k in (1, 2, 3)])
     check("training_batches", "station_code step inputs labels", [batch], readings=rows)
 
-    lines = ["stationOut 20180215 sixty", "stationIn 20180216 odd", "a b c d", "stationIn 3 ten", "stationIn x", "in x x"]
+    lines = ["stationOut 20180215 sixty", "stationIn 20180216 odd", "a b c d", "stationIn 3 ten"]
+    lines += ["stationIn x", "in x x"]
     calls = [{"call_id": number, "job_name": "train", "args": line.split()} for number, line in enumerate(lines)]
     plans = [("ok", 3, 1, 10, 34), ("ok", 3, 0, 0, 10), ("ok", 3, 1, 10, 34), ("ok", 0, 0, 0, 0)]
     plans += [("usage", *[None] * 4), ("unknown_model", *[None] * 4)]
@@ -93,7 +95,8 @@ def test_a_forecast_needs_31_varying_totals_an_open_station_and_a_usable_model(c
     stations = [*map(station, histories), station("shut", is_open=2)]
     models = [model("fine"), model("broken", weights=[0.5]), model("stray")]
     statuses = [("30", 120, "insufficient_history"), ("stuck", 0, "constant_series"), ("bare", 60, "no_model")]
-    statuses += [("broken", 60, "unusable_model"), ("fine", 60, "ready"), ("shut", None, "not_open"), ("stray", None, "unlisted")]
+    statuses += [("broken", 60, "unusable_model"), ("fine", 60, "ready")]
+    statuses += [("shut", None, "not_open"), ("stray", None, "unlisted")]
     tables = {"readings": rows, "stations": stations, "station_models": models}
     check("forecast_readiness", "station_code minutes_behind status", statuses, **tables)
 
@@ -109,7 +112,7 @@ def test_a_model_is_judged_by_its_first_fault(check):
 
 
 def test_runs_cross_the_month_and_the_newest_finite_value_is_published(check):
-    runs = [forecast_run("a", "20180228 2340", [1.0, 2.0], at(9)), forecast_run("a", "20180228 2340", [None, 3.0], at(9))]
+    runs = [forecast_run("a", "20180228 2340", values, at(9)) for values in ([1.0, 2.0], [None, 3.0])]
     runs += [forecast_run("a", "20180228 2340", [4.0], at(8)), forecast_run("shut", NINE, [5.0])]
     tables = {"forecast_runs": runs, "stations": [station("a", "B"), station("a", "A"), station("shut", is_open=0)]}
     first, second = "a20180228 2350", "a20180301 0000"
@@ -127,12 +130,13 @@ def test_only_finite_forecasts_of_buckets_with_a_total_are_scored(check):
     scores = [(4, 2, 3.5, math.sqrt(12.5), -0.5, 0.35), (1, 1, 2.0, 2.0, 2.0, None), (1, 0, None, None, None, None)]
     check("accuracy_by_station", "n_forecasts n_scored mae rmse bias wape", scores, readings=rows, forecast_store=store)
 
-    runs = [forecast_run("a", "20180215 0850", values, at(hour)) for hour, values in ((8, [11.0, None, 6.0]), (7, [19.0]))]
+    issued = {at(8): [11.0, None, 6.0], at(7): [19.0]}
+    runs = [forecast_run("a", "20180215 0850", values, moment) for moment, values in issued.items()]
     runs += [forecast_run("a", NINE, [-13.0]), forecast_run("zero", "20180215 0850", [2.0])]
     steps = [(1, 4, 2, 3.75, 2.5, 0.5), (3, 1, 1, 1.0, 1.0, 0.2)]
     tables = {"readings": rows, "forecast_runs": runs}
     check("accuracy_by_horizon", "step n_scored n_stations mae median_abs_error wape", steps, **tables)
-    check("forecast_revisions", "station_code n_revised mean_revision first_mae last_mae", [("a", 1, 8.0, 9.0, 1.0)], **tables)
+    check("forecast_revisions", "n_revised mean_revision first_mae last_mae", [(1, 8.0, 9.0, 1.0)], **tables)
 
 
 def test_skill_is_measured_against_the_better_baseline(check):
@@ -148,7 +152,8 @@ def test_skill_is_measured_against_the_better_baseline(check):
 def test_an_alert_needs_31_totals_and_a_forecast_above_their_95th_percentile(check):
     rows = series_readings("31", range(1, 32), MONDAY) + series_readings("30", range(1, 31), MONDAY)
     rows += [reading(code, NINE, 999) for code in ("30", "31")]
-    store = [published(code, f"20180216 09{n}0", num) for code in ("30", "31") for n, num in enumerate([30.0, 30.5, math.inf])]
+    values = {"20180216 0900": 30.0, "20180216 0910": 30.5, "20180216 0920": math.inf}
+    store = [published(code, s_time, num) for code in ("30", "31") for s_time, num in values.items()]
     tables = {"readings": rows, "forecast_store": store, "stations": [station("30"), station("31")]}
     check("crowding_alerts", "station_code threshold excess station_name", [("31", 30, 0.5, "Halt")], **tables)
 
@@ -172,12 +177,14 @@ def test_only_complete_hours_are_reconciled(check):
 def test_lines_count_each_open_station_once(check):
     stations = [station("a", line="2"), station("a", line="1"), station("b", line="1"), station("c", line=None)]
     stations += [station("d", line="1"), station("shut", is_open=0, line="1")]
-    store = [published(code, NINE, num) for code, num in {"a": 5.0, "b": -1.0, "c": 2.0, "d": None, "shut": 9.0}.items()]
+    values = {"a": 5.0, "b": -1.0, "c": 2.0, "d": None, "shut": 9.0}
+    tables = {"stations": stations, "forecast_store": [published(code, NINE, num) for code, num in values.items()]}
     lines = [("1", 4.0, 2, 3, 2 / 3), ("(none)", 2.0, 1, 1, 1.0)]
-    check("line_forecast_totals", "line_code num_sum n_stations n_open coverage", lines, stations=stations, forecast_store=store)
+    check("line_forecast_totals", "line_code num_sum n_stations n_open coverage", lines, **tables)
 
     rows = [reading("a", NINE, 3, transfer_in=1), reading("b", NINE, None, transfer_in=7), reading("c", NINE, 4)]
-    units = [("a", 4, 1, 0.25), ("b", 0, 1, None), ("c", 4, 1, 0.0), ("1", 4, 2, 0.25), ("(none)", 4, 1, 0.0), ("all", 8, 3, 0.125)]
+    units = [("a", 4, 1, 0.25), ("b", 0, 1, None), ("c", 4, 1, 0.0)]
+    units += [("1", 4, 2, 0.25), ("(none)", 4, 1, 0.0), ("all", 8, 3, 0.125)]
     tables = {"stations": stations, "readings": [*rows, reading("shut", NINE)]}
     check("network_flow_rollup", "unit_code in_num n_stations transfer_share", units, **tables)
 
@@ -186,17 +193,20 @@ def test_the_ten_busiest_break_ties_by_code_and_share_with_all(check):
     flows = dict.fromkeys("abcdefghij", 1) | {"k": 10}
     rows = [reading(code, NINE, flow, 0) for code, flow in (flows | {"unlisted": 99}).items()]
     places = [(place, code, flows[code] / 20) for place, code in enumerate("kabcdefghi", 1)]
-    check("busiest_stations_per_hour", "place station_code flow_share", places, readings=rows, stations=map(station, flows))
+    tables = {"readings": rows, "stations": map(station, flows)}
+    check("busiest_stations_per_hour", "place station_code flow_share", places, **tables)
 
 
 def test_a_peak_hour_spans_six_buckets_by_time_and_the_earliest_wins(check):
     rows = [reading("a", f"20180215 {time}", n) for time, n in {"0800": 5, "0850": 1, "0900": 5, "1200": 1}.items()]
     rows += [reading("zero", NINE, 0), reading("a", NINE, 99, s_date=None)]
-    check("daily_peak_hour", "peak_start peak_in peak_share", [("20180215 0800", 6, 0.5), (NINE, 0, None)], readings=rows)
+    peaks = [("20180215 0800", 6, 0.5), (NINE, 0, None)]
+    check("daily_peak_hour", "peak_start peak_in peak_share", peaks, readings=rows)
 
 
 def test_a_weekly_profile_goes_by_the_calendar_and_skips_missing_days(check):
-    rows = [reading("a", f"2018{day} 0029", n, s_date="x") for day, n in {"0107": 1, "0121": 2, "0204": 3, "0211": 10}.items()]
+    sundays = {"20180107": 1, "20180121": 2, "20180204": 3, "20180211": 10}
+    rows = [reading("a", f"{day} 0029", entries, s_date="x") for day, entries in sundays.items()]
     rows.append(reading("a", "20180212 0030", 7))
     expected = [(7, "0000", 4, 4.0, 2.5), (1, "0030", 1, 7.0, 7.0)]
     check("weekly_profile", "week_day slot n_days in_mean in_median", expected, readings=rows)
@@ -214,12 +224,14 @@ def test_each_fault_of_a_reading_is_counted(check):
 
 
 def test_the_last_arrival_of_a_resent_reading_counts_and_a_run_knows_what_came_by_then(check):
-    arrivals = [(NINE, 1, "G1", 5), (f"{NINE}30", 2, "G1", 5), (NINE, 4, "G1", 1), (NINE, 8, None, 6), (NINE, 16, None, 6)]
+    arrivals = [(NINE, 1, "G1", 5), (f"{NINE}30", 2, "G1", 5), (NINE, 4, "G1", 1)]
+    arrivals += [(NINE, 8, None, 6), (NINE, 16, None, 6)]
     rows = [reading("a", time, n, gate_code=gate, received_at=at(9, minute)) for time, n, gate, minute in arrivals]
     check("totals_without_resends", "in_num n_dropped in_excess", [(26, 2, 5)], readings=rows)
-    runs = [forecast_run("a", "20180215 0907", [], at(9, minute)) for minute in (0, 5, 6)] + [forecast_run("b", NINE, [])]
+    runs = [forecast_run("a", "20180215 0907", [], at(9, minute)) for minute in (0, 5, 6)]
+    tables = {"readings": rows, "forecast_runs": [*runs, forecast_run("b", NINE, [])]}
     known = [(NINE, 0, 31, 5, at(9, 6)), (NINE, 7, 31, 2, at(9, 6)), (NINE, 31, 31, 0, at(9, 6)), (NINE, 0, 0, 0, None)]
-    check("totals_known_at_issue", "s_time known_total final_total n_later complete_at", known, readings=rows, forecast_runs=runs)
+    check("totals_known_at_issue", "s_time known_total final_total n_later complete_at", known, **tables)
 
 
 def test_gaps_count_the_windows_that_cross_them(check):
