@@ -141,7 +141,7 @@ def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
 
 def _version() -> Column:
     """Tells rows apart, unless they have the same id and text."""
-    return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
+    return F.concat_ws("/", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text_of())))
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
