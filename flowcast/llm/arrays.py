@@ -16,6 +16,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
         starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+            # Arrow would otherwise hold on to some 100 MB per worker, which counts against the executor's limit.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:
