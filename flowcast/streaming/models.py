@@ -20,10 +20,17 @@ from flowcast.sources.tables import read_readings, read_station_models
 from flowcast.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 from flowcast.streaming.replay import job_folder, replay
 
+# The learning rate is halved after this many updates, and falls on to this share of the recipe's.
+_SETTLING_UPDATES = 100
+_LEAST_RATE_SHARE = 0.1
+
 
 def learning_progress(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """For the weights with this ``weights_hash``: the optimiser's state, the updates made, and the last bucket seen."""
-    schema = "station_code string, weights_hash bigint, optimiser array<float>, total_updates bigint, seen_until string"
+    """How each station's network came to the weights with this ``weights_hash``, and the last bucket it has seen."""
+    schema = (
+        "station_code string, weights_hash bigint, optimiser array<float>, total_updates bigint, first_loss double, "
+        "seen_until string"
+    )
     return KeyedTable(spark, f"{job_dir}/learning", schema, ("station_code",))
 
 
@@ -39,7 +46,8 @@ def start_model_updates(
     Every reading is added to a tally of totals, however late it is and whether or not its station has a network yet.
     An update covers 33 consecutive totals, and is made whenever one of them is new or has changed. So a punctual bucket
     costs one update and a late one up to 33. Totals are standardised by the station's whole series so far, and as in
-    batch training the latest is not learned from until another follows it.
+    batch training the latest is not learned from until another follows it. The learning rate falls with a network's
+    updates, since at the full rate they would only jostle one that has converged.
 
     Only the stations of a batch are trained and written. If another job replaces a network, the new one goes on from
     the same bucket, with a fresh optimiser.
@@ -57,10 +65,12 @@ def start_model_updates(
         earlier = in_batch(totals.for_batch(label).history()).withColumn("changed", F.lit(False))
         histories = _with_due_updates(added.withColumn("changed", F.lit(True)).unionByName(earlier), known, target)
         is_known = F.col("weights_hash") == F.xxhash64("weights")
+        settled = 1 / (1 + F.zeroifnull("total_updates") / _SETTLING_UPDATES)
         learners = (
             histories.join(in_batch(usable_models(models.read_target(target), target)), "station_code")
             .join(known, "station_code", "left")
-            .withColumns({name: F.when(is_known, F.col(name)) for name in ("optimiser", "total_updates")})
+            .withColumns({name: F.when(is_known, F.col(name)) for name in ("optimiser", "total_updates", "first_loss")})
+            .withColumn("learning_rate", ONE_MORE_EPOCH.learning_rate * F.greatest(settled, F.lit(_LEAST_RATE_SHARE)))
             .drop("weights_hash")
         )
         fitted = checkpointed(fit_models(learners, ONE_MORE_EPOCH, measure_start=True))
@@ -68,6 +78,7 @@ def start_model_updates(
         moved_on = {
             "weights_hash": F.xxhash64("weights"),
             "total_updates": F.zeroifnull("total_updates") + F.col("updates"),
+            "first_loss": F.coalesce("first_loss", "loss_before"),
             "seen_until": F.col("last_bucket"),
         }
         progress.for_batch(label).upsert(fitted.withColumns(moved_on))
@@ -97,7 +108,8 @@ def stream_model_updates(
     """Let a copy of the stored hourly entry networks learn from the readings as they arrive.
 
     One row per station that has a usable network and readings: its ``n_obs`` totals up to ``last_bucket``, the
-    ``updates`` that the saved weights have had, and the loss on the whole series before and after the latest of them.
+    ``updates`` that the saved weights have had, and its loss before the first and after the latest of them, each on
+    the whole series of that time.
     """
     out_dir = output_folder(spark, out_dir)
     job_dir = job_folder(spark, out_dir, f"model_updates_{target.name}")
@@ -116,6 +128,6 @@ def stream_model_updates(
         extents.join(usable_models(models, target), "station_code", "left_semi")
         .join(models, "station_code")
         .join(learning_progress(spark, job_dir).read(), ["station_code", "weights_hash"], "left")
-        .withColumn("updates", F.zeroifnull("total_updates"))
+        .withColumns({"updates": F.zeroifnull("total_updates"), "loss_before": F.col("first_loss")})
         .select("station_code", "n_obs", "last_bucket", "updates", "loss_before", "loss_after")
     )

@@ -191,7 +191,8 @@ def learn_by_hand(start, arrivals):
         due = [j for j in range(len(buckets) - 33) if not seen.issuperset(buckets[j : j + 33])]
         if due:
             z = by_hand.standardised([totals[bucket] for bucket in buckets])
-            lstm.run_epoch(weights, squares, (2, 3), [z], [np.add.outer(due, range(3))], 0.006, 0.001, 30)
+            rate = 0.006 / (1 + updates / 100)
+            lstm.run_epoch(weights, squares, (2, 3), [z], [np.add.outer(due, range(3))], rate, 0.001, 30)
             seen, updates = set(buckets[:-1]), updates + len(due)
     return weights[0].tolist(), squares[0].tolist(), updates
 
