@@ -53,14 +53,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and read them back.
+    """Write ``rows`` as a table in this application's part of the shared folder, and read them back.
 
     Unlike a checkpoint, the table has a size that Spark knows. A join with it is therefore planned as a broadcast
     while it is below ``spark.sql.autoBroadcastJoinThreshold``, and as a shuffle beyond that.
     """
-    folder = output_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark).rstrip('/')}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def stored_compactly(rows: DataFrame, rows_per_file: int = 250_000) -> DataFrame:

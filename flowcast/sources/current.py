@@ -28,7 +28,7 @@ def current_readings(spark: SparkSession, data_dir: str, out_dir: str | None, so
         return tables.read_readings(spark, data_dir)
     if source not in READING_SOURCES:
         raise ValueError(f"readings come from one of {READING_SOURCES}, not {source!r}")
-    store = out_dir and (day_archive if source == ARCHIVE else readings_table)(spark, out_dir)
+    store = out_dir and {ARCHIVE: day_archive, MERGED: readings_table}[source](spark, out_dir)
     if not store or not store.exists():
         raise FileNotFoundError(f"no ingestion job has left {source} readings in {out_dir}")
     return store.read().drop("message_id")
