@@ -101,7 +101,7 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = T
         for batch in batches:
             lefts, rights = ((tile.values.to_numpy() for tile in column) for column in batch.columns)
             links = [_links_between(left, right, radius) for left, right in zip(lefts, rights)]
-            yield pa.record_batch(list(spanning_links(np.concatenate(links, axis=1))), ["a", "b"])
+            yield pa.record_batch(list(np.concatenate(links, axis=1)), ["a", "b"])
 
     # Pairs are dealt out one by one, so that those of a crowded band value are not compared by a single task.
     dealt = spread_by_key(pairs, "population", "tile", *other_cell, "other_tile")
@@ -109,7 +109,10 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = T
 
 
 def _links_between(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
-    """Compare every fingerprint of one tile with every one of another. The links are fewer than their members."""
+    """Compare every fingerprint of one tile with every one of another, and link each to the least that it reaches.
+
+    That does not depend on the order of rows, so a task that is run again gives the very same links.
+    """
     links, height = np.empty((2, 0), np.int64), max(1, _COMPARISONS_AT_ONCE // len(right))
     for strip in (left[start : start + height] for start in range(0, len(left), height)):
         distances = np.bitwise_count((strip[:, None] ^ right).view(np.uint64))
