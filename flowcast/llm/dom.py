@@ -18,13 +18,15 @@ _CONTAINER_TAGS = frozenset(
     "address article center details div dl fieldset figure form header hgroup main ol section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+_INLINE_TAGS = frozenset("a b em i ins small span strong".split())
 # Tags, roles, and parts of class names and ids by which a page itself declares something to be no part of its article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies copyright crumbs disqus foot footer gdpr mainmenu masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply respond share sharing side "
+    "sidebar signup social sponsor sponsored subscribe topbar topnav".split()
 )
 # A name with one of these before its last part describes an element's surroundings or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -42,6 +44,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_MAY_DECLARE = re.compile("class|hidden|role|style", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -75,6 +78,7 @@ class Page:
         self.elements = {0: self.root}
         self.blocks: list[tuple[Element, str]] = []
         self._current, self._open_tags, self._pending = self.root, Counter(), []
+        self._skipped: list[str] = []
 
         parts = _MARKUP.split(html)
         self._pending.append(unescape(parts[0]))
@@ -88,17 +92,31 @@ class Page:
                     in_link = False
                 else:
                     self._open(tag, attributes)
-            elif tag == "a":
-                in_link = not closing and "href" in attributes.lower()
             elif tag in ("br", "hr"):
                 self._pending.append(" ")
-            if text:
+            elif tag in _INLINE_TAGS:
+                self._pass_inline(tag, closing, attributes)
+                if tag == "a":
+                    in_link = not closing and "href" in attributes.lower()
+            if text and not self._skipped:
                 self._pending.append(unescape(text))
                 if in_link:
                     self._current.link_chars += len(self._pending[-1].strip())
         self._end_block()
 
+    def _pass_inline(self, tag: str, closing: str, attributes: str) -> None:
+        """Skip the text of inline furniture, up to its end or its block's. In code, a "comment" is no furniture."""
+        if self._skipped:
+            if tag == self._skipped[0] and closing:
+                self._skipped.pop()
+            elif tag == self._skipped[0]:
+                self._skipped.append(tag)
+        elif not closing and not self._open_tags["pre"] and _MAY_DECLARE.search(attributes):
+            if _describe(tag, attributes)[1] in ("certain", "likely"):
+                self._skipped.append(tag)
+
     def _end_block(self) -> None:
+        self._skipped.clear()
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 self.blocks.append((self._current, text))

@@ -38,6 +38,8 @@ MIN_SHARE = 0.001
 _ATTENUATION = 0.9
 # Outside an article, text of which this share is in links is a menu.
 _MENU_LINK_SHARE = 0.7
+# Within an element of such a tag, role or name, a header is the article's and not the site's.
+_CONTENT_NAMES = frozenset(["article", "entry", "main", "post", "story"])
 
 _FEATURES = ["node", "parent", "is_text", "feature", "chars"]
 _NO_DIGITS = str.maketrans("", "", "0123456789")
@@ -198,7 +200,8 @@ def _declared(page: Page, *kinds: str) -> list[Element]:
 def _candidates(page: Page) -> list[Element]:
     """The elements with text that the markup does not show to be furniture."""
     in_article = _descendants(page, _declared(page, "article"))
-    in_content = in_article | _descendants(page, _declared(page, "main"))
+    named = (element for element in page.elements.values() if not _CONTENT_NAMES.isdisjoint(element.label.split()))
+    in_content = _descendants(page, named)
     chars = _branch_chars(page)
     # Some sites wrap everything in a form, or in an element that is named after the sidebar that it also holds.
     with_headline = _ancestors(page, _declared(page, "h1"))
@@ -216,10 +219,10 @@ def _candidates(page: Page) -> list[Element]:
 
 
 def _main_and_headline(page: Page, importance: Mapping[Element, float]) -> tuple[Element, Element | None]:
-    """The element with the most important text, and the best ``h1``. An article with a headline comes first."""
+    """The element with the most important body text, and the best ``h1``. An article with a headline comes first."""
     headlines = [element for element in importance if element.tag == "h1"]
     headed = _descendants(page, _ancestors(page, headlines).intersection(_declared(page, "article")))
-    main = max(importance, key=lambda element: (element in headed, importance[element] * element.chars))
+    main = max(importance, key=lambda e: (e in headed, e.tag != "h1", importance[e] * e.chars))
     headline = max(headlines, key=lambda element: (element in headed, importance[element]), default=None)
     return main, headline
 

@@ -108,6 +108,8 @@ def test_furniture_goes_inside_and_outside_the_article(furniture):
         ("<article><p>See:<ul><li><a href=/>Only a link</a></ul></article>", "See: Only a link"),
         ("<form><div class=sidebar-layout><main><p>Text</main><div>Side</div></div></form>", "Text"),
         (f"<article class=comments-open><h1>Title</h1></article><footer>{STORY}</footer>", "Title"),
+        ("<p>a <span class=ad><span>x</span>y</span>b<span hidden>z<p>c<pre><span class=comment># d", "a b c # d"),
+        ("<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header><p>Text</div>", "Title Text"),
         ("<div class='has-sidebar tag-ads'><p>Text</div>", "Text"),
         (f"<div class=x><h1>Title</h1><p>{STORY}</div><div class=y><p>First!</div>", f"Title {STORY}"),
     ],
