@@ -51,11 +51,10 @@ _NODE = np.dtype([("key", "i8"), ("zeros", "f8"), ("ones", "f8"), ("log_weighted
 
 
 class ContextTree(NamedTuple):
-    """The stored ``counts`` of the grams, the number of tasks to weigh them in, and the crown's levels."""
+    """The stored ``counts`` of the grams, from which all else follows, and the levels of the ``crown``."""
 
     depth: int
     counts: DataFrame
-    n_tasks: int
     crown: Broadcast
 
 
@@ -66,9 +65,11 @@ def fit_context_tree(docs: DataFrame, depth: int = DEPTH) -> ContextTree:
     """
     if not _BRANCH_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"depth must be from {_BRANCH_DEPTH} to {_MAX_DEPTH}")
-    context = docs.sparkSession.sparkContext
-    counts = count_items(docs, _grams(depth))
-    n_tasks = max(context.defaultParallelism, counts.count() // _GRAMS_PER_TASK)
+    return context_tree_of(count_items(docs, _grams(depth)), depth)
+
+
+def context_tree_of(counts: DataFrame, depth: int = DEPTH) -> ContextTree:
+    """The tree with these ``counts``: those of a fitted tree that were saved, or the union of several trees'."""
     sums = ["zeros", "ones", "log_weighted"]
 
     def branch_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,14 +80,14 @@ def fit_context_tree(docs: DataFrame, depth: int = DEPTH) -> ContextTree:
             yield pa.record_batch([parents, *(roots[name] for name in sums)], ["key", *sums])
 
     edge = (
-        _by_branch(counts, n_tasks)
+        _by_branch(counts)
         .mapInArrow(branch_roots, "key long, zeros double, ones double, log_weighted double")
         .groupBy("key")
         .sum(*sums)
         .toArrow()
     )
     crown = _weigh(*(column.to_numpy() for column in edge.columns), depths=range(_BRANCH_DEPTH - 1, -1, -1))
-    return ContextTree(depth, counts, n_tasks, context.broadcast(crown))
+    return ContextTree(depth, counts, counts.sparkSession.sparkContext.broadcast(crown))
 
 
 def score_context_tree(docs: DataFrame, tree: ContextTree, common_grams: int = COMMON_GRAMS) -> DataFrame:
@@ -115,7 +116,7 @@ def code_lengths(tree: ContextTree, grams: DataFrame) -> DataFrame:
         yield pa.record_batch([asked, bits], ["item", "bits"])
 
     together = tree.counts.unionByName(grams.select("item", F.lit(0).alias("n")))
-    return _by_branch(together, tree.n_tasks).mapInArrow(price, "item long, bits double")
+    return _by_branch(together).mapInArrow(price, "item long, bits double")
 
 
 def _grams(depth: int) -> Items:
@@ -136,7 +137,8 @@ def _grams_of(texts: pa.Array, depth: int) -> Iterator[pa.Array]:
         offsets = offsets - len(grams)
 
 
-def _by_branch(grams: DataFrame, n_tasks: int) -> DataFrame:
+def _by_branch(grams: DataFrame) -> DataFrame:
+    n_tasks = max(grams.sparkSession.sparkContext.defaultParallelism, grams.count() // _GRAMS_PER_TASK)
     return grams.repartition(n_tasks, F.shiftright("item", 8) % 256**_BRANCH_DEPTH)
 
 

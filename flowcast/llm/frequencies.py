@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructF
 from flowcast.llm.arrays import offsets_of, slices
 from flowcast.llm.columns import utf8_of
 from flowcast.operators.lookup import look_up
-from flowcast.session import stored
+from flowcast.session import stored, stored_compactly
 
 # Longer items are joined however common they are, so that the broadcast is bounded in bytes too.
 _LONGEST_COMMON_ITEM = 48
@@ -48,7 +48,7 @@ def count_items(docs: DataFrame, items: Items) -> DataFrame:
 
     schema = StructType([StructField("item", items.type), StructField("n", LongType())])
     counted = docs.select(utf8_of().alias("text")).mapInArrow(count, schema)
-    return stored(counted.groupBy("item").agg(F.sum("n").alias("n")))
+    return stored_compactly(counted.groupBy("item").agg(F.sum("n").alias("n")))
 
 
 def sum_over_items(
@@ -89,7 +89,7 @@ def sum_over_items(
 
     rest = partial.select("row_id", F.explode("rest").alias("item"))
     rest_sums = (
-        look_up(rest, evaluate(rest.select("item").distinct()), ["item"])
+        look_up(rest, evaluate(stored_compactly(rest.select("item").distinct())), ["item"])
         .groupBy("row_id")
         .agg(*(F.sum(name).alias(f"rest_{name}") for name in values))
     )

@@ -98,7 +98,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """Per input row, in words: its ``size``, its source's ``source_size`` and ``target``, and how many are ``taken``."""
+    """Per input row, in words: its ``size``, its source's ``source_size`` and ``target``, and what is ``taken``."""
     times = mix.draws.groupBy("identity").agg(F.count("*").alias("times"))
     return (
         look_up(mix.sized, mix.sources, ["source"])

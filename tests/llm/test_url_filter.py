@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from flowcast.llm.queries import URL_RULES, url_verdicts
 from flowcast.llm.url_filter import Rule, host_reputation, judge_urls
 from tests.llm.corpus import frame, page, read_table
