@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -105,20 +105,36 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(text_words: Column) -> Column:
-    """Sort the phrases, so that equal ones are neighbours, and count the positions that such neighbours cover."""
+    """Count the positions that repeated phrases cover.
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(text_words[start + step] for step in range(PHRASE_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting makes equal phrases neighbours. All are sorted by a cheap hash, and only those that share theirs with
+    another are sorted again by their text, so the count is exact.
+    """
+
+    def phrase(start: Column) -> list[Column]:
+        return [text_words[start + step] for step in range(PHRASE_WORDS)]
+
+    def by_hash(start: Column) -> Column:
+        return F.shiftleft(F.hash(*phrase(start)).cast("long"), 32) + start
+
+    def by_text(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(start)).alias("phrase"), start.alias("start"))
+
+    starts = F.sequence(F.lit(0), F.size(text_words) - PHRASE_WORDS)
+    candidates = _with_a_twin(F.transform(starts, by_hash), lambda hashed: F.shiftright(hashed, 32))
+    repeats = _with_a_twin(F.transform(candidates, by_text), lambda candidate: candidate["phrase"])
+    covered = F.transform(repeats, lambda repeat: F.array(*(repeat["start"] + step for step in range(PHRASE_WORDS))))
+    return F.when(F.size(text_words) > PHRASE_WORDS, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``items`` that share their ``key``, by which they must sort first, with another."""
 
-    def covered(phrases: Column) -> Column:
-        def positions(place: Column) -> Column:
-            starts = (phrases[place - 1]["start"], phrases[place]["start"])
-            return F.array(*(start + step for start in starts for step in range(PHRASE_WORDS)))
+    def select(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
 
-        places = F.sequence(F.lit(1), F.size(phrases) - 1)
-        repeats = F.filter(places, lambda place: phrases[place]["phrase"] == phrases[place - 1]["phrase"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
+        return F.filter(ordered, has_twin)
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(text_words) - PHRASE_WORDS), phrase_at))
-    return F.when(F.size(text_words) > PHRASE_WORDS, let(in_order, covered)).otherwise(0)
+    return let(F.sort_array(items), select)

@@ -84,5 +84,5 @@ def test_another_table_can_be_given(spark):
 def test_filtering_on_the_verdict_splits_each_text_once_and_shuffles_nothing(spark, sample_dir, capsys):
     quality_verdicts(spark, sample_dir).where("kept").explain()
     plan = capsys.readouterr().out
-    assert plan.count("sort_array") == 1
+    assert plan.count("array_join(lambda") == 1
     assert not re.search("Exchange|Python", plan)
