@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -117,7 +118,7 @@ def main_text(page: Page, content: Mapping[int, float], branch: Mapping[int, flo
     importance = {element: content.get(element.node, 1.0) for element in _candidates(page)}
     if not importance:
         return ""
-    main, headline = _main_and_headline(page, importance)
+    main, headline = _main_and_headline(page, importance, threshold)
     least, trunk = threshold * importance[main], set(main.lineage())
 
     article, pruned = _descendants(page, _article_roots(page, main, headline)), set()
@@ -125,6 +126,9 @@ def main_text(page: Page, content: Mapping[int, float], branch: Mapping[int, flo
         if element.parent in pruned or (element not in trunk and branch.get(element.node, 1.0) < least):
             pruned.add(element)
     kept = {element for element in article - pruned | {headline} if importance.get(element, -1.0) >= least}
+    # Articles may share a headline. Only one that stands apart from the article can be the site's name.
+    if headline in _descendants(page, _declared(page, "article")):
+        kept.add(headline)
     return " ".join(text for element, text in page.blocks if element in kept)
 
 
@@ -218,20 +222,34 @@ def _candidates(page: Page) -> list[Element]:
     return [e for e in page.elements.values() if e.chars and e not in furniture and not is_menu(e)]
 
 
-def _main_and_headline(page: Page, importance: Mapping[Element, float]) -> tuple[Element, Element | None]:
-    """The element with the most important body text, and the best ``h1``. An article with a headline comes first."""
-    headlines = [element for element in importance if element.tag == "h1"]
-    headed = _descendants(page, _ancestors(page, headlines).intersection(_declared(page, "article")))
+def _main_and_headline(
+    page: Page, importance: Mapping[Element, float], threshold: float
+) -> tuple[Element, Element | None]:
+    """The element with the most important body text, and the first important ``h1``, or else ``h2``.
+
+    Both are taken from a declared article that has an ``h1``, if there is one.
+    """
+    with_h1 = _ancestors(page, (element for element in importance if element.tag == "h1"))
+    headed = _descendants(page, with_h1.intersection(_declared(page, "article")))
     main = max(importance, key=lambda e: (e in headed, e.tag != "h1", importance[e] * e.chars))
-    headline = max(headlines, key=lambda element: (element in headed, importance[element]), default=None)
-    return main, headline
+
+    least, before_main = threshold * importance[main], takewhile(lambda e: e is not main, importance)
+    headings = [e for e in importance if e.tag == "h1"] + [e for e in before_main if e.tag == "h2"]
+    important = (e for e in headings if e in headed or importance[e] >= least)
+    return main, max(important, key=lambda element: element in headed, default=None)
 
 
 def _article_roots(page: Page, main: Element, headline: Element | None) -> list[Element]:
-    """The declared article around the main text, or else the least branch that also has the headline, and its like."""
+    """The declared article around the main text, or else the least branch that also has the headline, and its like.
+
+    Unnamed cells and divisions all look alike, so they continue the article only if they have a heading of that rank.
+    """
     lineage = main.lineage()
     articles, enough = set(_declared(page, "article")), {page.root, *_declared(page, "main")}
     if headline:
         enough.update(headline.lineage()[1:])
     root = next((e for e in reversed(lineage) if e in articles), None) or next(e for e in lineage if e in enough)
-    return [e for e in page.elements.values() if e.parent is root.parent and e.label == root.label]
+    alike = [e for e in page.elements.values() if e.parent is root.parent and e.label == root.label]
+    if root.label in ("div", "td", "tr"):
+        return list(_ancestors(page, _declared(page, headline.tag)).intersection(alike) | {root})
+    return alike

@@ -2,8 +2,10 @@
 
 import html
 import math
+import random
 import re
 import time
+from itertools import product
 
 import pytest
 
@@ -14,6 +16,14 @@ from tests.llm.corpus import frame, page, prose, read_table
 from tests.support.compare import assert_result
 
 STORY = "The trains ran on time all day, and nobody could say why."
+LAYOUTS = [
+    "<header>{menu}</header><main><article><h1>{title}</h1>{body}</article><section>{comments}</section></main>{fixed}",
+    "<div>{menu}</div><div id=text><h1>{title}</h1><div class=ad>{advert}</div>{body}</div><div>{comments}</div>",
+    "<div class=a>{menu}</div><div class=b><h2>{title}</h2>{body}</div><div class=c>{advert}{comments}</div>{fixed}",
+    "<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{divs}</div><div>{comments}</div><div>{fixed}</div>",
+    "<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{advert}<tr><td>{comments}<tr><td>{fixed}</table>",
+    "<div><h1>The Site</h1>{menu}</div><div><h2>{title}</h2><div>{body}</div><div>{fixed}</div></div><p>{advert}",
+]
 
 
 def alone(markup):
@@ -70,8 +80,31 @@ def test_importances_are_the_entropies(spark):
 def test_copies_of_a_page_and_lines_that_articles_share_are_kept(spark):
     copies = [f"<nav>Menu</nav><div><h1>Title</h1><p>{STORY}</div>"] * 9
     assert texts_of(extract_main_text(site(spark, copies))) == [f"Title {STORY}"] * 9
-    sharing = [f"<article><p>{STORY}<p>{prose(20, n)}</article>" for n in range(9)]
-    assert texts_of(extract_main_text(site(spark, sharing))) == [f"{STORY} {prose(20, n)}" for n in range(9)]
+    sharing = [f"<article><h1>News</h1><p>{STORY}<p>{prose(20, n)}</article>" for n in range(9)]
+    assert texts_of(extract_main_text(site(spark, sharing))) == [f"News {STORY} {prose(20, n)}" for n in range(9)]
+
+
+def test_sites_with_many_kinds_of_layout(spark):
+    rows, expected = [], []
+    for number, (layout, n_pages) in enumerate(product(LAYOUTS, (2, 3, 40))):
+        for _ in range(n_pages):
+            rng = random.Random(len(rows))
+            sizes = [6, *rng.choices(range(30, 90), k=rng.randint(1, 9))]
+            title, *body = (prose(size, rng.random(), words_per_line=size) for size in sizes)
+            comments = [prose(25, rng.random()) for _ in range(rng.randrange(5))]
+            parts = {
+                "title": title,
+                "body": "".join(f"<p>{text}</p>" for text in body),
+                "divs": "".join(f"<div>{text}</div>" for text in body),
+                "lines": "<br><br>".join(body),
+                "menu": " ".join(f"<a href=/>{word}</a>" for word in prose(6, number).split()),
+                "fixed": prose(40, number + 0.5),
+                "advert": prose(12, rng.randrange(20)),
+                "comments": "".join(f"<div><b>Reader</b><p>{text}</div>" for text in comments),
+            }
+            rows.append(page(len(rows), f"http://site{number}.example/", layout.format(**parts)))
+            expected.append(" ".join([title, *body]))
+    assert texts_of(extract_main_text(frame(spark, rows, "pages"))) == expected
 
 
 @pytest.mark.parametrize(
