@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import documents
@@ -10,13 +10,17 @@ from flowcast.operators.readings import fault
 from flowcast.sources.tables import DOCUMENT_COLUMNS, DOCUMENT_FIELDS
 
 GOOD = "good"
+OVERFLOW = "overflow"
 
+# Entries or exits beyond this could make a 64-bit total overflow.
+_LARGEST_FLOW = 2**56
 
-def judge_messages(feed: DataFrame) -> DataFrame:
+
+def judge_messages(feed: DataFrame, further_fault: Column | None = None) -> DataFrame:
     """One row per message, however often it was delivered, with its ``verdict``.
 
-    The verdict is the first of ``malformed``, ``wrong_type``, ``no_station`` and ``bad_time`` that applies, or else
-    ``good``. A good message has its fields as typed columns; any other keeps its ``payload`` instead.
+    The verdict is the first of ``malformed``, ``wrong_type``, ``no_station``, ``bad_time`` and ``further_fault`` that
+    applies, or else ``good``. A good message has its fields as typed columns; any other keeps its ``payload`` instead.
     """
     document = F.col("document")
     well_typed = documents.has_types(document, {field: kind for field, (_, kind) in DOCUMENT_FIELDS.items()})
@@ -27,7 +31,7 @@ def judge_messages(feed: DataFrame) -> DataFrame:
         feed.distinct()
         .withColumn("document", documents.parse_object(F.col("payload"), DOCUMENT_FIELDS))
         .withColumns(values)
-        .withColumn("verdict", F.coalesce(unreadable, fault(F.col("s_time")), F.lit(GOOD)))
+        .withColumn("verdict", F.coalesce(unreadable, fault(F.col("s_time")), F.lit(further_fault), F.lit(GOOD)))
         .select(
             "message_id",
             "reading_id",
@@ -39,6 +43,15 @@ def judge_messages(feed: DataFrame) -> DataFrame:
     )
 
 
+def judge_for_totals(feed: DataFrame) -> DataFrame:
+    """Like ``judge_messages``, but counts too large to be summed get the verdict ``overflow``.
+
+    A job that remembers such a message would otherwise fail on it in every later run.
+    """
+    flows = (F.col(f"self_{way}").cast("double") + F.col(f"transfer_{way}") for way in ("in", "out"))
+    return judge_messages(feed, F.when(F.greatest(*map(F.abs, flows)) > _LARGEST_FLOW, OVERFLOW))
+
+
 def good_messages(judged: DataFrame) -> DataFrame:
     """The messages that hold a usable reading."""
     return judged.where(F.col("verdict") == GOOD)

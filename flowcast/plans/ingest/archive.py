@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock
 from flowcast.operators.readings import fault, with_flows
 from flowcast.operators.totals import sums
-from flowcast.plans.ingest.feed import unapplied_versions
+from flowcast.plans.ingest.feed import remember_versions
 from flowcast.session import checkpointed, output_folder
 from flowcast.sources.archive import DayArchive
 from flowcast.sources.stores import day_archive, fed_versions, reading_quarantine
@@ -29,12 +29,12 @@ def _sort_out(readings: DataFrame, out_dir: str) -> DataFrame:
 def archive_readings(readings: DataFrame, out_dir: str) -> DayArchive:
     """Archive the sound readings unchanged, replacing the days they belong to, and quarantine the others.
 
-    What the feed has corrected in earlier runs stays corrected.
+    What ``archive_feed`` has corrected in earlier runs stays corrected.
     """
     spark = readings.sparkSession
     archive = day_archive(spark, out_dir)
     archive.write_days(_sort_out(readings, out_dir))
-    if fed_versions(spark, out_dir).exists():
+    if fed_versions(spark, out_dir, "archive").exists():
         _apply_fed_versions(archive, out_dir)
     return archive
 
@@ -52,14 +52,14 @@ def archive_feed(readings: DataFrame, feed: DataFrame, out_dir: str) -> DayArchi
         _upsert(archive, checkpointed(readings.join(known, "reading_id", "left_anti")), out_dir)
     else:
         archive.write_days(_sort_out(readings, out_dir))
-    fed_versions(spark, out_dir).upsert(unapplied_versions(feed, out_dir))
+    remember_versions(feed, fed_versions(spark, out_dir, "archive"), out_dir)
     _apply_fed_versions(archive, out_dir)
     return archive
 
 
 def _apply_fed_versions(archive: DayArchive, out_dir: str) -> None:
-    versions = fed_versions(archive.spark, out_dir).read().withColumn("remark", F.lit(None).cast("string"))
-    _upsert(archive, versions.drop("message_id"), out_dir)
+    versions = fed_versions(archive.spark, out_dir, "archive").read().drop("message_id")
+    _upsert(archive, versions.withColumn("remark", F.lit(None).cast("string")), out_dir)
 
 
 def _upsert(archive: DayArchive, versions: DataFrame, out_dir: str) -> None:

@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators.changes import with_outcome
-from flowcast.operators.feed import GOOD, bad_messages, good_messages, judge_messages, newest_versions
+from flowcast.operators.feed import (
+    GOOD,
+    OVERFLOW,
+    bad_messages,
+    good_messages,
+    judge_for_totals,
+    judge_messages,
+    newest_versions,
+)
 from flowcast.operators.totals import BUCKET_KEYS, MEASURES, SUMMED_COLUMNS, bucket_totals
 from flowcast.session import checkpointed, output_folder
+from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.stores import fed_versions, message_quarantine, message_table, readings_table, totals_table
 from flowcast.sources.tables import DOCUMENT_COLUMNS, read_reading_feed, read_readings
 
 
-def _judge_and_quarantine(feed: DataFrame, out_dir: str) -> DataFrame:
-    judged = checkpointed(judge_messages(feed))
-    message_quarantine(feed.sparkSession, out_dir).upsert(bad_messages(judged))
+def _quarantine_bad(judged: DataFrame, out_dir: str) -> DataFrame:
+    judged = checkpointed(judged)
+    message_quarantine(judged.sparkSession, out_dir).upsert(bad_messages(judged))
     return judged
 
 
-def unapplied_versions(feed: DataFrame, out_dir: str) -> DataFrame:
-    """Quarantine the bad messages, and return each reading's newest good one if ``fed_versions`` is behind it."""
-    applied = fed_versions(feed.sparkSession, out_dir).read().select("reading_id", F.col("message_id").alias("applied"))
-    offered = newest_versions(_judge_and_quarantine(feed, out_dir)).join(applied, "reading_id", "left")
-    return offered.where("applied IS NULL OR message_id > applied").drop("applied")
+def remember_versions(feed: DataFrame, versions: KeyedTable, out_dir: str) -> None:
+    """Quarantine the bad messages, and keep each reading's newest good one in ``versions`` unless that has a newer."""
+    applied = versions.read().select("reading_id", F.col("message_id").alias("applied"))
+    offered = newest_versions(_quarantine_bad(judge_for_totals(feed), out_dir)).join(applied, "reading_id", "left")
+    versions.upsert(offered.where("applied IS NULL OR message_id > applied"))
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,9 +42,9 @@ def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out_dir = output_folder(spark, out_dir)
     messages = message_table(spark, out_dir)
-    messages.upsert(good_messages(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir)))
+    messages.upsert(good_messages(_quarantine_bad(judge_messages(read_reading_feed(spark, data_dir)), out_dir)))
     good, bad = messages.read().withColumn("verdict", F.lit(GOOD)), message_quarantine(spark, out_dir).read()
-    everything = good.unionByName(bad, allowMissingColumns=True)
+    everything = good.unionByName(bad.where(F.col("verdict") != OVERFLOW), allowMissingColumns=True)
     return everything.select("message_id", "reading_id", "verdict", *DOCUMENT_COLUMNS)
 
 
@@ -49,7 +58,7 @@ def merge_feed_into_readings(spark: SparkSession, data_dir: str, out_dir: str |
     table = readings_table(spark, out_dir)
     table.start_from(read_readings(spark, data_dir).withColumn("message_id", F.lit(None)))
     before = table.read()
-    versions = newest_versions(_judge_and_quarantine(read_reading_feed(spark, data_dir), out_dir))
+    versions = newest_versions(_quarantine_bad(judge_messages(read_reading_feed(spark, data_dir)), out_dir))
     applied = before.where("message_id IS NOT NULL").select("reading_id", F.col("message_id").alias("applied"))
     current = versions.join(applied, "reading_id", "left").where("applied IS NULL OR message_id >= applied")
     written = table.written_by(table.upsert(current.withColumn("remark", F.lit(None))))
@@ -66,9 +75,9 @@ def refresh_totals(readings: DataFrame, feed: DataFrame, granule: str, out_dir:
     has a row for each, with its ``old`` and its ``new`` measures; either is null where there is no such bucket.
     """
     spark, columns = readings.sparkSession, ("reading_id", *SUMMED_COLUMNS)
-    table, versions = totals_table(spark, out_dir, granule), fed_versions(spark, out_dir)
+    table, versions = totals_table(spark, out_dir, granule), fed_versions(spark, out_dir, "totals")
     table.start_from(bucket_totals(readings, granule))
-    versions.upsert(unapplied_versions(feed, out_dir))
+    remember_versions(feed, versions, out_dir)
 
     unfed = readings.select(*columns).join(versions.history().select("reading_id"), "reading_id", "left_anti")
     current = bucket_totals(unfed.unionByName(versions.read().select(*columns)), granule)

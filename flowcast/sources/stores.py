@@ -70,9 +70,9 @@ def message_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/messages", _MESSAGES, ("message_id",))
 
 
-def fed_versions(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """For each reading that the feed has added or replaced, the newest good message that any run has applied."""
-    return KeyedTable(spark, f"{out_dir}/fed_versions", _MESSAGES, ("reading_id",))
+def fed_versions(spark: SparkSession, out_dir: str, applied_to: str) -> KeyedTable:
+    """For each reading, the newest good message that any run has applied to the ``totals`` or to the ``archive``."""
+    return KeyedTable(spark, f"{out_dir}/fed_to_{applied_to}", _MESSAGES, ("reading_id",))
 
 
 def day_archive(spark: SparkSession, out_dir: str) -> DayArchive:
@@ -120,10 +120,12 @@ def model_quarantine(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def compact_all(spark: SparkSession, out_dir: str) -> None:
     """Compact the tables in ``out_dir`` that batch jobs write. Streams compact their own as they go."""
-    results = (model_store, forecast_targets, message_table, fed_versions, readings_table, repaired_series)
+    results = (model_store, forecast_targets, message_table, readings_table, repaired_series)
     quarantines = (reading_quarantine, message_quarantine, model_quarantine)
     for table in (*results, *quarantines):
         table(spark, out_dir).compact()
+    for applied_to in ("totals", "archive"):
+        fed_versions(spark, out_dir, applied_to).compact()
     for granule in GRANULE_MINUTES:
         totals_table(spark, out_dir, granule).compact()
 

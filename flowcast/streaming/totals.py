@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
 from flowcast.operators.changes import rows_concerned
-from flowcast.operators.feed import GOOD, bad_messages, good_messages, judge_messages
+from flowcast.operators.feed import bad_messages, good_messages, judge_for_totals
 from flowcast.operators.readings import fault, with_flows
 from flowcast.operators.stations import at_open_stations
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, bucket_totals, sums
@@ -27,8 +27,6 @@ _LINE_FLOWS = "line_code string, window_start string, in_num bigint, out_num big
 # The versions of readings are stored in at most this many folders, which ranges of ids take in turn.
 _ID_RANGES = 4096
 IDS_PER_RANGE = 1 << 17
-# Entries or exits beyond this could make a 64-bit total overflow, which would stop a stream for good.
-_LARGEST_FLOW = 2**56
 
 
 def start_bucket_totals(
@@ -83,7 +81,7 @@ def start_feed_totals(
     totals.start_from(_differences(versions.read(), granule))
 
     def apply(batch: DataFrame, label: str) -> None:
-        judged = checkpointed(judge_messages(batch).withColumn("verdict", _verdict_on_size()))
+        judged = checkpointed(judge_for_totals(batch))
         quarantine.for_batch(label).upsert(bad_messages(judged))
         offered = with_flows(good_messages(judged)).select("reading_id", _version().alias("new"))
         touched = [id_range for (id_range,) in offered.select(_id_range()).distinct().collect()]
@@ -108,12 +106,6 @@ def _in_id_ranges(versions: DataFrame) -> DataFrame:
     return versions.withColumn("id_range", _id_range()).hint("rebalance", "id_range")
 
 
-def _verdict_on_size() -> Column:
-    flows = (F.col(f"self_{way}").cast("double") + F.col(f"transfer_{way}") for way in ("in", "out"))
-    too_large = (F.col("verdict") == GOOD) & (F.greatest(*map(F.abs, flows)) > _LARGEST_FLOW)
-    return F.when(too_large, "overflow").otherwise(F.col("verdict"))
-
-
 def _superseded(known: DataFrame, offered: DataFrame) -> DataFrame:
     """The readings whose newest version is an ``offered`` one, as ``new``, with the newest ``known`` one as ``old``."""
     version = F.col("new")
