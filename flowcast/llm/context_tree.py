@@ -40,7 +40,7 @@ COMMON_GRAMS = 1 << 20
 _BRANCH_DEPTH = 3
 _MAX_DEPTH = 6
 _GRAMS_PER_TASK = 250_000
-_GRAMS_AT_ONCE = 1 << 22
+_GRAMS_AT_ONCE = 1 << 21
 
 # This byte never occurs in UTF-8. It ends a text, and fills the context at a text's start.
 _MARK = b"\xff"

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -65,13 +66,14 @@ def sum_over_items(
 
     def settle_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
+        find = _finder(table["item"])
         # A rare item has the place -1, and so gets the 0 that is appended here.
         lookups = [np.append(table[name].to_numpy(), 0.0) for name in values]
         for batch in slices(batches, "text", items.batch_bytes):
             (n_items, n_rare), sums, rest = np.zeros((2, len(batch)), int), np.zeros((len(values), len(batch))), []
             for lists in items.split(batch["text"]):
                 flat, offsets = lists.flatten(), offsets_of(lists.value_lengths())
-                places = pc.index_in(flat, table["item"].cast(flat.type)).fill_null(-1).to_numpy()
+                places = find(flat)
                 rare = np.flatnonzero(places < 0)
                 rest.append(flat.take(rare))
                 n_items += np.diff(offsets)
@@ -110,6 +112,14 @@ def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
     return counts.where((level >= lowest) & is_short).select("item")
 
 
+def _finder(known: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
+    """Finds items' places in ``known``, or -1. pandas keeps its hash table between calls, but is slow on strings."""
+    if pa.types.is_integer(known.type):
+        index = pd.Index(known.to_numpy())
+        return lambda items: index.get_indexer(items.to_numpy())
+    return lambda items: pc.index_in(items, known.cast(items.type)).fill_null(-1).to_numpy()
+
+
 def _sum_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled])

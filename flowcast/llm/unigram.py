@@ -58,4 +58,4 @@ def tokens_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, ending, ""))
 
 
-_TOKENS = Items(lambda texts: [tokens_of(texts)], StringType(), batch_bytes=12 << 20)
+_TOKENS = Items(lambda texts: [tokens_of(texts)], StringType(), batch_bytes=8 << 20)
