@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = passes.pop() if passes else links.toDF("node", "component")
     for leaders in reversed(passes):
         merged = look_up(leaders.toDF("node", "leader"), components.toDF("leader", "later"), ["leader"], "left")
-        components = merged.select("node", F.coalesce("later", "leader").alias("component"))
+        components = stored_compactly(merged.select("node", F.coalesce("later", "leader").alias("component")))
     return components
 
 

@@ -158,6 +158,6 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
         return pa.array((of_text(text.as_py()) for text in texts), pa.int64())
 
     rows = stored(docs.select("doc_id", _version().alias("version"), fingerprints(utf8_of()).alias("fingerprint")))
-    components = stored_compactly(connected_components(near_links(rows, radius, tile_size)))
+    components = connected_components(near_links(rows, radius, tile_size))
     linked = look_up(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))
