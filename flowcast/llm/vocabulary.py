@@ -20,7 +20,7 @@ BATCH_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 96 << 20
 _CHUNKS_PER_CALL = 512
-_PROBE = "It's  a Test,\n\n of\t12 (three) 'mots' été - x \n y  "
+_PROBE = "It's  a Test,\n\n of\t12 (three) 'mots' été - x \n y.z,w\nend.  "
 
 
 class Vocabulary(NamedTuple):
@@ -52,9 +52,9 @@ def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None, e
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only once for each distinct word.
 
-    Texts are cut into chunks before each space that follows a letter, digit or punctuation mark. Byte-level and
-    word-level tokenizers never merge across such a place. One that treats chunks differently from whole texts is
-    recognised by a probe, and is given whole texts.
+    Texts are cut into chunks before a space or newline that ends a word, and between a letter and a full stop or comma.
+    Byte-level and word-level tokenizers never merge across such places. One that treats chunks differently from whole
+    texts is recognised by a probe and by its added tokens, and is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int, id_type: str):
@@ -63,13 +63,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        pieces = _cut(pa.array([_PROBE]), at_spaces=True)[0].to_pylist()
-        self._at_spaces = [word for piece in pieces for word in self._words(piece)] == self._words(_PROBE)
+        self._by_word = self._can_cut()
         self._known = self._ask(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` in one array, each text's followed by the end id, and their offsets in it."""
-        chunks, first_chunks = _cut(texts, self._at_spaces)
+        chunks, first_chunks = _cut(texts, self._by_word)
         numbered = chunks.dictionary_encode()
         by_chunk = self._ids_of(numbered.dictionary).take(numbered.indices)
         offsets = by_chunk.offsets.to_numpy()[first_chunks]
@@ -96,6 +95,15 @@ class Encoder:
         lists = pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, self._id_type))
         return pa.table({"chunk": chunks, "ids": lists})
 
+    def _can_cut(self) -> bool:
+        def chunks_of(text: str) -> list[str]:
+            return _cut(pa.array([text]), by_word=True)[0].to_pylist()
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.rstrip or token.single_word or len(chunks_of(f"  {token.content}")) > 1 for token in added):
+            return False
+        return [word for chunk in chunks_of(_PROBE) for word in self._words(chunk)] == self._words(_PROBE)
+
     def _words(self, text: str) -> list[str]:
         """The stretches of a text that the tokenizer's model encodes separately."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -103,15 +111,17 @@ class Encoder:
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
 
-def _cut(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     """The non-empty chunks of all texts, and the offsets of the texts among them."""
     data, offsets = flat_bytes(texts)
     is_bound = np.zeros(len(data) + 1, bool)
-    if at_spaces:
+    if by_word:
         # Neither printable ASCII nor the two-byte characters from U+00C0 on are white space.
-        lead, last = data[:-2], data[1:-1]
+        lead, last, following = data[:-2], data[1:-1], data[2:]
         after_word = ((last > 0x20) & (last < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))
-        is_bound[2:-1] = after_word & (data[2:] == 0x20)
+        after_letter = (last >= ord("a")) & (last <= ord("z"))
+        is_bound[2:-1] = after_word & ((following == ord(" ")) | (following == ord("\n")))
+        is_bound[2:-1] |= after_letter & ((following == ord(".")) | (following == ord(",")))
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
