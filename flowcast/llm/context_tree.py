@@ -33,6 +33,7 @@ from flowcast.llm.arrays import flat_bytes
 from flowcast.llm.frames import unwrapped
 from flowcast.llm.frequencies import Items, count_items, sum_over_items
 from flowcast.llm.unigram import tokens_of
+from flowcast.session import stored_compactly
 
 DEPTH = 5
 COMMON_GRAMS = 1 << 20
@@ -65,11 +66,15 @@ def fit_context_tree(docs: DataFrame, depth: int = DEPTH) -> ContextTree:
     """
     if not _BRANCH_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"depth must be from {_BRANCH_DEPTH} to {_MAX_DEPTH}")
-    return context_tree_of(count_items(docs, _grams(depth)), depth)
+    return _with_crown(count_items(docs, _grams(depth)), depth)
 
 
 def context_tree_of(counts: DataFrame, depth: int = DEPTH) -> ContextTree:
     """The tree with these ``counts``: those of a fitted tree that were saved, or the union of several trees'."""
+    return _with_crown(stored_compactly(counts.groupBy("item").agg(F.sum("n").alias("n"))), depth)
+
+
+def _with_crown(counts: DataFrame, depth: int) -> ContextTree:
     sums = ["zeros", "ones", "log_weighted"]
 
     def branch_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
