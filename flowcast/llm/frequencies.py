@@ -25,6 +25,8 @@ from flowcast.session import stored, stored_compactly
 
 # Longer items are joined however common they are, so that the broadcast is bounded in bytes too.
 _LONGEST_COMMON_ITEM = 48
+# A task merges its own counts, which is cheaper than handing them to Spark, but holds only about this many.
+_HELD_COUNTS = 1_200_000
 
 
 class Items(NamedTuple):
@@ -43,9 +45,16 @@ def count_items(docs: DataFrame, items: Items) -> DataFrame:
     """A stored table of each ``item`` and the number of times ``n`` that it occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in slices(batches, "text", items.batch_bytes):
             for lists in items.split(batch["text"]):
-                yield pa.record_batch(pc.value_counts(lists.flatten()).flatten(), ["item", "n"])
+                held.append(_counted(lists.flatten()))
+                if sum(map(len, held)) > _HELD_COUNTS:
+                    held = _merged(held)
+                    if 2 * sum(map(len, held)) > _HELD_COUNTS:
+                        yield from held
+                        held = []
+        yield from held
 
     schema = StructType([StructField("item", items.type), StructField("n", LongType())])
     counted = docs.select(utf8_of().alias("text")).mapInArrow(count, schema)
@@ -99,6 +108,18 @@ def sum_over_items(
     return partial.join(rest_sums, "row_id", "left").select("row", "n_items", *totals)
 
 
+def _counted(flat: pa.Array) -> pa.RecordBatch:
+    """Numbers are counted faster by sorting them, and strings by hashing."""
+    if pa.types.is_integer(flat.type):
+        return pa.record_batch(list(np.unique(flat.to_numpy(), return_counts=True)), ["item", "n"])
+    return pa.record_batch(pc.value_counts(flat).flatten(), ["item", "n"])
+
+
+def _merged(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    summed = pa.Table.from_batches(counts).group_by("item", use_threads=False).aggregate([("n", "sum")])
+    return summed.select(["item", "n_sum"]).rename_columns(["item", "n"]).to_batches()
+
+
 def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
     """The items above the lowest count that leaves ``at_most`` of them, found in a histogram of some 250 bins."""
     level = F.floor(4 * F.log2("n"))
