@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,9 @@ from flowcast.llm.arrays import flat_bytes
 BATCH_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 96 << 20
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_CALL = 32
+# The letters of the Latin, Greek and Cyrillic scripts.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _PROBE = "It's  a Test,\n\n of\t12 (three) 'mots' été - x \n y.z,w\nend.  "
 
 
@@ -55,6 +61,9 @@ class Encoder:
     Texts are cut into chunks before a space or newline that ends a word, and between a letter and a full stop or comma.
     Byte-level and word-level tokenizers never merge across such places. One that treats chunks differently from whole
     texts is recognised by a probe and by its added tokens, and is given whole texts.
+
+    Most new chunks are a space and some letters. Normalising and splitting those takes the tokenizer longer than
+    encoding them, so it is asked once how it spells each letter, and such words go straight to its model.
     """
 
     def __init__(self, definition: str, end_id: int, id_type: str):
@@ -64,19 +73,22 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._can_cut()
+        self._spelling = self._learn_spelling() if self._by_word else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._plain_word = re.compile(f" [{letters}]+" if letters else "(?!)")
         self._known = self._ask(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` in one array, each text's followed by the end id, and their offsets in it."""
         chunks, first_chunks = _cut(texts, self._by_word)
         numbered = chunks.dictionary_encode()
-        by_chunk = self._ids_of(numbered.dictionary).take(numbered.indices)
-        offsets = by_chunk.offsets.to_numpy()[first_chunks]
-        ids = np.insert(by_chunk.flatten().to_numpy(), offsets[1:], self._end_id)
-        return ids, offsets + np.arange(len(offsets))
+        data, bounds = flat_bytes(self._ids_of(numbered.dictionary).take(numbered.indices))
+        ids = data.view(self._id_type)
+        offsets = bounds[first_chunks] // ids.itemsize
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """Each chunk's ids: from memory if it is known, and else from the tokenizer."""
+        """The bytes of each chunk's ids: from memory if it is known, and else from the tokenizer."""
         places = pc.index_in(self._known["chunk"], distinct)
         recalled, recalled_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(distinct)), recalled_places)
@@ -86,14 +98,37 @@ class Encoder:
         return pa.concat_arrays([*recalled.chunks, *new["ids"].chunks]).take(order)
 
     def _ask(self, chunks: pa.Array) -> pa.Table:
-        texts, ids, offsets = chunks.to_numpy(zero_copy_only=False).tolist(), [], [0]
+        texts, ids, offsets = chunks.to_numpy(zero_copy_only=False).tolist(), array("I"), array("q", [0])
+        is_plain = list(map(bool, map(self._plain_word.fullmatch, texts)))
+        others = self._ask_in_full([text for text, plain in zip(texts, is_plain) if not plain])
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        for text, plain in zip(texts, is_plain):
+            ids.fromlist([token.id for token in tokenize(text.translate(spelling))] if plain else next(others))
+            offsets.append(len(ids))
+        ids = np.array(ids, self._id_type)
+        buffers = [None, pa.py_buffer(np.array(offsets) * ids.itemsize), pa.py_buffer(ids)]
+        return pa.table({"chunk": chunks, "ids": pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)})
+
+    def _ask_in_full(self, texts: list[str]) -> Iterator[list[int]]:
         for start in range(0, len(texts), _CHUNKS_PER_CALL):
             some = texts[start : start + _CHUNKS_PER_CALL]
-            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoded.ids
-                offsets.append(len(ids))
-        lists = pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, self._id_type))
-        return pa.table({"chunk": chunks, "ids": lists})
+            yield from (encoded.ids for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the model is given for a word's space, and for each letter that is spelled alike wherever it stands."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.strip().isalpha() or token.content == " " for token in added):
+            return {}
+        start = "".join(self._words(" a"))
+        spelling = {ord(letter): "".join(self._words(f" a{letter}")).removeprefix(start) for letter in _LETTERS}
+        spelling[ord(" ")] = start.removesuffix("a")
+
+        def holds_for(word: str) -> bool:
+            return self._words(word) == [word.translate(spelling)]
+
+        steady = " " + "".join(letter for letter in _LETTERS if holds_for(f" {letter}{letter}a{letter}"))
+        pairs = "".join(first + second for first in ascii_letters for second in ascii_letters)
+        return {code: spelling[code] for code in map(ord, steady)} if holds_for(steady + pairs) else {}
 
     def _can_cut(self) -> bool:
         def chunks_of(text: str) -> list[str]:
