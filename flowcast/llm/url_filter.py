@@ -8,12 +8,12 @@ A host with few labels is thus judged mostly by its neighbours, and one with man
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.llm.beta import beta_lower_bound
 from flowcast.llm.columns import url_host, url_path
 from flowcast.llm.frames import unwrapped, wrapped
 from flowcast.operators.lookup import look_up
@@ -52,9 +52,8 @@ def judge_urls(
     """Give the ``url`` of each page a ``verdict``, ``allow`` or ``block``, learning from ``outcomes`` (url, bad).
 
     The longest rule that fits decides; of equally long ones, the first. Without a rule, a page is blocked if its
-    host's share of bad pages is above ``max_bad_share`` with that ``confidence``, by the normal approximation of the
-    posterior. Also added are ``host``, ``path``, ``rule``, the posterior mean ``bad_share`` and its lower bound
-    ``least_bad_share``.
+    host's share of bad pages is above ``max_bad_share`` with that ``confidence``. Also added are ``host``, ``path``,
+    ``rule``, the posterior mean ``bad_share`` and its lower bound ``least_bad_share``.
 
     Every page is returned, repeated ones too. A URL that is null or has no ``://`` has an empty host and path and no
     reputation, and is allowed. Outcomes without a host or a label are ignored, and repeated ones count each time.
@@ -62,19 +61,21 @@ def judge_urls(
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
+    if not 0.5 <= confidence < 1:
+        raise ValueError("confidence must be at least 0.5 and below 1")
     url = F.col("url")
     parsed = wrapped(pages, host=url_host(url), path=url_path(url), name=_host_name(url))
-    reputation = stored_compactly(host_reputation(pages, outcomes, suffixes).select("name", "bad_share", "deviation"))
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence).alias("bound")
+    reputation = stored_compactly(host_reputation(pages, outcomes, suffixes).select("name", "bad_share", bound))
 
-    bound = F.col("bad_share") - NormalDist().inv_cdf(confidence) * F.col("deviation")
     fitting = _longest_fit(rules, F.col("host"), F.col("path"))
     added = {
         "host": F.col("host"),
         "path": F.col("path"),
         "rule": fitting["rule"],
-        "verdict": F.coalesce(fitting["verdict"], F.when(bound > max_bad_share, BLOCK), F.lit(ALLOW)),
+        "verdict": F.coalesce(fitting["verdict"], F.when(F.col("bound") > max_bad_share, BLOCK), F.lit(ALLOW)),
         "bad_share": F.col("bad_share"),
-        "least_bad_share": F.when(bound < 0, 0.0).otherwise(bound),
+        "least_bad_share": F.col("bound"),
     }
     return unwrapped(look_up(parsed, reputation, ["name"], "left"), added)
 
@@ -83,7 +84,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, suffixes: Collection[
     """One row for each host ``name`` in ``pages`` or ``outcomes``, with its ``domain`` and ``suffix``.
 
     It has the host's ``n_labelled`` and ``n_bad`` pages, the ``prior`` share that its neighbours suggest, and the
-    posterior's mean ``bad_share`` and standard ``deviation``.
+    posterior's shapes ``alpha`` and ``beta``, mean ``bad_share`` and standard ``deviation``.
     """
     sightings = pages.select("url", F.lit(None).cast("boolean").alias("bad")).union(
         outcomes.select("url", F.col("bad").cast("boolean"))
@@ -109,7 +110,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, suffixes: Collection[
 
     bad, total = _posterior(_prior_pages(level))
     share = bad / total
-    return level.withColumns({"bad_share": share, "deviation": F.sqrt(share * (1 - share) / (total + 1))})
+    deviation = F.sqrt(share * (1 - share) / (total + 1))
+    return level.withColumns({"alpha": bad, "beta": total - bad, "bad_share": share, "deviation": deviation})
 
 
 def _posterior(prior_pages: float) -> tuple[Column, Column]:

@@ -3,6 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from flowcast.llm.beta import beta_lower_bound
 from flowcast.llm.queries import URL_RULES, url_verdicts
 from flowcast.llm.url_filter import Rule, host_reputation, judge_urls
 from tests.llm.corpus import frame, page, read_table
@@ -83,3 +88,20 @@ def test_shrinking_estimates_true_shares_better_than_counting(spark):
     assert shrunk < 0.4 * sum((bad / total - truth[host]) ** 2 for host, (bad, total) in hosts.items())
     covered = [abs(found[host]["bad_share"] - share) < 2 * found[host]["deviation"] for host, share in truth.items()]
     assert sum(covered) > 0.9 * len(covered)
+
+
+def test_the_bound_has_its_confidence_however_skewed_the_posterior_is(spark):
+    shapes, rng = [0.001, 0.1, 0.5, 1.0, 2.0, 4.0, 30.0, 1e6], np.random.default_rng(0)
+    posteriors = spark.createDataFrame([(a, b) for a in shapes for b in shapes if a + b >= 2], "a double, b double")
+    for a, b, bound in posteriors.withColumn("bound", beta_lower_bound(F.col("a"), F.col("b"), 0.95)).collect():
+        confidence = np.mean(rng.beta(a, b, 100_000) >= bound)
+        assert confidence > 0.93
+        assert min(a, b) < 1 or confidence == pytest.approx(0.95, abs=0.007)
+
+
+@pytest.mark.parametrize(("n_bad", "verdict"), [(3, "allow"), (4, "block")])
+def test_a_lone_host_is_blocked_only_once_its_labels_give_the_confidence(spark, n_bad, verdict):
+    """Under a flat prior, n bad pages of n leave a chance of 2^-(n + 1) that most of the host's pages are good."""
+    judged = judge_urls(pages_at(spark, ["http://a.example/"]), outcomes_of(spark, {"a.example": (n_bad, n_bad)}))
+    row = judged.first()
+    assert (row.verdict, row.least_bad_share) == (verdict, pytest.approx(0.05 ** (1 / (n_bad + 1)), abs=0.005))
