@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from flowcast.llm.arrays import flat_bytes
+from flowcast.llm.columns import WHITE_SPACE
 from flowcast.llm.frames import unwrapped
 from flowcast.llm.frequencies import Items, count_items, sum_over_items
-from flowcast.llm.unigram import tokens_of
 from flowcast.session import stored_compactly
 
 DEPTH = 5
@@ -45,6 +45,7 @@ _GRAMS_AT_ONCE = 1 << 21
 
 # This byte never occurs in UTF-8. It ends a text, and fills the context at a text's start.
 _MARK = b"\xff"
+_FOLDING = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE)).lower()
 
 # A node's key is its context followed by its decision, which is a 1 and then the byte's earlier bits. Its parent's
 # key lacks the highest byte. Its weight is the share of its weighted probability that its own estimate makes up.
@@ -130,8 +131,8 @@ def _grams(depth: int) -> Items:
 
 def _grams_of(texts: pa.Array, depth: int) -> Iterator[pa.Array]:
     """Each gram is read as the eight bytes that end with it, so every text is led by seven marks."""
-    lead, spaced = 7, pc.binary_join(tokens_of(texts), " ").cast(pa.binary())
-    data, offsets = flat_bytes(pc.binary_join_element_wise(_MARK * lead, spaced, _MARK, b""))
+    lead = 7
+    data, offsets = _folded(pc.binary_join_element_wise(_MARK * lead, texts.cast(pa.binary()), b" " + _MARK, b""))
     is_coded = np.ones(len(data), bool)
     is_coded[offsets[:-1, None] + np.arange(lead)] = False
     eight_bytes = np.ndarray(len(data) - lead, ">i8", data, strides=1)
@@ -142,6 +143,15 @@ def _grams_of(texts: pa.Array, depth: int) -> Iterator[pa.Array]:
         offsets = offsets - len(grams)
 
 
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of marked texts, with A-Z lower-cased and no white space but one space after each word."""
+    data, offsets = flat_bytes(texts)
+    data = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
+    is_space = data == ord(" ")
+    surplus = 1 + np.flatnonzero(is_space[1:] & (is_space[:-1] | (data[:-1] == ord(_MARK))))
+    return np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets)
+
+
 def _by_branch(grams: DataFrame) -> DataFrame:
     n_tasks = max(grams.sparkSession.sparkContext.defaultParallelism, grams.count() // _GRAMS_PER_TASK)
     return grams.repartition(n_tasks, F.shiftright("item", 8) % 256**_BRANCH_DEPTH)

@@ -27,6 +27,10 @@ from flowcast.session import stored, stored_compactly
 _LONGEST_COMMON_ITEM = 48
 # A task merges its own counts, which is cheaper than handing them to Spark, but holds only about this many.
 _HELD_COUNTS = 1_200_000
+# So many numbers are looked up at a time, which keeps the intermediate arrays in the processor's cache.
+_LOOKUPS_AT_ONCE = 1 << 14
+# 2^64 divided by the golden ratio, for multiplicative hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Items(NamedTuple):
@@ -134,13 +138,36 @@ def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
 
 
 def _finder(known: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
-    """Finds items' places in ``known``, or -1. pandas keeps its hash table between calls, but is slow on strings."""
-    if pa.types.is_integer(known.type):
-        index = pd.Index(known.to_numpy())
-        return lambda items: index.get_indexer(items.to_numpy())
+    """Finds items' places in ``known``, or -1."""
+    if pa.types.is_integer(known.type) and len(known):
+        return _number_finder(known.to_numpy())
     return lambda items: pc.index_in(items, known.cast(items.type)).fill_null(-1).to_numpy()
 
 
+def _number_finder(known: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+    """Most numbers are found in the one slot that their hash names. The few that lost it to another are searched."""
+    bits = len(known).bit_length() + 2
+
+    def slots(numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * _GOLDEN >> (64 - bits)).view(np.int64)
+
+    holders = np.zeros(1 << bits, np.int32)
+    holders[slots(known)] = np.arange(len(known))
+    displaced = np.flatnonzero(known[holders[slots(known)]] != known)
+    overflow, overflow_places = pd.Index(known[displaced]), np.append(displaced, -1)
+
+    def find(items: pa.Array) -> np.ndarray:
+        numbers, places, missed = items.to_numpy(), np.empty(len(items), np.intp), np.empty(len(items), bool)
+        for part in (slice(start, start + _LOOKUPS_AT_ONCE) for start in range(0, len(items), _LOOKUPS_AT_ONCE)):
+            places[part] = holders.take(slots(numbers[part]))
+            missed[part] = known.take(places[part]) != numbers[part]
+        others = np.flatnonzero(missed)
+        places[others] = overflow_places[overflow.get_indexer(numbers[others])]
+        return places
+
+    return find
+
+
 def _sum_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled])

@@ -51,11 +51,11 @@ def score_unigram(docs: DataFrame, model: UnigramModel, common_words: int = COMM
     return unwrapped(sums, added)
 
 
-def tokens_of(texts: pa.Array) -> pa.Array:
+def _tokens_of(texts: pa.Array) -> pa.Array:
     """The tokens of UTF-8 texts. The end token is the empty string, which a trailing space splits off."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
     ending = pc.if_else(pc.equal(trimmed, ""), "", " ")
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, ending, ""))
 
 
-_TOKENS = Items(lambda texts: [tokens_of(texts)], StringType(), batch_bytes=8 << 20)
+_TOKENS = Items(lambda texts: [_tokens_of(texts)], StringType(), batch_bytes=8 << 20)
