@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast import arguments
 from flowcast.functions import clock
-from flowcast.functions.targets import STANDARD_TARGETS, Target
-from flowcast.operators.totals import sums_by_time, totals_by_target
-from flowcast.session import checkpointed
+from flowcast.functions.targets import flow_of_model_type
+from flowcast.operators.readings import usable
+from flowcast.operators.totals import sums_by_time
+from flowcast.operators.workload import tasks_for
 
 
 def _calls_of(calls: DataFrame, job_name: str, names: Sequence[str], defaults: Sequence[str]) -> DataFrame:
@@ -61,20 +61,23 @@ def totals_for_calls(
     """The series that a whole schedule needs: a set for each ``model_type``, ``bucketing`` and date among the calls.
 
     ``within`` keeps the readings that a date admits. However long the schedule is, the readings are scanned once, and
-    only their sums per service day are paired with its dates.
+    their sums per service day and time, which the calendar bounds, are shuffled by station once. Only then are they
+    paired with the settings, so neither that nor later work on whole series moves them again. A caller that needs only
+    the ``latest`` so many totals of each series is spared the hours that cannot hold any of them.
     """
     setting = ["model_type", "bucketing", date_column]
+    # The settings are as few as people have written into the schedule, whatever the data's size.
     wanted = accepted.select(setting).distinct()
-    summed = checkpointed(sums_by_time(readings, ["s_date"]))
-
-    def totals(settings: list[Row]) -> DataFrame:
-        dates = F.lit(sorted({row[date_column] for row in settings})).cast("array<string>")
-        targets = sorted({Target(row.model_type, row.bucketing) for row in settings}) or STANDARD_TARGETS
-        dated = within(summed.withColumn(date_column, F.explode(dates)), F.col(date_column))
-        return totals_by_target(dated, targets, [date_column], latest).withColumnRenamed("granule", "bucketing")
-
-    # The settings shape the plan. They are as few as people have written into the schedule, whatever the data's size.
-    passes = {}
-    for row in wanted.collect():
-        passes.setdefault(row.bucketing == clock.RAW, []).append(row)
-    return reduce(DataFrame.unionByName, map(totals, passes.values() or [[]])).join(wanted, setting, "left_semi")
+    dates = F.lit(sorted({row[date_column] for row in wanted.collect()})).cast("array<string>")
+
+    tasks = tasks_for(readings)
+    summed = sums_by_time(usable(readings), ["s_date"]).repartition(tasks, "station_code")
+    dated = within(summed.withColumn(date_column, F.explode(dates)), F.col(date_column))
+    if latest:
+        hours = Window.partitionBy("station_code", date_column).orderBy(clock.whole_hour("s_time").desc())
+        dated = dated.withColumn("age", F.dense_rank().over(hours)).where(F.col("age") <= latest)
+    return (
+        dated.join(F.broadcast(wanted), date_column)
+        .groupBy("station_code", *setting, clock.bucket(F.col("s_time"), F.col("bucketing")).alias("s_time"))
+        .agg(F.sum(flow_of_model_type()).alias("total"))
+    )

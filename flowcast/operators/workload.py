@@ -12,6 +12,19 @@ from flowcast.session import checkpointed, shuffle_partitions
 # Windows times weights that one task works through in a few minutes: the most that a lost executor should cost.
 WORK_PER_TASK = 1e10
 
+# Narrow rows that one task can group or sort in a few hundred MB, and the fewest that are worth a task of their own.
+ROWS_PER_TASK = 500_000
+_LEAST_ROWS_PER_TASK = 10_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Over how many tasks to shuffle ``rows`` so that the memory of each does not grow with their number.
+
+    This counts them, for which no column of a plain Parquet table is read.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / ROWS_PER_TASK), min(cores, 1 + count // _LEAST_ROWS_PER_TASK))
+
 
 def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle compact rows that are about to grow. Stating the number of partitions keeps Spark from merging them."""
