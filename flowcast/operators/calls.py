@@ -71,7 +71,7 @@ def totals_for_calls(
     dates = F.lit(sorted({row[date_column] for row in wanted.collect()})).cast("array<string>")
 
     tasks = tasks_for(readings)
-    summed = sums_by_time(usable(readings), ["s_date"]).repartition(tasks, "station_code")
+    summed = sums_by_time(usable(readings), ["s_date"], tasks).repartition(tasks, "station_code")
     dated = within(summed.withColumn(date_column, F.explode(dates)), F.col(date_column))
     if latest:
         hours = Window.partitionBy("station_code", date_column).orderBy(clock.whole_hour("s_time").desc())

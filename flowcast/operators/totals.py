@@ -22,7 +22,7 @@ from flowcast.functions.targets import Target
 from flowcast.operators.lookup import look_up
 from flowcast.operators.readings import COUNTS, LeftOutCounter, fault, with_flows
 from flowcast.operators.series import newest
-from flowcast.operators.workload import spread_by_key
+from flowcast.operators.workload import spread_by_key, tasks_for
 
 BUCKET_KEYS = ("station_code", "s_time")
 MEASURES = ("in_num", "out_num", "n_readings")
@@ -39,9 +39,14 @@ def _measured(readings: DataFrame) -> DataFrame:
     return readings if "n_readings" in readings.columns else with_flows(readings).withColumn("n_readings", F.lit(1))
 
 
-def sums_by_time(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The measures per ``by``, station and time text. Every operator here takes these in the place of the readings."""
-    return _measured(readings).groupBy(*by, *BUCKET_KEYS).agg(*sums(*MEASURES))
+def sums_by_time(readings: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """The measures per ``by``, station and time text. Every operator here takes these in the place of the readings.
+
+    Few readings share a time, so summing before the shuffle would hold nearly a whole input split in memory. They are
+    shuffled first instead, over so many ``tasks``; by default as many as their number calls for.
+    """
+    spread = _measured(readings).repartition(tasks or tasks_for(readings), *BUCKET_KEYS)
+    return spread.groupBy(*by, *BUCKET_KEYS).agg(*sums(*MEASURES))
 
 
 def _starts(granule: str) -> list[str]:
