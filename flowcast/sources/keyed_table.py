@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowcast.functions.targets import Target, target_name
+from flowcast.operators.workload import tasks_for
 from flowcast.sources.commits import Commit, finished_commits, read_folders, replaced_by, write_commit
 
 _SNAPSHOT = "snapshot"
@@ -153,5 +154,7 @@ class TallyTable(KeyedTable):
     def _combined(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
         parts = self.written_by(*snapshot, *changes)
         counts = [name for name in parts.columns if name not in self.keys]
-        summed = parts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
+        # A commit has one row per key, so summing before the shuffle would fill the memory and save next to nothing.
+        spread = parts.repartition(tasks_for(self._scan(snapshot + changes)), *self.keys)
+        summed = spread.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
         return summed.where(F.col(counts[-1]) != 0)

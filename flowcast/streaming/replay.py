@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowcast.session import checkpointed, output_folder
+from flowcast.session import checkpointed, output_folder, writing_unsorted
 from flowcast.sources import files
 from flowcast.sources.commits import finished_commits, write_commit
 
@@ -115,6 +115,7 @@ def replay(
         if all(rows.isEmpty() for rows in fresh):
             return
     number = _delivery_number(fresh[0], deliveries)
-    for rows, inbox in zip(fresh, inboxes):
-        write_commit(rows.withColumn("delivery", number), inbox, "staged", ["delivery"])
+    with writing_unsorted(spark, deliveries):
+        for rows, inbox in zip(fresh, inboxes):
+            write_commit(rows.withColumn("delivery", number), inbox, "staged", ["delivery"])
     deliver()

@@ -1,11 +1,15 @@
 """What one task holds in memory does not grow with the input."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowcast.operators import workload
 from flowcast.operators.readings import COUNTS
 from flowcast.operators.totals import sums_by_time
+from flowcast.sources.keyed_table import TallyTable
+from flowcast.streaming.replay import replay
+from tests.support.tables import frame, series_readings
 
 
 @pytest.fixture
@@ -13,6 +17,19 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(workload, "ROWS_PER_TASK", 100, raising=False)
 
 
+@pytest.fixture
+def open_file_limits(spark, monkeypatch):
+    """For each write, the number of open files at which a task starts to sort its rows. At 0 it always sorts."""
+    limits, parquet = [], DataFrameWriter.parquet
+
+    def recording(self, *args, **options):
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return parquet(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return limits
+
+
 def task_sizes(rows):
     return rows.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
 
@@ -23,3 +40,20 @@ def test_sums_by_time_get_more_tasks_as_the_readings_grow(spark, small_tasks):
     )
     sizes = task_sizes(sums_by_time(readings).where("in_num = 4 AND n_readings = 2"))
     assert sum(sizes) == 1000 and max(sizes) < 100
+
+
+def test_a_replay_stages_its_deliveries_without_sorting_them(spark, out_dir, open_file_limits):
+    readings = frame(spark, "readings", series_readings("0101", range(30)))
+    replay([readings], out_dir, lambda stream: [])
+    (limit,) = open_file_limits
+    assert limit > 3
+    assert [spark.read.parquet(f"{out_dir}/inbox_0/*/arrived-{number}").count() for number in range(3)] == [10] * 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_tally_is_summed_in_more_tasks_as_it_grows(spark, out_dir, small_tasks):
+    tally = TallyTable(spark, out_dir, "key bigint, value bigint", ("key",))
+    for _ in range(2):
+        tally.upsert(spark.range(1000).selectExpr("id AS key", "1L AS value"))
+    sizes = task_sizes(tally.read().where("value = 2"))
+    assert sum(sizes) == 1000 and max(sizes) < 100
