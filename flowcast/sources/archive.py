@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowcast.session import writing_unsorted
 from flowcast.sources import files, tables
 from flowcast.sources.commits import finished_commits, read_folders, replaced_by, write_commit
 
+# Days that one task writes side by side. A task gets several only if they are small.
+_OPEN_DAYS = 8
+
 
 @dataclass(frozen=True)
 class DayArchive:
@@ -27,7 +31,8 @@ class DayArchive:
         """Replace, all at once, the days of ``readings`` and the listed ``days``. Other days keep their files."""
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         rows, named = readings.hint("rebalance", "s_date"), [f"s_date={day}" for day in days]
-        write_commit(rows, self.path, "days", partition_by=["s_date"], replaces=named)
+        with writing_unsorted(self.spark, _OPEN_DAYS):
+            write_commit(rows, self.path, "days", partition_by=["s_date"], replaces=named)
 
     def read(self) -> DataFrame:
         """The newest complete version of every day."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flowcast.operators import workload
 from flowcast.operators.readings import COUNTS
 from flowcast.operators.totals import sums_by_time
+from flowcast.sources.archive import DayArchive
 from flowcast.sources.keyed_table import TallyTable
 from flowcast.streaming.replay import replay
 from tests.support.tables import frame, series_readings
@@ -57,3 +58,11 @@ def test_a_tally_is_summed_in_more_tasks_as_it_grows(spark, out_dir, small_tasks
         tally.upsert(spark.range(1000).selectExpr("id AS key", "1L AS value"))
     sizes = task_sizes(tally.read().where("value = 2"))
     assert sum(sizes) == 1000 and max(sizes) < 100
+
+
+def test_days_are_archived_without_sorting_them(spark, out_dir, open_file_limits):
+    readings, archive = frame(spark, "readings", series_readings("0101", range(300))), DayArchive(spark, out_dir)
+    archive.write_days(readings)
+    (limit,) = open_file_limits
+    assert limit > 3
+    assert sorted(archive.read().select(readings.columns).collect()) == sorted(readings.collect())
