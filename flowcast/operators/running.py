@@ -27,14 +27,17 @@ def with_running(
     order: Sequence[str],
     before: Mapping[str, tuple[str, Column]],
     after: Mapping[str, tuple[str, Column]] | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add aggregates of the rows strictly ``before`` and strictly ``after`` each row of a group, in ``order``.
 
     Both map a new column's name to ``("sum" | "max" | "min", value)``. Over no rows a sum is 0, the others null.
-    ``keys`` must not be null, and ``order`` must be unique within a group.
+    ``keys`` must not be null, and ``order`` must be unique within a group. Given a number of ``slices``, each gets a
+    task of its own; otherwise their number and size are left to the session's settings.
     """
-    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-    result = sliced
+    ranged = rows.repartitionByRange(slices, *keys, *order) if slices else rows.repartitionByRange(*keys, *order)
+    sliced = checkpointed(ranged.withColumn("slice", F.spark_partition_id()))
+    result = sliced.repartitionById(slices, "slice") if slices else sliced
     for wanted, direction in ((before, F.asc), (after, F.desc)):
         if not wanted:
             continue

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
-from flowcast.operators.lookup import look_up
 from flowcast.operators.readings import usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import MEASURES, SUMMED_COLUMNS, sums
+from flowcast.operators.workload import tasks_for
 from flowcast.session import checkpointed
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.tables import read_readings
@@ -45,18 +45,20 @@ def start_late_readings(
     marks = KeyedTable(spark, f"{job_dir}/high_water", "station_code string, mark bigint", ("station_code",))
 
     def apply(batch: DataFrame, label: str) -> None:
-        known, minute = marks.for_batch(label).read(), F.col("minute")
-        arrivals = with_running(batch, ["station_code"], ["received_at", "reading_id"], {"so_far": ("max", minute)})
-        high_water = F.greatest("so_far", "mark")
+        minute, high_water = F.col("minute"), F.col("so_far")
+        # A station's mark sorts ahead of its arrivals, which spares them a join.
+        known = marks.for_batch(label).read().withColumnRenamed("mark", "minute").withColumn("arrived", F.lit(False))
+        rows = batch.withColumn("arrived", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        order = ["arrived", "received_at", "reading_id"]
+        running = with_running(rows, ["station_code"], order, {"so_far": ("max", minute)}, slices=tasks_for(batch))
         described = {
             "s_time": clock.bucket(clock.from_minute_number(minute), "ten"),
             "high_water": clock.from_minute_number(high_water),
             "minutes_late": high_water - minute,
         }
-        behind = look_up(arrivals, known, ["station_code"], "left").where(high_water - minute > grace_minutes)
-        late.for_batch(label).upsert(behind.withColumns(described))
-        reached = arrivals.groupBy("station_code").agg(F.max(minute).alias("so_far"))
-        marks.for_batch(label).upsert(reached.join(known, "station_code", "left").withColumn("mark", high_water))
+        late.for_batch(label).upsert(running.where(high_water - minute > grace_minutes).withColumns(described))
+        reached = running.groupBy("station_code").agg(F.max(minute).alias("mark"), F.bool_or("arrived").alias("sent"))
+        marks.for_batch(label).upsert(reached.where("sent"))
 
     timed = usable(readings).withColumn("minute", clock.minute_number("s_time"))
     stream = timed.select("station_code", "received_at", "reading_id", "minute")

@@ -1,5 +1,8 @@
 """What one task holds in memory does not grow with the input."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,7 +13,8 @@ from flowcast.operators.totals import sums_by_time
 from flowcast.sources.archive import DayArchive
 from flowcast.sources.keyed_table import TallyTable
 from flowcast.streaming.replay import replay
-from tests.support.tables import frame, series_readings
+from flowcast.streaming.reporting import stream_late_readings
+from tests.support.tables import frame, series_readings, write_tables
 
 
 @pytest.fixture
@@ -66,3 +70,12 @@ def test_days_are_archived_without_sorting_them(spark, out_dir, open_file_limits
     (limit,) = open_file_limits
     assert limit > 3
     assert sorted(archive.read().select(readings.columns).collect()) == sorted(readings.collect())
+
+
+def test_a_large_batch_is_searched_for_late_readings_in_slices(spark, tmp_path, out_dir, small_tasks):
+    rows = series_readings("0101", range(1200))
+    backwards = [row | {"received_at": other["received_at"]} for row, other in zip(rows, reversed(rows))]
+    late = stream_late_readings(spark, write_tables(tmp_path, readings=backwards), out_dir)
+    assert sorted(row.minutes_late for row in late.collect()) == list(range(60, 1200 * 60, 60))
+    # Each task writes one file.
+    assert max(pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/*/late_readings/*/*.parquet")) < 200
