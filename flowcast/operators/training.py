@@ -175,7 +175,9 @@ def _map_stacks(series: DataFrame, recipe: Recipe, compute: Callable[[_Stack], d
 
     windows = F.when(F.col("status") == TRAINED, window_count(F.col("n_obs"))).otherwise(0)
     work = (windows * (recipe.visits_per_window + 1) + 1) * work_per_window()
-    return spread_by_work(series, work).mapInPandas(run, StructType(kept.fields + StructType.fromDDL(adds).fields))
+    # Only networks of one size can be stacked, and a low stack costs nearly as much as a high one.
+    spread = spread_by_work(series, work, alike=("units1", "units2"))
+    return spread.mapInPandas(run, StructType(kept.fields + StructType.fromDDL(adds).fields))
 
 
 def fit_models(series: DataFrame, recipe: Recipe, measure_start: bool = False) -> DataFrame:

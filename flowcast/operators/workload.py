@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +33,33 @@ def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def spread_by_work(rows: DataFrame, work: Column, work_per_task: float = WORK_PER_TASK) -> DataFrame:
+def spread_by_work(
+    rows: DataFrame, work: Column, work_per_task: float = WORK_PER_TASK, alike: Sequence[str] = ()
+) -> DataFrame:
     """Deal rows out to tasks so that all cores get about the same ``work``.
 
     A series of a few hundred bytes takes seconds to train on, so left to itself Spark would merge a whole network's
     training into one task. Here the number of tasks grows with the total work. Each partition deals its rows out
     heaviest first, back and forth across the tasks, and the partitions start at evenly spaced places.
+
+    Rows share a task only if they agree in the columns ``alike``, which must have few distinct values.
     """
-    heaviest_first = rows.withColumn("work", work.cast("double")).sortWithinPartitions(F.desc("work"))
+    marks = {"work": work.cast("double"), "work_kind": F.concat_ws("/", F.lit(""), *alike)}
+    heaviest_first = rows.withColumns(marks).sortWithinPartitions("work_kind", F.desc("work"))
     # The low 32 bits of Spark's increasing id count the rows within a partition.
     places = {"source": F.spark_partition_id(), "turn": F.monotonically_increasing_id().bitwiseAND(0xFFFFFFFF)}
     placed = checkpointed(heaviest_first.withColumns(places))
-    count, total, sources = placed.agg(F.count("*"), F.sum("work"), F.max("source") + 1).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(count, cores * math.ceil((total or 1) / work_per_task / cores)))
-    seat = (F.col("turn") + F.floor(F.col("source") * (2 * tasks / (sources or 1)))) % (2 * tasks)
-    return placed.repartitionById(tasks, F.least(seat, 2 * tasks - 1 - seat).cast("int")).drop("work", *places)
+    kinds = placed.groupBy("work_kind").agg(F.count("*"), F.zeroifnull(F.sum("work")), F.max("source") + 1).collect()
+    if not kinds:
+        return placed.repartition(1).drop(*marks, *places)
+
+    # The kinds with the most work get the first tasks, so that short tasks fill the gaps at the end.
+    names, counts, loads, sources = zip(*sorted(kinds, key=lambda kind: (-kind[2], kind[0])))
+    cores, total = rows.sparkSession.sparkContext.defaultParallelism, sum(loads) or 1
+    wanted = cores * math.ceil(total / work_per_task / cores)
+    shares = [max(1, min(count, math.ceil(load / total * wanted))) for count, load in zip(counts, loads)]
+    kind = F.array_position(F.lit(list(names)), F.col("work_kind")).cast("int") - 1
+    first, tasks = F.get(F.lit(list(accumulate(shares, initial=0))), kind), F.get(F.lit(shares), kind)
+    seat = (F.col("turn") + F.floor(F.col("source") * (2 * tasks / max(sources)))) % (2 * tasks)
+    task = first + F.least(seat, 2 * tasks - 1 - seat)
+    return placed.repartitionById(sum(shares), task.cast("int")).drop(*marks, *places)
