@@ -26,3 +26,26 @@ def test_the_height_of_a_stack_changes_no_bit_of_a_network():
         lstm.run_epoch(weights, np.zeros_like(weights), (8, 8), [series] * height, [batches] * height, 0.006, 0.001, 30)
         fitted.extend(weights)
     assert (np.array(fitted) == fitted[0]).all()
+
+
+def test_a_full_size_gradient_is_computed_in_buffers_that_are_already_there():
+    weights = np.tile(lstm.start_weights((50, 100), 1), (8, 1))
+    stack = lstm._Networks(lstm._unpack(weights, (50, 100)), 3, 30)
+    inputs = np.random.RandomState(0).normal(size=(8, 3, 30)).astype(np.float32)
+    tracemalloc.start()
+    stack.gradients(inputs, inputs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < weights.nbytes / 10
+
+
+def test_what_is_left_in_reused_memory_changes_no_gradient():
+    parts = lstm._unpack(np.tile(lstm.start_weights((3, 20), 1), (5, 1)), (3, 20))
+    inputs = np.random.RandomState(0).normal(size=(5, 3, 30)).astype(np.float32)
+    found = []
+    for leftover in (0, np.nan):
+        memory = lstm._Memory(inputs.dtype)
+        memory.take(1_000_000)[:] = leftover
+        found.append(lstm._pack(lstm._Networks(parts, 3, 30, memory.rewind()).gradients(inputs, inputs)))
+        assert len(memory.blocks) == 1
+    assert (found[0] == found[1]).all()
