@@ -116,22 +116,30 @@ class _Stack:
         self.updates += sound * [len(starts) for starts in batches]
         self.undone_epochs += ~sound
 
+    def _outputs(self, examples: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        return lstm.outputs_by_network(self.weights, self.units, {k: own[:, :-1] for k, own in examples.items()})
+
     def losses(self) -> pd.DataFrame:
         """Mean squared errors over each trainable network's training windows; NaN for the other networks."""
         losses = np.full((len(self.series), 4), np.nan)
-        for k in np.flatnonzero(self.trainable):
-            examples = sliding_window_view(self.series[k][: self.fitted_lengths[k] - 1], TAIL)
-            labels = examples[:, 1:]
-            errors = lstm.outputs(self.weights[k], self.units, examples[:, :-1]) - labels
+        examples = {
+            k: sliding_window_view(self.series[k][: self.fitted_lengths[k] - 1], TAIL)
+            for k in np.flatnonzero(self.trainable)
+        }
+        for k, outputs in self._outputs(examples):
+            labels = examples[k][:, 1:]
+            errors = outputs - labels
             losses[k] = [np.mean(e * e) for e in (errors, errors[:, -1], labels[:, -1] - labels[:, -2], labels)]
         return pd.DataFrame(losses, columns=["mse", "last_step_mse", "naive_mse", "zero_loss"])
 
-    def held_out(self, k: int) -> tuple[np.ndarray, float]:
-        """Network k's prediction of each total after its fitted part from the 30 before, and the RMSE of those."""
-        examples = sliding_window_view(self.series[k], TAIL)[self.fitted_lengths[k] - WINDOW :]
-        predicted = lstm.outputs(self.weights[k], self.units, examples[:, :-1])[:, -1]
-        rmse = self.deviations[k] * np.sqrt(np.mean((predicted - examples[:, -1]) ** 2))
-        return predicted * self.deviations[k] + self.means[k], rmse
+    def held_out(self, networks: Iterable[int]) -> dict[int, tuple[np.ndarray, float]]:
+        """Per network, its prediction of each total after its fitted part from the 30 before, and the RMSE of those."""
+        examples = {k: sliding_window_view(self.series[k], TAIL)[self.fitted_lengths[k] - WINDOW :] for k in networks}
+        found = dict.fromkeys(examples)
+        for k, outputs in self._outputs(examples):
+            rmse = self.deviations[k] * np.sqrt(np.mean((outputs[:, -1] - examples[k][:, -1]) ** 2))
+            found[k] = outputs[:, -1] * self.deviations[k] + self.means[k], rmse
+        return found
 
     def fitted_columns(self) -> dict:
         return {
@@ -216,7 +224,7 @@ def fit_and_predict(series: DataFrame, recipe: Recipe) -> DataFrame:
     def fit(stack: _Stack) -> dict:
         for epoch in range(recipe.epochs):
             stack.run_epoch(epoch, stack.trainable)
-        predicted, rmse = zip(*(stack.held_out(k) for k in range(len(stack.series))))
+        predicted, rmse = zip(*stack.held_out(range(len(stack.series))).values())
         return stack.fitted_columns() | {"predicted": list(predicted), "validation_rmse": list(rmse)}
 
     return _map_stacks(series, recipe, fit, f"{_FITTED_COLUMNS}, predicted array<double>, validation_rmse double")
@@ -235,8 +243,7 @@ def fit_until_no_gain(series: DataFrame, recipe: Recipe, patience: int) -> DataF
         for epoch in range(recipe.epochs):
             learning = epoch - best_epoch < patience
             stack.run_epoch(epoch, learning)
-            for k in np.flatnonzero(learning):
-                rmse = stack.held_out(k)[1]
+            for k, (_, rmse) in stack.held_out(np.flatnonzero(learning)).items():
                 if rmse < min(errors[k], default=np.inf):
                     best_epoch[k], best_weights[k], best_updates[k] = epoch + 1, stack.weights[k], stack.updates[k]
                 errors[k].append(rmse)

@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from flowcast.functions import lstm
 
@@ -16,3 +17,25 @@ def test_scoring_keeps_only_the_current_state():
     tracemalloc.stop()
     assert peak < windows.nbytes * sum(units)
     np.testing.assert_allclose(found[:, -1:], lstm.roll_out(weights[None], units, windows[None], 1)[0], atol=1e-12)
+
+
+@pytest.mark.parametrize("units", [(1, 1), (3, 2), (8, 8)])
+def test_short_series_are_scored_together_and_just_as_they_would_be_alone(monkeypatch, units):
+    weights = np.array([lstm.start_weights(units, seed) for seed in range(6)])
+    windows = {k: np.random.RandomState(k).normal(size=(n, 30)) for k, n in enumerate((35, 1, 33, 700, 40), 1)}
+    alone = {k: dict(lstm.outputs_by_network(weights, units, {k: own}))[k] for k, own in windows.items()}
+    heights, outputs = [], lstm.outputs
+    monkeypatch.setattr(lstm, "outputs", lambda stack, *rest: heights.append(len(stack)) or outputs(stack, *rest))
+    together = dict(lstm.outputs_by_network(weights, units, windows))
+    assert sorted(heights) == [1, 1, 3]
+    for k, own in windows.items():
+        np.testing.assert_array_equal(together[k], alone[k])
+        rolled = lstm.roll_out(weights[k, None], units, own[None], 1)[0]
+        np.testing.assert_allclose(together[k][:, -1:], rolled, atol=1e-12)
+
+
+@pytest.mark.filterwarnings("error")
+def test_gates_that_are_driven_far_out_are_simply_open_or_shut():
+    weights, windows = lstm.start_weights((3, 2), 1), np.random.RandomState(0).normal(size=(9, 30)) * 1e9
+    rolled = lstm.roll_out(weights[None], (3, 2), windows[None], 1)[0]
+    np.testing.assert_allclose(lstm.outputs(weights, (3, 2), windows)[:, -1:], rolled, atol=1e-12)
