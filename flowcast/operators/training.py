@@ -107,7 +107,8 @@ class _Stack:
     def run_epoch(self, epoch: int, learning: np.ndarray) -> None:
         """One epoch for the networks marked as ``learning``. Where it overflows, it is undone and counted as such."""
         lengths = self.fitted_lengths * learning
-        batches = [self.recipe.batches(length, epoch)[due] for length, due in zip(lengths, self.due_updates)]
+        schedules = {length: self.recipe.batches(length, epoch) for length in set(lengths)}
+        batches = [schedules[length][due] for length, due in zip(lengths, self.due_updates)]
         weights, mean_squares = self.weights.copy(), self.mean_squares.copy()
         with np.errstate(over="ignore", invalid="ignore"):
             lstm.run_epoch(weights, mean_squares, self.units, self.series, batches, self.rates, self.recipe.l2, WINDOW)

@@ -3,8 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from flowcast.functions import lstm
+from flowcast.operators.training import QUICK, TRAINED, Recipe, _Stack
 
 
 def test_a_gradient_needs_no_whole_window_of_temporaries():
@@ -49,3 +51,13 @@ def test_what_is_left_in_reused_memory_changes_no_gradient():
         found.append(lstm._pack(lstm._Networks(parts, 3, 30, memory.rewind()).gradients(inputs, inputs)))
         assert len(memory.blocks) == 1
     assert (found[0] == found[1]).all()
+
+
+def test_an_epoch_is_shuffled_once_for_all_series_of_one_length(monkeypatch):
+    rows = pd.DataFrame({"n_obs": [40, 40, 40, 50, 50, 50], "learning_rate": [0.002, 0.006, 0.018] * 2})
+    rows = rows.assign(units1=2, units2=2, status=TRAINED, series=rows["n_obs"].map(np.arange))
+    stack, lengths, batches = _Stack(rows, QUICK), [], Recipe.batches
+    monkeypatch.setattr(Recipe, "batches", lambda self, n, epoch: lengths.append(n) or batches(self, n, epoch))
+    stack.run_epoch(0, stack.trainable)
+    assert sorted(lengths) == [40, 50]
+    assert stack.updates.tolist() == [2, 2, 2, 3, 3, 3] and len(np.unique(stack.weights, axis=0)) == 6
