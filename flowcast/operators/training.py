@@ -33,6 +33,10 @@ from flowcast.operators.workload import spread_by_work
 TRAINED = "trained"
 UNTRAINED = "untrained"
 
+# Weights that go through the epochs together. They fill several stacks, which are formed anew in each epoch and so
+# stay high while networks stop early.
+_WEIGHTS_FITTED_TOGETHER = 2_000_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -178,7 +182,7 @@ def _map_stacks(series: DataFrame, recipe: Recipe, compute: Callable[[_Stack], d
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for units, rows in batch.sort_values("n_obs", ascending=False).groupby(["units1", "units2"]):
-                height = lstm.stack_height(units, recipe.batch_size, training=True)
+                height = max(1, _WEIGHTS_FITTED_TOGETHER // lstm.weight_count(units))
                 for stack in (rows.iloc[start : start + height] for start in range(0, len(rows), height)):
                     yield stack[kept_names].reset_index(drop=True).assign(**compute(_Stack(stack, recipe)))
 

@@ -1,8 +1,10 @@
 """Networks of one size meet in the same tasks, where they can be stacked."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from flowcast.operators.training import ONE_MORE_EPOCH, fit_models
+from flowcast.functions import lstm
+from flowcast.operators.training import ONE_MORE_EPOCH, QUICK, _map_stacks, fit_models
 
 
 def test_a_task_fits_networks_of_one_size(spark):
@@ -12,3 +14,23 @@ def test_a_task_fits_networks_of_one_size(spark):
     fitted = fit_models(series, ONE_MORE_EPOCH).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(fitted["id"]) == list(range(96)) and set(fitted["updates"]) == {2}
     assert fitted.groupby("task")["units1"].nunique().max() == 1
+
+
+def test_several_stacks_go_through_the_epochs_together(spark):
+    height = lstm.stack_height(QUICK.units, QUICK.batch_size, training=True)
+    series = spark.range(3 * height * spark.sparkContext.defaultParallelism).selectExpr(
+        "sequence(1L, 35L) AS series", "35L AS n_obs"
+    )
+    sizes = _map_stacks(series, QUICK, lambda stack: {"together": len(stack.series)}, "together int")
+    assert sizes.agg(F.min("together")).first()[0] > 2 * height
+
+
+def test_networks_that_have_stopped_leave_no_gaps_in_the_stacks(monkeypatch):
+    height, batch = lstm.stack_height((8, 8), 8, training=True), np.arange(8)[None]
+    heights, networks = [], lstm._Networks
+    monkeypatch.setattr(lstm, "_Networks", lambda parts, *rest: heights.append(len(parts[0])) or networks(parts, *rest))
+    start = lstm.start_weights((8, 8), 1)
+    weights, series = np.tile(start, (4 * height, 1)), [np.sin(np.arange(40))] * 4 * height
+    lstm.run_epoch(weights, np.zeros_like(weights), (8, 8), series, [batch, batch[:0]] * 2 * height, 0.006, 0.001, 30)
+    assert heights == [height, height]
+    assert (weights[1::2] == start).all() and (weights[::2] == weights[0]).all() and (weights[0] != start).any()
