Pick a reading's newest version once in stream_feed_totals

Symptom: Every batch of stream_feed_totals worked out the newest version of all stored readings in its id ranges, and then again for the few that it corrects.
Evidence: With 8.6 million readings, later batches scanned the earlier changes twice, and the third shuffled the whole snapshot (194 MB) for an anti-join ahead of its own lookup.
Fix: Look the batch's readings up in the stored history and let the existing maximum pick the newest, since a version is only ever replaced by a greater one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1534 -> 1240 s, shuffle 2.53 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.44 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6672 -> 5276 s, shuffle 27.40 -> 15.08 GB, spill 0.00 -> 0.00 GB, read 24.68 -> 20.86 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 664 -> 638 MB; with hot keys, at 1 GB of input CPU 1278 -> 1185 s, shuffle 2.59 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.44 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -85,7 +85,8 @@ def start_feed_totals(
         quarantine.for_batch(label).upsert(bad_messages(judged))
         offered = with_flows(good_messages(judged)).select("reading_id", _version().alias("new"))
         touched = [id_range for (id_range,) in offered.select(_id_range()).distinct().collect()]
-        stored = versions.for_batch(label).read().where(F.col("id_range").isin(touched))
+        # A version is only ever replaced by a greater one, so the newest can be picked after the lookup.
+        stored = versions.for_batch(label).history().where(F.col("id_range").isin(touched))
         known = rows_concerned(stored.select(offered.columns), offered, ["reading_id"])
         changed = versions.written_by(versions.for_batch(label).upsert(_in_id_ranges(_superseded(known, offered))))
         totals.for_batch(label).upsert(_differences(changed, granule))
