Scan the readings once when stream_feed_totals starts

Symptom: The first run of stream_feed_totals read all readings for their checksum, and then again to store their first versions.
Evidence: With 8.6 million readings, two stages each scanned the same seven columns of the whole table, out of 54.66 million rows read in all.
Fix: Take the checksum during the scan that stores the versions; scan separately only if a retried task was counted twice or nothing was observed, and make a copy again if it was left without its checksum.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1534 -> 1240 s, shuffle 2.53 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.44 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6672 -> 5276 s, shuffle 27.40 -> 15.08 GB, spill 0.00 -> 0.00 GB, read 24.68 -> 20.86 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 664 -> 638 MB; with hot keys, at 1 GB of input CPU 1278 -> 1185 s, shuffle 2.59 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.44 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -76,6 +76,10 @@ class KeyedTable:
         if not self.exists():
             self._write(rows, _SNAPSHOT, sequence=0)
 
+    def start_over(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's only rows, whether it exists or not."""
+        self._write(rows, _SNAPSHOT, folds=[commit.folder for commit in self._commits()])
+
     def upsert(self, rows: DataFrame) -> Commit:
         """Add or replace ``rows``, one per key. Where they have a true ``deleted`` column, the key is removed."""
         for commit in finished_commits(self.spark, self.path):

@@ -58,11 +58,19 @@ def _unstaged(table: DataFrame, inbox: str, in_order: bool) -> DataFrame:
     return gained
 
 
-def require_unchanged(table: DataFrame, job_dir: str, name: str) -> None:
-    """Raise ``ChangedInput`` unless a ``table`` that a replay takes as fixed has the same rows as at first."""
-    checksum = str(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first()[:])
+def require_unchanged(
+    table: DataFrame, job_dir: str, name: str, copy: Callable[..., tuple | None] | None = None
+) -> None:
+    """Raise ``ChangedInput`` unless a ``table`` that a replay takes as fixed has the same rows as at first.
+
+    A job that starts with a ``copy`` of the table can spare it a scan. While no checksum is recorded, that function is
+    called with the checksum's aggregates, and returns their values over the rows that it copied, if it has them.
+    """
+    aggregates = F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))
     spark, path = table.sparkSession, f"{job_dir}/checksums/{name}"
     recorded = files.read_text(spark, path)
+    copied = copy(*aggregates) if copy and recorded is None else None
+    checksum = str(copied or table.agg(*aggregates).first()[:])
     if recorded is None:
         files.write_text(spark, path, checksum)
     elif recorded != checksum:

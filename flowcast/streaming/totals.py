@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,8 +78,7 @@ def start_feed_totals(
     spark = readings.sparkSession
     totals, versions = totals_tally(spark, job_dir, granule), reading_versions(spark, job_dir)
     quarantine = message_quarantine(spark, job_dir)
-    originals = with_flows(readings).withColumn("message_id", F.lit(None).cast("bigint"))
-    versions.start_from(_in_id_ranges(originals.withColumns({"new": _version(), "old": F.lit(None)})))
+    versions.start_from(_first_versions(readings))
     totals.start_from(_differences(versions.read(), granule))
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -107,6 +108,24 @@ def _in_id_ranges(versions: DataFrame) -> DataFrame:
     return versions.withColumn("id_range", _id_range()).hint("rebalance", "id_range")
 
 
+def _first_versions(readings: DataFrame) -> DataFrame:
+    originals = with_flows(readings).withColumn("message_id", F.lit(None).cast("bigint"))
+    return _in_id_ranges(originals.withColumns({"new": _version(), "old": F.lit(None)}))
+
+
+def _copy_readings(readings: DataFrame, job_dir: str, *aggregates: Column) -> tuple | None:
+    """Start the ``reading_versions`` from ``readings``, and return their ``aggregates`` if the same scan gave them."""
+    scanned, written = Observation(), Observation()
+    versions = _first_versions(readings.observe(scanned, F.count("*").alias("rows"), *aggregates))
+    reading_versions(readings.sparkSession, job_dir).start_over(versions.observe(written, F.count("*").alias("rows")))
+    # Without any readings Spark cuts the plan short, and what it has observed is empty or unreadable.
+    with suppress(Py4JJavaError, KeyError):
+        # A scanning task that has to be run again is counted again, whereas a writing task counts only once.
+        if scanned.get["rows"] == written.get["rows"]:
+            return tuple(value for name, value in scanned.get.items() if name != "rows")
+    return None
+
+
 def _superseded(known: DataFrame, offered: DataFrame) -> DataFrame:
     """The readings whose newest version is an ``offered`` one, as ``new``, with the newest ``known`` one as ``old``."""
     version = F.col("new")
@@ -137,10 +156,13 @@ def stream_feed_totals(
     """Entries and exits per station and bucket, kept right while the feed adds and corrects readings."""
     job_dir = job_folder(spark, out_dir, f"feed_totals_{granule}")
     readings = read_readings(spark, data_dir).select("reading_id", *SUMMED_COLUMNS)
-    require_unchanged(readings, job_dir, "readings")
+    totals = totals_tally(spark, job_dir, granule)
+    # Until there are totals nothing rests on the copy, so one that was left without its checksum is made again.
+    copy = None if totals.exists() else partial(_copy_readings, readings, job_dir)
+    require_unchanged(readings, job_dir, "readings", copy)
     start = partial(start_feed_totals, readings=readings, job_dir=job_dir, granule=granule)
     replay([read_reading_feed(spark, data_dir)], job_dir, start)
-    return totals_tally(spark, job_dir, granule).read()
+    return totals.read()
 
 
 def line_flows(spark: SparkSession, job_dir: str) -> TallyTable:

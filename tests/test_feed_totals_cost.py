@@ -1,8 +1,13 @@
-"""The feed's totals do no work twice."""
+"""The feed's totals do no work twice, and still notice changed readings and survive a stop."""
 
 import re
 from datetime import datetime
 
+import pytest
+from pyspark.sql import Observation
+
+from flowcast.sources import files
+from flowcast.streaming.replay import ChangedInput
 from flowcast.streaming.totals import stream_feed_totals
 from tests.support.tables import document, message, reading, write_tables
 
@@ -13,6 +18,24 @@ def sent(message_id, reading_id, s_time, entries, day=19):
     return message(message_id, reading_id, document("0319", s_time, entries), datetime(2018, 2, day))
 
 
+def test_the_first_run_scans_the_readings_once(spark, tmp_path, out_dir, written_plans, monkeypatch):
+    aggregated, agg = [], type(spark.range(0)).agg
+
+    def recording(rows, *aggregates):
+        aggregated.extend(rows.inputFiles())
+        return agg(rows, *aggregates)
+
+    monkeypatch.setattr(type(spark.range(0)), "agg", recording)
+    rows = [reading("0319", NINE, 5), reading(None, NINE), reading("0319", None), reading("0319", NINE, None)]
+    data_dir = write_tables(tmp_path, readings=rows)
+    assert stream_feed_totals(spark, data_dir, out_dir=out_dir).collect() == [("0319", NINE, 5, 4, 2)]
+    assert len(re.findall(r"ReadSchema: .*self_in", "".join(written_plans))) == 1
+    assert not any(file.endswith("/readings.parquet") for file in aggregated)
+
+    assert stream_feed_totals(spark, data_dir, out_dir=out_dir).collect() == [("0319", NINE, 5, 4, 2)]
+    assert any(file.endswith("/readings.parquet") for file in aggregated)
+
+
 def test_a_batch_picks_the_newest_version_only_of_its_own_readings(spark, tmp_path, out_dir, written_plans):
     twice = reading("0319", NINE, 20, reading_id=2)
     rows = [reading("0319", NINE, 1, reading_id=1), twice, twice, reading(None, NINE, 300, reading_id=3)]
@@ -25,3 +48,33 @@ def test_a_batch_picks_the_newest_version_only_of_its_own_readings(spark, tmp_pa
     assert sorted(totals.collect()) == [("0319", NINE, 20, 2, 1), ("0319", TEN, 7644, 8, 4)]
     lookups = [plan for plan in written_plans if "LeftSemi" in plan]
     assert len(lookups) == 3 and not any(re.search("LeftAnti|Window", plan) for plan in lookups)
+
+
+def test_a_copy_that_was_left_without_its_checksum_is_made_again(spark, tmp_path, out_dir, monkeypatch):
+    def run(entries):
+        rows = [reading("0319", NINE, entries, reading_id=key) for key in (1, 2)]
+        data_dir = write_tables(tmp_path / str(entries), readings=rows, reading_feed=[sent(1, 1, NINE, 100)])
+        return stream_feed_totals(spark, data_dir, out_dir=out_dir).collect()
+
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(files, "write_text", crash)
+        run(5)
+    assert run(7) == [("0319", NINE, 107, 4, 2)]
+    with pytest.raises(ChangedInput, match="readings have changed"):
+        run(5)
+
+
+def test_a_scan_that_was_counted_twice_does_not_spoil_the_checksum(spark, tmp_path, out_dir, monkeypatch):
+    observed = Observation.get.fget
+
+    def as_if_scanned_again(observation):
+        values = observed(observation)
+        return {name: 2 * value for name, value in values.items()} if len(values) > 1 else values
+
+    monkeypatch.setattr(Observation, "get", property(as_if_scanned_again))
+    data_dir = write_tables(tmp_path, readings=[reading("0319", NINE, 5)])
+    for _ in range(2):
+        assert stream_feed_totals(spark, data_dir, out_dir=out_dir).collect() == [("0319", NINE, 5, 2, 1)]
