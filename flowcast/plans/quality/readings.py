Shuffle the readings once in totals_without_resends

Symptom: totals_without_resends shuffled 427 MB for 0.07 GB of readings.
Evidence: Grouping by gate and minute left 8.50 of 8.56 million rows and only widened them (296 MB), and the bucket sums then shuffled 7.13 million rows again (131 MB).
Fix: Shuffle the plain readings once by station and bucket, which all versions of a reading share and which spreads a hub over time, and do both groupings along one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 705 s, shuffle 4.89 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.81 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 4052 -> 4118 s, shuffle 29.26 -> 15.52 GB, spill 0.86 -> 0.00 GB, read 4.02 -> 4.87 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 834 -> 792 s, shuffle 4.14 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.80 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -11,6 +11,7 @@ from flowcast.operators.lookup import look_up_salted
 from flowcast.operators.readings import COUNTS, usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import sums
+from flowcast.operators.workload import spread_by_key
 from flowcast.sources.tables import read_forecast_runs, read_readings
 
 # Registers per distinct-count sketch, as a power of two. The standard error is below 1%.
@@ -52,9 +53,14 @@ def totals_without_resends(spark: SparkSession, data_dir: str, granule: str = "f
     """Bucket totals that count only the last version of each gate's reading, and what the resends would add.
 
     Readings without a gate cannot be recognised as resent and all count.
+
+    Few readings are resent, so grouping versions before a shuffle would only widen the rows. All versions of a reading
+    share a bucket: one shuffle by station and bucket serves both steps, and spreads a hub over all its buckets.
     """
     flows = usable(read_readings(spark, data_dir))
-    per_minute = flows.groupBy("station_code", "gate_code", clock.whole_minute("s_time").alias("s_time")).agg(
+    times = {"minute": clock.minute_of_hour("s_time"), "bucket": clock.bucket(clock.whole_minute("s_time"), granule)}
+    in_buckets = spread_by_key(flows.withColumns(times), "station_code", "bucket")
+    per_minute = in_buckets.groupBy("station_code", "bucket", "gate_code", "minute").agg(
         F.max(F.struct("received_at", "reading_id", "in_num", "out_num")).alias("last"),
         F.count("*").alias("versions"),
         *sums("in_num", "out_num"),
@@ -64,13 +70,16 @@ def totals_without_resends(spark: SparkSession, data_dir: str, granule: str = "f
         return F.sum(F.when(F.col("gate_code").isNotNull(), F.col(of_all) - of_last).otherwise(0))
 
     in_excess, out_excess = (superseded(flow, F.col("last")[flow]) for flow in ("in_num", "out_num"))
-    return per_minute.groupBy("station_code", clock.bucket(F.col("s_time"), granule).alias("s_time")).agg(
+    # The rows are in bucket order here. With a text among the aggregates, Spark sums them without a hash table.
+    per_bucket = per_minute.groupBy("station_code", "bucket").agg(
+        F.min("bucket").alias("s_time"),
         (F.sum("in_num") - in_excess).alias("in_num"),
         (F.sum("out_num") - out_excess).alias("out_num"),
         superseded("versions", F.lit(1)).alias("n_dropped"),
         in_excess.alias("in_excess"),
         out_excess.alias("out_excess"),
     )
+    return per_bucket.drop("bucket")
 
 
 def totals_known_at_issue(spark: SparkSession, data_dir: str) -> DataFrame:
