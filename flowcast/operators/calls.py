Drop old hours before the last shuffle in forecast_scheduled_calls

Symptom: forecast_scheduled_calls shuffled 347 MB for 0.08 GB of input, although a forecast needs only the last 31 totals of a series.
Evidence: The whole history was shuffled by station and time (172 MB) and again by station (144 MB, 7.20 million rows) before any old hour was dropped.
Fix: Keep each station together in the first shuffle, cutting only hubs into parts by time, and drop there the hours that are too old for every end date; the count that sizes the shuffle now reads the station codes to find the hubs, at most 1,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 1093 s, shuffle 3.53 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 392 -> 308 MB; at 6 GB of input CPU 5068 -> 3836 s, shuffle 23.15 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 4.07 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 1003 -> 1014 s, shuffle 3.22 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.67 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 354 -> 304 MB.

@@ -12,7 +12,7 @@ from flowcast.functions import clock
 from flowcast.functions.targets import flow_of_model_type
 from flowcast.operators.readings import usable
 from flowcast.operators.totals import sums_by_time
-from flowcast.operators.workload import tasks_for
+from flowcast.operators.workload import in_station_parts, tasks_for
 
 
 def _calls_of(calls: DataFrame, job_name: str, names: Sequence[str], defaults: Sequence[str]) -> DataFrame:
@@ -51,6 +51,24 @@ def forecast_calls(calls: DataFrame) -> DataFrame:
     return parsed.withColumns({"refusal": refusal, "steps": steps}).drop("model", "count", "missing")
 
 
+def _latest_hours(summed: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """The sums of each station's last ``count`` hours, taken separately for each value of the ``keys``."""
+    hours = Window.partitionBy("station_code", *keys).orderBy(clock.whole_hour("s_time").desc())
+    return summed.withColumn("age", F.dense_rank().over(hours)).where(F.col("age") <= count).drop("age")
+
+
+def _recent_sums(readings: DataFrame, tasks: int, dates: Column, hours: int) -> DataFrame:
+    """Those ``sums_by_time`` of readings ``in_station_parts`` that can be in the last ``hours`` for any of ``dates``.
+
+    Service days that compare alike with all dates are admitted together. A sum that so many later hours follow within
+    its own part and such a period is therefore too old for every date.
+    """
+    summed = sums_by_time(readings, ["part", "s_date"], tasks, spread_by=["station_code", "part"])
+    day = F.col("s_date")
+    period = F.size(F.filter(dates, lambda date: date < day)), F.array_contains(dates, day)
+    return _latest_hours(summed, hours, "part", *period).drop("part")
+
+
 def totals_for_calls(
     readings: DataFrame,
     accepted: DataFrame,
@@ -63,19 +81,24 @@ def totals_for_calls(
     ``within`` keeps the readings that a date admits. However long the schedule is, the readings are scanned once, and
     their sums per service day and time, which the calendar bounds, are shuffled by station once. Only then are they
     paired with the settings, so neither that nor later work on whole series moves them again. A caller that needs only
-    the ``latest`` so many totals of each series is spared the hours that cannot hold any of them.
+    the ``latest`` so many totals of each series is spared the hours that cannot hold any of them, most of which are
+    dropped in the task that summed them.
     """
     setting = ["model_type", "bucketing", date_column]
     # The settings are as few as people have written into the schedule, whatever the data's size.
     wanted = accepted.select(setting).distinct()
     dates = F.lit(sorted({row[date_column] for row in wanted.collect()})).cast("array<string>")
 
-    tasks = tasks_for(readings)
-    summed = sums_by_time(usable(readings), ["s_date"], tasks).repartition(tasks, "station_code")
-    dated = within(summed.withColumn(date_column, F.explode(dates)), F.col(date_column))
     if latest:
-        hours = Window.partitionBy("station_code", date_column).orderBy(clock.whole_hour("s_time").desc())
-        dated = dated.withColumn("age", F.dense_rank().over(hours)).where(F.col("age") <= latest)
+        in_parts, tasks = in_station_parts(readings)
+        summed = _recent_sums(usable(in_parts), tasks, dates, latest)
+    else:
+        tasks = tasks_for(readings)
+        summed = sums_by_time(usable(readings), ["s_date"], tasks)
+    by_station = summed.repartition(tasks, "station_code")
+    dated = within(by_station.withColumn(date_column, F.explode(dates)), F.col(date_column))
+    if latest:
+        dated = _latest_hours(dated, latest, date_column)
     return (
         dated.join(F.broadcast(wanted), date_column)
         .groupBy("station_code", *setting, clock.bucket(F.col("s_time"), F.col("bucketing")).alias("s_time"))

@@ -39,13 +39,16 @@ def _measured(readings: DataFrame) -> DataFrame:
     return readings if "n_readings" in readings.columns else with_flows(readings).withColumn("n_readings", F.lit(1))
 
 
-def sums_by_time(readings: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+def sums_by_time(
+    readings: DataFrame, by: Sequence[str] = (), tasks: int | None = None, spread_by: Sequence[str] = BUCKET_KEYS
+) -> DataFrame:
     """The measures per ``by``, station and time text. Every operator here takes these in the place of the readings.
 
     Few readings share a time, so summing before the shuffle would hold nearly a whole input split in memory. They are
-    shuffled first instead, over so many ``tasks``; by default as many as their number calls for.
+    shuffled first instead, over so many ``tasks``; by default as many as their number calls for. The sums come
+    partitioned by those of their keys that ``spread_by`` names.
     """
-    spread = _measured(readings).repartition(tasks or tasks_for(readings), *BUCKET_KEYS)
+    spread = _measured(readings).repartition(tasks or tasks_for(readings), *spread_by)
     return spread.groupBy(*by, *BUCKET_KEYS).agg(*sums(*MEASURES))
 
 

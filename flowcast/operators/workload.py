@@ -6,7 +6,8 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowcast.session import checkpointed, shuffle_partitions
@@ -18,6 +19,10 @@ WORK_PER_TASK = 1e10
 ROWS_PER_TASK = 500_000
 _LEAST_ROWS_PER_TASK = 10_000
 
+# At most so many stations are cut into parts. A part is a small share of a task, which keeps the tasks even.
+_BUSIEST_STATIONS = 1000
+_PARTS_PER_TASK = 50
+
 
 def tasks_for(rows: DataFrame) -> int:
     """Over how many tasks to shuffle ``rows`` so that the memory of each does not grow with their number.
@@ -28,6 +33,26 @@ def tasks_for(rows: DataFrame) -> int:
     return max(math.ceil(count / ROWS_PER_TASK), min(cores, 1 + count // _LEAST_ROWS_PER_TASK))
 
 
+def in_station_parts(readings: DataFrame) -> tuple[DataFrame, int]:
+    """The readings with the ``part`` of their station that they belong to, and the ``tasks_for`` them.
+
+    Most stations are a single part. A hub's times are dealt over as many parts as its size calls for. The hubs are
+    found by a sketch of fixed size during the count, which reads only the station codes.
+    """
+    observation = Observation()
+    busiest = F.expr(f"approx_top_k(ifnull(station_code, ''), {_BUSIEST_STATIONS})").alias("busiest")
+    tasks = tasks_for(readings.select("station_code").observe(observation, F.count("*").alias("rows"), busiest))
+    seen = observation.get
+    cuts = [
+        {"station_code": code, "parts": math.ceil(count / seen["rows"] * tasks * _PARTS_PER_TASK)}
+        for code, count in seen["busiest"]
+    ]
+    table = pa.Table.from_pylist(cuts, pa.schema({"station_code": pa.string(), "parts": pa.int32()}))
+    hubs = F.broadcast(readings.sparkSession.createDataFrame(table).where("parts > 1"))
+    part = F.zeroifnull(F.pmod(F.xxhash64("s_time"), "parts"))
+    return readings.join(hubs, "station_code", "left").withColumn("part", part).drop("parts"), tasks
+
+
 def spread_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle compact rows that are about to grow. Stating the number of partitions keeps Spark from merging them."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -1,12 +1,16 @@
 """A schedule's series are made where they are used, however many settings it has."""
 
 import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from flowcast.operators import workload
 from flowcast.operators.calls import totals_for_calls
-from flowcast.operators.readings import until
+from flowcast.operators.readings import since, until
 from flowcast.operators.series import TAIL, tails
-from tests.support.tables import frame, series_readings
+from tests.support.tables import frame, reading, series_readings
 
 
 def test_nothing_is_shuffled_once_it_is_paired_with_the_settings(spark, capsys, monkeypatch):
@@ -20,3 +24,50 @@ def test_nothing_is_shuffled_once_it_is_paired_with_the_settings(spark, capsys,
     shuffles = re.findall(r"Exchange hashpartitioning\((.*station_code.*)\)", capsys.readouterr().out)
     assert len(shuffles) == 2 and not any("end_date" in keys for keys in shuffles)
     assert sorted(result.collect()) == [(*one, list(range(9, 40))) for one in settings]
+
+
+def test_old_hours_are_dropped_before_the_sums_are_shuffled_by_station(spark, monkeypatch):
+    shuffled, repartition = {}, type(spark.range(0)).repartition
+
+    def recording(rows, tasks, *keys):
+        shuffled[keys] = rows
+        return repartition(rows, tasks, *keys)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartition", recording)
+    readings = frame(spark, "readings", [row for code in range(30) for row in series_readings(str(code), range(200))])
+    calls = spark.createDataFrame([("inNum", "sixty", "20501231")], ["model_type", "bucketing", "end_date"])
+    assert totals_for_calls(readings, calls, "end_date", until, latest=TAIL).count() == 30 * TAIL
+    assert shuffled[("station_code",)].count() == 30 * TAIL
+
+
+def test_only_a_hub_is_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(workload, "ROWS_PER_TASK", 1000)
+    readings = spark.range(10_000).selectExpr(
+        "if(id % 5 = 0, 'hub', nullif(string(id % 500), '1')) AS station_code", "string(id) AS s_time"
+    )
+    in_parts, tasks = workload.in_station_parts(readings)
+    parts = in_parts.groupBy("station_code", "part").agg(F.count("*").alias("size")).collect()
+    assert tasks == 10 and sum(part.size for part in parts) == 10_000 and max(part.size for part in parts) < 100
+    assert {part.station_code for part in parts if part.part} == {"hub"}
+
+
+@pytest.mark.parametrize(("within", "admits"), [(until, str.__le__), (since, str.__ge__)])
+def test_the_latest_hours_are_whole_despite_odd_readings(spark, within, admits):
+    rows = [row | {"gate_code": gate} for gate in "ABC" for row in series_readings("0100", range(600), minutes=20)]
+    rows += series_readings("0101", range(70)) + series_readings("", range(3))
+    # The service days are made up to be missing, malformed or at odds with the times.
+    days = (None, "", "2018-02-16", "20180215", "20180217", "99999999")
+    rows += [row | {"s_date": day} for index, day in enumerate(days) for row in rows[index::41]] + rows[::7]
+    dates = ["20171231", "20180215", "20180217", "20180220", "20501231", "x"]
+    calls = spark.createDataFrame([("inNum", "sixty", date) for date in dates], ["model_type", "bucketing", "date"])
+    unusable = [reading(None, "20180215 0900"), reading("0101", None), reading("0101", "20180217 2500")]
+    totals = totals_for_calls(frame(spark, "readings", rows + unusable), calls, "date", within, latest=5)
+
+    expected = []
+    for code, date in ((code, date) for code in ("0100", "0101", "") for date in dates):
+        hours = Counter()
+        for row in rows:
+            if row["station_code"] == code and row["s_date"] is not None and admits(row["s_date"], date):
+                hours[row["s_time"][:11] + "00"] += row["self_in"]
+        expected += [(code, date, *hour) for hour in sorted(hours.items())[-5:]]
+    assert sorted(totals.select("station_code", "date", "s_time", "total").collect()) == sorted(expected)
