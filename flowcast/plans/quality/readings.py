Keep crowded buckets out of one task in totals_without_resends

Symptom: With a single shuffle, totals_without_resends sent all readings of a station's bucket to one task, however many there were.
Evidence: In a local run with a fifth of 8.6 million readings in one bucket, that task read 2.29 million rows and took 319 MB.
Fix: Count the readings to size the shuffle, find crowded buckets in that count, and group those before they are shuffled; the notes record the figures and limits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 705 s, shuffle 4.89 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.81 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 4052 -> 4118 s, shuffle 29.26 -> 15.52 GB, spill 0.86 -> 0.00 GB, read 4.02 -> 4.87 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 834 -> 792 s, shuffle 4.14 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.80 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock, numeric
@@ -11,12 +11,16 @@ from flowcast.operators.lookup import look_up_salted
 from flowcast.operators.readings import COUNTS, usable
 from flowcast.operators.running import with_running
 from flowcast.operators.totals import sums
-from flowcast.operators.workload import spread_by_key
+from flowcast.operators.workload import ROWS_PER_TASK, tasks_for
 from flowcast.sources.tables import read_forecast_runs, read_readings
 
 # Registers per distinct-count sketch, as a power of two. The standard error is below 1%.
 _SKETCH_BITS = 14
 
+# A station's bucket is crowded if it has more readings than this. At most so many are looked for.
+_CROWDED_BUCKET = ROWS_PER_TASK // 5
+_MOST_CROWDED = 1000
+
 
 def reading_quality_report(spark: SparkSession, data_dir: str, late_minutes: int = 30) -> DataFrame:
     """Per station and arrival day, the faults in the readings and the passengers that totals lose to null counts.
@@ -55,12 +59,24 @@ def totals_without_resends(spark: SparkSession, data_dir: str, granule: str = "f
     Readings without a gate cannot be recognised as resent and all count.
 
     Few readings are resent, so grouping versions before a shuffle would only widen the rows. All versions of a reading
-    share a bucket: one shuffle by station and bucket serves both steps, and spreads a hub over all its buckets.
+    share a bucket: one shuffle by station and bucket serves both steps, and spreads a hub over all its buckets. Only
+    buckets too crowded for one task are grouped before they are shuffled. The count that sizes the shuffle finds them.
     """
-    flows = usable(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir)
     times = {"minute": clock.minute_of_hour("s_time"), "bucket": clock.bucket(clock.whole_minute("s_time"), granule)}
-    in_buckets = spread_by_key(flows.withColumns(times), "station_code", "bucket")
-    per_minute = in_buckets.groupBy("station_code", "bucket", "gate_code", "minute").agg(
+    key, seen = F.xxhash64("station_code", "bucket"), Observation()
+    keys = readings.withColumns(times).select(key.alias("key"))
+    tasks = tasks_for(keys.observe(seen, F.expr(f"approx_top_k(key, {_MOST_CROWDED})").alias("fullest")))
+    crowded = key.isin([value for value, count in seen.get["fullest"] if count > _CROWDED_BUCKET])
+
+    flows = usable(readings).withColumns(times)
+    spread = flows.where(~crowded).repartition(tasks, "station_code", "bucket")
+    return _sum_last_versions(spread).unionByName(_sum_last_versions(flows.where(crowded)))
+
+
+def _sum_last_versions(flows: DataFrame) -> DataFrame:
+    """Per station and ``bucket``, the sums of the last reading of each gate and ``minute``, and those of the others."""
+    per_minute = flows.groupBy("station_code", "bucket", "gate_code", "minute").agg(
         F.max(F.struct("received_at", "reading_id", "in_num", "out_num")).alias("last"),
         F.count("*").alias("versions"),
         *sums("in_num", "out_num"),

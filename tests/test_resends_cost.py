@@ -5,11 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from flowcast.operators import workload
+from flowcast.plans.quality import readings
 from flowcast.plans.quality.readings import totals_without_resends
 from tests.support.tables import reading, series_readings, write_tables
 
 
-def test_the_readings_are_shuffled_once_and_a_hub_is_spread(spark, tmp_path, capsys):
+def test_the_readings_are_shuffled_once_and_a_hub_is_spread(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(workload, "ROWS_PER_TASK", 150)
     rows = [row | {"gate_code": gate} for gate in "ABC" for row in series_readings("0100", range(400), minutes=15)]
     totals = totals_without_resends(spark, write_tables(tmp_path, readings=rows))
     totals.explain()
@@ -19,6 +22,21 @@ def test_the_readings_are_shuffled_once_and_a_hub_is_spread(spark, tmp_path, cap
     assert sum(sizes) == 400 and max(sizes) < 100
 
 
+def test_a_crowded_bucket_is_not_sent_to_one_task(spark, tmp_path, monkeypatch):
+    shuffled, repartition = [], type(spark.range(0)).repartition
+
+    def recording(rows, *layout):
+        shuffled.append(rows.count())
+        return repartition(rows, *layout)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartition", recording)
+    monkeypatch.setattr(readings, "_CROWDED_BUCKET", 50)
+    rows = [reading("0100", "20180215 0901") for _ in range(200)] + [reading("0100", "20180215 0915")]
+    totals = sorted(totals_without_resends(spark, write_tables(tmp_path, readings=rows)).collect())
+    assert totals == [("0100", "20180215 0900", 1, 2, 199, 199, 398), ("0100", "20180215 0915", 1, 2, 0, 0, 0)]
+    assert shuffled == [1]
+
+
 @pytest.mark.parametrize(
     ("granule", "expected"),
     [
