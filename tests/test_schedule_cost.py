@@ -26,7 +26,8 @@ def test_nothing_is_shuffled_once_it_is_paired_with_the_settings(spark, capsys,
     assert sorted(result.collect()) == [(*one, list(range(9, 40))) for one in settings]
 
 
-def test_old_hours_are_dropped_before_the_sums_are_shuffled_by_station(spark, monkeypatch):
+@pytest.mark.parametrize(("stations", "parts"), [(80, 1), (30, 2)])
+def test_old_hours_are_dropped_before_the_sums_are_shuffled_by_station(spark, monkeypatch, stations, parts):
     shuffled, repartition = {}, type(spark.range(0)).repartition
 
     def recording(rows, tasks, *keys):
@@ -34,10 +35,11 @@ def test_old_hours_are_dropped_before_the_sums_are_shuffled_by_station(spark, mo
         return repartition(rows, tasks, *keys)
 
     monkeypatch.setattr(type(spark.range(0)), "repartition", recording)
-    readings = frame(spark, "readings", [row for code in range(30) for row in series_readings(str(code), range(200))])
+    rows = [row for code in range(stations) for row in series_readings(str(code), range(6000 // stations))]
+    readings = frame(spark, "readings", rows)
     calls = spark.createDataFrame([("inNum", "sixty", "20501231")], ["model_type", "bucketing", "end_date"])
-    assert totals_for_calls(readings, calls, "end_date", until, latest=TAIL).count() == 30 * TAIL
-    assert shuffled[("station_code",)].count() == 30 * TAIL
+    assert totals_for_calls(readings, calls, "end_date", until, latest=TAIL).count() == stations * TAIL
+    assert shuffled[("station_code",)].count() == stations * parts * TAIL
 
 
 def test_only_a_hub_is_cut_into_parts(spark, monkeypatch):
